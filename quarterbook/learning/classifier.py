@@ -5,12 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Tokens are hashed into this many features, which bounds the size of a model.
-FEATURES = 1 << 16
+# A model learns from this many of the most frequent tokens, which bounds its size.
+MAX_TOKENS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -27,22 +27,29 @@ def split_of(label: Column, identifier: Column) -> Column:
     return F.when(label.isNull(), "unlabelled").when(held_out, "test").otherwise("train")
 
 
-def classify(training: DataFrame, cases: DataFrame, smoothing: float) -> DataFrame:
+def classify(
+    training: DataFrame, cases: DataFrame, min_examples: int = 1, **bayes_settings
+) -> DataFrame:
     """Add to ``cases`` the label ``predicted`` from their ``tokens``.
 
-    ``training`` has ``tokens``, one of a few ``label`` values and a ``weight``. The prediction is
-    always a label seen in training, and null only if there is none.
+    ``training`` has ``tokens``, one of a few ``label`` values and a ``weight``. Tokens count if at
+    least ``min_examples`` training rows have them. The prediction is always a label seen in
+    training, and null only if there is none.
     """
-    labels = sorted(row.label for row in training.select("label").distinct().collect())
+    totals = training.groupBy("label").sum("weight").collect()
+    labels = [label for label, _ in sorted(totals, key=lambda total: (-total[1], total[0]))]
+    most_common = cases.withColumn("predicted", F.lit(next(iter(labels), None)).cast("string"))
     if len(labels) < 2:
-        return cases.withColumn("predicted", F.lit(labels[0] if labels else None).cast("string"))
+        return most_common
+    vectors = CountVectorizer(
+        inputCol="tokens", outputCol="features", vocabSize=MAX_TOKENS, minDF=min_examples, binary=True
+    ).fit(training)
+    if not vectors.vocabulary:
+        return most_common
     known = F.lit(labels)
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
     numbered = training.withColumn("label", F.array_position(known, F.col("label")) - 1)
-    learner = NaiveBayes(
-        smoothing=smoothing, weightCol="weight", rawPredictionCol="", probabilityCol=""
-    )
-    scored = learner.fit(hashing.transform(numbered)).transform(hashing.transform(cases))
+    bayes = NaiveBayes(weightCol="weight", rawPredictionCol="", probabilityCol="", **bayes_settings)
+    scored = bayes.fit(vectors.transform(numbered)).transform(vectors.transform(cases))
     return scored.select(*cases.columns, known[F.col("prediction").cast("int")].alias("predicted"))
 
 

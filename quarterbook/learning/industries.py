@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.learning.classifier import (
-    FEATURES,
+    MAX_TOKENS,
     Predictions,
     classify,
     held_out_accuracy,
@@ -21,10 +21,10 @@ def predict_industries(sub: DataFrame, num: DataFrame) -> Predictions:
     filings = typed_filings(sub, "cik", "division").where("cik IS NOT NULL")
     labelled = filings.groupBy("cik").agg(F.min("division").alias("label"))
     # Hashing before gathering bounds a company's set, however many tags it invents.
-    token = F.pmod(F.xxhash64("tag"), F.lit(FEATURES))
+    token = F.pmod(F.xxhash64("tag"), F.lit(MAX_TOKENS))
     uses = num.where("tag IS NOT NULL").select("adsh", token.alias("token"))
     used = uses.join(company_filings(sub), "adsh").select("cik", "token").distinct()
-    tag_sets = used.groupBy("cik").agg(F.collect_list("token").alias("tokens"))
+    tag_sets = used.groupBy("cik").agg(F.collect_list("token").cast("array<string>").alias("tokens"))
     companies = pin(
         labelled.join(tag_sets, "cik", "left").withColumns(
             {
@@ -34,6 +34,8 @@ def predict_industries(sub: DataFrame, num: DataFrame) -> Predictions:
             }
         )
     )
-    scored = classify(companies.where("split = 'train'"), companies, smoothing=0.05)
+    # Tags that only a company or two use are noise. The complement form suits uneven classes.
+    training = companies.where("split = 'train'")
+    scored = classify(training, companies, min_examples=3, modelType="complement")
     rows = scored.selectExpr("cik", "label AS division", "split", "predicted AS predicted_division")
     return Predictions(rows, held_out_accuracy(scored))

@@ -37,8 +37,8 @@ def cluster_companies(num: DataFrame, sub: DataFrame, groups: int = 6, seed: int
     # A fixed layout makes the seeded start, and so the result, independent of the input's order.
     laid_out = size_and_leverage(num, sub).repartition(shuffle_partitions(num.sparkSession), "cik")
     companies = pin(laid_out.sortWithinPartitions("cik"))
-    count, *spreads = companies.agg(F.count("*"), *map(F.stddev_pop, _FEATURES)).first()
-    if not count:
+    spreads = companies.agg(*map(F.stddev_pop, _FEATURES)).first()
+    if not any(spreads):
         return companies.withColumn("cluster", F.lit(0))
     scaled = [F.col(name) / (spread or 1.0) for name, spread in zip(_FEATURES, spreads)]
     points = companies.withColumn("features", array_to_vector(F.array(*scaled)))

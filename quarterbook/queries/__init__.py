@@ -4,3 +4,24 @@
 new warehouse inside the session's shared folder. Beside each module, a ``*_sql`` module states the
 same results in DuckDB's SQL, which the tests compare them with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MODULES = "loading statements documents dashboard toolkit analysis checks streams models".split()
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by its name."""
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in _MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -18,7 +18,7 @@ WHERE stmt = 'IS' AND {period("filing_date")} = '2021Q4' AND contains(lower(comp
 
 COMPANY_TOTALS = f"""
 SELECT stmt, {period("filing_date")} AS period, company_name,
-       count(*) AS fact_count, sum(value) AS value
+       count(*) AS fact_count, fsum(value) AS value
 FROM {FACTS} WHERE company_name IS NOT NULL AND filing_date IS NOT NULL GROUP BY 1, 2, 3
 """
 

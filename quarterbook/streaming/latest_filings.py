@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,4 +39,13 @@ def track_latest_filings(
         F.count("*").alias("filing_count"),
     )
     changes = current.select("cik", "latest.*", "filing_count").writeStream.outputMode("update")
-    return start(changes.foreachBatch(latest_filings(warehouse).upsert), warehouse, _TABLE.name, every)
+    writer = changes.foreachBatch(partial(_upsert, latest_filings(warehouse)))
+    return start(writer, warehouse, _TABLE.name, every)
+
+
+def _upsert(table: KeyedTable, changes: DataFrame, batch_id: int) -> None:
+    if batch_id > table.last_commit():
+        table.upsert(changes, batch_id)
+    else:
+        # A replayed batch is stored already, but Spark saves its state only by computing it.
+        changes.write.format("noop").save(mode="append")

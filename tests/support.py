@@ -77,7 +77,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
-        expected = database.execute(sql).to_arrow_table()
+        expected = database.sql(sql).to_arrow_table()
     actual = result.toArrow()
     assert actual.column_names == expected.column_names
     for got, wanted in zip(actual.schema, expected.schema):
