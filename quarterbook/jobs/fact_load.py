@@ -19,6 +19,7 @@ from quarterbook.session import concurrently
 from quarterbook.sources.archives import deliveries, unpack
 from quarterbook.sources.delimited import CSV_OPTIONS
 from quarterbook.sources.fact_csv import FACT_COLUMNS, parse_fact_lines
+from quarterbook.sources.files import spread
 from quarterbook.sources.table import Table
 from quarterbook.sources.warehouse import Warehouse
 
@@ -100,7 +101,7 @@ def build_from_archives(
             partial(warehouse.replace_partitions, delivery_log("fact_load"), unpacked.report()),
         )
     exported = warehouse.read(FACT_FILES).where(F.col("quarter").isin(covered()))
-    warehouse.replace_quarters(FACTS, exported, covered)
+    warehouse.replace_quarters(FACTS, exported, covered, clustered=True)
     return read_facts(warehouse).where(F.col("quarter").isin(covered()))
 
 
@@ -110,11 +111,11 @@ def load_csv_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     Every line but a header ends up either in the table that it names or, with its file, number
     and text, in ``rejected_fact_lines``. Returns both kinds, told apart by ``rejected``.
     """
-    parsed = parse_fact_lines(lines)
+    parsed = parse_fact_lines(spread(lines, "table_name", "quarter", "line_id"))
     loadable = ~F.col("rejected") & F.col("table_name").isin(*FACT_TABLES).eqNullSafe(True)
     concurrently(
         warehouse.spark,
-        partial(warehouse.replace, FACTS, parsed.where(loadable)),
+        partial(warehouse.replace, FACTS, parsed.where(loadable), clustered=True),
         partial(warehouse.replace, REJECTED_LINES, parsed.where(~loadable)),
     )
     loaded = warehouse.read(FACTS).withColumn("rejected", F.lit(False))

@@ -12,6 +12,7 @@ from quarterbook.learning.classifier import (
     held_out_accuracy,
     split_of,
 )
+from quarterbook.operators.joins import lookup
 from quarterbook.plans.filings import company_filings, typed_filings
 from quarterbook.session import pin
 
@@ -23,7 +24,7 @@ def predict_industries(sub: DataFrame, num: DataFrame) -> Predictions:
     # Hashing before gathering bounds a company's set, however many tags it invents.
     token = F.pmod(F.xxhash64("tag"), F.lit(MAX_TOKENS))
     uses = num.where("tag IS NOT NULL").select("adsh", token.alias("token"))
-    used = uses.join(company_filings(sub), "adsh").select("cik", "token").distinct()
+    used = uses.join(lookup(company_filings(sub)), "adsh").select("cik", "token").distinct()
     tag_sets = used.groupBy("cik").agg(F.collect_list("token").cast("array<string>").alias("tokens"))
     companies = pin(
         labelled.join(tag_sets, "cik", "left").withColumns(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.learning.classifier import Predictions, classify, held_out_accuracy, split_of
 from quarterbook.learning.words import word_pairs, words_of
+from quarterbook.operators.joins import lookup
 from quarterbook.session import pin
 
 LABELS = ("BS", "IS", "CF", "EQ", "CI")
@@ -32,7 +33,7 @@ def predict_statements(pre: DataFrame) -> Predictions:
     training = _with_tokens(examples.where("split = 'train'"))
     scored = classify(training, _with_tokens(examples.select(_TEXT).distinct()), smoothing=0.01)
     # With nothing to learn from, the balance sheet is the best guess: it has the most lines.
-    answers = pin(scored.select(*_TEXT, F.coalesce("predicted", F.lit("BS")).alias("predicted")))
+    answers = lookup(scored.select(*_TEXT, F.coalesce("predicted", F.lit("BS")).alias("predicted")))
     rows = lines.join(answers, _TEXT).selectExpr(*pre.columns, "split", "predicted AS predicted_stmt")
     return Predictions(rows, held_out_accuracy(examples.join(answers, _TEXT)))
 

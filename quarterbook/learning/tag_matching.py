@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.learning.statements import LABELS
 from quarterbook.learning.words import word_pairs, words_of
-from quarterbook.operators.joins import lookup_table
+from quarterbook.operators.joins import lookup
 from quarterbook.operators.rows import deduplicate
 from quarterbook.operators.summaries import with_single_value
-from quarterbook.session import pin
 
 # The share of a score that is lost for each attribute on which the two tags disagree.
 _PENALTIES = {"datatype": 0.3, "iord": 0.3, "stmt": 0.2}
@@ -28,14 +27,14 @@ def suggest_standard_tags(
     Tags that read alike are scored once, and only against standard tags with a word in common,
     so the work per custom tag is bounded by the fixed standard dictionary.
     """
-    statements = pin(_usual_statements(pre))
+    statements = lookup(_usual_statements(pre))
     entries = custom_tags.select("tag", "version", "tlabel", "datatype", "iord").distinct()
     profile = F.struct("tag", "tlabel", *_PENALTIES)
     custom = entries.join(statements, "tag", "left").select("version", profile.alias("custom"))
     newest = deduplicate(standard_tags, "tag", "version desc").join(statements, "tag", "left")
-    postings = pin(_weighted_terms(newest.select(profile.alias("standard"))))
+    postings = lookup(_weighted_terms(newest.select(profile.alias("standard"))))
     best = _best_matches(custom.select("custom").distinct(), postings)
-    return custom.join(best, "custom", "left").select(
+    return custom.join(lookup(best), "custom", "left").select(
         "custom.tag", "version", "custom.tlabel", "standard_tag", "score"
     )
 
@@ -59,13 +58,13 @@ def _weighted_terms(standard: DataFrame) -> DataFrame:
     counts = with_single_value(terms.groupBy("term").count(), standard.groupBy().count(), "tags")
     weights = counts.selectExpr("term", "bigint(1e6 * pow(ln(1 + tags / count), 2)) AS weight")
     weighted = terms.join(weights, "term")
-    return weighted.join(lookup_table(weighted, ["standard"], total=F.sum("weight")), "standard")
+    return weighted.withColumn("total", F.sum("weight").over(Window.partitionBy("standard")))
 
 
 def _best_matches(custom: DataFrame, postings: DataFrame) -> DataFrame:
     terms = _terms(custom, "custom")
     # Words that no standard tag uses, such as product names, say nothing about which one fits.
-    known = terms.join(lookup_table(postings, ["term", "weight"]), "term")
+    known = terms.join(postings.select("term", "weight").distinct(), "term")
     own_totals = known.groupBy("custom").agg(F.sum("weight").alias("own_total"))
     shared = terms.join(postings, "term").groupBy("custom", "standard", "total")
     pairs = shared.agg(F.sum("weight").alias("overlap")).join(own_totals, "custom")
@@ -73,5 +72,4 @@ def _best_matches(custom: DataFrame, postings: DataFrame) -> DataFrame:
     for name, penalty in _PENALTIES.items():
         score *= F.when(F.expr(f"custom.{name} != standard.{name}"), 1 - penalty).otherwise(1.0)
     scored = pairs.select("custom", F.col("standard.tag").alias("standard_tag"), score.alias("score"))
-    best = deduplicate(scored, "custom", ["score desc", "standard_tag"])
-    return lookup_table(best, best.columns)
+    return deduplicate(scored, "custom", ["score desc", "standard_tag"])

@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges, passes = pin(_simple_edges(links)), []
     while edges.count() > rows_per_task(links.sparkSession):
-        parents = pin(_choose_parents(edges, seed=len(passes)))
+        parents = pin(_choose_parents(edges, seed=len(passes))).hint("merge")
         passes.append(parents)
         edges = pin(_contract(edges, parents))
     roots = _resolve_remainder(edges)

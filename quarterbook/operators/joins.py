@@ -1,40 +1,69 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joining a large table to a smaller one, by measured size and without unsplittable hot keys.
 
-Adaptive execution splits an oversized join partition, but only if both sides come straight from
-a shuffle. A side that was grouped by the join key reuses the partitioning of that grouping and
-silently turns the splitting off. :func:`lookup_table` reduces a side without that effect.
-No side is forced into a broadcast; Spark decides that from the sizes it sees.
+Left to itself, Spark sizes a table by its compressed files and may broadcast millions of
+well-compressed numbers to a few thousand filings. It also stops splitting skewed partitions when
+one side of a join was just grouped by the join key. A :class:`Lookup` avoids both.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarterbook.expressions import quoted
 from quarterbook.operators.columns import without
+from quarterbook.session import broadcast_bytes, pin
 
+# What a field costs in a hash table beyond its text.
+_FIELD_OVERHEAD_BYTES = 16
 
-def lookup_table(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """One row for each distinct ``keys`` with the named aggregates, to join to a larger table."""
-    # Grouping by a struct of the keys gives the following join a shuffle of its own.
-    key = F.struct(*map(quoted, keys)).alias("_key")
-    if not aggregates:
-        return df.select(key).distinct().select("_key.*")
-    values = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return df.groupBy(key).agg(*values).select("_key.*", *aggregates)
+
+@dataclass(frozen=True)
+class Lookup:
+    """The smaller side of a join, computed once and measured on the way.
+
+    Joining to ``rows`` broadcasts them if their measured size is within the session's limit.
+    Otherwise it is a sort-merge join whose hot keys adaptive execution can split.
+    """
+
+    rows: DataFrame
+    is_broadcast: bool
+
+    @classmethod
+    def of(cls, df: DataFrame) -> Lookup:
+        """Compute and measure ``df``."""
+        texts = ", ".join(f"string({quoted(name)})" for name in df.columns)
+        row_bytes = f"octet_length(concat_ws('', {texts})) + {_FIELD_OVERHEAD_BYTES * len(df.columns)}"
+        measured = Observation()
+        rows = pin(df.observe(measured, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
+        fits = measured.get["bytes"] <= broadcast_bytes(df.sparkSession)
+        return cls(rows.hint("broadcast" if fits else "merge"), fits)
+
+    def narrow(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Drop the rows of ``df`` that a later join will drop, if that takes no shuffle."""
+        return df.join(self.rows, list(keys), "left_semi") if self.is_broadcast else df
+
+
+def lookup(df: DataFrame) -> DataFrame:
+    """``df`` as the smaller side of a join: ``numbers.join(lookup(filings), "adsh")``."""
+    return Lookup.of(df).rows
 
 
 def matched(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``df`` whose keys occur in ``other``."""
-    return df.join(lookup_table(other, keys), list(keys), "left_semi")
+    return df.join(_distinct_keys(other, keys), list(keys), "left_semi")
 
 
 def unmatched(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``df`` whose keys do not occur in ``other``, null keys included."""
-    return df.join(lookup_table(other, keys), list(keys), "left_anti")
+    return df.join(_distinct_keys(other, keys), list(keys), "left_anti")
+
+
+def _distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lookup(df.select(*map(quoted, keys)).distinct())
 
 
 def left_join(df: DataFrame, other: DataFrame, keys: Sequence[str], suffix: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.expressions import Expression, all_of, as_column, named
-from quarterbook.operators.joins import lookup_table
+from quarterbook.operators.joins import lookup
 from quarterbook.operators.ordering import SortedGroups, running_total
 from quarterbook.session import pin
 
@@ -35,13 +35,13 @@ def exact_quantile(
         .where(all_of(named(name).isNotNull() for name in [*by, "quantile"]))
         .withColumn("_bin", F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_LOG))
     )
-    targets = _target_bins(values.groupBy(*by, "_bin").count(), by, share)
+    targets = lookup(_target_bins(values.groupBy(*by, "_bin").count(), by, share))
     candidates = values.join(targets, [*by, "_bin"]).groupBy(*by, "group_size", "_nth", "quantile")
     counted = SortedGroups.of(pin(candidates.count()), by, "quantile").with_columns(
         _through=running_total("count")
     )
     found = counted.rows().where("_through >= _nth AND _through - count < _nth")
-    return lookup_table(found, [*by, "quantile", "group_size"])
+    return found.select(*by, "quantile", "group_size")
 
 
 def _target_bins(histogram: DataFrame, by: Sequence[str], share: Fraction) -> DataFrame:

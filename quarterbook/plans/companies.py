@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions import name_key
 from quarterbook.operators.components import connected_components
-from quarterbook.operators.joins import lookup_table
+from quarterbook.operators.joins import lookup
 from quarterbook.operators.ordering import SortedGroups, following, group_size, previous, row_number
 from quarterbook.plans.filings import typed_filings
 from quarterbook.session import pin
@@ -39,8 +39,8 @@ def identity_groups(sub: DataFrame) -> DataFrame:
     """
     filings = typed_filings(sub, "cik", "name", "former", "ein").where("cik IS NOT NULL")
     roots = connected_components(_links(filings))
-    groups = lookup_table(roots, ["root"], least=F.min("node"), members=F.count("*"))
-    linked = roots.join(groups, "root").withColumnRenamed("node", "cik")
+    groups = roots.groupBy("root").agg(F.min("node").alias("least"), F.count("*").alias("members"))
+    linked = roots.join(lookup(groups), "root").withColumnRenamed("node", "cik")
     companies = filings.select("cik").distinct().join(linked, "cik", "left")
     return companies.selectExpr(
         "cik", "coalesce(least, cik) AS group_cik", "coalesce(members, 1) AS group_size"
@@ -56,5 +56,6 @@ def _links(filings: DataFrame) -> DataFrame:
         F.concat(F.lit("ein:"), tax_number),
     )
     holders = filings.select("cik", F.explode(marks).alias("mark")).dropna().distinct()
-    least_holders = lookup_table(holders, ["mark"], b=F.min("cik"))
-    return holders.join(least_holders, "mark").selectExpr("cik AS a", "b")
+    least_holders = holders.groupBy("mark").agg(F.min("cik").alias("b"), F.count("*").alias("holders"))
+    shared = lookup(least_holders.where("holders > 1"))
+    return holders.join(shared, "mark").selectExpr("cik AS a", "b")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions import parse_integer, parse_number
-from quarterbook.operators.joins import lookup_table
+from quarterbook.operators.joins import lookup
 from quarterbook.operators.ordering import SortedGroups, group_max, previous
 from quarterbook.operators.series import expand_ranges
 
@@ -21,8 +21,8 @@ def with_definitions(num: DataFrame, standard_tags: DataFrame, custom_tags: Data
     """
     numbers = num.select("adsh", "tag", "version", "ddate", parse_number("value").alias("value"))
     entry = [*_ENTRY_KEY, "tlabel", "datatype"]
-    standard = standard_tags.selectExpr(*entry, "'standard' AS tag_kind")
-    custom = lookup_table(custom_tags, entry).withColumn("tag_kind", F.lit("custom"))
+    standard = lookup(standard_tags.selectExpr(*entry, "'standard' AS tag_kind"))
+    custom = lookup(custom_tags.selectExpr(*entry, "'custom' AS tag_kind").distinct())
     others = numbers.join(standard, _ENTRY_KEY, "left_anti").join(custom, _ENTRY_KEY, "left")
     defined = numbers.join(standard, _ENTRY_KEY).unionByName(others)
     kind = "coalesce(tag_kind, 'undefined') AS tag_kind"

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions import company_id, parse_date, parse_number
-from quarterbook.operators.joins import lookup_table
+from quarterbook.expressions import Expression, as_column
+from quarterbook.functions import parse_date, parse_number
+from quarterbook.operators.joins import Lookup, lookup
 from quarterbook.operators.limits import top
-from quarterbook.operators.rows import keep_numbers
 from quarterbook.plans.documents import flatten
-from quarterbook.plans.facts import LINE_KEY, placements, reported_lines
-from quarterbook.plans.filings import company_filings, typed_filings
+from quarterbook.plans.facts import FILING_KEY, described_lines, facts_on, placements, statement_totals
+from quarterbook.plans.filings import company_filings, typed_filings, with_tickers
 from quarterbook.quarters import period_bounds, period_of
 from quarterbook.schemas import STATEMENT_TABLES
 
@@ -27,10 +27,10 @@ def statement_code(title: str) -> str:
     return STATEMENT_TITLES[title]
 
 
-def filter_period(df: DataFrame, column: str, period: str) -> DataFrame:
+def filter_period(df: DataFrame, day: Expression, period: str) -> DataFrame:
     """The rows whose date falls in a period such as ``2021Q4``, as a range that scans can use."""
     first_day, day_after = period_bounds(period)
-    return df.where((F.col(column) >= first_day) & (F.col(column) < day_after))
+    return df.where((as_column(day) >= first_day) & (as_column(day) < day_after))
 
 
 def search_company(
@@ -47,13 +47,18 @@ def search_company(
     return df.where(F.lower(column).contains(F.lower(F.lit(text))))
 
 
+def _matching_filings(sub: DataFrame, period: str, company: str | None) -> DataFrame:
+    return filter_period(search_company(sub, "name", company), parse_date("period"), period)
+
+
 def raw_numbers(
     sub: DataFrame, num: DataFrame, period: str, company: str | None = None
 ) -> DataFrame:
     """Every number of the filings for one period, in whichever quarter they were delivered."""
-    dated = sub.select("adsh", "cik", "name", "form", parse_date("period").alias("period"))
-    filings = filter_period(search_company(dated, "name", company), "period", period)
-    return filings.join(num, "adsh").select(
+    filings = _matching_filings(sub, period, company).select(
+        "adsh", "cik", "name", "form", parse_date("period").alias("period")
+    )
+    return num.join(lookup(filings), "adsh").select(
         "cik", "name", "form", "period", "tag", parse_number("value").alias("value"), "uom"
     )
 
@@ -71,12 +76,18 @@ def document_numbers(documents: DataFrame, period: str, company: str | None = No
 
 
 def statement_lines(
-    facts: DataFrame, statement: str, period: str, company: str | None = None
+    num: DataFrame,
+    pre: DataFrame,
+    sub: DataFrame,
+    tickers: DataFrame | None,
+    statement: str,
+    period: str,
+    company: str | None = None,
 ) -> DataFrame:
     """The facts of one statement, given by its title, for one period."""
-    of_statement = facts.where(F.col("stmt") == statement_code(statement))
-    found = search_company(of_statement, "company_name", company)
-    return filter_period(found, "filing_date", period).select(
+    of_statement = placements(pre, [statement_code(statement)])
+    lines = described_lines(of_statement, _matching_filings(sub, period, company), tickers)
+    return facts_on(num, lookup(lines.where("period_date IS NOT NULL"))).select(
         "company_name",
         "cik",
         "filing_date",
@@ -91,30 +102,31 @@ def company_totals(
     pre: DataFrame,
     sub: DataFrame,
     tickers: DataFrame,
-    statements: Iterable[str] = STATEMENT_TABLES,
+    statements: Collection[str] = STATEMENT_TABLES,
     period: str | None = None,
 ) -> DataFrame:
     """The count and the sum of the facts of each statement, period and company name.
 
-    The facts themselves are never built. Repeated placements, repeated filings and tickers are
-    counted into one weight for each line, so no join multiplies rows.
+    The facts themselves are never built: a filing's totals are weighted by how often the filing
+    is repeated and by how many tickers its company has.
     """
+    filings = Lookup.of(_weighted_filings(sub, tickers, period))
+    if period is not None:
+        num, pre = filings.narrow(num, FILING_KEY), filings.narrow(pre, FILING_KEY)
+    totals = statement_totals(num, pre, statements).join(filings.rows, FILING_KEY)
+    return totals.groupBy("stmt", "period", "company_name").agg(
+        F.expr("sum(fact_count * weight) AS fact_count"), F.expr("sum(value * weight) AS value")
+    )
+
+
+def _weighted_filings(sub: DataFrame, tickers: DataFrame, period: str | None) -> DataFrame:
     filings = typed_filings(sub, "quarter", "cik", "name", "period_date")
     filings = filings.where("name != '' AND period_date IS NOT NULL")
     if period is not None:
         filings = filter_period(filings, "period_date", period)
-    listed = tickers.select(company_id("cik").alias("cik"))
-    symbols = lookup_table(listed, ["cik"], symbols=F.count("*"))
-    labelled = filings.join(symbols, "cik", "left").withColumn("period", period_of("period_date"))
-    weighted = lookup_table(
-        labelled, ["quarter", "adsh", "name", "period"], weight=F.expr("sum(coalesce(symbols, 1))")
-    )
-    placed = placements(pre, statements).join(weighted, ["quarter", "adsh"])
-    lines = lookup_table(placed, [*LINE_KEY, "stmt", "name", "period"], weight=F.sum("weight"))
-    numbers = keep_numbers(num.select(*LINE_KEY, "value")).join(lines, LINE_KEY)
-    return numbers.groupBy("stmt", "period", F.col("name").alias("company_name")).agg(
-        F.sum("weight").alias("fact_count"), F.expr("sum(value * weight)").alias("value")
-    )
+    labels = [F.col("name").alias("company_name"), period_of("period_date").alias("period")]
+    listed = with_tickers(filings, tickers).groupBy(*FILING_KEY, *labels)
+    return listed.agg(F.count("*").alias("weight"))
 
 
 def top_companies(totals: DataFrame, k: int = 10) -> DataFrame:
@@ -124,17 +136,8 @@ def top_companies(totals: DataFrame, k: int = 10) -> DataFrame:
 
 def companies_per_period(num: DataFrame, pre: DataFrame, sub: DataFrame) -> DataFrame:
     """How many companies and filings have a number on each statement in each period."""
-    lines = placements(pre).select(*LINE_KEY, "stmt")
-    stacked = lines.unionByName(reported_lines(num), allowMissingColumns=True)
-    # Grouping both tables together finds the lines that have a number without joining them.
-    by_line = stacked.groupBy(LINE_KEY).agg(
-        F.bool_or(F.isnull("stmt")).alias("has_number"),
-        *(F.bool_or(F.col("stmt") == code).alias(f"on_{code}") for code in STATEMENT_TABLES),
-    )
-    codes = F.array(*(F.when(F.col(f"on_{code}"), code) for code in STATEMENT_TABLES))
-    reporting = by_line.where("has_number").select("quarter", "adsh", F.explode(codes).alias("stmt"))
     filings = company_filings(sub, "quarter", "period_date").where("period_date IS NOT NULL")
-    reports = reporting.where("stmt IS NOT NULL").distinct().join(filings, ["quarter", "adsh"])
+    reports = statement_totals(num, pre).join(lookup(filings), FILING_KEY)
     return reports.groupBy("stmt", period_of("period_date").alias("period")).agg(
         F.count_distinct("cik").alias("company_count"), F.count("*").alias("filing_count")
     )

@@ -6,20 +6,21 @@ every placement of its tag and every ticker of its company, and totals include t
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.expressions import any_of
-from quarterbook.functions import is_number
 from quarterbook.operators.columns import empty_strings_to_null
+from quarterbook.operators.joins import lookup
 from quarterbook.operators.rows import keep_numbers
 from quarterbook.plans.filings import typed_filings, with_tickers
 from quarterbook.schemas import STATEMENT_TABLES
 
-# What identifies a statement line across the raw tables.
-LINE_KEY = ["quarter", "adsh", "tag"]
+# What identifies a filing, and a statement line, across the raw tables.
+FILING_KEY = ["quarter", "adsh"]
+LINE_KEY = [*FILING_KEY, "tag"]
 
 # The staging views' names for fact columns, and the declared widths of their text columns.
 STAGED_NAMES = {"tag": "financial_tag", "unit": "unit_of_measure"}
@@ -32,35 +33,29 @@ STAGED_WIDTHS = {
 }
 
 
-def placements(pre: DataFrame, statements: Iterable[str] = STATEMENT_TABLES) -> DataFrame:
+def placements(pre: DataFrame, statements: Collection[str] = STATEMENT_TABLES) -> DataFrame:
     """The rows of ``pre`` that place a tag on one of ``statements``, with ``stmt`` upper-cased."""
     keyed = pre.where("quarter != '' AND adsh != '' AND tag != ''")
     return keyed.withColumn("stmt", F.upper("stmt")).where(F.col("stmt").isin(*statements))
 
 
-def reported_lines(num: DataFrame) -> DataFrame:
-    """The line key of every row of ``num`` that holds a number."""
-    return num.where(is_number("value")).select(LINE_KEY)
-
-
-def statement_facts(
-    num: DataFrame,
+def described_lines(
     pre: DataFrame,
     sub: DataFrame,
-    tickers: DataFrame | None = None,
+    tickers: DataFrame | None,
     delivery: Sequence[str] = ("quarter",),
 ) -> DataFrame:
-    """The facts of all three statements, with ``stmt``, ``company_name`` and their ``delivery``.
-
-    A number without a filing or a ticker keeps its row. ``filing_date`` is the period end.
-    """
+    """Every placement with the attributes of its filing and its tickers, where it has them."""
     filings = typed_filings(sub, *delivery, "cik", "name", "period_date", "fiscal_year", "fp")
-    filing_key = [*delivery, "adsh"]
-    # The smaller tables are combined first, so that the numbers are shuffled only once.
-    lines = placements(pre).select(*filing_key, "tag", "stmt")
-    described = lines.join(with_tickers(filings, tickers), filing_key, "left")
-    numbers = keep_numbers(num.select(*filing_key, "tag", "value", "uom"))
-    facts = numbers.join(described, [*filing_key, "tag"]).selectExpr(
+    lines = placements(pre).select(*delivery, "adsh", "tag", "stmt")
+    return lines.join(lookup(with_tickers(filings, tickers)), [*delivery, "adsh"], "left")
+
+
+def facts_on(num: DataFrame, lines: DataFrame, delivery: Sequence[str] = ("quarter",)) -> DataFrame:
+    """The facts on some :func:`described_lines`. Their ``filing_date`` is the period end."""
+    line_key = [*delivery, "adsh", "tag"]
+    numbers = keep_numbers(num.select(*line_key, "value", "uom"))
+    facts = numbers.join(lines, line_key).selectExpr(
         *delivery,
         "stmt",
         "name AS company_name",
@@ -76,6 +71,41 @@ def statement_facts(
     return empty_strings_to_null(facts, ["company_name", "ticker", "fiscal_period", "unit"])
 
 
+def statement_facts(
+    num: DataFrame,
+    pre: DataFrame,
+    sub: DataFrame,
+    tickers: DataFrame | None = None,
+    delivery: Sequence[str] = ("quarter",),
+) -> DataFrame:
+    """The facts of all three statements. A number without a filing or a ticker keeps its row."""
+    # The smaller tables are combined first, so that the numbers are shuffled only once. There are
+    # about as many lines as numbers, so neither side is one to broadcast.
+    return facts_on(num, described_lines(pre, sub, tickers, delivery).hint("merge"), delivery)
+
+
+def statement_totals(
+    num: DataFrame, pre: DataFrame, statements: Collection[str] = STATEMENT_TABLES
+) -> DataFrame:
+    """How many placed numbers (``fact_count``) each filing has on each statement, and their sum.
+
+    Both tables are counted by line in one aggregation and the counts are multiplied, so repeated
+    numbers never meet repeated placements in a join.
+    """
+    numbers = keep_numbers(num.select(*LINE_KEY, "value"))
+    lines = placements(pre, statements).select(*LINE_KEY, "stmt")
+    times_placed = F.array(
+        *(F.expr(f"struct('{code}' AS stmt, count_if(stmt = '{code}') AS times)") for code in statements)
+    )
+    by_line = numbers.unionByName(lines, allowMissingColumns=True).groupBy(LINE_KEY).agg(
+        F.count("value").alias("numbers"), F.sum("value").alias("total"), times_placed.alias("placed")
+    )
+    placed = by_line.where("numbers > 0").select("*", F.inline("placed")).where("times > 0")
+    return placed.groupBy(*FILING_KEY, "stmt").agg(
+        F.expr("sum(numbers * times) AS fact_count"), F.expr("sum(total * times) AS value")
+    )
+
+
 def stage_statement(facts: DataFrame) -> DataFrame:
     """A fact table under its staging names. Over-long text is flagged ``too_long``, never cut."""
     too_long = any_of(F.length(name) > width for name, width in STAGED_WIDTHS.items())

@@ -14,7 +14,7 @@ from quarterbook.functions import (
     parse_date,
     parse_integer,
 )
-from quarterbook.operators.joins import left_join, lookup_table
+from quarterbook.operators.joins import left_join
 from quarterbook.operators.series import date_spine
 from quarterbook.operators.summaries import with_single_value
 
@@ -44,7 +44,7 @@ def typed_filings(sub: DataFrame, *attributes: str) -> DataFrame:
 
 def distinct_filings(sub: DataFrame, *attributes: str) -> DataFrame:
     """:func:`typed_filings` with one row per filing, however often it was delivered."""
-    return lookup_table(typed_filings(sub, *attributes), ["adsh", *attributes])
+    return typed_filings(sub, *attributes).distinct()
 
 
 def company_filings(sub: DataFrame, *attributes: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions import safe_divide
+from quarterbook.operators.joins import lookup
 from quarterbook.operators.rows import deduplicate
 from quarterbook.plans.figures import COMPANY_WIDE, at_period_end, dated_numbers, dollar_figures
 from quarterbook.plans.filings import company_filings
@@ -19,7 +20,7 @@ LATEST_FIRST = ("filed_date desc", "adsh desc", "value desc")
 def latest_values(num: DataFrame, sub: DataFrame) -> DataFrame:
     """The most recently filed value of every figure that a company has reported."""
     figure = ["cik", "tag", "data_date", "qtrs", "uom", "segments", "coreg"]
-    reported = dated_numbers(num).join(company_filings(sub, "filed_date"), "adsh")
+    reported = dated_numbers(num).join(lookup(company_filings(sub, "filed_date")), "adsh")
     return deduplicate(reported.select(*figure, "adsh", "filed_date", "value"), figure, LATEST_FIRST)
 
 
@@ -30,8 +31,12 @@ def restatements(num: DataFrame, sub: DataFrame) -> DataFrame:
     per_filing = numbers.groupBy("adsh", *figure).agg(F.max("value").alias("value"))
     filings = company_filings(sub, "filed_date").where("filed_date IS NOT NULL")
     report = F.struct("filed_date", "adsh", "value")
-    figures = per_filing.join(filings, "adsh").groupBy("cik", *figure)
-    ends = figures.agg(F.min(report).alias("earliest"), F.max(report).alias("latest"), F.count("*").alias("filing_count"))
+    figures = per_filing.join(lookup(filings), "adsh").groupBy("cik", *figure)
+    ends = figures.agg(
+        F.min(report).alias("earliest"),
+        F.max(report).alias("latest"),
+        F.count("*").alias("filing_count"),
+    )
     return ends.where("earliest.value != latest.value").selectExpr(
         "cik",
         *figure,
@@ -46,7 +51,7 @@ def restatements(num: DataFrame, sub: DataFrame) -> DataFrame:
 def annual_growth(num: DataFrame, sub: DataFrame) -> DataFrame:
     """Each full-year dollar figure with its growth over exactly the year before."""
     figures = dollar_figures(num.where("qtrs = '4'")).withColumn("data_year", F.year("data_date"))
-    reported = figures.join(company_filings(sub, "filed_date"), "adsh")
+    reported = figures.join(lookup(company_filings(sub, "filed_date")), "adsh")
     yearly = deduplicate(reported, ["cik", "tag", "data_year"], ["data_date desc", *LATEST_FIRST])
     # A window holds one row per year, however much the company files.
     year_before = Window.partitionBy("cik", "tag").orderBy("data_year").rangeBetween(-1, -1)

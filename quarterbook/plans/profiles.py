@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions import width_bucket
+from quarterbook.operators.joins import lookup
 from quarterbook.operators.ordering import with_rank
 from quarterbook.operators.quantiles import exact_quantile
 from quarterbook.operators.rows import deduplicate, keep_numbers
@@ -45,7 +46,7 @@ def value_quantiles(num: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 99)
 
 def companies_per_tag(num: DataFrame, sub: DataFrame) -> DataFrame:
     """An estimate of the companies that use each tag, per quarter and for quarter ``all``."""
-    uses = num.where("tag IS NOT NULL").join(company_filings(sub), "adsh")
+    uses = num.where("tag IS NOT NULL").join(lookup(company_filings(sub)), "adsh")
     sketch = F.hll_sketch_agg("cik", _COUNT_SKETCH_BITS).alias("companies")
     quarterly = uses.groupBy("tag", "quarter").agg(sketch)
     # The overall figure merges the quarterly sketches instead of reading the numbers again.
@@ -57,7 +58,7 @@ def companies_per_tag(num: DataFrame, sub: DataFrame) -> DataFrame:
 def value_outliers(num: DataFrame, factor: float = 100) -> DataFrame:
     """Values over ``factor`` times the exact 90th percentile, by size, of their tag and unit."""
     values = keep_numbers(num.select("adsh", "tag", "ddate", "uom", "value")).where("value != 0")
-    limits = exact_quantile(values, ["tag", "uom"], "abs(value)", Fraction(9, 10))
+    limits = lookup(exact_quantile(values, ["tag", "uom"], "abs(value)", Fraction(9, 10)))
     outlying = values.join(limits, ["tag", "uom"]).where(F.abs("value") > F.col("quantile") * factor)
     return outlying.selectExpr(*values.columns, "quantile AS p90", "group_size")
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions import parse_number
 from quarterbook.operators.columns import empty_strings_to_null
-from quarterbook.operators.joins import lookup_table
+from quarterbook.operators.joins import lookup
 from quarterbook.plans.cleaning import complete_rows
-from quarterbook.plans.facts import LINE_KEY, placements
+from quarterbook.plans.facts import FILING_KEY, LINE_KEY, placements
 
 # Row counts of one statement line, from its distinct rows and how many ``copies`` each has.
 _PER_LINE = {
@@ -17,6 +17,7 @@ _PER_LINE = {
     "numbers": "sum(IF(value IS NOT NULL, copies, 0))",
     "negatives": "sum(IF(value < 0, copies, 0))",
     "kept": "count_if(value >= 0)",
+    "lines": "count(stmt)",
 }
 _PER_QUARTER = {
     "raw_rows": "raw_rows",
@@ -24,10 +25,10 @@ _PER_QUARTER = {
     "no_key": "IF(has_key, 0, numbers)",
     "negative": "IF(has_key, negatives, 0)",
     "repeated": "IF(has_key, numbers - negatives - kept, 0)",
-    "no_filing": "IF(has_key AND filings IS NULL, kept, 0)",
-    "document_rows": "IF(has_key AND filings IS NOT NULL, kept, 0)",
-    "placed_rows": "IF(lines IS NOT NULL, numbers, 0)",
-    "placements": "coalesce(lines, 0) * numbers",
+    "no_filing": "IF(has_key AND filed IS NULL, kept, 0)",
+    "document_rows": "IF(has_key AND filed, kept, 0)",
+    "placed_rows": "IF(lines > 0, numbers, 0)",
+    "placements": "lines * numbers",
 }
 
 
@@ -40,12 +41,14 @@ def reconcile_shapes(num: DataFrame, pre: DataFrame, sub: DataFrame) -> DataFram
     """
     typed = empty_strings_to_null(num).withColumn("value", parse_number("value"))
     distinct_rows = typed.groupBy(typed.columns).agg(F.count("*").alias("copies"))
-    per_line = distinct_rows.groupBy(LINE_KEY).agg(
+    stacked = distinct_rows.select(*LINE_KEY, "value", "copies").unionByName(
+        placements(pre).select(*LINE_KEY, "stmt"), allowMissingColumns=True
+    )
+    per_line = stacked.groupBy(LINE_KEY).agg(
         *(F.expr(count).alias(name) for name, count in _PER_LINE.items())
     )
-    placed = placements(pre).groupBy(LINE_KEY).agg(F.count("*").alias("lines"))
-    filed = lookup_table(complete_rows(sub, "sub"), ["quarter", "adsh"], filings=F.count("*"))
-    lines = per_line.join(placed, LINE_KEY, "left").join(filed, ["quarter", "adsh"], "left")
+    filed = complete_rows(sub, "sub").selectExpr(*FILING_KEY, "true AS filed").distinct()
+    lines = per_line.where("raw_rows > 0").join(lookup(filed), FILING_KEY, "left")
     judged = lines.withColumn("has_key", F.expr("adsh IS NOT NULL AND tag IS NOT NULL"))
     return judged.groupBy("quarter").agg(
         *(F.expr(f"sum({rows})").alias(name) for name, rows in _PER_QUARTER.items())

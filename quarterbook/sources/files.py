@@ -12,6 +12,8 @@ from quarterbook.expressions import Expression, as_column
 from quarterbook.functions import empty_to_null
 from quarterbook.session import scratch_folder
 
+_TASK_BYTES = 128 << 20
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -36,16 +38,17 @@ def to_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
-def spread(whole_files: DataFrame, key: str) -> DataFrame:
-    """Deal rows that each hold a whole file over all cores, if the scan would leave some idle.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are costly to parse over all cores, if their scan would leave some idle.
 
-    Such rows are small in storage and costly to parse. A table with at least one file per core
-    is left as it is, so large inputs are never shuffled.
+    Rows with neighbouring ``keys`` stay together. Only an input of fewer files than cores and of
+    at most one task's share per core is moved, so a large table is never shuffled for this.
     """
-    cores = whole_files.sparkSession.sparkContext.defaultParallelism
-    if whole_files.isStreaming or not 0 < len(whole_files.inputFiles()) < cores:
-        return whole_files
-    return whole_files.repartition(cores, key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores:
+        return rows
+    stored_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.repartitionByRange(cores, *keys) if stored_bytes <= cores * _TASK_BYTES else rows
 
 
 def quarter_of_path(path: Expression) -> Column:

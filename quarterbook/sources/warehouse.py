@@ -15,7 +15,12 @@ from quarterbook.sources.table import Table
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables under one root, which may be any location that Spark can write to."""
+    """Tables under one root, which may be any location that Spark can write to.
+
+    Writes to a partitioned table first rebalance the rows, which merges small partitions and
+    splits large ones into well-sized files. Pass ``clustered=True`` to save that shuffle where
+    the rows of a partition already lie together, as after reading whole files.
+    """
 
     spark: SparkSession
     root: str
@@ -48,24 +53,28 @@ class Warehouse:
         markers = files.glob(self.spark, f"{self.path(table.part('*'))}/_SUCCESS")
         return sorted(int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def replace(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
         """Create the table, or replace all that it holds."""
-        self._writer(table, rows).save(mode="overwrite", partitionOverwriteMode="static")
+        self._writer(table, rows, clustered).save(mode="overwrite", partitionOverwriteMode="static")
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
         """Create the table if it is absent, and add rows."""
-        self._writer(table, rows).save(mode="append")
+        self._writer(table, rows, clustered).save(mode="append")
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+    def replace_partitions(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the partitions that ``rows`` fall in, without touching any other.
 
         New files are written aside and swapped in at the end, so a write that stops and is
         repeated leaves no mix of old and new rows.
         """
-        self._writer(table, rows).save(mode="overwrite", partitionOverwriteMode="dynamic")
+        self._writer(table, rows, clustered).save(mode="overwrite", partitionOverwriteMode="dynamic")
 
     def replace_quarters(
-        self, table: Table, rows: DataFrame, covered: Callable[[], Iterable[str]]
+        self,
+        table: Table,
+        rows: DataFrame,
+        covered: Callable[[], Iterable[str]],
+        clustered: bool = False,
     ) -> None:
         """Make ``rows`` the whole content of the delivery quarters that ``covered()`` lists.
 
@@ -73,7 +82,7 @@ class Warehouse:
         are no new rows. ``covered`` is not called on a first load, when nothing can be stale.
         """
         old_files = self._one_file_per_partition(table, covered()) if self.exists(table) else {}
-        self.replace_partitions(table, rows)
+        self.replace_partitions(table, rows, clustered)
         for folder, old_file in old_files.items():
             if files.exists(self.spark, old_file):
                 nothing = table.empty(self.spark).drop(*table.partition_by)
@@ -85,10 +94,9 @@ class Warehouse:
         found = files.glob(self.spark, f"{self.path(table)}/{folders}/part-*")
         return {path.rpartition("/")[0]: path for path in found}
 
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, table: Table, rows: DataFrame, clustered: bool) -> DataFrameWriter:
         rows = table.conform(rows)
-        if table.partition_by:
-            # Rebalancing merges small partitions and splits large ones into well-sized files.
+        if table.partition_by and not clustered:
             rows = rows.hint("rebalance", *table.partition_by)
         writer = rows.write.format(table.format).partitionBy(*table.partition_by)
         return writer.options(path=self.path(table), **table.options)

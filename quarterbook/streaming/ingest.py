@@ -127,7 +127,7 @@ def _land(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
 
         def append(member: str) -> None:
             rows = unpacked.records(member).withColumnRenamed("file_name", "source_file")
-            warehouse.replace(ARCHIVE_TABLES[member].part(batch_id), typed_rows(rows, member))
+            warehouse.replace(ARCHIVE_TABLES[member].part(batch_id), typed_rows(rows, member), clustered=True)
 
         concurrently(batch.sparkSession, *(partial(append, member) for member in ARCHIVE_TABLES))
         warehouse.replace(INGEST_LOG.part(batch_id), unpacked.report())

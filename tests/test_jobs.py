@@ -48,11 +48,11 @@ def stop_before(monkeypatch, method: str, location: str) -> None:
     """Make the next write to a location fail, as if the job had been stopped there."""
     write = getattr(Warehouse, method)
 
-    def stopping(warehouse, table, *arguments):
+    def stopping(warehouse, table, *arguments, **options):
         if table.location.startswith(location):
             monkeypatch.undo()
             raise InterruptedError
-        write(warehouse, table, *arguments)
+        write(warehouse, table, *arguments, **options)
 
     monkeypatch.setattr(Warehouse, method, stopping)
 

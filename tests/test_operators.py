@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.operators.columns import MissingColumnsError, empty_strings_to_null, star
-from quarterbook.operators.joins import left_join, lookup_table, matched, unmatched
+from quarterbook.operators.joins import Lookup, left_join, matched, unmatched
 from quarterbook.operators.reshape import pivot, union_tables, unpivot
 from quarterbook.operators.rows import deduplicate, drop_incomplete, drop_negative, keep_numbers
 from quarterbook.operators.series import date_spine, expand_ranges, generate_series
 from quarterbook.operators.summaries import column_values, row_counts, with_single_value
-from tests.support import assert_rows, frame
+from quarterbook.session import BROADCAST_BYTES
+from tests.support import assert_rows, executed_plan, frame, settings
 
 
 @pytest.fixture
@@ -60,8 +61,18 @@ def test_deduplicate_keeps_rows_with_nulls(spark, order, kept):
     assert_rows(deduplicate(df, "lower(k)", order).select("v"), [(kept,), (5,)])
 
 
-def test_lookup_joins(spark, shirts):
-    assert_rows(lookup_table(shirts, ["size"], n=F.sum("sold")), [("S", 4), ("M", 4), (None, 8)])
+def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, shirts):
+    def sizes(note_length: int) -> Lookup:
+        return Lookup.of(frame(spark, "size string, note string", [("M", "x" * note_length)]))
+
+    with settings(spark, {BROADCAST_BYTES: 1000}):
+        small, large = sizes(900), sizes(1100)
+    assert "BroadcastHashJoin" in executed_plan(shirts.join(small.rows, "size"))
+    assert "Broadcast" not in executed_plan(shirts.join(large.rows, "size"))
+    assert (small.narrow(shirts, ["size"]).count(), large.narrow(shirts, ["size"]).count()) == (1, 5)
+
+
+def test_matched_and_unmatched(spark, shirts):
     sizes = frame(spark, "size string", ["S", "S", None])
     assert matched(shirts, sizes, ["size"]).count() == 3
     assert_rows(unmatched(shirts, sizes, ["size"]).select("sold"), [(4,), (8,)])

@@ -26,8 +26,8 @@ def run_with_one_crash(monkeypatch, start) -> None:
     """Run a stream that dies right after its first write, before Spark commits, then resume it."""
     write = Warehouse.replace
 
-    def write_then_crash(*arguments):
-        write(*arguments)
+    def write_then_crash(*arguments, **options):
+        write(*arguments, **options)
         raise InterruptedError("crashed")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="crashed"):
