@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.expressions import Expression, as_column, quoted, sort_orders
@@ -25,6 +25,17 @@ def top(df: DataFrame, order_by: Expression | Iterable[Expression], k: int) -> D
     return ordered.select(position, *map(quoted, df.columns))
 
 
+def first_per_group(
+    df: DataFrame, by: Sequence[str], order_by: Expression | Iterable[Expression], k: int
+) -> DataFrame:
+    """The first ``k`` rows of each group, for a small ``k``, with their ``position``.
+
+    Spark applies the limit before the shuffle as well, so a large group is never gathered.
+    """
+    window = Window.partitionBy(*map(quoted, by)).orderBy(*sort_orders(order_by))
+    return df.withColumn("position", F.row_number().over(window)).where(F.col("position") <= k)
+
+
 def first_fraction(
     df: DataFrame, order_by: Expression | Iterable[Expression], divisor: int = 10
 ) -> DataFrame:

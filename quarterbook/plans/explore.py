@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarterbook.expressions import Expression, as_column
 from quarterbook.functions import parse_date, parse_number
 from quarterbook.operators.joins import Lookup, lookup
-from quarterbook.operators.limits import top
+from quarterbook.operators.limits import first_per_group, top
 from quarterbook.plans.documents import flatten
 from quarterbook.plans.facts import FILING_KEY, described_lines, facts_on, placements, statement_totals
 from quarterbook.plans.filings import company_filings, typed_filings, with_tickers
@@ -19,6 +19,8 @@ from quarterbook.schemas import STATEMENT_TABLES
 
 STATEMENT_TITLES = {"Balance Sheet": "BS", "Income Statement": "IS", "Cash Flow": "CF"}
 
+_GREATEST_FIRST = ("value desc", "company_name")
+
 
 def statement_code(title: str) -> str:
     """The code of a statement that is given by its title."""
@@ -131,7 +133,13 @@ def _weighted_filings(sub: DataFrame, tickers: DataFrame, period: str | None) ->
 
 def top_companies(totals: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` greatest totals of one statement and period; ties go to the earlier name."""
-    return top(totals.select("company_name", "value"), ["value desc", "company_name"], k)
+    return top(totals.select("company_name", "value"), _GREATEST_FIRST, k)
+
+
+def top_companies_per_period(totals: DataFrame, k: int = 10) -> DataFrame:
+    """:func:`top_companies` for every statement and period at once."""
+    ranked = first_per_group(totals, ["stmt", "period"], _GREATEST_FIRST, k)
+    return ranked.select("stmt", "period", "position", "company_name", "value")
 
 
 def companies_per_period(num: DataFrame, pre: DataFrame, sub: DataFrame) -> DataFrame:

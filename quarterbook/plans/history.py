@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions import safe_divide
 from quarterbook.operators.joins import lookup
+from quarterbook.operators.ordering import SortedGroups, previous
 from quarterbook.operators.rows import deduplicate
 from quarterbook.plans.figures import COMPANY_WIDE, at_period_end, dated_numbers, dollar_figures
 from quarterbook.plans.filings import company_filings
+from quarterbook.session import pin
 
 # The latest filing first, and within it the greatest value.
 LATEST_FIRST = ("filed_date desc", "adsh desc", "value desc")
@@ -81,3 +83,70 @@ def as_known_monthly(
     spans = news.withColumns({"best": F.max("report").over(months), "known_until": known_until})
     as_of = F.explode(F.sequence("known_from", "known_until", F.expr("INTERVAL 1 MONTH")))
     return spans.select("cik", as_of.alias("as_of"), "best.*")
+
+
+def quarterly_flows(num: DataFrame, sub: DataFrame) -> DataFrame:
+    """Each dollar flow for single quarters, from the latest filings.
+
+    Cash flows and fourth quarters are mostly reported only for the year to date. Such a quarter
+    is ``derived``: the figure up to its end less the one that ends three months earlier and spans
+    one quarter less. A figure that is reported for the quarter itself is always preferred.
+    """
+    flows = dollar_figures(num.where("qtrs IN ('1', '2', '3', '4')")).withColumns(
+        {"span": F.col("qtrs").cast("int"), "quarter_end": F.last_day("data_date")}
+    )
+    reported = flows.join(lookup(company_filings(sub, "filed_date")), "adsh")
+    newest = F.struct("filed_date", "adsh", "value")
+    spans = [F.max(F.when(F.col("span") == span, newest))["value"] for span in (1, 2, 3, 4)]
+    wide = reported.groupBy("cik", "tag", "quarter_end").agg(F.array(*spans).alias("to_date"))
+    # A window holds one row per month, however much the company files.
+    month = F.expr("year(quarter_end) * 12 + month(quarter_end)")
+    quarter_before = Window.partitionBy("cik", "tag").orderBy(month).rangeBetween(-3, -3)
+    differences = ", ".join(f"to_date[{span}] - earlier[{span - 1}]" for span in (1, 2, 3))
+    quarters = wide.withColumn("earlier", F.first("to_date").over(quarter_before)).selectExpr(
+        "cik",
+        "tag",
+        "quarter_end",
+        f"coalesce(to_date[0], {differences}) AS value",
+        "to_date[0] IS NULL AS derived",
+    )
+    return quarters.where("value IS NOT NULL")
+
+
+def amendment_changes(num: DataFrame, sub: DataFrame) -> DataFrame:
+    """How many company-wide figures each amendment adds, removes, changes and keeps.
+
+    An amendment (a form ending in ``/A``) is compared with the filing that it ``amends``: the one
+    just before it among the company's filings of that form and period.
+    """
+    figure = ["tag", "data_date", "qtrs", "uom"]
+    pairs = pin(_amended_filings(sub))
+    sides = pairs.selectExpr(
+        "adsh AS amendment", "inline(array((adsh, true AS is_new), (amends AS adsh, false AS is_new)))"
+    )
+    numbers = dated_numbers(num.where(COMPANY_WIDE).join(lookup(sides), "adsh"))
+    compared = numbers.groupBy("amendment", *figure).agg(
+        F.expr("max(IF(is_new, NULL, value)) AS old"), F.expr("max(IF(is_new, value, NULL)) AS new")
+    )
+    outcomes = {
+        "added": "old IS NULL",
+        "removed": "new IS NULL",
+        "changed": "old != new",
+        "unchanged": "old = new",
+    }
+    counts = compared.groupBy(F.col("amendment").alias("adsh")).agg(
+        *(F.count_if(F.expr(condition)).alias(name) for name, condition in outcomes.items())
+    )
+    return pairs.join(counts, "adsh", "left").fillna(0)
+
+
+def _amended_filings(sub: DataFrame) -> DataFrame:
+    filings = company_filings(sub, "form", "period_date", "filed_date").dropna()
+    versions = filings.withColumns(
+        {"report": F.regexp_replace("form", r"/A\z", ""), "amending": F.col("form").endswith("/A")}
+    )
+    in_order = SortedGroups.of(
+        pin(versions), ["cik", "report", "period_date"], ["filed_date", "amending", "adsh"]
+    )
+    linked = in_order.with_columns(amends=previous("adsh")).rows()
+    return linked.where("amending AND amends IS NOT NULL").select("adsh", "cik", "amends")

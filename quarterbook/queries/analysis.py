@@ -34,6 +34,16 @@ def annual_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.annual_growth(*_numbers_and_filings(spark, data_dir))
 
 
+def quarterly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dollar flow for single quarters, worked out from year-to-date figures if need be."""
+    return history.quarterly_flows(*_numbers_and_filings(spark, data_dir))
+
+
+def amendment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each amendment, the filing that it amends and how many figures differ between them."""
+    return history.amendment_changes(*_numbers_and_filings(spark, data_dir))
+
+
 def point_in_time_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's total assets as known at the start of every month of 2020 to 2022."""
     num, sub = _numbers_and_filings(spark, data_dir)

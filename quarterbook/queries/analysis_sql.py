@@ -72,6 +72,44 @@ FROM yearly y
 LEFT JOIN yearly p ON p.cik = y.cik AND p.tag = y.tag AND p.data_year = y.data_year - 1
 """
 
+QUARTERLY_FLOWS = f"""
+WITH latest AS (
+    SELECT cik, tag, last_day(data_date) AS quarter_end, TRY_CAST(qtrs AS INT) AS span, value
+    FROM {DOLLAR_FIGURES}
+    WHERE qtrs IN ('1', '2', '3', '4') AND cik IS NOT NULL AND data_date IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY cik, tag, quarter_end, qtrs ORDER BY {_LATEST_FIRST}) = 1)
+SELECT n.cik, n.tag, n.quarter_end, n.value - coalesce(e.value, 0) AS value, n.span > 1 AS derived
+FROM latest n
+LEFT JOIN latest e ON e.cik = n.cik AND e.tag = n.tag AND e.span = n.span - 1
+                  AND e.quarter_end = last_day(n.quarter_end - INTERVAL 3 MONTH)
+WHERE n.span = 1 OR e.value IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY n.cik, n.tag, n.quarter_end ORDER BY n.span) = 1
+"""
+
+AMENDMENT_CHANGES = f"""
+WITH pairs AS (
+    SELECT adsh, cik, lag(adsh) OVER (
+               PARTITION BY cik, regexp_replace(form, '/A$', ''), period_date
+               ORDER BY filed_date, ends_with(form, '/A'), adsh) AS amends
+    FROM {FILINGS}
+    WHERE cik IS NOT NULL AND period_date IS NOT NULL AND filed_date IS NOT NULL
+    QUALIFY ends_with(form, '/A') AND amends IS NOT NULL),
+figures AS (
+    SELECT adsh, (tag, data_date, qtrs, uom)::VARCHAR AS figure, max(value) AS value
+    FROM {NUMBERS}
+    WHERE tag IS NOT NULL AND data_date IS NOT NULL AND segments IS NULL AND coreg IS NULL
+    GROUP BY 1, 2),
+compared AS (
+    FROM (SELECT adsh, figure, value AS now FROM pairs JOIN figures USING (adsh))
+    FULL JOIN (SELECT p.adsh, figure, value AS was FROM pairs p JOIN figures f ON f.adsh = p.amends)
+    USING (adsh, figure))
+SELECT adsh, cik, amends, count(now) FILTER (was IS NULL) AS added,
+       count(was) FILTER (now IS NULL) AS removed, count(*) FILTER (was <> now) AS changed,
+       count(*) FILTER (was = now) AS unchanged
+FROM pairs LEFT JOIN compared USING (adsh) GROUP BY 1, 2, 3
+"""
+
 POINT_IN_TIME_ASSETS = f"""
 SELECT cik, m.moment::DATE AS as_of, period_date, filed_date, adsh, value AS assets
 FROM {CURRENT_FIGURES} f

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.plans import explore
-from quarterbook.plans.facts import statement_facts
 from quarterbook.session import pin, scratch_folder
 from quarterbook.sources.company_json import read_documents
 from quarterbook.sources.delimited import export_csv
@@ -54,8 +53,8 @@ def explore_statement(
     export_to: str | None = None,
 ) -> DataFrame:
     """One statement's lines of one period for the companies whose name holds a search text."""
-    facts = statement_facts(*read_tables(spark, data_dir, *_FACT_INPUTS))
-    return _exported(explore.statement_lines(facts, statement, period, company), export_to)
+    inputs = read_tables(spark, data_dir, *_FACT_INPUTS)
+    return _exported(explore.statement_lines(*inputs, statement, period, company), export_to)
 
 
 def top_companies(
@@ -71,6 +70,11 @@ def top_companies(
     return explore.top_companies(totals, k)
 
 
+def top_companies_per_period(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The dashboard's chart of leading companies, for every statement and period at once."""
+    return explore.top_companies_per_period(company_totals(spark, data_dir), k)
+
+
 def company_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summed value of every company name, statement and period."""
     return explore.company_totals(*read_tables(spark, data_dir, *_FACT_INPUTS))

@@ -16,9 +16,10 @@ FROM {FACTS}
 WHERE stmt = 'IS' AND {period("filing_date")} = '2021Q4' AND contains(lower(company_name), 'holding')
 """
 
+# Whole parts and fractions are summed apart, so that large values which cancel lose no digits.
 COMPANY_TOTALS = f"""
 SELECT stmt, {period("filing_date")} AS period, company_name,
-       count(*) AS fact_count, fsum(value) AS value
+       count(*) AS fact_count, fsum(trunc(value)) + fsum(value - trunc(value)) AS value
 FROM {FACTS} WHERE company_name IS NOT NULL AND filing_date IS NOT NULL GROUP BY 1, 2, 3
 """
 
@@ -27,6 +28,14 @@ SELECT (row_number() OVER (ORDER BY value DESC, company_name))::INT AS position,
 FROM ({COMPANY_TOTALS}) WHERE stmt = 'BS' AND period = '2021Q4' ORDER BY 1 LIMIT 10
 """
 
+TOP_COMPANIES_PER_PERIOD = f"""
+SELECT stmt, period,
+       (row_number() OVER (PARTITION BY stmt, period ORDER BY value DESC, company_name))::INT
+           AS position,
+       company_name, value
+FROM ({COMPANY_TOTALS}) QUALIFY position <= 10
+"""
+
 COMPANIES_PER_PERIOD = f"""
 SELECT stmt, {period("filing_date")} AS period,
        count(DISTINCT cik) AS company_count, count(DISTINCT adsh) AS filing_count

@@ -157,7 +157,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             "zipma": pick(["00001", "00002-1234", "00005"]),
             "ein": pick([f"{index:09}"], [None, "", "000000000", " 77 ", "77"]),
             "former": pick([None], names),
-            "form": pick(["10-K", "10-Q", "10-Q", "20-F"], [None, "10-k", "10-K/A"]),
+            "form": pick(["10-K", "10-Q", "10-Q", "10-Q/A"], [None, "10-k", "20-F"]),
             "period": pick(_PERIODS, _ODD_DATES),
             "fy": pick(["2020", "2021"], [None, "", "2021.0", "2021.5", "3e10", " "]),
             "fp": pick(["FY", "Q3"]),

@@ -41,6 +41,16 @@ def test_read_archive_numbers(spark, folder):
     assert_rows(spark.table("unreadable_num").select("archive_id"), unreadable)
 
 
+def test_unreadable_archive_members(spark, folder):
+    expected = [
+        (delivery["archive_id"], delivery["file_name"], name)
+        for delivery in read_rows(folder, "archives")
+        for name in ("sub", "tag", "num", "pre")
+        if brute_force.member(delivery, name) is None
+    ]
+    assert_rows(loading.unreadable_archive_members(spark, folder).drop("error"), expected)
+
+
 def test_archives_to_fact_tables(spark, folder):
     tickers = read_rows(folder, "tickers")
     expected = [row for d in read_rows(folder, "archives") for row in brute_force.facts(d, tickers)]
