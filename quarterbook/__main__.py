@@ -2,4 +2,4 @@
 
 from quarterbook.cli import main
 
-main()
+raise SystemExit(main())

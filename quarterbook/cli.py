@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.jobs import document_load, fact_load, raw_load
-from quarterbook.jobs.marts import BALANCE_SHEET_KEY, merge_new_quarters, store_mart
+from quarterbook.jobs import document_load, fact_load, marts, publish, raw_checks, raw_load
 from quarterbook.operators.summaries import row_counts
-from quarterbook.plans import explore, marts
+from quarterbook.plans import explore
 from quarterbook.queries import all_queries
 from quarterbook.session import build_session
 from quarterbook.sources.archives import read_archive_files
@@ -18,43 +18,48 @@ from quarterbook.sources.company_json import read_json_files
 from quarterbook.sources.delimited import export_csv, read_tickers
 from quarterbook.sources.fact_csv import read_fact_lines
 from quarterbook.sources.warehouse import Warehouse
-from quarterbook.streaming.ingest import ingest_archives, publish_load_status
+from quarterbook.streaming import ingest
 
 _ARGUMENTS = {
     "source": {"help": "the folder that holds the input files"},
     "warehouse": {"help": "the folder that holds the stored tables"},
+    "database": {"help": "the catalog database to create or update"},
     "name": {"help": "a name that the command 'list' shows"},
     "period": {"help": "a calendar quarter, such as 2021Q4"},
-    "--year": {"type": int, "help": "with --quarter, the one delivery to cover"},
+    "year": {"type": int, "help": "the year of the delivery"},
+    "quarter": {"type": int, "help": "1 to 4"},
+    "--year": {"type": int, "help": "with --quarter, the one delivery quarter to cover"},
     "--quarter": {"type": int, "help": "1 to 4"},
     "--tickers": {"help": "the ticker list; a load looks for ticker.txt in its source folder"},
+    "--divisor": {"type": int, "help": "load only the first 1/DIVISOR of the companies"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--company": {"help": "text that the company name must contain"},
     "--view": {"choices": ["Raw", "Documents", *explore.STATEMENT_TITLES], "default": "Raw"},
+    "--count": {"action": "store_true", "help": "give only the number of rows and companies"},
     "--csv": {"help": "write the whole result to this new folder instead of showing its start"},
 }
 _LOAD = ("source", "warehouse", "--year", "--quarter")
 
 
-def _raw_tables(warehouse: Warehouse) -> list[DataFrame]:
-    return [warehouse.read(raw_load.RAW_TABLES[member]) for member in ("num", "pre", "sub")]
-
-
 def expand(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Unpack ZIP deliveries into quarter folders."""
-    archives = read_archive_files(spark, args.source)
-    return raw_load.expand_archives(archives, Warehouse(spark, args.warehouse))
+    return raw_load.expand_archives(read_archive_files(spark, args.source), args.warehouse)
 
 
 def load_raw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load ZIP deliveries into the four raw tables."""
-    archives, warehouse = read_archive_files(spark, args.source), Warehouse(spark, args.warehouse)
-    return raw_load.load_archives(archives, warehouse, args.year, args.quarter)
+    archives = read_archive_files(spark, args.source)
+    return raw_load.load_archives(archives, args.warehouse, args.year, args.quarter)
+
+
+def load_folder(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load one unpacked quarter, such as SOURCE/2021q4/num.txt, into the four raw tables."""
+    return raw_load.load_quarter_folder(args.source, args.warehouse, args.year, args.quarter)
 
 
 def load_facts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn ZIP deliveries into statement CSV files and fact tables."""
-    archives, warehouse = read_archive_files(spark, args.source), Warehouse(spark, args.warehouse)
+    archives, warehouse = read_archive_files(spark, args.source), args.warehouse
     tickers = read_tickers(spark, args.tickers or f"{args.source}/ticker.txt")
     facts = fact_load.build_from_archives(archives, tickers, warehouse, args.year, args.quarter)
     return facts.groupBy("table_name", "quarter").count()
@@ -62,64 +67,86 @@ def load_facts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def load_documents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn ZIP deliveries into company documents, the document table and its tested models."""
-    archives, warehouse = read_archive_files(spark, args.source), Warehouse(spark, args.warehouse)
-    rows = document_load.build_from_archives(archives, warehouse, args.year, args.quarter)
+    archives = read_archive_files(spark, args.source)
+    rows = document_load.build_from_archives(archives, args.warehouse, args.year, args.quarter)
     return rows.groupBy("quarter").count()
 
 
 def load_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace the fact tables by statement CSV files, setting bad lines aside."""
-    lines, warehouse = read_fact_lines(spark, args.source), Warehouse(spark, args.warehouse)
-    return fact_load.load_csv_lines(lines, warehouse).groupBy("table_name", "rejected").count()
+    outcome = fact_load.load_csv_lines(read_fact_lines(spark, args.source), args.warehouse)
+    return outcome.groupBy("table_name", "rejected").count()
 
 
 def load_json(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append new company JSON files to the document table."""
-    json_files, warehouse = read_json_files(spark, args.source), Warehouse(spark, args.warehouse)
-    return document_load.load_json_files(json_files, warehouse).groupBy("quarter").count()
+    json_files = read_json_files(spark, args.source)
+    table = document_load.load_json_files(json_files, args.warehouse, args.divisor)
+    return table.groupBy("quarter").count()
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append typed filings and numbers as ZIP deliveries arrive."""
-    warehouse = Warehouse(spark, args.warehouse)
     arriving = read_archive_files(spark, args.source, streaming=True)
-    ingest_archives(arriving, warehouse, args.every).awaitTermination()
-    return publish_load_status(warehouse)
+    ingest.ingest_archives(arriving, args.warehouse, args.every).awaitTermination()
+    return ingest.publish_load_status(args.warehouse)
+
+
+def watch_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Append typed filings and numbers as sub.txt and num.txt files arrive in quarter folders."""
+    return ingest.ingest_text_folder(args.source, args.warehouse, args.every)
+
+
+def check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Test the raw tables; the exit status is 1 if any test ends in an error."""
+    raw = raw_load.read_raw(args.warehouse, "num", "pre", "sub")
+    return raw_checks.check_raw_tables(*raw, args.warehouse, args.year, args.quarter)
+
+
+def build_facts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rebuild the fact tables from the raw tables."""
+    raw = raw_load.read_raw(args.warehouse, "num", "pre", "sub")
+    tickers = read_tickers(spark, args.tickers)
+    facts = fact_load.build_from_raw(*raw, tickers, args.warehouse, args.year, args.quarter)
+    return facts.groupBy("table_name", "quarter").count()
 
 
 def build_marts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the three wide statements from the raw tables."""
-    warehouse = Warehouse(spark, args.warehouse)
-    plans = {
-        "balance_sheet_mart": (marts.balance_sheet, BALANCE_SHEET_KEY),
-        "income_statement_mart": (marts.income_statement, ()),
-        "cash_flow_mart": (marts.cash_flow, ()),
-    }
-    stored = {
-        name: store_mart(plan(*_raw_tables(warehouse)), name, warehouse, key)
-        for name, (plan, key) in plans.items()
-    }
+    raw = raw_load.read_raw(args.warehouse, "num", "pre", "sub")
+    stored = {mart.name: marts.build_mart(mart, *raw, args.warehouse) for mart in marts.MARTS}
     return row_counts(stored)
 
 
 def merge_quarters(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge newly loaded raw quarters into the keyed balance sheet."""
-    warehouse = Warehouse(spark, args.warehouse)
-    num, _, sub = _raw_tables(warehouse)
-    return merge_new_quarters(num, sub, warehouse)
+    num, sub = raw_load.read_raw(args.warehouse, "num", "sub")
+    return marts.merge_new_quarters(num, sub, args.warehouse)
+
+
+def status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count the rows that the raw and fact tables hold for each delivered quarter."""
+    tables = [*raw_load.RAW_TABLES.values(), *fact_load.FACT_TABLES.values()]
+    counts = row_counts({table.name: args.warehouse.read(table) for table in tables}, "quarter")
+    return counts.orderBy("quarter", "table_name", ascending=[False, True])
+
+
+def register(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Enter the stored tables and their staging views into Spark's catalog."""
+    return publish.register_tables(args.warehouse, args.database)
 
 
 def search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Look up one period's numbers by company name."""
-    warehouse = Warehouse(spark, args.warehouse)
+    wanted = (args.period, args.company)
     if args.view == "Documents":
-        documents = warehouse.read(document_load.DOCUMENT_FILES)
-        return explore.document_numbers(documents, args.period, args.company)
-    num, pre, sub = _raw_tables(warehouse)
-    if args.view == "Raw":
-        return explore.raw_numbers(sub, num, args.period, args.company)
-    tickers = read_tickers(spark, args.tickers)
-    return explore.statement_lines(num, pre, sub, tickers, args.view, args.period, args.company)
+        found = explore.document_numbers(args.warehouse.read(document_load.DOCUMENT_FILES), *wanted)
+    elif args.view == "Raw":
+        found = explore.raw_numbers(*raw_load.read_raw(args.warehouse, "sub", "num"), *wanted)
+    else:
+        raw = raw_load.read_raw(args.warehouse, "num", "pre", "sub")
+        found = explore.statement_lines(*raw, read_tickers(spark, args.tickers), args.view, *wanted)
+    return explore.count_companies(found) if args.count else found
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -130,14 +157,20 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 _COMMANDS: dict[Callable, Sequence[str]] = {
     expand: ("source", "warehouse"),
     load_raw: _LOAD,
+    load_folder: ("source", "warehouse", "year", "quarter"),
     load_facts: (*_LOAD, "--tickers"),
     load_documents: _LOAD,
     load_csv: ("source", "warehouse"),
-    load_json: ("source", "warehouse"),
+    load_json: ("source", "warehouse", "--divisor"),
     watch: ("source", "warehouse", "--every"),
+    watch_files: ("source", "warehouse", "--every"),
+    check: ("warehouse", "--year", "--quarter"),
+    build_facts: ("warehouse", "--year", "--quarter", "--tickers"),
     build_marts: ("warehouse",),
     merge_quarters: ("warehouse",),
-    search: ("warehouse", "period", "--company", "--view", "--tickers"),
+    status: ("warehouse",),
+    register: ("warehouse", "database"),
+    search: ("warehouse", "period", "--company", "--view", "--tickers", "--count"),
     query: ("name", "source"),
 }
 
@@ -155,18 +188,25 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, then show or export its result."""
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command, show or export its result, and return the exit status."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, function in all_queries().items():
-            print(f"{name:30}{function.__doc__}")
-        return
+            print(f"{name:32}{function.__doc__.splitlines()[0]}")
+        return 0
     if args.command == "query" and args.name not in all_queries():
         parser.error(f"there is no query named {args.name!r}")
-    result = args.run(build_session(f"quarterbook {args.command}"), args)
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("quarterbook").setLevel(logging.INFO)
+    spark = build_session(f"quarterbook {args.command}")
+    if "warehouse" in args:
+        args.warehouse = Warehouse(spark, args.warehouse)
+    result = args.run(spark, args)
     if args.csv:
         export_csv(result, args.csv)
     else:
         result.show(50, truncate=60)
+    return int(args.run is check and not result.where("status = 'error'").isEmpty())

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,6 +57,12 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def translate(key: Expression, mapping: Mapping[Any, Any]) -> Column:
+    """The entry of a small, fixed ``mapping`` for ``key``; null if there is none."""
+    literals = [F.lit(part) for entry in mapping.items() for part in entry]
+    return F.create_map(*literals)[as_column(key)]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of ``conditions``; true if there are none."""
     return reduce(lambda left, right: left & right, list(conditions) or [F.lit(True)])

@@ -10,6 +10,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.expressions import translate
 from quarterbook.jobs.raw_load import delivery_log
 from quarterbook.operators.reshape import union_tables
 from quarterbook.plans.facts import stage_statement, statement_facts
@@ -46,19 +47,14 @@ _SOURCE_COLUMNS = {
 }
 
 
-def _translated(df: DataFrame, source: str, target: str, pairs) -> DataFrame:
-    mapping = F.create_map(*(F.lit(text) for pair in pairs for text in pair))
-    return df.withColumn(target, mapping[F.col(source)])
-
-
 def _with_table_name(facts: DataFrame) -> DataFrame:
-    return _translated(facts, "stmt", "table_name", STATEMENT_TABLES.items())
+    return facts.withColumn("table_name", translate("stmt", STATEMENT_TABLES))
 
 
 def read_facts(warehouse: Warehouse) -> DataFrame:
     """The three stored fact tables as one, with each row's statement code as ``stmt``."""
-    codes = zip(STATEMENT_TABLES.values(), STATEMENT_TABLES)
-    return _translated(warehouse.read(FACTS), "table_name", "stmt", codes)
+    codes = {table_name: code for code, table_name in STATEMENT_TABLES.items()}
+    return warehouse.read(FACTS).withColumn("stmt", translate("table_name", codes))
 
 
 def build_from_raw(
@@ -70,11 +66,15 @@ def build_from_raw(
     year: int | None = None,
     quarter: int | None = None,
 ) -> DataFrame:
-    """Replace the facts of all delivered quarters, or of one, and return them."""
+    """Replace the facts of all delivered quarters, or of one, and return them.
+
+    One quarter is written straight from the join. Several are first brought together by quarter,
+    or every task would write a small file for each of them.
+    """
     label = chosen_quarter(year, quarter)
     num, pre, sub = (in_quarter(raw, label) for raw in (num, pre, sub))
     facts = _with_table_name(statement_facts(num, pre, sub, tickers))
-    warehouse.replace_quarters(FACTS, facts, lambda: quarters_of(num))
+    warehouse.replace_quarters(FACTS, facts, partial(quarters_of, num), clustered=label is not None)
     return in_quarter(read_facts(warehouse), label)
 
 
@@ -87,7 +87,9 @@ def build_from_archives(
 ) -> DataFrame:
     """Turn ZIP deliveries into CSV files by quarter and statement, load those, return the facts.
 
-    Each delivery is processed alone. Those that cannot be are recorded in ``fact_load_log``.
+    The files are for readers outside Spark, and loading the tables from them keeps the two equal.
+    Each delivery is processed alone; those that cannot be are recorded in ``fact_load_log``. The
+    covered quarters are replaced in both the files and the tables.
     """
     label = chosen_quarter(year, quarter)
     covered = cache(lambda: quarters_of(deliveries(archives, label)))

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.expressions import any_of
 from quarterbook.operators.rows import deduplicate
-from quarterbook.plans.marts import BALANCE_SHEET_TAGS, MONEY, filed_balance_sheets
+from quarterbook.plans import marts
 from quarterbook.quarters import quarters_of
+from quarterbook.session import pin
 from quarterbook.sources.keyed_table import KeyedTable
 from quarterbook.sources.table import Table
 from quarterbook.sources.warehouse import Warehouse
 
-BALANCE_SHEET_KEY = ("cik", "filing_date")
+log = logging.getLogger(__name__)
+
 MERGED_QUARTERS = Table("current_balance_sheet_quarters", {"quarter": "string"})
 
 
@@ -23,11 +27,60 @@ class BrokenKeyError(RuntimeError):
     """A stored mart has a key that is null or occurs twice."""
 
 
+@dataclass(frozen=True)
+class Mart:
+    """A wide statement: its key columns, the tag behind each money column, and its plan.
+
+    Other tags make another mart: ``replace(CASH_FLOW, tags={"dividends": "DividendsPaid"})``.
+    """
+
+    name: str
+    key: Mapping[str, str]
+    tags: Mapping[str, str]
+    plan: Callable[[DataFrame, DataFrame, DataFrame, Mapping[str, str]], DataFrame]
+    verify_key: bool = False
+
+    @property
+    def table(self) -> Table:
+        """The table that the mart is stored as."""
+        return Table(self.name, {**self.key, **dict.fromkeys(self.tags, marts.MONEY)})
+
+
+BALANCE_SHEET = Mart(
+    "balance_sheet_mart",
+    {"cik": "string", "filing_date": "date"},
+    marts.BALANCE_SHEET_TAGS,
+    marts.balance_sheet,
+    verify_key=True,
+)
+INCOME_STATEMENT = Mart(
+    "income_statement_mart",
+    {"cik": "string", "fiscal_year": "int"},
+    marts.INCOME_STATEMENT_TAGS,
+    marts.income_statement,
+)
+CASH_FLOW = Mart(
+    "cash_flow_mart",
+    {"cik": "string", "period_end": "date"},
+    marts.CASH_FLOW_TAGS,
+    marts.cash_flow,
+)
+MARTS = (BALANCE_SHEET, INCOME_STATEMENT, CASH_FLOW)
+
+
+def build_mart(
+    mart: Mart, num: DataFrame, pre: DataFrame, sub: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Rebuild a mart from all quarters of the raw tables, since any of them may amend another."""
+    rows = mart.plan(num, pre, sub, mart.tags)
+    return store_mart(rows, mart.name, warehouse, list(mart.key) if mart.verify_key else ())
+
+
 def store_mart(
-    mart: DataFrame, name: str, warehouse: Warehouse, primary_key: Sequence[str] = ()
+    rows: DataFrame, name: str, warehouse: Warehouse, primary_key: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace the table ``name`` by ``mart``, verify its primary key if given, and return it."""
-    stored = warehouse.materialize(mart, name, "table")
+    """Replace the table ``name`` by ``rows``, verify its primary key if given, and return it."""
+    stored = warehouse.materialize(rows, name, "table")
     if primary_key:
         broken = any_of([F.col("count") > 1, *map(F.isnull, primary_key)])
         examples = stored.groupBy(*primary_key).count().where(broken).take(1)
@@ -41,7 +94,7 @@ def merge_new_quarters(
     sub: DataFrame,
     warehouse: Warehouse,
     through: str | None = None,
-    tags: Mapping[str, str] = BALANCE_SHEET_TAGS,
+    tags: Mapping[str, str] = marts.BALANCE_SHEET_TAGS,
 ) -> DataFrame:
     """Merge the quarters delivered since the last run into the keyed balance sheet; return it.
 
@@ -50,20 +103,24 @@ def merge_new_quarters(
     filing. Quarters are recorded after their merge, and merging one twice changes nothing, so a
     stopped run is simply repeated.
     """
-    columns = {"cik": "string", "filing_date": "date", "filed_date": "date", "adsh": "string"}
-    table = Table("current_balance_sheet", {**columns, **dict.fromkeys(tags, MONEY)})
-    mart = KeyedTable(warehouse, table, BALANCE_SHEET_KEY)
+    columns = {**BALANCE_SHEET.key, "filed_date": "date", "adsh": "string"}
+    table = Table("current_balance_sheet", columns | dict.fromkeys(tags, marts.MONEY))
+    current = KeyedTable(warehouse, table, list(BALANCE_SHEET.key))
 
-    quarter = F.col("quarter")
-    finished = quarters_of(warehouse.read(MERGED_QUARTERS))
-    waiting = sub.where(~quarter.isin(finished))
-    new = quarters_of(waiting if through is None else waiting.where(quarter <= through))
+    new = _waiting_quarters(sub, warehouse, through)
+    log.info("Quarters to merge into %s: %s", table.name, ", ".join(new) or "none")
     if new:
-        filed = filed_balance_sheets(num.where(quarter.isin(new)), sub.where(quarter.isin(new)), tags)
-        mart.upsert(_superseding(filed, mart.read()))
-        merged = warehouse.spark.tvf.explode(F.lit(new)).toDF("quarter")
-        warehouse.append(MERGED_QUARTERS, merged)
-    return mart.read()
+        is_new = F.col("quarter").isin(new)
+        filed = pin(marts.filed_balance_sheets(num.where(is_new), sub.where(is_new), tags))
+        current.upsert(_superseding(filed, current.read(keys=filed)))
+        warehouse.append(MERGED_QUARTERS, warehouse.spark.tvf.explode(F.lit(new)).toDF("quarter"))
+    return current.read()
+
+
+def _waiting_quarters(sub: DataFrame, warehouse: Warehouse, through: str | None) -> list[str]:
+    finished = quarters_of(warehouse.read(MERGED_QUARTERS))
+    waiting = quarters_of(sub.where(~F.col("quarter").isin(finished)))
+    return [quarter for quarter in waiting if through is None or quarter <= through]
 
 
 def _superseding(filed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -71,5 +128,5 @@ def _superseding(filed: DataFrame, stored: DataFrame) -> DataFrame:
     both = stored.withColumn("is_new", F.lit(False)).unionByName(
         filed.withColumn("is_new", F.lit(True))
     )
-    latest = deduplicate(both, BALANCE_SHEET_KEY, ["filed_date desc", "adsh desc", "is_new"])
+    latest = deduplicate(both, BALANCE_SHEET.key, ["filed_date desc", "adsh desc", "is_new"])
     return latest.where("is_new")

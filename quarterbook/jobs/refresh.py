@@ -24,7 +24,8 @@ def refresh_quarter(
     if "quarter" in delivery.columns:
         stray = F.raise_error(F.lit(f"The delivery for {label} holds a row of another quarter"))
         stamp = F.when(F.col("quarter") == label, stamp).otherwise(stray)
-    warehouse.replace_quarters(table, delivery.withColumn("quarter", stamp), lambda: [label], clustered=True)
+    rows = delivery.withColumn("quarter", stamp)
+    warehouse.replace_quarters(table, rows, lambda: [label], clustered=True)
 
 
 def describe_quarters(num: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""Models that fill gaps in the filings: statement codes, industries, peer groups and tag matches."""
+"""Models that fill gaps in filings: statement codes, industries, peer groups and tag matches."""

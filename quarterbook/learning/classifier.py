@@ -42,7 +42,11 @@ def classify(
     if len(labels) < 2:
         return most_common
     vectors = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=MAX_TOKENS, minDF=min_examples, binary=True
+        inputCol="tokens",
+        outputCol="features",
+        vocabSize=MAX_TOKENS,
+        minDF=min_examples,
+        binary=True,
     ).fit(training)
     if not vectors.vocabulary:
         return most_common

@@ -25,7 +25,8 @@ def predict_industries(sub: DataFrame, num: DataFrame) -> Predictions:
     token = F.pmod(F.xxhash64("tag"), F.lit(MAX_TOKENS))
     uses = num.where("tag IS NOT NULL").select("adsh", token.alias("token"))
     used = uses.join(lookup(company_filings(sub)), "adsh").select("cik", "token").distinct()
-    tag_sets = used.groupBy("cik").agg(F.collect_list("token").cast("array<string>").alias("tokens"))
+    tokens = F.collect_list("token").cast("array<string>").alias("tokens")
+    tag_sets = used.groupBy("cik").agg(tokens)
     companies = pin(
         labelled.join(tag_sets, "cik", "left").withColumns(
             {

@@ -34,7 +34,8 @@ def predict_statements(pre: DataFrame) -> Predictions:
     scored = classify(training, _with_tokens(examples.select(_TEXT).distinct()), smoothing=0.01)
     # With nothing to learn from, the balance sheet is the best guess: it has the most lines.
     answers = lookup(scored.select(*_TEXT, F.coalesce("predicted", F.lit("BS")).alias("predicted")))
-    rows = lines.join(answers, _TEXT).selectExpr(*pre.columns, "split", "predicted AS predicted_stmt")
+    answered = lines.join(answers, _TEXT)
+    rows = answered.selectExpr(*pre.columns, "split", "predicted AS predicted_stmt")
     return Predictions(rows, held_out_accuracy(examples.join(answers, _TEXT)))
 
 
@@ -42,5 +43,5 @@ def _with_tokens(texts: DataFrame) -> DataFrame:
     """The whole tag identifies a known concept; words and word pairs cover the unseen ones."""
     worded = texts.withColumns({"_tag": words_of("tag_text"), "_label": words_of("label_text")})
     whole_tag = F.array(F.concat(F.lit("tag:"), "tag_text"))
-    tokens = F.concat(whole_tag, "_tag", word_pairs(F.col("_tag")), "_label", word_pairs(F.col("_label")))
+    tokens = F.concat(whole_tag, "_tag", word_pairs("_tag"), "_label", word_pairs("_label"))
     return worded.select(*texts.columns, tokens.alias("tokens"))

@@ -48,7 +48,7 @@ def _usual_statements(pre: DataFrame) -> DataFrame:
 def _terms(tags: DataFrame, profile: str) -> DataFrame:
     """One row for each distinct word and word pair of a tag's name and label."""
     words = {"name": words_of(f"{profile}.tag"), "label": words_of(f"{profile}.tlabel")}
-    terms = F.array_distinct(F.concat("name", word_pairs(F.col("name")), "label"))
+    terms = F.array_distinct(F.concat("name", word_pairs("name"), "label"))
     return tags.withColumns(words).select(profile, F.explode(terms).alias("term"))
 
 
@@ -71,5 +71,5 @@ def _best_matches(custom: DataFrame, postings: DataFrame) -> DataFrame:
     score = F.expr("overlap / sqrt(double(total) * own_total)")
     for name, penalty in _PENALTIES.items():
         score *= F.when(F.expr(f"custom.{name} != standard.{name}"), 1 - penalty).otherwise(1.0)
-    scored = pairs.select("custom", F.col("standard.tag").alias("standard_tag"), score.alias("score"))
+    scored = pairs.select("custom", F.expr("standard.tag AS standard_tag"), score.alias("score"))
     return deduplicate(scored, "custom", ["score desc", "standard_tag"])

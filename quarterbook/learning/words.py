@@ -16,7 +16,10 @@ def words_of(text: Expression) -> Column:
     return F.regexp_extract_all(F.lower(spaced), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def word_pairs(words: Column) -> Column:
+def word_pairs(words: Expression) -> Column:
     """Each word joined to the next, and the last one to an end mark."""
+    words = as_column(words)
     rest = F.slice(words, 2, F.size(words))
-    return F.zip_with(words, rest, lambda word, after: F.concat_ws(" ", word, F.nvl(after, F.lit("$"))))
+    return F.zip_with(
+        words, rest, lambda word, after: F.concat_ws(" ", word, F.coalesce(after, F.lit("$")))
+    )

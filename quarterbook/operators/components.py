@@ -40,7 +40,8 @@ def _simple_edges(links: DataFrame) -> DataFrame:
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     ranked = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
+    ends = F.explode(F.array("a", "b")).alias("node")
+    offers = edges.select(ends, F.least(*ranked).alias("best"))
     return offers.groupBy("node").agg(F.min("best").getField("id").alias("parent"))
 
 

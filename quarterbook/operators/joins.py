@@ -36,7 +36,8 @@ class Lookup:
     def of(cls, df: DataFrame) -> Lookup:
         """Compute and measure ``df``."""
         texts = ", ".join(f"string({quoted(name)})" for name in df.columns)
-        row_bytes = f"octet_length(concat_ws('', {texts})) + {_FIELD_OVERHEAD_BYTES * len(df.columns)}"
+        overhead = _FIELD_OVERHEAD_BYTES * len(df.columns)
+        row_bytes = f"octet_length(concat_ws('', {texts})) + {overhead}"
         measured = Observation()
         rows = pin(df.observe(measured, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
         fits = measured.get["bytes"] <= broadcast_bytes(df.sparkSession)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.expressions import Expression, as_column, quoted, sort_orders
 from quarterbook.operators.ordering import with_position
+from quarterbook.session import pin
 
 # The percentile sketch places a value within 1 / accuracy of its true rank.
 _SKETCH_ACCURACY = 1000
@@ -60,7 +61,7 @@ def largest_fraction(
     share_below = max(0.0, 1 - 1 / divisor - 5 / _SKETCH_ACCURACY)
     sketch = F.percentile_approx(comparable, share_below, _SKETCH_ACCURACY)
     total, floor = df.agg(F.count("*"), sketch).first()
-    numbered = with_position(df.where(comparable >= F.lit(floor)), order)
+    numbered = with_position(pin(df.where(comparable >= F.lit(floor))), order)
     if numbered.count() < total // divisor:
         numbered = with_position(df, order)
     return numbered.where(F.col("position") <= total // divisor)

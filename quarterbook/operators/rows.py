@@ -7,8 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterbook.expressions import Expression, all_of, as_column, as_list, named, sort_orders
-from quarterbook.functions import is_number
+from quarterbook.expressions import Expression, all_of, as_column, as_list, named, once, sort_orders
+from quarterbook.functions import parse_number
 from quarterbook.operators.columns import require_columns
 
 
@@ -19,8 +19,8 @@ def drop_incomplete(df: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def keep_numbers(df: DataFrame, column: str = "value") -> DataFrame:
     """The rows whose ``column`` reads as a number, with that number in place of the text."""
-    text = named(column).cast("string")
-    return df.where(is_number(text)).withColumn(column, text.try_cast("double"))
+    number = parse_number(named(column).cast("string"))
+    return df.withColumn(column, once(number)).where(named(column).isNotNull())
 
 
 def drop_negative(df: DataFrame, column: str = "value") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.expressions import Expression, as_column, as_list, named, quoted
+from quarterbook.operators.columns import without
 from quarterbook.operators.ordering import with_position
 from quarterbook.operators.reshape import union_all
 
@@ -54,6 +55,28 @@ def row_counts(tables: Mapping[str, DataFrame], by: str | Iterable[str] = ()) ->
     return long.select("table_name", *keys, "row_count")
 
 
+def profile_columns(df: DataFrame, by: str | Iterable[str] = ()) -> DataFrame:
+    """For each group and each other column, how many values are null or blank, and the longest.
+
+    All columns are profiled in one pass, whose shuffle carries one row per group and partition.
+    """
+    keys = [quoted(name) for name in as_list(by)]
+    profiles = []
+    for name in without(df.columns, by):
+        text = named(name).cast("string")
+        profiles.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.count("*").alias("row_count"),
+                F.count_if(text.isNull()).alias("null_count"),
+                F.count_if(F.trim(text) == "").alias("blank_count"),
+                F.max(F.length(text)).alias("max_length"),
+            )
+        )
+    wide = df.groupBy(*keys).agg(F.array(*profiles).alias("_profiles"))
+    return wide.select(*keys, F.inline("_profiles"))
+
+
 def with_single_value(df: DataFrame, query: DataFrame, name: str, default: Any = None) -> DataFrame:
     """Attach the first cell of ``query`` to every row.
 

@@ -17,7 +17,9 @@ def name_history(sub: DataFrame) -> DataFrame:
     """One dated range for each unbroken run of a company's filings under the same name."""
     filings = typed_filings(sub, "cik", "filed_date", "name").withColumn("name", name_key("name"))
     in_order = SortedGroups.of(pin(filings.dropna().distinct()), "cik", ["filed_date", "adsh"])
-    numbered = in_order.with_columns(nth=row_number(), filings=group_size(), before=previous("name"))
+    numbered = in_order.with_columns(
+        nth=row_number(), filings=group_size(), before=previous("name")
+    )
     runs = numbered.where("NOT name <=> before").with_columns(
         run_no=row_number(), valid_to=following("filed_date"), next_nth=following("nth")
     )
@@ -56,6 +58,8 @@ def _links(filings: DataFrame) -> DataFrame:
         F.concat(F.lit("ein:"), tax_number),
     )
     holders = filings.select("cik", F.explode(marks).alias("mark")).dropna().distinct()
-    least_holders = holders.groupBy("mark").agg(F.min("cik").alias("b"), F.count("*").alias("holders"))
+    least_holders = holders.groupBy("mark").agg(
+        F.min("cik").alias("b"), F.count("*").alias("holders")
+    )
     shared = lookup(least_holders.where("holders > 1"))
     return holders.join(shared, "mark").selectExpr("cik AS a", "b")

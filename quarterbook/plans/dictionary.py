@@ -1,14 +1,12 @@
-"""The tag dictionary, and the printed statements that use its tags."""
+"""The tag dictionary: a fixed, standard half and a half that companies define for themselves."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions import parse_integer, parse_number
-from quarterbook.operators.joins import lookup
-from quarterbook.operators.ordering import SortedGroups, group_max, previous
-from quarterbook.operators.series import expand_ranges
+from quarterbook.functions import parse_number
+from quarterbook.operators.joins import Lookup, lookup
 
 _ENTRY_KEY = ["tag", "version"]
 
@@ -17,28 +15,25 @@ def with_definitions(num: DataFrame, standard_tags: DataFrame, custom_tags: Data
     """Every number with the label and data type of its tag, and the kind of entry that gave them.
 
     Most numbers, and all the hot tags, are settled by the standard dictionary, which does not grow
-    with the data. Only the rest is shuffled against the much larger custom dictionary.
+    with the data. Once the custom dictionary is too large to broadcast, only the rest is shuffled.
     """
     numbers = num.select("adsh", "tag", "version", "ddate", parse_number("value").alias("value"))
-    entry = [*_ENTRY_KEY, "tlabel", "datatype"]
-    standard = lookup(standard_tags.selectExpr(*entry, "'standard' AS tag_kind"))
-    custom = lookup(custom_tags.selectExpr(*entry, "'custom' AS tag_kind").distinct())
-    others = numbers.join(standard, _ENTRY_KEY, "left_anti").join(custom, _ENTRY_KEY, "left")
-    defined = numbers.join(standard, _ENTRY_KEY).unionByName(others)
-    kind = "coalesce(tag_kind, 'undefined') AS tag_kind"
-    return defined.selectExpr(*numbers.columns, kind, "tlabel", "datatype")
-
-
-def numbered_lines(pre: DataFrame) -> DataFrame:
-    """The ``adsh``, ``report`` and whole-number ``line`` of every placement."""
-    return pre.select("adsh", "report", parse_integer("line").alias("line"))
+    standard = lookup(_entries(standard_tags, "standard"))
+    custom = Lookup.of(_entries(custom_tags, "custom").distinct())
+    tried = numbers.join(standard, _ENTRY_KEY, "left")
+    if custom.is_broadcast:
+        defined = tried.join(custom.rows, _ENTRY_KEY, "left")
+    else:
+        rest = tried.where("standard IS NULL").join(custom.rows, _ENTRY_KEY, "left")
+        defined = rest.unionByName(tried.where("standard IS NOT NULL"), allowMissingColumns=True)
+    return defined.withColumn("entry", F.coalesce("standard", "custom")).selectExpr(
+        *numbers.columns,
+        "coalesce(entry.kind, 'undefined') AS tag_kind",
+        "entry.tlabel",
+        "entry.datatype",
+    )
 
 
-def missing_lines(pre: DataFrame) -> DataFrame:
-    """The line numbers that each printed statement skips on the way to its last line."""
-    lines = numbered_lines(pre.dropna(subset=["adsh", "report"])).where("line >= 1")
-    steps = SortedGroups.of(lines, ["adsh", "report"], "line").with_columns(
-        line_before=previous("line"), last_line=group_max("line")
-    )
-    gaps = expand_ranges(steps.rows(), "coalesce(line_before, 0) + 1L", "line - 1", "skipped")
-    return gaps.selectExpr("adsh", "report", "int(skipped) AS missing_line", "last_line")
+def _entries(tags: DataFrame, kind: str) -> DataFrame:
+    entry = F.struct(F.lit(kind).alias("kind"), "tlabel", "datatype")
+    return tags.select(*_ENTRY_KEY, entry.alias(kind))

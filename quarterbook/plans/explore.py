@@ -12,7 +12,13 @@ from quarterbook.functions import parse_date, parse_number
 from quarterbook.operators.joins import Lookup, lookup
 from quarterbook.operators.limits import first_per_group, top
 from quarterbook.plans.documents import flatten
-from quarterbook.plans.facts import FILING_KEY, described_lines, facts_on, placements, statement_totals
+from quarterbook.plans.facts import (
+    FILING_KEY,
+    described_filings,
+    join_facts,
+    placements,
+    statement_totals,
+)
 from quarterbook.plans.filings import company_filings, typed_filings, with_tickers
 from quarterbook.quarters import period_bounds, period_of
 from quarterbook.schemas import STATEMENT_TABLES
@@ -87,9 +93,10 @@ def statement_lines(
     company: str | None = None,
 ) -> DataFrame:
     """The facts of one statement, given by its title, for one period."""
-    of_statement = placements(pre, [statement_code(statement)])
-    lines = described_lines(of_statement, _matching_filings(sub, period, company), tickers)
-    return facts_on(num, lookup(lines.where("period_date IS NOT NULL"))).select(
+    lines = placements(pre, [statement_code(statement)])
+    filings = described_filings(_matching_filings(sub, period, company), tickers)
+    num, lines = filings.narrow(num, FILING_KEY), filings.narrow(lines, FILING_KEY)
+    return join_facts(num, lines, filings, keep_unfiled=False).select(
         "company_name",
         "cik",
         "filing_date",
@@ -99,6 +106,12 @@ def statement_lines(
     )
 
 
+def count_companies(found: DataFrame) -> DataFrame:
+    """The headline of a search: its ``row_count`` and its exact ``company_count``."""
+    companies = F.count_distinct("cik").alias("company_count")
+    return found.agg(F.count("*").alias("row_count"), companies)
+
+
 def company_totals(
     num: DataFrame,
     pre: DataFrame,

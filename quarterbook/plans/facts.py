@@ -6,14 +6,15 @@ every placement of its tag and every ticker of its company, and totals include t
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.expressions import any_of
+from quarterbook.expressions import quoted
+from quarterbook.functions import empty_to_null, parse_number
 from quarterbook.operators.columns import empty_strings_to_null
-from quarterbook.operators.joins import lookup
+from quarterbook.operators.joins import Lookup
 from quarterbook.operators.rows import keep_numbers
 from quarterbook.plans.filings import typed_filings, with_tickers
 from quarterbook.schemas import STATEMENT_TABLES
@@ -22,15 +23,12 @@ from quarterbook.schemas import STATEMENT_TABLES
 FILING_KEY = ["quarter", "adsh"]
 LINE_KEY = [*FILING_KEY, "tag"]
 
+# What a fact calls the attributes of its filing. Its filing_date is the end of the period.
+_FACT_NAMES = {"name": "company_name", "period_date": "filing_date", "fp": "fiscal_period"}
+
 # The staging views' names for fact columns, and the declared widths of their text columns.
 STAGED_NAMES = {"tag": "financial_tag", "unit": "unit_of_measure"}
-STAGED_WIDTHS = {
-    "ticker": 10,
-    "cik": 20,
-    "fiscal_period": 2,
-    "financial_tag": 100,
-    "unit_of_measure": 10,
-}
+DECLARED_WIDTHS = {"ticker": 10, "cik": 20, "fiscal_period": 2, "tag": 100, "unit": 10}
 
 
 def placements(pre: DataFrame, statements: Collection[str] = STATEMENT_TABLES) -> DataFrame:
@@ -39,36 +37,33 @@ def placements(pre: DataFrame, statements: Collection[str] = STATEMENT_TABLES) -
     return keyed.withColumn("stmt", F.upper("stmt")).where(F.col("stmt").isin(*statements))
 
 
-def described_lines(
-    pre: DataFrame,
-    sub: DataFrame,
-    tickers: DataFrame | None,
+def described_filings(
+    sub: DataFrame, tickers: DataFrame | None, delivery: Sequence[str] = ("quarter",)
+) -> Lookup:
+    """What a fact says about its filing: one row for each row of ``sub`` and each ticker."""
+    filings = typed_filings(sub, *delivery, "cik", "fiscal_year", *_FACT_NAMES)
+    listed = with_tickers(filings, tickers).withColumnsRenamed(_FACT_NAMES)
+    return Lookup.of(empty_strings_to_null(listed))
+
+
+def join_facts(
+    num: DataFrame,
+    lines: DataFrame,
+    filings: Lookup,
     delivery: Sequence[str] = ("quarter",),
+    keep_unfiled: bool = True,
 ) -> DataFrame:
-    """Every placement with the attributes of its filing and its tickers, where it has them."""
-    filings = typed_filings(sub, *delivery, "cik", "name", "period_date", "fiscal_year", "fp")
-    lines = placements(pre).select(*delivery, "adsh", "tag", "stmt")
-    return lines.join(lookup(with_tickers(filings, tickers)), [*delivery, "adsh"], "left")
-
-
-def facts_on(num: DataFrame, lines: DataFrame, delivery: Sequence[str] = ("quarter",)) -> DataFrame:
-    """The facts on some :func:`described_lines`. Their ``filing_date`` is the period end."""
-    line_key = [*delivery, "adsh", "tag"]
-    numbers = keep_numbers(num.select(*line_key, "value", "uom"))
-    facts = numbers.join(lines, line_key).selectExpr(
-        *delivery,
-        "stmt",
-        "name AS company_name",
-        "ticker",
-        "cik",
-        "period_date AS filing_date",
-        "fiscal_year",
-        "fp AS fiscal_period",
-        "tag",
-        "value",
-        "uom AS unit",
-    )
-    return empty_strings_to_null(facts, ["company_name", "ticker", "fiscal_period", "unit"])
+    """Join readable numbers to their :func:`placements` and to their :func:`described_filings`."""
+    filing_key, line_key = [*delivery, "adsh"], [*delivery, "adsh", "tag"]
+    how = "left" if keep_unfiled else "inner"
+    numbers = keep_numbers(num.select(*line_key, "value", empty_to_null("uom").alias("unit")))
+    lines = lines.select(*line_key, "stmt")
+    # There are about as many lines as numbers, so neither of the two is ever broadcast.
+    if filings.is_broadcast:
+        # Filings come last, which keeps their columns out of the shuffle.
+        return numbers.join(lines.hint("merge"), line_key).join(filings.rows, filing_key, how)
+    # Filings go to the smaller side first, so that the numbers are still shuffled only once.
+    return numbers.join(lines.join(filings.rows, filing_key, how).hint("merge"), line_key)
 
 
 def statement_facts(
@@ -79,9 +74,7 @@ def statement_facts(
     delivery: Sequence[str] = ("quarter",),
 ) -> DataFrame:
     """The facts of all three statements. A number without a filing or a ticker keeps its row."""
-    # The smaller tables are combined first, so that the numbers are shuffled only once. There are
-    # about as many lines as numbers, so neither side is one to broadcast.
-    return facts_on(num, described_lines(pre, sub, tickers, delivery).hint("merge"), delivery)
+    return join_facts(num, placements(pre), described_filings(sub, tickers, delivery), delivery)
 
 
 def statement_totals(
@@ -92,13 +85,17 @@ def statement_totals(
     Both tables are counted by line in one aggregation and the counts are multiplied, so repeated
     numbers never meet repeated placements in a join.
     """
-    numbers = keep_numbers(num.select(*LINE_KEY, "value"))
+    numbers = num.select(*LINE_KEY, parse_number("value").alias("value"))
     lines = placements(pre, statements).select(*LINE_KEY, "stmt")
-    times_placed = F.array(
-        *(F.expr(f"struct('{code}' AS stmt, count_if(stmt = '{code}') AS times)") for code in statements)
-    )
-    by_line = numbers.unionByName(lines, allowMissingColumns=True).groupBy(LINE_KEY).agg(
-        F.count("value").alias("numbers"), F.sum("value").alias("total"), times_placed.alias("placed")
+    times_placed = [
+        F.struct(F.lit(code).alias("stmt"), F.count_if(F.col("stmt") == code).alias("times"))
+        for code in statements
+    ]
+    stacked = numbers.unionByName(lines, allowMissingColumns=True)
+    by_line = stacked.groupBy(LINE_KEY).agg(
+        F.count("value").alias("numbers"),
+        F.sum("value").alias("total"),
+        F.array(*times_placed).alias("placed"),
     )
     placed = by_line.where("numbers > 0").select("*", F.inline("placed")).where("times > 0")
     return placed.groupBy(*FILING_KEY, "stmt").agg(
@@ -106,7 +103,14 @@ def statement_totals(
     )
 
 
+def staged_columns(fact_columns: Iterable[str]) -> list[str]:
+    """The select list of a staging view, as SQL, so that a catalog can store the view."""
+    names = {name: STAGED_NAMES.get(name, name) for name in fact_columns}
+    too_long = " OR ".join(f"length({name}) > {width}" for name, width in DECLARED_WIDTHS.items())
+    renamed = [f"{quoted(name)} AS {quoted(staged)}" for name, staged in names.items()]
+    return [*renamed, f"({too_long}) IS TRUE AS too_long"]
+
+
 def stage_statement(facts: DataFrame) -> DataFrame:
     """A fact table under its staging names. Over-long text is flagged ``too_long``, never cut."""
-    too_long = any_of(F.length(name) > width for name, width in STAGED_WIDTHS.items())
-    return facts.withColumnsRenamed(STAGED_NAMES).withColumn("too_long", too_long.eqNullSafe(True))
+    return facts.selectExpr(*staged_columns(facts.columns))

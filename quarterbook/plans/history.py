@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions import safe_divide
@@ -23,7 +23,8 @@ def latest_values(num: DataFrame, sub: DataFrame) -> DataFrame:
     """The most recently filed value of every figure that a company has reported."""
     figure = ["cik", "tag", "data_date", "qtrs", "uom", "segments", "coreg"]
     reported = dated_numbers(num).join(lookup(company_filings(sub, "filed_date")), "adsh")
-    return deduplicate(reported.select(*figure, "adsh", "filed_date", "value"), figure, LATEST_FIRST)
+    candidates = reported.select(*figure, "adsh", "filed_date", "value")
+    return deduplicate(candidates, figure, LATEST_FIRST)
 
 
 def restatements(num: DataFrame, sub: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def quarterly_flows(num: DataFrame, sub: DataFrame) -> DataFrame:
     spans = [F.max(F.when(F.col("span") == span, newest))["value"] for span in (1, 2, 3, 4)]
     wide = reported.groupBy("cik", "tag", "quarter_end").agg(F.array(*spans).alias("to_date"))
     # A window holds one row per month, however much the company files.
-    month = F.expr("year(quarter_end) * 12 + month(quarter_end)")
+    month = _month_number("quarter_end")
     quarter_before = Window.partitionBy("cik", "tag").orderBy(month).rangeBetween(-3, -3)
     differences = ", ".join(f"to_date[{span}] - earlier[{span - 1}]" for span in (1, 2, 3))
     quarters = wide.withColumn("earlier", F.first("to_date").over(quarter_before)).selectExpr(
@@ -113,6 +114,26 @@ def quarterly_flows(num: DataFrame, sub: DataFrame) -> DataFrame:
     return quarters.where("value IS NOT NULL")
 
 
+def trailing_years(flows: DataFrame) -> DataFrame:
+    """The sum of the four :func:`quarterly_flows` up to each quarter end, where all four exist."""
+    # Months three apart share a window, so that a moved year end cannot mix overlapping quarters.
+    month = _month_number("quarter_end")
+    year = Window.partitionBy("cik", "tag", month % 3).orderBy(month).rangeBetween(-9, 0)
+    sums = flows.select(
+        "cik",
+        "tag",
+        "quarter_end",
+        F.sum("value").over(year).alias("value"),
+        F.count_if("derived").over(year).alias("derived_quarters"),
+        F.count("*").over(year).alias("quarters"),
+    )
+    return sums.where("quarters = 4").drop("quarters")
+
+
+def _month_number(day: str) -> Column:
+    return F.year(day) * 12 + F.month(day)
+
+
 def amendment_changes(num: DataFrame, sub: DataFrame) -> DataFrame:
     """How many company-wide figures each amendment adds, removes, changes and keeps.
 
@@ -122,7 +143,8 @@ def amendment_changes(num: DataFrame, sub: DataFrame) -> DataFrame:
     figure = ["tag", "data_date", "qtrs", "uom"]
     pairs = pin(_amended_filings(sub))
     sides = pairs.selectExpr(
-        "adsh AS amendment", "inline(array((adsh, true AS is_new), (amends AS adsh, false AS is_new)))"
+        "adsh AS amendment",
+        "inline(array((adsh, true AS is_new), (amends AS adsh, false AS is_new)))",
     )
     numbers = dated_numbers(num.where(COMPANY_WIDE).join(lookup(sides), "adsh"))
     compared = numbers.groupBy("amendment", *figure).agg(

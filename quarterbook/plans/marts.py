@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions import parse_amount, parse_integer
-from quarterbook.operators.joins import matched
 from quarterbook.plans.figures import at_period_end, best_of_tag, dollar_figures
 from quarterbook.plans.filings import company_filings
 
@@ -84,9 +83,12 @@ def _placed_figures(
     tags: Mapping[str, str],
     *attributes: str,
 ) -> DataFrame:
+    """The amounts that filings report for their own period and also place on ``statement``."""
     lines = pre.where(F.col("tag").isin(*tags.values()) & (F.upper("stmt") == statement))
-    filings = company_filings(sub, "period_date", "filed_date", *attributes)
-    return matched(at_period_end(_amounts(num, tags), filings), lines, ["adsh", "tag"])
+    # A set holds no more than the mart's own tags. With it, the numbers need only one join.
+    placed = lines.groupBy("adsh").agg(F.collect_set("tag").alias("placed_tags"))
+    filings = company_filings(sub, "period_date", "filed_date", *attributes).join(placed, "adsh")
+    return at_period_end(_amounts(num, tags), filings).where("array_contains(placed_tags, tag)")
 
 
 def _money_columns(tags: Mapping[str, str], *precedence: str) -> list[Column]:

@@ -59,7 +59,8 @@ def value_outliers(num: DataFrame, factor: float = 100) -> DataFrame:
     """Values over ``factor`` times the exact 90th percentile, by size, of their tag and unit."""
     values = keep_numbers(num.select("adsh", "tag", "ddate", "uom", "value")).where("value != 0")
     limits = lookup(exact_quantile(values, ["tag", "uom"], "abs(value)", Fraction(9, 10)))
-    outlying = values.join(limits, ["tag", "uom"]).where(F.abs("value") > F.col("quantile") * factor)
+    is_outlying = F.abs("value") > F.col("quantile") * factor
+    outlying = values.join(limits, ["tag", "uom"]).where(is_outlying)
     return outlying.selectExpr(*values.columns, "quantile AS p90", "group_size")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions import parse_number
 from quarterbook.operators.columns import empty_strings_to_null
 from quarterbook.operators.joins import lookup
-from quarterbook.plans.cleaning import complete_rows
+from quarterbook.plans.cleaning import usable_rows
 from quarterbook.plans.facts import FILING_KEY, LINE_KEY, placements
 
 # Row counts of one statement line, from its distinct rows and how many ``copies`` each has.
@@ -47,7 +47,7 @@ def reconcile_shapes(num: DataFrame, pre: DataFrame, sub: DataFrame) -> DataFram
     per_line = stacked.groupBy(LINE_KEY).agg(
         *(F.expr(count).alias(name) for name, count in _PER_LINE.items())
     )
-    filed = complete_rows(sub, "sub").selectExpr(*FILING_KEY, "true AS filed").distinct()
+    filed = usable_rows(sub, "sub").selectExpr(*FILING_KEY, "true AS filed").distinct()
     lines = per_line.where("raw_rows > 0").join(lookup(filed), FILING_KEY, "left")
     judged = lines.withColumn("has_key", F.expr("adsh IS NOT NULL AND tag IS NOT NULL"))
     return judged.groupBy("quarter").agg(

@@ -1,4 +1,9 @@
-"""Analyses of the reported figures and of the companies behind them."""
+"""Analyses of the reported figures and of the companies behind them.
+
+A company reports a figure several times: in its first filing, in amendments, and as a comparison
+in later reports. The *latest* filing is the one with the greatest filing date and then the
+greatest accession number. Repeated rows change nothing unless a query counts rows.
+"""
 
 from __future__ import annotations
 
@@ -15,22 +20,36 @@ def _numbers_and_filings(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def filing_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null-safe sums, differences and ratios of each filing's main figures."""
+    """Null-safe sums, differences and ratios of each filing's main figures.
+
+    A missing figure counts as 0 in ``funding`` and ``operating_income``, and makes ``debt_ratio``
+    or ``net_margin`` null. Filings without numbers keep their row.
+    """
     return figures.filing_ratios(*_numbers_and_filings(spark, data_dir))
 
 
 def latest_reported_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most recently filed value of every figure that a company has reported."""
+    """The most recently filed value of every figure that a company has reported.
+
+    This is the current view of history, with all amendments and restatements applied.
+    """
     return history.latest_values(*_numbers_and_filings(spark, data_dir))
 
 
 def restated_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures that a company last reported differently from how it first reported them."""
+    """The figures that a company last reported differently from how it first reported them.
+
+    Each comes with both values, the two filings that gave them, and how many filings reported it.
+    """
     return history.restatements(*_numbers_and_filings(spark, data_dir))
 
 
 def annual_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year-over-year growth of every full-year dollar figure."""
+    """The year-over-year growth of every full-year dollar figure.
+
+    Growth is relative to the size of the prior value, so a shrinking loss counts as growth. It is
+    null where the year before is missing or 0.
+    """
     return history.annual_growth(*_numbers_and_filings(spark, data_dir))
 
 
@@ -39,48 +58,83 @@ def quarterly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.quarterly_flows(*_numbers_and_filings(spark, data_dir))
 
 
+def trailing_twelve_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dollar flow over the four quarters up to each quarter end.
+
+    This compares companies whose fiscal years differ, without waiting for their annual reports.
+    """
+    return history.trailing_years(quarterly_flows(spark, data_dir))
+
+
 def amendment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each amendment, the filing that it amends and how many figures differ between them."""
     return history.amendment_changes(*_numbers_and_filings(spark, data_dir))
 
 
 def point_in_time_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's total assets as known at the start of every month of 2020 to 2022."""
+    """Each company's total assets as known at the start of every month of 2020 to 2022.
+
+    Only reports filed before that day count, so a backtest on this table cannot look ahead.
+    """
     num, sub = _numbers_and_filings(spark, data_dir)
     known = history.as_known_monthly(num, sub, "Assets", date(2020, 1, 1), date(2022, 12, 1))
     return known.withColumnRenamed("value", "assets")
 
 
 def peer_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's rank within its industry on every dollar balance and calendar quarter."""
+    """Each company's rank within its industry on every dollar balance and calendar quarter.
+
+    Peers are the companies of one industry division that report the same tag. Rank 1 is the
+    greatest value, and ties share a rank.
+    """
     return profiles.peer_ranks(*_numbers_and_filings(spark, data_dir))
 
 
 def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tag's dollar values in twenty buckets from 0 to 100 million."""
+    """Each tag's dollar values in twenty buckets from 0 to 100 million.
+
+    Negative values go to bucket 0, and values from 100 million upwards to bucket 21.
+    """
     return profiles.value_histogram(read_table(spark, data_dir, "raw_num"), 0, 100_000_000, 20)
 
 
 def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values over a hundred times their tag's 90th percentile, as from a wrong scale."""
+    """Values over a hundred times their tag's 90th percentile, as from a wrong scale.
+
+    The percentile is exact, and is taken over the sizes of the non-zero values of a tag and unit.
+    """
     return profiles.value_outliers(read_table(spark, data_dir, "raw_num"), factor=100)
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quartiles and 99th percentile of the values of every tag and unit."""
+    """Approximate quartiles and 99th percentile of the values of every tag and unit.
+
+    They come from one pass over the numbers, and are meant for choosing the bounds of range tests.
+    """
     return profiles.value_quantiles(read_table(spark, data_dir, "raw_num"))
 
 
 def approx_companies_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of how many companies use each tag, per quarter and over all quarters."""
+    """An estimate of how many companies use each tag, per quarter and over all quarters.
+
+    It tells which tags are common enough to deserve a column in a mart.
+    """
     return profiles.companies_per_tag(*_numbers_and_filings(spark, data_dir))
 
 
 def company_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dated name ranges for each company, so that a search can follow a renaming."""
+    """Dated name ranges for each company, so that a search can follow a renaming.
+
+    Case and padding do not make a new name. A range ends on the day that the next one begins, and
+    the current range has no ``valid_to``.
+    """
     return companies.name_history(read_table(spark, data_dir, "raw_sub"))
 
 
 def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of company ids that are linked by shared tax numbers or names."""
+    """Groups of company ids that are linked by shared tax numbers or names.
+
+    A business that reorganises often files under a new id. Every id gets the least id of its group
+    as ``group_cik``, however long the chain of links between them.
+    """
     return companies.identity_groups(read_table(spark, data_dir, "raw_sub"))

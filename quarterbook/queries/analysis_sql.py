@@ -87,6 +87,15 @@ WHERE n.span = 1 OR e.value IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY n.cik, n.tag, n.quarter_end ORDER BY n.span) = 1
 """
 
+TRAILING_TWELVE_MONTHS = f"""
+WITH flows AS ({QUARTERLY_FLOWS})
+SELECT n.cik, n.tag, n.quarter_end, sum(e.value ORDER BY e.quarter_end) AS value,
+       count(*) FILTER (e.derived) AS derived_quarters
+FROM flows n JOIN flows e ON e.cik = n.cik AND e.tag = n.tag
+WHERE date_diff('month', e.quarter_end, n.quarter_end) IN (0, 3, 6, 9)
+GROUP BY 1, 2, 3 HAVING count(*) = 4
+"""
+
 AMENDMENT_CHANGES = f"""
 WITH pairs AS (
     SELECT adsh, cik, lag(adsh) OVER (
@@ -116,7 +125,8 @@ FROM {CURRENT_FIGURES} f
 JOIN range(DATE '2020-01-01', DATE '2023-01-01', INTERVAL 1 MONTH) m(moment)
   ON f.filed_date < m.moment
 WHERE tag = 'Assets' AND cik IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY cik, m.moment ORDER BY period_date DESC, {_LATEST_FIRST}) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY cik, m.moment ORDER BY period_date DESC, {_LATEST_FIRST}) = 1
 """
 
 PEER_RANKS = f"""
@@ -167,7 +177,8 @@ COMPANY_IDENTITY_GROUPS = f"""
 WITH RECURSIVE marks AS (
     SELECT DISTINCT {company("cik")} AS id,
            unnest(['n' || {_name("name")}, 'n' || {_name("former")},
-                   CASE WHEN trim(trim(ein, ' '), '0') <> '' THEN 'e' || trim(ein, ' ') END]) AS mark
+                   CASE WHEN trim(trim(ein, ' '), '0') <> ''
+                        THEN 'e' || trim(ein, ' ') END]) AS mark
     FROM raw_sub WHERE {company("cik")} IS NOT NULL),
 links AS (SELECT DISTINCT a.id AS one, b.id AS other FROM marks a JOIN marks b USING (mark)),
 reached(id, other) AS (

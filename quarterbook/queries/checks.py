@@ -1,39 +1,28 @@
-"""Data tests of the raw tables. Most return the failing rows, so no rows means a pass."""
+"""Data tests of the raw tables. Most return the failing rows, so no rows means a pass.
+
+Text is compared as written, repeated rows count, and a null passes unless a test is about nulls.
+"""
 
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook import quality
-from quarterbook.functions import is_number, parse_date, parse_number
+from quarterbook.functions import parse_date, parse_number
+from quarterbook.jobs.raw_checks import RAW_CONSTRAINTS, check_raw_tables
 from quarterbook.operators.rows import keep_numbers
-from quarterbook.plans.dictionary import numbered_lines
 from quarterbook.plans.figures import balance_differences
 from quarterbook.plans.filings import company_filings, typed_filings
-from quarterbook.quality import Check, Constraints, ForeignKey
+from quarterbook.plans.printed import numbered_lines
 from quarterbook.quarters import period_of
 from quarterbook.schemas import NUMBER_KEY, STATEMENT_CODES
 from quarterbook.session import pin
 from quarterbook.sources.inputs import read_as_stored, read_table, read_tables
 from quarterbook.sources.warehouse import Warehouse
 
-RAW_CONSTRAINTS = {
-    "raw_sub": Constraints(
-        primary_key=("adsh",),
-        not_null=("adsh", "cik", "fy", "filed"),
-        columns=("ADSH", "CIK", "NAME", "FORM", "PERIOD", "FY", "FP", "FILED"),
-    ),
-    "raw_num": Constraints(
-        foreign_keys=(ForeignKey("adsh", parent="raw_sub", parent_column="adsh"),),
-        not_null=("adsh", "tag", "value"),
-        columns=("ADSH", "TAG", "VERSION", "DDATE", "UOM", "VALUE"),
-    ),
-}
-
 _NUMBER_COLUMNS = ["quarter", "adsh", "tag", "ddate", "value"]
 
 
@@ -43,29 +32,45 @@ def _custom_placements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accession numbers that occur more than once in the filing table."""
+    """Accession numbers that occur more than once in the filing table.
+
+    A repeated filing row repeats all of that filing's facts.
+    """
     return quality.unique(read_table(spark, data_dir, "raw_sub"), "adsh")
 
 
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Natural keys of reported numbers that occur more than once."""
+    """Natural keys of reported numbers that occur more than once.
+
+    The key is everything that says which figure a row is, so two rows that share it are either
+    copies or contradict each other. Nulls count as equal.
+    """
     return quality.unique_combination(read_table(spark, data_dir, "raw_num"), NUMBER_KEY)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reported numbers that lack their filing, tag or value."""
+    """Reported numbers that lack their filing, tag or value.
+
+    A row comes once for each of the three that it lacks, which ``column_name`` names.
+    """
     num = read_table(spark, data_dir, "raw_num")
     return quality.not_null(num.select(_NUMBER_COLUMNS), "adsh", "tag", "value")
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reported numbers whose filing is not in the filing table."""
+    """Reported numbers whose filing is not in the filing table.
+
+    Such numbers reach the fact tables without a company, and never reach a document.
+    """
     num, sub = read_tables(spark, data_dir, "raw_num", "raw_sub")
     return quality.relationships(num.select(_NUMBER_COLUMNS), "adsh", sub, "adsh")
 
 
 def check_relationships_where(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Annual and quarterly reports that have no balance sheet."""
+    """Annual and quarterly reports that have no balance sheet.
+
+    Other forms need not have one, so only ``10-K`` and ``10-Q`` are tested.
+    """
     sub, pre = read_tables(spark, data_dir, "raw_sub", "raw_pre")
     orphans = quality.relationships(
         sub, "adsh", pre, "adsh", "form IN ('10-K', '10-Q')", "upper(stmt) = 'BS'"
@@ -74,18 +79,27 @@ def check_relationships_where(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statement codes outside the allowed list."""
+    """Statement codes outside the allowed list.
+
+    Each comes with its ``row_count``. Lower-case and padded codes fail too.
+    """
     return quality.accepted_values(read_table(spark, data_dir, "raw_pre"), "stmt", STATEMENT_CODES)
 
 
 def check_not_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units that are on a forbidden list."""
+    """Units that are on a forbidden list.
+
+    These are misspellings and placeholders, whose numbers no dollar figure would pick up.
+    """
     num = read_table(spark, data_dir, "raw_num")
     return quality.not_accepted_values(num, "uom", ["usd", "NA", "unknown", "none"])
 
 
 def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Negative balances, and values of any kind above a trillion."""
+    """Negative balances, and values of any kind above a trillion.
+
+    Flows may be negative, so the lower bound applies only where ``qtrs`` is 0.
+    """
     num = read_table(spark, data_dir, "raw_num")
     numbers = keep_numbers(num.select("adsh", "tag", "ddate", "qtrs", "uom", "value"))
     return quality.accepted_range(numbers, "value", "IF(qtrs = '0', 0, NULL)", 1e12)
@@ -94,7 +108,11 @@ def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_balance_equation(
     spark: SparkSession, data_dir: str, rule: str = "difference BETWEEN -1 AND 1"
 ) -> DataFrame:
-    """Balance sheets on which assets differ from liabilities plus equity."""
+    """Balance sheets on which assets differ from liabilities plus equity.
+
+    Each total is rounded to a whole number, so the default ``rule`` allows a difference of 1. A
+    sheet that lacks one of the three totals passes.
+    """
     sheets = balance_differences(read_table(spark, data_dir, "raw_num"))
     return quality.expression_is_true(sheets, rule)
 
@@ -106,12 +124,18 @@ def check_not_empty_string(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_at_least_one(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Filings whose number rows hold no value at all."""
+    """Filings whose number rows hold no value at all.
+
+    Any text counts as a value here. The test finds filings that lost the whole column.
+    """
     return quality.at_least_one(read_table(spark, data_dir, "raw_num"), "value", by="adsh")
 
 
 def check_not_constant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Filings in which every reported number is the same."""
+    """Filings in which every reported number is the same.
+
+    That points to a placeholder, or to a filing that lost all its numbers but one.
+    """
     num = read_table(spark, data_dir, "raw_num")
     return quality.not_constant(num, parse_number("value"), by="adsh")
 
@@ -123,44 +147,70 @@ def check_not_null_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_recency(spark: SparkSession, data_dir: str, as_of: date = date(2023, 1, 1)) -> DataFrame:
-    """Companies that have filed nothing in the six months before ``as_of``."""
+    """Companies that have filed nothing in the six months before ``as_of``.
+
+    Either the company has stopped reporting or its filings are no longer being delivered.
+    """
     filings = typed_filings(read_table(spark, data_dir, "raw_sub"), "cik", "filed_date")
     return quality.recency(filings, "filed_date", "month", 6, by="cik", as_of=as_of)
 
 
 def check_equal_rowcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each filing, how many of its own tags it places and how many it defines."""
+    """For each filing, how many of its own tags it places and how many it defines.
+
+    Every filing is listed; the failures are the sum of ``diff_count``. ``strict_diff_count`` also
+    counts the filings that only one side has.
+    """
     defined = read_table(spark, data_dir, "custom_tags").withColumnRenamed("version", "adsh")
     return quality.equal_rowcount(_custom_placements(spark, data_dir), defined, by="adsh")
 
 
 def check_fewer_rows_than(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each filing, by how much its statement lines fail to be fewer than its numbers."""
+    """For each filing, by how much its statement lines fail to be fewer than its numbers.
+
+    A line usually has a number for each of several dates, so too few numbers means that some were
+    lost. Every filing is listed; the failures are the sum of ``row_count_delta``.
+    """
     pre, num = read_tables(spark, data_dir, "raw_pre", "raw_num")
     compared = quality.fewer_rows_than(pre, num, by="adsh").where("adsh IS NOT NULL")
     return compared.withColumnsRenamed({"count_a": "pre_count", "count_b": "num_count"})
 
 
 def check_cardinality_equality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Company-defined tag names that are not placed as often as they are defined."""
-    placed, defined = _custom_placements(spark, data_dir), read_table(spark, data_dir, "custom_tags")
+    """Company-defined tag names that are not placed as often as they are defined.
+
+    Such a tag has one row for each ``side`` that knows it, with that side's ``num_rows``.
+    """
+    placed = _custom_placements(spark, data_dir)
+    defined = read_table(spark, data_dir, "custom_tags")
     return quality.cardinality_equality(placed, "tag", defined, "tag", ("raw_pre", "custom_tags"))
 
 
 def check_table_equality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tags that a filing reports but does not place, and the other way round."""
+    """Tags that a filing reports but does not place, and the other way round.
+
+    ``a_minus_b`` marks numbers without a line and ``b_minus_a`` lines without a number, such as
+    headings. The tag's version must agree as well.
+    """
     num, pre = read_tables(spark, data_dir, "raw_num", "raw_pre")
     return quality.equality(num, pre, compare_columns=["adsh", "tag", "version"])
 
 
 def check_sequential_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statement line numbers that do not follow the previous line by exactly one."""
+    """Statement line numbers that do not follow the previous line by exactly one.
+
+    A lost line fails the one after it, and a repeated line number fails every repeat.
+    """
     lines = numbered_lines(read_table(spark, data_dir, "raw_pre"))
     return quality.sequential_values(lines, "line", by=["adsh", "report"])
 
 
 def check_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Breaks in each company's run of quarterly reporting periods."""
+    """Breaks in each company's run of quarterly reporting periods.
+
+    Periods are compared by month. One that is not three months after the one before means a missing
+    report or a moved year end.
+    """
     reports = read_table(spark, data_dir, "raw_sub").where("form IN ('10-K', '10-Q', '20-F')")
     filings = typed_filings(reports, "cik", "period_date").dropna()
     months = filings.select("cik", F.trunc("period_date", "month").alias("period_month")).distinct()
@@ -169,7 +219,11 @@ def check_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_exclusive_ranges(spark: SparkSession, data_dir: str, gaps: str = "allowed") -> DataFrame:
-    """Reports of one company whose three-month ranges overlap or have no bounds."""
+    """Reports of one company whose three-month ranges overlap or have no bounds.
+
+    Overlapping reports count the same months twice. ``gaps`` says whether months between two
+    reports are ``allowed``, ``not_allowed`` or ``required``.
+    """
     reports = read_table(spark, data_dir, "raw_sub").where("form IN ('10-K', '10-Q')")
     month = F.trunc("period_date", "month")
     ranges = company_filings(reports, "period_date").select(
@@ -184,7 +238,10 @@ def check_exclusive_ranges(spark: SparkSession, data_dir: str, gaps: str = "allo
 
 
 def check_columns_equal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Filings that were delivered in another quarter than the one they were filed in."""
+    """Filings that were delivered in another quarter than the one they were filed in.
+
+    They are the reason why a search by date has to look at all delivered quarters.
+    """
     filed_in = F.lower(period_of(parse_date("filed"))).alias("expected")
     sub = read_table(spark, data_dir, "raw_sub")
     quarters = sub.select("adsh", F.col("quarter").alias("actual"), filed_in)
@@ -192,23 +249,18 @@ def check_columns_equal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Breaches of the raw tables' declared keys, required columns and column sets."""
+    """Breaches of the raw tables' declared keys, required columns and column sets.
+
+    Parquet enforces none of these. Every constraint has a row, also when it ``passed``.
+    """
     tables = {name: read_as_stored(spark, data_dir, name) for name in RAW_CONSTRAINTS}
     return quality.constraint_report(tables, RAW_CONSTRAINTS)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the standing suite on the raw tables, storing its failing rows and its report."""
-    sub, num, pre = read_tables(spark, data_dir, "raw_sub", "raw_num", "raw_pre")
-    has_filing = partial(quality.relationships, column="adsh", to=sub, field="adsh")
-    known_code = partial(quality.accepted_values, column="stmt", values=STATEMENT_CODES)
-    checks = [
-        Check("sub_adsh_unique", sub, partial(quality.unique, column="adsh")),
-        Check("sub_fy_not_null", sub, "fy IS NOT NULL", where="form = '10-K'"),
-        Check("num_tag_not_null", num, "tag IS NOT NULL"),
-        Check("num_value_numeric", num, is_number("value"), "value IS NOT NULL", error_if="> 1000"),
-        Check("num_assets_not_negative", num, parse_number("value") >= 0, where="tag = 'Assets'"),
-        Check("num_has_filing", num, has_filing),
-        Check("pre_stmt_accepted", pre, known_code, severity="warn"),
-    ]
-    return quality.run_suite(checks, Warehouse.scratch(spark, "quality"))
+    """Run the standing suite on the raw tables, storing its failing rows and its report.
+
+    Returns each test's ``failures`` and its ``status``: ``pass``, ``warn`` or ``error``.
+    """
+    raw = read_tables(spark, data_dir, "raw_num", "raw_pre", "raw_sub")
+    return check_raw_tables(*raw, Warehouse.scratch(spark, "quality"))

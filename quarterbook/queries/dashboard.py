@@ -1,10 +1,15 @@
-"""The analyst's searches and the figures behind the dashboard."""
+"""The analyst's searches and the figures behind the dashboard.
+
+A search takes a period such as ``2021Q4`` and a text that the company name must contain, taken
+literally and regardless of case; an empty text matches all companies. Its result is also written
+as CSV to the folder ``export_to``, by default a new one in the shared folder.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.plans import explore
+from quarterbook.plans import explore, printed
 from quarterbook.session import pin, scratch_folder
 from quarterbook.sources.company_json import read_documents
 from quarterbook.sources.delimited import export_csv
@@ -27,7 +32,10 @@ def explore_raw_numbers(
     company: str | None = "holding",
     export_to: str | None = None,
 ) -> DataFrame:
-    """Every raw number of one period for the companies whose name holds a search text."""
+    """Every raw number of one period for the companies whose name holds a search text.
+
+    The period is that of the filing's balance sheet date. Unreadable values stay, as null.
+    """
     sub, num = read_tables(spark, data_dir, "raw_sub", "raw_num")
     return _exported(explore.raw_numbers(sub, num, period, company), export_to)
 
@@ -39,7 +47,10 @@ def explore_documents(
     company: str | None = "holding",
     export_to: str | None = None,
 ) -> DataFrame:
-    """The document elements filed in one period by the companies whose name holds a text."""
+    """The document elements filed in one period by the companies whose name holds a text.
+
+    The period is that of the day of filing. ``financial_data`` is exported as JSON text.
+    """
     documents = read_documents(read_table(spark, data_dir, "company_json_files"))
     return _exported(explore.document_numbers(documents, period, company), export_to)
 
@@ -52,11 +63,24 @@ def explore_statement(
     company: str | None = "holding",
     export_to: str | None = None,
 ) -> DataFrame:
-    """One statement's lines of one period for the companies whose name holds a search text."""
+    """One statement's lines of one period for the companies whose name holds a search text.
+
+    ``statement`` is ``Balance Sheet``, ``Income Statement`` or ``Cash Flow``. The lines are facts,
+    so they repeat for each placement and each ticker.
+    """
     inputs = read_tables(spark, data_dir, *_FACT_INPUTS)
     return _exported(explore.statement_lines(*inputs, statement, period, company), export_to)
 
 
+def printed_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every filing's three statements line by line, with the current and the prior figure.
+
+    Sorted by ``report`` and ``line``, a filing's rows read like its printed statements.
+    """
+    num, pre, sub = read_tables(spark, data_dir, "raw_num", "raw_pre", "raw_sub")
+    return printed.printed_statements(num, pre, sub)
+
+
 def top_companies(
     spark: SparkSession,
     data_dir: str,
@@ -64,7 +88,11 @@ def top_companies(
     period: str = "2021Q4",
     k: int = 10,
 ) -> DataFrame:
-    """The company names with the largest summed value on one statement in one period."""
+    """The company names with the largest summed value on one statement in one period.
+
+    This is the dashboard's chart. A sum runs over all tags, units and repeats, so it ranks
+    companies but is no accounting figure. Ties go to the earlier name.
+    """
     inputs = read_tables(spark, data_dir, *_FACT_INPUTS)
     totals = explore.company_totals(*inputs, [explore.statement_code(statement)], period)
     return explore.top_companies(totals, k)
@@ -76,11 +104,17 @@ def top_companies_per_period(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 
 def company_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summed value of every company name, statement and period."""
+    """The summed value of every company name, statement and period.
+
+    These are the sums that :func:`top_companies` ranks, with the number of facts in each.
+    """
     return explore.company_totals(*read_tables(spark, data_dir, *_FACT_INPUTS))
 
 
 def companies_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact number of companies and filings that report each statement in each period."""
+    """The exact number of companies and filings that report each statement in each period.
+
+    A filing reports a statement if it places a readable number on it.
+    """
     num, pre, sub = read_tables(spark, data_dir, "raw_num", "raw_pre", "raw_sub")
     return explore.companies_per_period(num, pre, sub)

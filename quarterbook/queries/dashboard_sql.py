@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from quarterbook.queries.sql_fragments import FACTS, day, number, period
+from quarterbook.queries.sql_fragments import FACTS, FILINGS, NUMBERS, day, integer, number, period
 
 EXPLORE_RAW_NUMBERS = f"""
-SELECT s.cik, s.name, s.form, {day("s.period")} AS period, n.tag, {number("n.value")} AS value, n.uom
+SELECT s.cik, s.name, s.form, {day("s.period")} AS period,
+       n.tag, {number("n.value")} AS value, n.uom
 FROM raw_sub s JOIN raw_num n USING (adsh)
 WHERE {period(day("s.period"))} = '2021Q4' AND contains(lower(s.name), 'holding')
 """
@@ -13,7 +14,8 @@ WHERE {period(day("s.period"))} = '2021Q4' AND contains(lower(s.name), 'holding'
 EXPLORE_STATEMENT = f"""
 SELECT company_name, cik, filing_date, tag AS metric_name, value, '2021Q4' AS period
 FROM {FACTS}
-WHERE stmt = 'IS' AND {period("filing_date")} = '2021Q4' AND contains(lower(company_name), 'holding')
+WHERE stmt = 'IS' AND {period("filing_date")} = '2021Q4'
+  AND contains(lower(company_name), 'holding')
 """
 
 # Whole parts and fractions are summed apart, so that large values which cancel lose no digits.
@@ -41,3 +43,19 @@ SELECT stmt, {period("filing_date")} AS period,
        count(DISTINCT cik) AS company_count, count(DISTINCT adsh) AS filing_count
 FROM {FACTS} WHERE cik IS NOT NULL AND filing_date IS NOT NULL GROUP BY 1, 2
 """
+
+PRINTED_STATEMENTS = f"""
+WITH lines AS (
+    SELECT DISTINCT adsh, report, {integer("line")} AS line, upper(stmt) AS stmt, plabel, tag
+    FROM raw_pre WHERE upper(stmt) IN ('BS', 'IS', 'CF') AND adsh <> '' AND tag <> ''),
+chosen AS (
+    SELECT adsh, tag, uom, data_date, value, data_date = period_date AS own
+    FROM {NUMBERS} n JOIN {FILINGS} f USING (adsh)
+    WHERE segments IS NULL AND coreg IS NULL AND data_date <= period_date
+    QUALIFY row_number() OVER (
+        PARTITION BY adsh, tag, uom, own
+        ORDER BY data_date DESC, {integer("qtrs")} DESC NULLS LAST, value DESC) = 1)
+SELECT adsh, report, line, stmt, plabel, tag, uom, max(value) FILTER (own) AS value,
+       max(data_date) FILTER (NOT own) AS prior_date, max(value) FILTER (NOT own) AS prior_value
+FROM lines LEFT JOIN chosen USING (adsh, tag) GROUP BY 1, 2, 3, 4, 5, 6, 7
+"""

@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 from quarterbook.queries.sql_fragments import blanked, day, number
-from quarterbook.schemas import RAW_NUM, RAW_SUB
+from quarterbook.schemas import CUSTOM_TAGS, RAW_NUM, RAW_PRE, RAW_SUB
 
 _TYPED_NUMBERS = f"""(
     SELECT * REPLACE ({number("value")} AS value)
     FROM (SELECT {blanked(*RAW_NUM.columns)} FROM raw_num))"""
 
+REDELIVERED_ARCHIVES = """
+SELECT archive_id, file_name,
+       first(archive_id) OVER (
+           PARTITION BY content ORDER BY landed_at, archive_id) AS first_archive_id,
+       count(*) OVER (PARTITION BY content) AS copy_count
+FROM archives QUALIFY archive_id <> first_archive_id
+"""
+
 CLEAN_NUMBERS = f"""
 SELECT DISTINCT * FROM {_TYPED_NUMBERS} WHERE adsh IS NOT NULL AND tag IS NOT NULL AND value >= 0
 """
@@ -32,6 +40,19 @@ FROM cells c LEFT JOIN stacked s ON s.source = c.table_name AND s.quarter = c.qu
 GROUP BY ALL
 """
 
+RAW_COLUMN_PROFILE = " UNION ALL ".join(
+    f"""
+    SELECT '{table.name}' AS table_name, quarter, '{name}' AS column_name, count(*) AS row_count,
+           count(*) - count({name}) AS null_count,
+           count(*) FILTER (trim({name}, ' ') = '') AS blank_count,
+           max(length({name}))::INT AS max_length
+    FROM {table.name} GROUP BY quarter
+    """
+    for table in (RAW_SUB, RAW_NUM, RAW_PRE, CUSTOM_TAGS)
+    for name in table.columns
+    if name != "quarter"
+)
+
 FILINGS_PAST_HIGH_WATER_MARK = f"""
 WITH dated AS (SELECT adsh, quarter, {day("filed")} AS filed_date FROM raw_sub),
 marked AS (

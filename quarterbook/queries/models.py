@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.learning.classifier import Predictions
@@ -12,31 +14,50 @@ from quarterbook.learning.tag_matching import suggest_standard_tags
 from quarterbook.sources.inputs import read_table, read_tables
 from quarterbook.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def _with_accuracy_published(predictions: Predictions, table: str) -> DataFrame:
     warehouse = Warehouse.scratch(predictions.rows.sparkSession, "models")
-    warehouse.materialize(predictions.accuracy, table, "table")
+    measured = warehouse.materialize(predictions.accuracy, table, "table")
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s: %s", table, measured.first().asDict())
     return predictions.rows
 
 
 def predict_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely statement of every line. Publishes the table ``statement_model_accuracy``."""
+    """The likely statement of every line. Publishes the table ``statement_model_accuracy``.
+
+    It is learnt from the line's tag and label, to route lines whose own code is unusable. Filings
+    whose accession number ends in 0 or 1 are held out for the accuracy.
+    """
     lines = read_table(spark, data_dir, "raw_pre").select("adsh", "tag", "plabel", "stmt")
     return _with_accuracy_published(predict_statements(lines), "statement_model_accuracy")
 
 
 def predict_industry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely industry of every company. Publishes the table ``industry_model_accuracy``."""
+    """The likely industry of every company. Publishes the table ``industry_model_accuracy``.
+
+    It is learnt from the set of tags that a company reports, to fill in missing industry codes.
+    Companies whose id ends in 0 or 1 are held out for the accuracy.
+    """
     sub, num = read_tables(spark, data_dir, "raw_sub", "raw_num")
     return _with_accuracy_published(predict_industries(sub, num), "industry_model_accuracy")
 
 
 def cluster_peer_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six peer groups of companies by size and leverage."""
+    """Six peer groups of companies by size and leverage.
+
+    Both come from a company's latest balance sheet. The numbering of the groups has no meaning.
+    """
     return cluster_companies(*read_tables(spark, data_dir, "raw_num", "raw_sub"), groups=6)
 
 
 def map_custom_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard tag that is closest in meaning to each company-defined tag."""
+    """The standard tag that is closest in meaning to each company-defined tag.
+
+    Adding well-scored suggestions to a mart's tags would cover companies that use their own names
+    for the usual lines. ``score`` runs from 0 to 1.
+    """
     inputs = read_tables(spark, data_dir, "custom_tags", "standard_tags", "raw_pre")
     return suggest_standard_tags(*inputs)

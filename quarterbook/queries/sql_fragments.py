@@ -81,4 +81,5 @@ FACTS = f"""(
     JOIN raw_pre p ON p.quarter = n.quarter AND p.adsh = n.adsh AND p.tag = n.tag
     LEFT JOIN raw_sub s ON s.quarter = n.quarter AND s.adsh = n.adsh
     LEFT JOIN tickers t ON {company("t.cik")} = {company("s.cik")}
-    WHERE upper(p.stmt) IN ('BS', 'IS', 'CF') AND n.quarter <> '' AND n.adsh <> '' AND n.tag <> '')"""
+    WHERE upper(p.stmt) IN ('BS', 'IS', 'CF')
+      AND n.quarter <> '' AND n.adsh <> '' AND n.tag <> '')"""

@@ -1,12 +1,15 @@
-"""The long fact tables and the wide statement marts."""
+"""The long fact tables and the wide statement marts.
+
+Facts hold everything that was reported, repeats included. A mart holds one agreed amount for each
+company, date and line: the company-wide dollar figure that the latest filing gives for its own
+period, rounded to cents.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.jobs import fact_load
-from quarterbook.jobs.marts import BALANCE_SHEET_KEY, merge_new_quarters, store_mart
-from quarterbook.plans import marts
+from quarterbook.jobs import fact_load, marts
 from quarterbook.quarters import quarters_of
 from quarterbook.sources.fact_csv import FACT_COLUMNS
 from quarterbook.sources.inputs import read_table, read_tables
@@ -15,58 +18,92 @@ from quarterbook.sources.warehouse import Warehouse
 _RAW = ("raw_num", "raw_pre", "raw_sub")
 
 
-def build_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the three long fact tables of all quarters, built from the raw tables."""
+def build_fact_tables(
+    spark: SparkSession, data_dir: str, year: int | None = None, quarter: int | None = None
+) -> DataFrame:
+    """Store the three long fact tables of all quarters, or of one, built from the raw tables.
+
+    A readable number gives a fact for each placement of its tag on the balance sheet, income
+    statement or cash flow statement, and for each ticker of its company.
+    """
     inputs = read_tables(spark, data_dir, *_RAW, "tickers")
-    facts = fact_load.build_from_raw(*inputs, Warehouse.scratch(spark, "facts"))
+    facts = fact_load.build_from_raw(*inputs, Warehouse.scratch(spark, "facts"), year, quarter)
     return facts.select("quarter", "stmt", *FACT_COLUMNS)
 
 
-def archives_to_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole fact job: from ZIP deliveries through CSV files to the typed fact tables."""
+def archives_to_fact_tables(
+    spark: SparkSession, data_dir: str, year: int | None = None, quarter: int | None = None
+) -> DataFrame:
+    """The whole fact job: from ZIP deliveries through CSV files to the typed fact tables.
+
+    Rows are joined only within their own delivery, which needs all four members to be readable.
+    """
     archives, tickers = read_tables(spark, data_dir, "archives", "tickers")
-    facts = fact_load.build_from_archives(archives, tickers, Warehouse.scratch(spark, "facts"))
+    warehouse = Warehouse.scratch(spark, "facts")
+    facts = fact_load.build_from_archives(archives, tickers, warehouse, year, quarter)
     return facts.select("archive_id", "stmt", *FACT_COLUMNS)
 
 
 def load_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load statement CSV lines into the typed fact tables, keeping the bad lines apart."""
+    """Load statement CSV lines into the typed fact tables, keeping the bad lines apart.
+
+    Returns every line but the headers. One with broken quoting, a wrong number of fields or an
+    unreadable date, year or value is ``rejected``, and is kept with its text for repair.
+    """
     lines = read_table(spark, data_dir, "fact_csv_lines")
     return fact_load.load_csv_lines(lines, Warehouse.scratch(spark, "facts"))
 
 
 def stage_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging views over the loaded fact tables, with over-long text flagged."""
+    """The staging views over the loaded fact tables, with over-long text flagged.
+
+    Publishes ``stg_balance_sheet``, ``stg_income_statement`` and ``stg_cash_flow``. Spark does
+    not enforce column widths, so ``too_long`` marks the rows that a stricter reader would cut.
+    """
     warehouse = Warehouse.scratch(spark, "facts")
     fact_load.load_csv_lines(read_table(spark, data_dir, "fact_csv_lines"), warehouse)
     staged = fact_load.publish_staging_views(warehouse)
     return staged.select("line_id", *staged.drop("line_id", "archive_id", "quarter").columns)
 
 
+def _built(mart: marts.Mart, spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_tables(spark, data_dir, *_RAW)
+    return marts.build_mart(mart, *raw, Warehouse.scratch(spark, "marts"))
+
+
 def balance_sheet_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assets, liabilities and equity for each company and balance sheet date."""
-    mart = marts.balance_sheet(*read_tables(spark, data_dir, *_RAW))
-    warehouse = Warehouse.scratch(spark, "marts")
-    return store_mart(mart, "balance_sheet_mart", warehouse, BALANCE_SHEET_KEY)
+    """Assets, liabilities and equity for each company and balance sheet date.
+
+    Each column follows its own latest filing, so an amendment of one line keeps the others.
+    """
+    return _built(marts.BALANCE_SHEET, spark, data_dir)
 
 
 def income_statement_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, operating expenses and net income for each company and fiscal year."""
-    mart = marts.income_statement(*read_tables(spark, data_dir, *_RAW))
-    return store_mart(mart, "income_statement_mart", Warehouse.scratch(spark, "marts"))
+    """Revenue, operating expenses and net income for each company and fiscal year.
+
+    Only figures that span four quarters count. Filings without a fiscal year share a row.
+    """
+    return _built(marts.INCOME_STATEMENT, spark, data_dir)
 
 
 def cash_flow_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Operating, investing and financing cash for each company and period end."""
-    mart = marts.cash_flow(*read_tables(spark, data_dir, *_RAW))
-    return store_mart(mart, "cash_flow_mart", Warehouse.scratch(spark, "marts"))
+    """Operating, investing and financing cash for each company and period end.
+
+    Where a filing gives both a quarter and the year to date, the longer span counts.
+    """
+    return _built(marts.CASH_FLOW, spark, data_dir)
 
 
 def upsert_balance_sheet_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed balance sheet, after one run over the backlog and one over the newest quarter."""
+    """The keyed balance sheet, after one run over the backlog and one over the newest quarter.
+
+    A run reads only its new quarters and the stored table. A later filing replaces the whole row
+    of its company and date; an older one that is delivered late replaces nothing.
+    """
     num, sub = read_tables(spark, data_dir, "raw_num", "raw_sub")
     warehouse = Warehouse.scratch(spark, "marts")
     backlog = quarters_of(sub)[:-1]
     if backlog:
-        merge_new_quarters(num, sub, warehouse, through=backlog[-1])
-    return merge_new_quarters(num, sub, warehouse).drop("filed_date")
+        marts.merge_new_quarters(num, sub, warehouse, through=backlog[-1])
+    return marts.merge_new_quarters(num, sub, warehouse).drop("filed_date")

@@ -7,7 +7,7 @@ from quarterbook.queries.sql_fragments import CURRENT_FIGURES, FACTS, integer, m
 
 def _amounts(**tags: str) -> str:
     return ", ".join(
-        f"max({money('written')}) FILTER (tag = '{tag}') AS {column}" for column, tag in tags.items()
+        f"max({money('written')}) FILTER (tag = '{tag}') AS {name}" for name, tag in tags.items()
     )
 
 

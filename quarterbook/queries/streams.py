@@ -1,4 +1,7 @@
-"""The streams, each run until it has caught up with the data folder."""
+"""The streams, each run until it has caught up with the data folder.
+
+Their results depend neither on the order of arrival nor on batch sizes or restarts.
+"""
 
 from __future__ import annotations
 
@@ -12,14 +15,22 @@ from quarterbook.streaming.load_state import load_states, track_load_states
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append filings and numbers as ZIP deliveries arrive, and report what has landed."""
+    """Append filings and numbers as ZIP deliveries arrive, and report what has landed.
+
+    Returns the files, the rows and the last arrival for each table and quarter. Every delivery
+    loads exactly once, and a refused member is logged without holding up the other.
+    """
     warehouse = Warehouse.scratch(spark, "ingest")
     ingest_archives(stream_table(spark, data_dir, "archives"), warehouse).awaitTermination()
     return publish_load_status(warehouse)
 
 
 def stream_filing_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each filing's load state, after filings and numbers have arrived on separate streams."""
+    """Each filing's load state, after filings and numbers have arrived on separate streams.
+
+    ``state`` is ``matched``, ``no_numbers`` or ``no_filing``. ``late_count`` counts the numbers
+    that were delivered in a later quarter than their filing.
+    """
     warehouse = Warehouse.scratch(spark, "load-state")
     sub, num = (stream_table(spark, data_dir, name) for name in ("raw_sub", "raw_num"))
     track_load_states(sub, num, warehouse).awaitTermination()
@@ -27,7 +38,10 @@ def stream_filing_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's newest filing and number of filings, kept current by a stream."""
+    """Each company's newest filing and number of filings, kept current by a stream.
+
+    An older filing that arrives late raises the count but replaces nothing.
+    """
     warehouse = Warehouse.scratch(spark, "latest-filings")
     track_latest_filings(stream_table(spark, data_dir, "raw_sub"), warehouse).awaitTermination()
     return latest_filings(warehouse).read()

@@ -19,67 +19,101 @@ from quarterbook.operators.columns import empty_strings_to_null, star
 from quarterbook.operators.limits import largest_fraction
 from quarterbook.operators.reshape import pivot, union_tables, unpivot
 from quarterbook.operators.summaries import column_values
-from quarterbook.plans import dictionary, filings
+from quarterbook.plans import dictionary, filings, printed
 from quarterbook.schemas import NUMBER_KEY
 from quarterbook.sources.inputs import read_as_stored, read_table, read_tables
 
 
 def blank_to_null_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Filings without tax number and postal codes, prefixed, with empty strings as null."""
+    """Filings without tax number and postal codes, prefixed, with empty strings as null.
+
+    The columns come from the stored schema, so a new one is passed on without a change here.
+    """
     sub = read_as_stored(spark, data_dir, "raw_sub")
     return empty_strings_to_null(sub.select(star(sub, ["EIN", "ZipBA", "zipma"], prefix="sub_")))
 
 
 def first_tenth_of_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The largest tenth of all reported numbers, with their position."""
+    """The largest tenth of all reported numbers, with their position.
+
+    The tenth is of all rows, rounded down. Ties are ordered by filing, tag, date and unit, and rows
+    without a number come last.
+    """
     labels = ["adsh", "tag", "ddate", "uom"]
     num = read_table(spark, data_dir, "raw_num")
     numbers = num.select(*labels, parse_number("value").alias("value"))
-    return largest_fraction(numbers, "value", labels, divisor=10).select("position", *numbers.columns)
+    largest = largest_fraction(numbers, "value", labels, divisor=10)
+    return largest.select("position", *numbers.columns)
 
 
 def tag_value_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tag that is reported in dollars, most used first."""
+    """Every tag that is reported in dollars, most used first.
+
+    ``position`` numbers the whole list, so its head is a ready choice of columns for a pivot.
+    """
     return column_values(read_table(spark, data_dir, "raw_num"), "tag", where="uom = 'USD'")
 
 
 def pivot_statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per filing with its number of lines on each statement."""
+    """One row per filing with its number of lines on each statement.
+
+    Codes must match exactly. A statement that a filing lacks counts 0.
+    """
     pre, statements = read_table(spark, data_dir, "raw_pre"), ["BS", "IS", "CF", "EQ", "CI"]
     return pivot(pre, "adsh", "stmt", statements, suffix="_lines", slugify_names=True)
 
 
 def unpivot_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The filing table in long form, one row for each attribute."""
+    """The filing table in long form, one row for each attribute.
+
+    Null cells keep their row, so that one test can be run over all attributes.
+    """
     sub = read_as_stored(spark, data_dir, "raw_sub")
     return unpivot(sub, keep=["adsh", "cik"], remove=["accepted", "quarter"])
 
 
 def union_tag_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard and the company-defined tags as one table that names each row's source."""
-    halves = {name: read_as_stored(spark, data_dir, name) for name in ("standard_tags", "custom_tags")}
+    """The standard and the company-defined tags as one table that names each row's source.
+
+    The long definitions are left out. Standard tags belong to no delivery and have no ``quarter``.
+    """
+    names = ("standard_tags", "custom_tags")
+    halves = {name: read_as_stored(spark, data_dir, name) for name in names}
     return union_tables(halves, exclude=["DOC"], column_types={"custom": "int"})
 
 
 def missing_statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line numbers that are missing from each printed statement."""
-    return dictionary.missing_lines(read_table(spark, data_dir, "raw_pre"))
+    """The line numbers that are missing from each printed statement.
+
+    Lines are numbered from 1, so every number below a statement's last line should occur.
+    """
+    return printed.missing_lines(read_table(spark, data_dir, "raw_pre"))
 
 
 def numbers_with_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reported number with the dictionary's label and data type for its tag."""
+    """Every reported number with the dictionary's label and data type for its tag.
+
+    ``tag_kind`` says whether the ``standard`` or the ``custom`` dictionary has the tag in that
+    version, or leaves it ``undefined``. No number is lost or repeated.
+    """
     inputs = read_tables(spark, data_dir, "raw_num", "standard_tags", "custom_tags")
     return dictionary.with_definitions(*inputs)
 
 
 def number_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reported number with a stable hash of its natural key."""
+    """Every reported number with a stable hash of its natural key.
+
+    Other tables can refer to a number by this one column instead of eight that may be null.
+    """
     key = surrogate_key(NUMBER_KEY).alias("number_key")
     return read_table(spark, data_dir, "raw_num").select(key, "adsh", "tag", "value")
 
 
 def filings_with_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each filing with its company id, typed dates and trading symbols."""
+    """Each filing with its company id, typed dates and trading symbols.
+
+    A filing comes once for each symbol of its company, or once with a null ``ticker``.
+    """
     sub, tickers = read_tables(spark, data_dir, "raw_sub", "tickers")
     typed = filings.typed_filings(sub, "cik", "period_date", "filed_date")
     listed = filings.with_tickers(typed, tickers)
@@ -87,29 +121,44 @@ def filings_with_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days, months, quarters and years from each filing's period end to its filing date."""
+    """The days, months, quarters and years from each filing's period end to its filing date.
+
+    Boundaries are counted, not whole units: 31 December to 1 January gives 1 in all four.
+    """
     return filings.filing_delays(read_table(spark, data_dir, "raw_sub"))
 
 
 def daily_filing_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day of 2020 to 2022 with the filings, companies and numbers filed on it."""
+    """Every day of 2020 to 2022 with the filings, companies and numbers filed on it.
+
+    Days without filings are there with zeros, so that a chart or a moving average has no gaps.
+    """
     sub, num = read_tables(spark, data_dir, "raw_sub", "raw_num")
     return filings.filing_calendar(sub, num, date(2020, 1, 1), date(2023, 1, 1))
 
 
 def address_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distance between the business address and the mailing address of each filing."""
+    """The distance between the business address and the mailing address of each filing.
+
+    It is measured along a great circle between the postal codes, and is null if one is unknown.
+    """
     return filings.address_distances(*read_tables(spark, data_dir, "raw_sub", "postal_codes"))
 
 
 def label_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every printed statement label as a safe column name."""
+    """Every printed statement label as a safe column name.
+
+    ``row_count`` says how often the label is used. Different labels may share a slug.
+    """
     labels = read_table(spark, data_dir, "raw_pre").groupBy("plabel")
     return labels.agg(slugify("plabel").alias("slug"), F.count("*").alias("row_count"))
 
 
 def url_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The host, path and campaign source of each page's address."""
+    """The host, path and campaign source of each page's address.
+
+    Addresses are split as plain text, so those without a scheme are understood too.
+    """
     return read_table(spark, data_dir, "pages").select(
         "page_id",
         url_host("url").alias("host"),

@@ -7,7 +7,8 @@ from quarterbook.queries.sql_fragments import FILINGS, company, day, integer, nu
 from quarterbook.schemas import NUMBER_KEY
 
 BLANK_TO_NULL_PROJECTION = r"""
-SELECT nullif(COLUMNS('.*'), '') AS "sub_\0" FROM (SELECT * EXCLUDE (ein, zipba, zipma) FROM raw_sub)
+SELECT nullif(COLUMNS('.*'), '') AS "sub_\0"
+FROM (SELECT * EXCLUDE (ein, zipba, zipma) FROM raw_sub)
 """
 
 FIRST_TENTH_OF_NUMBERS = f"""
@@ -116,7 +117,8 @@ FROM labels
 URL_PARTS = """
 WITH stripped AS (
     SELECT page_id, url, replace(replace(url, 'http://', ''), 'https://', '') AS web,
-           replace(replace(replace(url, 'android-app://', ''), 'http://', ''), 'https://', '') AS app
+           replace(replace(replace(url, 'android-app://', ''), 'http://', ''),
+                   'https://', '') AS app
     FROM pages)
 SELECT page_id, string_split(string_split(app, '/')[1], '?')[1] AS host,
        CASE WHEN contains(web, '/') THEN string_split(web[strpos(web, '/') + 1:], '?')[1]

@@ -6,7 +6,8 @@ from quarterbook.sources.table import Table, text_columns
 
 # The columns of the four tab-separated members of a delivery.
 SUB_COLUMNS = tuple(
-    "adsh cik name sic countryba zipba zipma ein former fye form period fy fp filed accepted".split()
+    """adsh cik name sic countryba zipba zipma ein former fye
+    form period fy fp filed accepted""".split()
 )
 TAG_COLUMNS = tuple("tag version custom datatype iord tlabel doc".split())
 NUM_COLUMNS = tuple("adsh tag version ddate qtrs uom segments coreg value footnote".split())

@@ -20,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep stream state on disk, since it grows with the number of filings.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Let Spark drop checkpoints of DataFrames that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows plan building severalfold.

@@ -1,4 +1,4 @@
-"""Finding catalog tables by name pattern."""
+"""Tables that are sharded by name, such as ``num_2021q4``: storing them and finding them again."""
 
 from __future__ import annotations
 
@@ -8,6 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.expressions import quoted
 from quarterbook.operators.reshape import union_tables
+from quarterbook.sources import files
+from quarterbook.sources.table import Table
+from quarterbook.sources.warehouse import Warehouse
+
+
+def store_quarter_shards(rows: DataFrame, name: str, warehouse: Warehouse, database: str) -> None:
+    """Store each quarter of ``rows`` as the catalog table ``<name>_<quarter>``, in one pass."""
+    table = Table.like(name, rows, ("quarter",))
+    warehouse.replace(table, rows, clustered=True)
+    for folder in files.glob(warehouse.spark, warehouse.path(table.part("*"))):
+        shard = table.part(folder.rpartition("=")[2])
+        warehouse.register(shard, database, f"{name}_{shard.name}")
 
 
 def _like(name: str, pattern: str) -> bool:

@@ -24,6 +24,8 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # A file whose fields may hold line breaks is read by one task, so none is let grow large.
+    "maxRecordsPerFile": "1000000",
 }
 TSV_OPTIONS = {**CSV_OPTIONS, "sep": "\t"}
 
@@ -55,7 +57,7 @@ def read_tickers(spark: SparkSession, path: str | None) -> DataFrame:
 def write_quarter_folders(rows: DataFrame, root: str, member: str) -> None:
     """Lay a table out as tab-separated files in ``root/<member>/quarter=<quarter>/``."""
     table = Table(member, dict(rows.dtypes), ("quarter",), format="csv", options=TSV_OPTIONS)
-    Warehouse(rows.sparkSession, root).replace_partitions(table, rows)
+    Warehouse(rows.sparkSession, root).replace_partitions(table, rows, clustered=True)
 
 
 def scan_quarter(spark: SparkSession, root: str, member: str, year: int, quarter: int) -> DataFrame:

@@ -45,10 +45,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     at most one task's share per core is moved, so a large table is never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores:
+    if rows.isStreaming or _stored_bytes(rows) > cores * _TASK_BYTES:
         return rows
-    stored_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartitionByRange(cores, *keys) if stored_bytes <= cores * _TASK_BYTES else rows
+    return rows.repartitionByRange(cores, *keys) if 0 < len(rows.inputFiles()) < cores else rows
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def quarter_of_path(path: Expression) -> Column:

@@ -40,7 +40,7 @@ class KeyedTable:
         snapshot, later = self._current_parts()
         read = self._warehouse.read
         rows = read(self._snapshots, snapshot).unionByName(read(self._changes, later))
-        if keys is not None:
+        if keys is not None and (snapshot or later):
             rows = matched(rows, keys, self._key)
         if len(snapshot) + len(later) > 1:
             rows = deduplicate(rows, self._key, "commit_no desc")

@@ -32,6 +32,11 @@ class Table:
     options: Mapping[str, str] = field(default_factory=dict)
     folder: str | None = None
 
+    def __post_init__(self) -> None:
+        # Replacing a table replaces its folder, which must therefore never be the whole warehouse.
+        if {"", ".", ".."} & set(self.location.split("/")):
+            raise ValueError(f"A table needs a folder of its own, not {self.location!r}")
+
     @classmethod
     def like(cls, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> Table:
         """A table with the columns of ``df``."""

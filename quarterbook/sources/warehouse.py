@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.expressions import quoted
 from quarterbook.session import scratch_folder
 from quarterbook.sources import files
 from quarterbook.sources.table import Table
 
+log = logging.getLogger(__name__)
+
+# Finished writes are told by their marker file, which a cluster may have turned off.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -55,11 +61,11 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
         """Create the table, or replace all that it holds."""
-        self._writer(table, rows, clustered).save(mode="overwrite", partitionOverwriteMode="static")
+        self._write(table, rows, clustered, mode="overwrite", partitionOverwriteMode="static")
 
     def append(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
         """Create the table if it is absent, and add rows."""
-        self._writer(table, rows, clustered).save(mode="append")
+        self._write(table, rows, clustered, mode="append")
 
     def replace_partitions(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the partitions that ``rows`` fall in, without touching any other.
@@ -67,7 +73,7 @@ class Warehouse:
         New files are written aside and swapped in at the end, so a write that stops and is
         repeated leaves no mix of old and new rows.
         """
-        self._writer(table, rows, clustered).save(mode="overwrite", partitionOverwriteMode="dynamic")
+        self._write(table, rows, clustered, mode="overwrite", partitionOverwriteMode="dynamic")
 
     def replace_quarters(
         self,
@@ -83,6 +89,7 @@ class Warehouse:
         """
         old_files = self._one_file_per_partition(table, covered()) if self.exists(table) else {}
         self.replace_partitions(table, rows, clustered)
+        # An old file survives only where the write brought no rows for its partition.
         for folder, old_file in old_files.items():
             if files.exists(self.spark, old_file):
                 nothing = table.empty(self.spark).drop(*table.partition_by)
@@ -94,12 +101,13 @@ class Warehouse:
         found = files.glob(self.spark, f"{self.path(table)}/{folders}/part-*")
         return {path.rpartition("/")[0]: path for path in found}
 
-    def _writer(self, table: Table, rows: DataFrame, clustered: bool) -> DataFrameWriter:
+    def _write(self, table: Table, rows: DataFrame, clustered: bool, **how: str) -> None:
         rows = table.conform(rows)
         if table.partition_by and not clustered:
             rows = rows.hint("rebalance", *table.partition_by)
         writer = rows.write.format(table.format).partitionBy(*table.partition_by)
-        return writer.options(path=self.path(table), **table.options)
+        writer.options(**_MARK_SUCCESS, **table.options).save(self.path(table), **how)
+        log.info("Wrote %s", self.path(table))
 
     def materialize(self, model: DataFrame, name: str, kind: str = "view") -> DataFrame:
         """Publish a model to SQL under ``name`` and return it.

@@ -21,7 +21,7 @@ from quarterbook.sources.delimited import TSV_OPTIONS
 from quarterbook.sources.files import quarter_of_path
 from quarterbook.sources.table import Table, text_columns
 from quarterbook.sources.warehouse import Warehouse
-from quarterbook.streaming.running import start
+from quarterbook.streaming.running import await_all, start
 
 _TYPED_COLUMNS = {
     "sub": {
@@ -86,7 +86,7 @@ def watch_tsv_files(spark: SparkSession, folder: str, member: str) -> DataFrame:
 
 
 def watch_parquet_files(spark: SparkSession, folder: str, member: str, pattern: str) -> DataFrame:
-    """A stream of the raw Parquet files of a member below ``folder`` whose name fits ``pattern``."""
+    """A stream of a member's raw Parquet files below ``folder`` whose name fits ``pattern``."""
     schema = Table(member, text_columns(*MEMBER_COLUMNS[member], "quarter")).schema
     reader = spark.readStream.schema(schema)
     rows = reader.parquet(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
@@ -103,6 +103,15 @@ def ingest_files(
     return start(sink, warehouse, table.name, every)
 
 
+def ingest_text_folder(folder: str, warehouse: Warehouse, every: str | None = None) -> DataFrame:
+    """Run the streams of both members on one folder, and return :func:`file_status` at the end."""
+    await_all(
+        ingest_files(watch_tsv_files(warehouse.spark, folder, member), member, warehouse, every)
+        for member in FILE_TABLES
+    )
+    return file_status({table.name: warehouse.read(table) for table in FILE_TABLES.values()})
+
+
 def file_status(tables: Mapping[str, DataFrame]) -> DataFrame:
     """How many files and rows have landed in each of the tables that loose files feed."""
     stacked = union_tables(tables, include=["source_file"], source_column="table_name")
@@ -127,9 +136,11 @@ def _land(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
 
         def append(member: str) -> None:
             rows = unpacked.records(member).withColumnRenamed("file_name", "source_file")
-            warehouse.replace(ARCHIVE_TABLES[member].part(batch_id), typed_rows(rows, member), clustered=True)
+            part = ARCHIVE_TABLES[member].part(batch_id)
+            warehouse.replace(part, typed_rows(rows, member), clustered=True)
 
         concurrently(batch.sparkSession, *(partial(append, member) for member in ARCHIVE_TABLES))
+        # The log comes last: a batch counts as landed once its log is complete.
         warehouse.replace(INGEST_LOG.part(batch_id), unpacked.report())
 
 

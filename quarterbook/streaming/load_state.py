@@ -22,7 +22,10 @@ from quarterbook.streaming.running import start
 
 _FILING = ("filing_quarter", "cik", "form")
 _TABLE = Table("filing_load_state", text_columns("adsh", *_FILING)).with_columns(
-    numbers_by_quarter="map<string, bigint>", number_count="bigint", late_count="bigint", state="string"
+    numbers_by_quarter="map<string, bigint>",
+    number_count="bigint",
+    late_count="bigint",
+    state="string",
 )
 
 

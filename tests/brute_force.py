@@ -45,17 +45,23 @@ def quarter_of(delivery: dict) -> str | None:
     return match[1] if match and 2009 <= int(match[2]) <= 2024 else None
 
 
-def member(delivery: dict, name: str, required: str = "") -> list[dict] | None:
-    """The records of a member, or None if it cannot be used."""
+def read_member(delivery: dict, name: str) -> tuple[tuple[str, ...], list[list[str]]] | None:
+    """The header and the records of a member, or None if it cannot be read."""
     try:
         content = zipfile.ZipFile(io.BytesIO(delivery["content"])).read(f"{name}.txt")
         text = io.StringIO(content.decode("utf-8-sig"), newline="")
         header, *records = csv.reader(text, delimiter="\t")
     except (zipfile.BadZipFile, KeyError, ValueError):
         return None
-    header = [column.strip(" ").lower() for column in header]
-    ragged = any(len(record) != len(header) for record in records)
-    if ragged or not quarter_of(delivery) or not set(required.split()) <= set(header):
+    if any(len(record) != len(header) for record in records) or not quarter_of(delivery):
+        return None
+    return tuple(column.strip(" ").lower() for column in header), records
+
+
+def member(delivery: dict, name: str, required: str = "") -> list[dict] | None:
+    """The records of a member by column name, or None if it cannot be used."""
+    header, records = read_member(delivery, name) or (None, [])
+    if header is None or not set(required.split()) <= set(header):
         return None
     return [dict(zip(header, (field or None for field in record))) for record in records]
 
@@ -93,7 +99,8 @@ def document_rows(delivery: dict) -> Iterator[tuple]:
     kept = [n for n in num if n["value"] is not None and n["value"] >= 0]
     pairs = [(s, n) for s in sub for n in kept if s["adsh"] == n["adsh"]]
     for s, n in pairs:
-        first = min((o["filed"], o["adsh"], o["name"] or "") for o, _ in pairs if o["cik"] == s["cik"])
+        own = [other for other, _ in pairs if other["cik"] == s["cik"]]
+        first = min((other["filed"], other["adsh"], other["name"] or "") for other in own)
         filing = (s["cik"], first[2] or None, day(s["filed"]), integer(s["fy"]), s["adsh"])
         yield delivery["archive_id"], *filing, n["tag"], n["value"], n["uom"]
 

@@ -58,5 +58,6 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def tiny_tasks(spark):
     """Make a handful of rows count as a group that is too large for one task."""
-    with settings(spark, {ROWS_PER_TASK: 5, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    tiny = {ROWS_PER_TASK: 5, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, tiny):
         yield

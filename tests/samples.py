@@ -25,7 +25,7 @@ _ARROW_TYPES = {
 
 def _records(header: str, *lines: str, **constants: str) -> list[dict]:
     return [
-        {**{name: field or None for name, field in zip(header.split("|"), line.split("|"))}, **constants}
+        {name: field or None for name, field in zip(header.split("|"), line.split("|"))} | constants
         for line in lines
     ]
 
@@ -150,7 +150,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     sub = [
         {
             "adsh": f"f{index}" if index else "",
-            "cik": pick(["7"] * 12 + [str(n) for n in range(8, 32)], [None, " ", "007", " 9 ", "0x"]),
+            "cik": pick(["7"] * 12 + [*map(str, range(8, 32))], [None, " ", "007", " 9 ", "0x"]),
             "name": pick(names, [None, "", "  ", " holding a ", "NA"]),
             "sic": pick(["1000", "2100", "2200"], [None, "", "x1", " 1"]),
             "zipba": pick(["00001", "00002", "00003", "00004"], [None, "", "99999"]),
@@ -197,7 +197,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         }
 
     def entry(tag: str, version: str, custom: str) -> dict:
-        described = {"datatype": pick(["monetary"]), "iord": pick(["I", "D"]), "tlabel": pick([tag])}
+        described = {"datatype": pick(["monetary"]), "iord": pick(["I", "D"])}
+        described["tlabel"] = pick([tag])
         return {"tag": tag, "version": version, "custom": pick([custom], ["1.0", "x"]), **described}
 
     custom = [
@@ -206,7 +207,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         for tag in rng.sample(_TAGS, 4)
     ]
     places = [(0.0, 0.0), (51.5, -0.1), (None, 3.0), (float("nan"), 1.0), (-33.9, 151.2)]
-    urls = [None, "", "a.example", "a.example?x/y", "android-app://b.example/http://c#d?utm_source="]
+    urls = [None, "", "a.example", "a.example?x/y"]
+    urls.append("android-app://b.example/http://c#d?utm_source=")
     urls.append("https://a.example:80/p/q?my_utm_source=autm_source=b&utm_source=c")
     return {
         "raw_sub": with_repeats(sub),
@@ -251,7 +253,9 @@ MESSY_DELIVERIES = [
     delivery(14, num=MEMBERS["num.txt"] + b"a1\tshort\n"),
     delivery(15, sub=MEMBERS["sub.txt"].replace(b"Beta", b"B\xe9ta")),
     delivery(16, sub=MEMBERS["sub.txt"].replace(b"\tfy\t", b"\tfiscal\t")),
-    delivery(17, content=zipped({**MEMBERS, "../out": b"x", "/root": b"", "d/": b"", "d/e..f": b"y"})),
+    delivery(
+        17, content=zipped({**MEMBERS, "../out": b"x", "/root": b"", "d/": b"", "d/e..f": b"y"})
+    ),
     delivery(
         18,
         "2020q1.zip",
@@ -266,7 +270,7 @@ MESSY_DELIVERIES = [
 ]
 
 MESSY_FACT_LINES = [
-    {"line_id": n, "file_id": 1, "quarter": "2021q4", "table_name": name, "line_no": n, "line": line}
+    dict(line_id=n, file_id=1, quarter="2021q4", table_name=name, line_no=n, line=line)
     for n, (name, line) in enumerate(
         [
             ("cash_flow", "\ufeffticker,cik,filing_date,fiscal_year,fiscal_period,tag,value,unit"),
@@ -302,11 +306,13 @@ MESSY_JSON_FILES = [
     {"file_id": file_id, "quarter": "2021q4", "content": content}
     for file_id, content in enumerate(
         [
-            f'{{\n "10": {{"company_name": "HOLDING \\u00c9", "filings": [{_ELEMENT}, {_ELEMENT}]}}\n}}',
+            f'{{\n "10": {{"company_name": "HOLDING \\u00c9",'
+            f' "filings": [{_ELEMENT}, {_ELEMENT}]}}\n}}',
             f'{{"010": {{"filings": [{_ELEMENT}], "note": [NaN], "company_name": NaN}}}}',
             '{"1": {"company_name": "NaN", "filings": [{"statement_data": {"value": NaN}}, {}]}}',
             f'{{"2": {{"company_name": "\\"NaN\\"", "filings": [{_ELEMENT}]}}}}',
-            f'{{"3": {{"company_name": "holding\\\\\\": NaN, \\\\", "filings": [null, {_ELEMENT}]}}}}',
+            f'{{"3": {{"company_name": "holding\\\\\\": NaN, \\\\",'
+            f' "filings": [null, {_ELEMENT}]}}}}',
             f'{{"4": {{"filings": [{_ELEMENT}]}}, "5": {{}}, "4": {{"company_name": "Last"}}}}',
             '{"6": {"company_name": null, "filings": []}, "7": {"filings": NaN}, "8": null}',
             '{"9": {"filings": [{"filing_date": "20210231", "fiscal_year": "FY"}]}, "11": {}}',

@@ -9,6 +9,7 @@ import pytest
 
 from quarterbook.cli import main
 from quarterbook.queries import all_queries
+from quarterbook.schemas import NUM_COLUMNS, SUB_COLUMNS
 from tests import samples
 
 
@@ -16,9 +17,9 @@ from tests import samples
 def run(spark, tmp_path):
     """Run a command and return the lines of its exported result, without headers."""
 
-    def run_command(*arguments) -> list[str]:
+    def run_command(*arguments, status: int = 0) -> list[str]:
         folder = tmp_path / uuid.uuid4().hex
-        main([*map(str, arguments), "--csv", str(folder)])
+        assert main([*map(str, arguments), "--csv", str(folder)]) == status
         files = [path.read_text().splitlines()[1:] for path in folder.glob("*.csv")]
         return sorted("|".join(fields) for lines in files for fields in csv.reader(lines))
 
@@ -45,6 +46,37 @@ def test_raw_tables_feed_marts_and_searches(run, inbox, warehouse):
     assert len(run("search", warehouse.root, "2021Q4", "--company", "ALPHA")) == 4
     lines = run("search", warehouse.root, "2021Q3", "--view", "Income Statement")
     assert lines == ["Beta Corp|9|2021-09-30|Revenues|0.0|2021Q3"]
+    assert run("search", warehouse.root, "2021Q4", "--count") == ["4|1"]
+
+
+def test_a_failed_check_sets_the_exit_status(run, inbox, warehouse):
+    run("load-raw", inbox, warehouse.root)
+    assert "num_has_filing|1|error" in run("check", warehouse.root, status=1)
+    assert len(run("check", warehouse.root, "--year", 2020, "--quarter", 1)) == 7
+
+
+def test_stored_tables_are_counted_and_registered_with_their_views(spark, run, inbox, warehouse):
+    run("load-raw", inbox, warehouse.root)
+    run("build-facts", warehouse.root, "--tickers", inbox / "ticker.txt")
+    run("load-json", inbox, warehouse.root)
+    assert {"NUM|2021q4|10", "balance_sheet|2021q4|8"} < set(run("status", warehouse.root))
+    database = f"db{uuid.uuid4().hex}"
+    assert {"num", "cash_flow", "stg_cash_flow"} < set(run("register", warehouse.root, database))
+    assert spark.table(f"{database}.stg_filing_numbers").count() == 2
+
+    (inbox / "2022q1.zip").write_bytes(samples.zipped(samples.MEMBERS))
+    run("load-facts", inbox, warehouse.root, "--year", 2022, "--quarter", 1)
+    run("register", warehouse.root, database)
+    staged = spark.table(f"{database}.stg_balance_sheet")
+    assert staged.where("financial_tag = 'Assets' AND NOT too_long").count() == 16
+
+
+def test_unpacked_files_are_loaded_and_watched(run, inbox, warehouse):
+    (inbox / "2021q4" / "sub.txt").write_bytes(samples.tsv(samples.SUB, SUB_COLUMNS))
+    (inbox / "2021q4" / "num.txt").write_bytes(samples.tsv(samples.NUM, NUM_COLUMNS))
+    report = ["NUM|true|10", "PRE|false|0", "SUB|true|3", "TAG|false|0"]
+    assert run("load-folder", inbox, warehouse.root, 2021, 4) == report
+    assert run("watch-files", inbox, warehouse.root) == ["typed_num|1|10", "typed_sub|1|3"]
 
 
 def test_fact_commands(run, inbox, warehouse):
@@ -68,7 +100,7 @@ def test_landing_commands(run, inbox, warehouse):
 def test_queries_are_listed_and_run_by_name(run, messy_dir, capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
-    assert listed == {name: query.__doc__ for name, query in all_queries().items()}
+    assert listed == {name: query.__doc__.splitlines()[0] for name, query in all_queries().items()}
     assert len(run("query", "top_companies", messy_dir)) == 10
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", messy_dir])

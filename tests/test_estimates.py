@@ -26,7 +26,8 @@ def folder(request) -> str:
 
 
 def test_company_estimates_are_close(spark, folder):
-    company_of = {row["adsh"]: brute_force.company(row["cik"]) for row in read_rows(folder, "raw_sub")}
+    filings = read_rows(folder, "raw_sub")
+    company_of = {row["adsh"]: brute_force.company(row["cik"]) for row in filings}
     exact = defaultdict(set)
     for row in read_rows(folder, "raw_num"):
         if row["tag"] is not None and (company := company_of.get(row["adsh"])):
@@ -138,7 +139,9 @@ def test_the_usual_statement_decides_between_equally_worded_tags(spark):
         return input_frame(spark, name, [{"tag": tag, "version": "v"} for tag in tags])
 
     placed = {"FeesDue": "BS", "FeesPaid": "CF", "OurFees": "cf"}
-    pre = input_frame(spark, "raw_pre", [{"tag": tag, "stmt": stmt} for tag, stmt in placed.items()])
+    lines = [{"tag": tag, "stmt": stmt} for tag, stmt in placed.items()]
+    pre = input_frame(spark, "raw_pre", lines)
     custom = entries("custom_tags", "OurFees", "OurFees", "Zeppelins")
     suggested = suggest_standard_tags(custom, entries("standard_tags", "FeesDue", "FeesPaid"), pre)
-    assert_rows(suggested.select("tag", "standard_tag"), [("OurFees", "FeesPaid"), ("Zeppelins", None)])
+    expected = [("OurFees", "FeesPaid"), ("Zeppelins", None)]
+    assert_rows(suggested.select("tag", "standard_tag"), expected)

@@ -40,11 +40,13 @@ def test_parse_number(spark, either_sql_mode):
 
 def test_parse_integer(spark, either_sql_mode):
     whole = {"2021": 2021, "2021.0": 2021, " -3 ": -3, "2e3": 2000, "2147483647": 2**31 - 1}
-    check(spark, fn.parse_integer("x"), whole | dict.fromkeys([None, "2021.5", "2147483648", "1e30"]))
+    others = [None, "2021.5", "2147483648", "1e30"]
+    check(spark, fn.parse_integer("x"), whole | dict.fromkeys(others))
 
 
 def test_parse_amount_rounds_the_written_digits(spark, either_sql_mode):
-    cases = {"1.005": "1.01", "-2.675": "-2.68", " 1.5E3 ": "1500", "1e-999999999": "0", "0e99": "0"}
+    cases = {"1.005": "1.01", "-2.675": "-2.68", " 1.5E3 ": "1500"}
+    cases |= {"1e-999999999": "0", "0e99": "0"}
     cases["12345678901234567.891"] = "12345678901234567.89"
     amounts = {text: Decimal(amount) for text, amount in cases.items()}
     check(spark, fn.parse_amount("x"), amounts | dict.fromkeys([None, "1e40", "n/a"]))
@@ -52,13 +54,15 @@ def test_parse_amount_rounds_the_written_digits(spark, either_sql_mode):
 
 def test_parse_date(spark, either_sql_mode):
     days = {"20200229": date(2020, 2, 29), " 2021-12-31 ": date(2021, 12, 31)}
-    others = [None, "", "202112", "20210231", "2021-1-1", "2021-12", "20211231\n", "0000", "00000101"]
+    others = [None, "", "202112", "20210231", "2021-1-1", "2021-12", "20211231\n"]
+    others += ["0000", "00000101"]
     check(spark, fn.parse_date("x"), days | {"2021": date(2021, 1, 1)} | dict.fromkeys(others))
     check(spark, fn.parse_iso_date("x"), {"2021-12-31": date(2021, 12, 31), "20211231": None})
 
 
 def test_company_id(spark):
-    ids = {" 0010 ": "10", "000": "0", "0x1": "0x1", "0" + "9" * 30: "9" * 30, " ": None, None: None}
+    ids = {" 0010 ": "10", "000": "0", "0x1": "0x1", "0" + "9" * 30: "9" * 30}
+    ids |= {" ": None, None: None}
     check(spark, fn.company_id("x"), ids)
 
 
@@ -89,7 +93,8 @@ def test_width_bucket_edges(spark):
 
 
 def test_clamp_keeps_null(spark):
-    check(spark, fn.clamp("x", 0.0, 2.0), {-1.0: 0.0, 1.0: 1.0, math.inf: 2.0, None: None}, "x double")
+    clamped = {-1.0: 0.0, 1.0: 1.0, math.inf: 2.0, None: None}
+    check(spark, fn.clamp("x", 0.0, 2.0), clamped, "x double")
 
 
 def test_haversine_distance(spark):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.jobs import document_load, fact_load, raw_load
 from quarterbook.jobs.marts import MERGED_QUARTERS, BrokenKeyError, merge_new_quarters, store_mart
+from quarterbook.jobs.raw_checks import check_raw_tables
 from quarterbook.operators.columns import MissingColumnsError
 from quarterbook.plans import documents, explore, marts
 from quarterbook.plans.cleaning import clean
@@ -20,6 +21,7 @@ from quarterbook.plans.facts import statement_facts
 from quarterbook.plans.filings import with_tickers
 from quarterbook.quality.suite import report_table
 from quarterbook.queries import dashboard
+from quarterbook.sources.inputs import read_tables
 from quarterbook.sources.warehouse import Warehouse
 from tests import samples
 from tests.samples import delivered, delivery
@@ -77,7 +79,11 @@ def test_loading_one_raw_quarter_replaces_it_alone(spark, warehouse):
 
 def test_an_unpacked_quarter_loads_past_a_bad_table(spark, warehouse, tmp_path):
     (tmp_path / "2021q4").mkdir()
-    members = {"sub": b"ADSH\tcity\na1\tOslo\n", "num": samples.tsv(samples.NUM), "pre": b"adsh\na\tb\n"}
+    members = {
+        "sub": b"ADSH\tcity\na1\tOslo\n",
+        "num": samples.tsv(samples.NUM),
+        "pre": b"adsh\na\tb\n",
+    }
     for name, content in members.items():
         (tmp_path / "2021q4" / f"{name}.txt").write_bytes(content)
     report = raw_load.load_quarter_folder(str(tmp_path), warehouse, 2021, 4)
@@ -91,7 +97,11 @@ def test_facts_of_the_small_quarter(spark, tickers):
     assert counts(facts, "stmt") == [("BS", 8), ("CF", 2), ("IS", 3)]
     assert_rows(
         facts.where("NOT cik <=> '10'").select("cik", "ticker", "filing_date", "value"),
-        [("30", None, date(2021, 1, 1), 40.0), (None, None, None, 1.0), ("9", "NA", date(2021, 9, 30), 0.0)],
+        [
+            ("30", None, date(2021, 1, 1), 40.0),
+            (None, None, None, 1.0),
+            ("9", "NA", date(2021, 9, 30), 0.0),
+        ],
     )
     totals = explore.company_totals(*raw_tables(spark, "2021q4"), tickers, ["BS"], "2021Q4")
     assert_rows(explore.top_companies(totals), [(1, "Alpha, Inc.", 600.0)])
@@ -107,7 +117,10 @@ def test_rebuilding_a_fact_quarter_also_clears_a_statement_that_became_empty(spa
     num, pre, sub = raw_tables(spark, "2021q3", "2021q4")
     fact_load.build_from_raw(num, pre, sub, None, warehouse)
     fact_load.build_from_raw(num, pre.where("stmt != 'CF'"), sub, None, warehouse, 2021, 4)
-    stored = {name: counts(warehouse.read(t), "quarter") for name, t in fact_load.FACT_TABLES.items()}
+    stored = {
+        name: counts(warehouse.read(table), "quarter")
+        for name, table in fact_load.FACT_TABLES.items()
+    }
     assert stored == {
         "balance_sheet": [("2021q3", 5), ("2021q4", 5)],
         "income_statement": [("2021q3", 2), ("2021q4", 2)],
@@ -116,7 +129,8 @@ def test_rebuilding_a_fact_quarter_also_clears_a_statement_that_became_empty(spa
 
 
 def test_the_fact_job_writes_csv_files_and_reports_bad_deliveries(spark, warehouse, tickers):
-    rows = input_frame(spark, "archives", [delivery(1), delivery(2, tag=None), delivery(3, "2020q1.zip")])
+    deliveries = [delivery(1), delivery(2, tag=None), delivery(3, "2020q1.zip")]
+    rows = input_frame(spark, "archives", deliveries)
     fact_load.build_from_archives(rows, tickers, warehouse)
     assert fact_load.build_from_archives(rows, tickers, warehouse, 2021, 4).count() == 13
     assert counts(fact_load.read_facts(warehouse), "archive_id") == [(1, 13), (3, 13)]
@@ -128,12 +142,14 @@ def test_the_fact_job_writes_csv_files_and_reports_bad_deliveries(spark, warehou
 
 
 def test_every_csv_line_is_loaded_or_set_aside(spark, warehouse):
-    lines = [*samples.MESSY_FACT_LINES, samples.MESSY_FACT_LINES[2] | {"line_id": 99, "table_name": "x"}]
+    misrouted = samples.MESSY_FACT_LINES[2] | {"line_id": 99, "table_name": "x"}
+    lines = [*samples.MESSY_FACT_LINES, misrouted]
     for _ in range(2):
         fact_load.load_csv_lines(input_frame(spark, "fact_csv_lines", lines), warehouse)
     by_id = {line["line_id"]: line for line in lines[1:]}
     for name, table in fact_load.FACT_TABLES.items():
-        assert all(by_id.pop(row.line_id)["table_name"] == name for row in warehouse.read(table).collect())
+        loaded = warehouse.read(table).collect()
+        assert all(by_id.pop(row.line_id)["table_name"] == name for row in loaded)
     assert_rows(warehouse.read(fact_load.REJECTED_LINES), by_id.values())
 
 
@@ -166,16 +182,35 @@ def test_a_large_company_is_split_into_documents_that_flatten_alike(spark):
     _, _, sub = raw_tables(spark, "2021q4")
     many = [samples.NUM[0] | {"value": str(value)} for value in range(600)]
     num = input_frame(spark, "raw_num", delivered(many))
-    pairs = documents.filing_numbers(sub, num)
-    parts = documents.nest_by_company(pairs, part_size=50)
+    parts = documents.company_documents(sub, num, part_size=50)
     assert parts.agg(F.max(F.size("filings"))).first()[0] < 100
-    whole = documents.nest_by_company(pairs)
+    whole = documents.company_documents(sub, num, part_size=None)
     assert_rows(documents.flatten(parts).drop("data"), documents.flatten(whole).drop("data"))
 
 
+@pytest.mark.parametrize("part_size", [5, None])
+def test_flattening_documents_gives_back_the_clean_pairs(spark, messy_dir, part_size):
+    sub, num = read_tables(spark, messy_dir, "raw_sub", "raw_num")
+    nested = documents.company_documents(sub, num, part_size=part_size)
+    shared = ["quarter", "cik", "adsh", "tag", "value"]
+    pairs = documents.filing_numbers(sub, num)
+    assert_rows(documents.flatten(nested).select(*shared, "unit"), pairs.select(*shared, "uom"))
+    names = nested.select("quarter", "cik", "company_name").distinct()
+    assert names.count() == pairs.select("quarter", "cik").distinct().count()
+
+
+def test_documents_count_every_spelling_of_zero_once_and_need_no_other_columns(spark):
+    _, _, sub = raw_tables(spark, "2021q4")
+    zeros = [samples.NUM[0] | {"value": text} for text in ("0", "-0", "0.0", "-0e3")]
+    num = input_frame(spark, "raw_num", delivered(zeros))
+    for numbers in (num, num.select("quarter", *documents.SOURCE_COLUMNS["num"])):
+        nested = documents.company_documents(sub, numbers, part_size=1)
+        assert_rows(documents.flatten(nested).select("value"), [(0.0,)])
+
+
 def test_flatten_stores_the_element_or_the_whole_company(spark):
     num, _, sub = raw_tables(spark, "2021q4")
-    nested = documents.nest_by_company(documents.filing_numbers(sub, num))
+    nested = documents.company_documents(sub, num)
     own_tag = "variant_get(data, '$.statement_data.tag', 'string') = tag"
     assert documents.flatten(nested).where(own_tag).count() == 4
     own_name = "variant_get(data, '$.company_name', 'string') = company_name"
@@ -199,6 +234,12 @@ def test_json_files_load_once_through_reruns_and_stops(spark, warehouse, monkeyp
     assert_rows(set_aside.select("file_id"), [(file_id,) for file_id in range(9, 17)])
 
 
+def test_a_trial_load_takes_whole_companies(spark, warehouse):
+    json_files = input_frame(spark, "company_json_files", samples.MESSY_JSON_FILES)
+    table = document_load.load_json_files(json_files, warehouse, divisor=4)
+    assert counts(table, "cik") == [("010", 1), ("1", 2), ("10", 2)]
+
+
 def test_the_document_job_runs_all_steps_and_survives_a_stop(spark, warehouse, monkeypatch):
     renamed = samples.MEMBERS["sub.txt"].replace(b"\tfy\t", b"\tfiscal\t")
     rows = input_frame(spark, "archives", [delivery(1), delivery(2, sub=renamed)])
@@ -206,7 +247,8 @@ def test_the_document_job_runs_all_steps_and_survives_a_stop(spark, warehouse, m
     with pytest.raises(InterruptedError):
         document_load.build_from_archives(rows, warehouse)
     table = document_load.build_from_archives(rows, warehouse)
-    assert counts(table.where("data IS NOT NULL AND created_at IS NOT NULL"), "archive_id") == [(1, 4)]
+    complete = table.where("data IS NOT NULL AND created_at IS NOT NULL")
+    assert counts(complete, "archive_id") == [(1, 4)]
     assert spark.table("stg_filing_numbers").columns == ["adsh", "cik", "tag", "value"]
     assert_rows(spark.table("filing_tags"), table.select("adsh", "cik", "tag"))
     failures = dict(warehouse.read(report_table("model_tests")).drop("status").collect())
@@ -217,7 +259,8 @@ def test_the_document_job_runs_all_steps_and_survives_a_stop(spark, warehouse, m
 
 
 def test_mart_tags_are_parameters_and_its_key_is_verified(spark, warehouse):
-    mart = marts.balance_sheet(*raw_tables(spark, "2021q4"), tags={"owned": "Assets", "lent": "Loans"})
+    tags = {"owned": "Assets", "lent": "Loans"}
+    mart = marts.balance_sheet(*raw_tables(spark, "2021q4"), tags)
     for _ in range(2):
         stored = store_mart(mart, "small_mart", warehouse, ["cik", "filing_date"])
         assert_rows(stored.select("cik", "owned", "lent"), [("10", Decimal(100), None)])
@@ -253,11 +296,20 @@ def test_merging_quarters_inserts_updates_and_resumes(spark, warehouse, monkeypa
     assert_rows(warehouse.read(MERGED_QUARTERS), [("2021q1",), ("2021q2",), ("2021q3",)])
 
 
+def test_checking_one_quarter_finds_filings_in_the_others(spark, warehouse):
+    num, pre, _ = raw_tables(spark, "2021q3", "2021q4")
+    sub = input_frame(spark, "raw_sub", delivered(samples.SUB * 2, "2021q3"))
+    report = check_raw_tables(num, pre, sub, warehouse, 2021, 4).where("failures > 0")
+    warnings = [("num_value_numeric", 1, "warn"), ("pre_stmt_accepted", 1, "warn")]
+    assert_rows(report, [*warnings, ("num_has_filing", 1, "error")])
+
+
 def test_search_text_is_literal_and_optional(spark):
     names = frame(spark, "name string", ["100% Öl", "1000 oil", "O'Neil", None])
 
     def found(text, **options) -> set:
-        return {row.name for row in explore.search_company(names, "name", text, **options).collect()}
+        matching = explore.search_company(names, "name", text, **options)
+        return {row.name for row in matching.collect()}
 
     assert found("0% öL") == {"100% Öl"} and found("' OR '1'='1") == set()
     assert found("0%l", wildcards=True) == {"100% Öl", "1000 oil"}

@@ -44,7 +44,8 @@ def test_group_functions_equal_plain_windows(skewed, tiny_tasks, by):
     groups = SortedGroups.of(skewed, by, ["v desc", "id"])
     assert groups.has_slices
     sliced = groups.with_columns(**{name: ours for name, (ours, _) in pairs.items()})
-    assert_rows(sliced.rows(), skewed.withColumns({name: plain for name, (_, plain) in pairs.items()}))
+    windowed = skewed.withColumns({name: plain for name, (_, plain) in pairs.items()})
+    assert_rows(sliced.rows(), windowed)
 
 
 def test_functions_reach_across_slices_that_a_filter_emptied(spark, tiny_tasks):

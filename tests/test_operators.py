@@ -13,7 +13,12 @@ from quarterbook.operators.joins import Lookup, left_join, matched, unmatched
 from quarterbook.operators.reshape import pivot, union_tables, unpivot
 from quarterbook.operators.rows import deduplicate, drop_incomplete, drop_negative, keep_numbers
 from quarterbook.operators.series import date_spine, expand_ranges, generate_series
-from quarterbook.operators.summaries import column_values, row_counts, with_single_value
+from quarterbook.operators.summaries import (
+    column_values,
+    profile_columns,
+    row_counts,
+    with_single_value,
+)
 from quarterbook.session import BROADCAST_BYTES
 from tests.support import assert_rows, executed_plan, frame, settings
 
@@ -69,7 +74,7 @@ def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, shirts):
         small, large = sizes(900), sizes(1100)
     assert "BroadcastHashJoin" in executed_plan(shirts.join(small.rows, "size"))
     assert "Broadcast" not in executed_plan(shirts.join(large.rows, "size"))
-    assert (small.narrow(shirts, ["size"]).count(), large.narrow(shirts, ["size"]).count()) == (1, 5)
+    assert [side.narrow(shirts, ["size"]).count() for side in (small, large)] == [1, 5]
 
 
 def test_matched_and_unmatched(spark, shirts):
@@ -150,7 +155,9 @@ def test_expand_ranges_deals_a_long_range_to_several_tasks(spark):
 
 def test_column_values(shirts):
     assert_rows(column_values(shirts, "colour"), [("red", 3, 1), ("blue's", 1, 2), (None, 1, 3)])
-    least_sold = column_values(shirts, "colour", rank_by="sum(sold)", descending=False, max_records=1)
+    least_sold = column_values(
+        shirts, "colour", rank_by="sum(sold)", descending=False, max_records=1
+    )
     assert_rows(least_sold, [("blue's", 1, 1)])
     assert_rows(column_values(shirts, "size", where="sold > 9", default=["L"]), [("L", 0, 1)])
 
@@ -161,6 +168,12 @@ def test_row_counts_include_empty_tables(shirts):
     assert_rows(row_counts(tables, "size").where("size = 'S'"), [("all", "S", 3), ("none", "S", 0)])
 
 
+def test_profile_columns(spark):
+    df = frame(spark, "`a.b` string, n int", [("", 100), ("  ", None), ("\t", None), (None, 1)])
+    assert_rows(profile_columns(df), [("a.b", 4, 1, 2, 2), ("n", 4, 2, 0, 3)])
+    assert_rows(profile_columns(df.limit(0)), [("a.b", 0, 0, 0, None), ("n", 0, 0, 0, None)])
+
+
 def test_single_value_takes_its_default_only_without_rows(spark, shirts):
     def attached(values):
         query = frame(spark, "n int", values)

@@ -94,7 +94,8 @@ def test_recency(spark):
 
 
 def test_relationships_with_conditions(spark):
-    children = frame(spark, "note string, k int", [("a", 1), ("b", 2), ("b", 2), ("c", 3), ("d", None)])
+    rows = [("a", 1), ("b", 2), ("b", 2), ("c", 3), ("d", None)]
+    children = frame(spark, "note string, k int", rows)
     parents = frame(spark, "id int", [1, 1, 2, None])
     assert_rows(quality.relationships(children, "k", parents, "id"), [("c", 3)])
     narrowed = quality.relationships(children, "k", parents, "id", "k < 3", "id != 2")
@@ -120,7 +121,8 @@ def test_row_count_comparisons(spark):
 
 def test_cardinality_equality(spark):
     a, b = frame(spark, "x int", [1, 2, 2, None, 3]), frame(spark, "y int", [1, 2, None])
-    assert_rows(quality.cardinality_equality(a, "x", b, "y"), [("a", 2, 2), ("b", 2, 1), ("a", 3, 1)])
+    one_sided = [("a", 2, 2), ("b", 2, 1), ("a", 3, 1)]
+    assert_rows(quality.cardinality_equality(a, "x", b, "y"), one_sided)
 
 
 def test_equality(spark):
@@ -153,10 +155,12 @@ def test_exclusive_ranges_gap_rules(spark, gaps, failing):
 
 
 def test_exclusive_ranges_need_bounds_and_length(spark):
-    df = frame(spark, "g int, low int, high int", [(1, 2, 2), (2, 0, 1), (2, None, 5), (3, 0, None)])
+    rows = [(1, 2, 2), (2, 0, 1), (2, None, 5), (3, 0, None)]
+    df = frame(spark, "g int, low int, high int", rows)
     unbounded = [(2, 0, 1, None), (2, None, 5, None), (3, 0, None, None)]
     assert_rows(quality.exclusive_ranges(df, "low", "high", "g"), [(1, 2, 2, None), *unbounded])
-    assert_rows(quality.exclusive_ranges(df, "low", "high", "g", zero_length_allowed=True), unbounded)
+    lenient = quality.exclusive_ranges(df, "low", "high", "g", zero_length_allowed=True)
+    assert_rows(lenient, unbounded)
     with pytest.raises(ValueError, match="gaps"):
         quality.exclusive_ranges(df, "low", "high", gaps="sometimes")
 
@@ -174,13 +178,13 @@ def test_constraint_report(spark):
 
 
 def test_suite_applies_filters_weights_and_thresholds(spark, warehouse):
-    df = frame(spark, "v int", [1, 1, -4, None])
+    df, unique = frame(spark, "v int", [1, 1, -4, None]), partial(quality.unique, column="v")
     checks = [
         Check("fails", df, "v IS NOT NULL"),
         Check("filtered", df, "v > 0", where="v != -4"),
         Check("tolerated", df, "v > 1", error_if="> 3"),
         Check("must_find_some", df, "v < 9", error_if="< 1"),
-        Check("weighted", df, partial(quality.unique, column="v"), weight="row_count", severity="warn"),
+        Check("weighted", df, unique, weight="row_count", severity="warn"),
     ]
     report = quality.run_suite(checks, warehouse, "demo")
     outcomes = [("fails", 1, "error"), ("filtered", 0, "pass"), ("tolerated", 3, "warn")]

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from datetime import date
+from functools import partial
 
 import pytest
 
+from quarterbook.plans import documents as document_plans
 from quarterbook.queries import dashboard, documents, loading, statements, streams
-from quarterbook.schemas import NUM_COLUMNS
+from quarterbook.schemas import MEMBER_COLUMNS, NUM_COLUMNS
 from tests import brute_force
 from tests.samples import read_rows
 from tests.support import assert_rows
@@ -51,13 +53,35 @@ def test_unreadable_archive_members(spark, folder):
     assert_rows(loading.unreadable_archive_members(spark, folder).drop("error"), expected)
 
 
+def test_archive_header_drift(spark, folder):
+    sizes = defaultdict(list)
+    for delivery in read_rows(folder, "archives"):
+        for name, declared in MEMBER_COLUMNS.items():
+            header, records = brute_force.read_member(delivery, name) or (declared, [])
+            if header != declared:
+                sizes[brute_force.quarter_of(delivery), name, header].append(len(records))
+    expected = []
+    for (quarter, name, header), rows in sizes.items():
+        declared = MEMBER_COLUMNS[name]
+        missing = [column for column in declared if column not in header]
+        unknown = [column for column in header if column not in declared]
+        known = [column for column in header if column in declared]
+        reordered = known != sorted(known, key=declared.index)
+        lists = map(",".join, (header, missing, unknown))
+        expected.append((quarter, name, *lists, reordered, len(rows), sum(rows)))
+    assert expected
+    assert_rows(loading.archive_header_drift(spark, folder), expected)
+
+
 def test_archives_to_fact_tables(spark, folder):
     tickers = read_rows(folder, "tickers")
     expected = [row for d in read_rows(folder, "archives") for row in brute_force.facts(d, tickers)]
     assert_rows(statements.archives_to_fact_tables(spark, folder), expected)
 
 
-def test_archives_to_document_table(spark, folder, tiny_tasks):
+def test_archives_to_document_table(spark, folder, monkeypatch):
+    in_tiny_parts = partial(document_plans.company_documents, part_size=5)
+    monkeypatch.setattr(document_plans, "company_documents", in_tiny_parts)
     expected = [row for d in read_rows(folder, "archives") for row in brute_force.document_rows(d)]
     assert_rows(documents.archives_to_document_table(spark, folder), expected)
 

@@ -53,7 +53,8 @@ def test_latest_filings(spark, warehouse, messy_dir, tmp_path, monkeypatch):
     for wave, rows in enumerate(in_waves(messy_dir, "raw_sub", 3)):
         land(tmp_path, "raw_sub", wave, rows)
         run_with_one_crash(monkeypatch, start)
-    assert_matches_sql(latest_filings(warehouse).read(), streams_sql.STREAM_LATEST_FILINGS, messy_dir)
+    stored = latest_filings(warehouse).read()
+    assert_matches_sql(stored, streams_sql.STREAM_LATEST_FILINGS, messy_dir)
 
 
 def test_load_states_whichever_side_comes_first(spark, warehouse, messy_dir, tmp_path, monkeypatch):
@@ -62,7 +63,8 @@ def test_load_states_whichever_side_comes_first(spark, warehouse, messy_dir, tmp
         return track_load_states(*streams, warehouse)
 
     filings, numbers = in_waves(messy_dir, "raw_sub", 2), in_waves(messy_dir, "raw_num", 2)
-    for wave, (sub, num) in enumerate([([], numbers[0]), (filings[0], []), (filings[1], numbers[1])]):
+    waves = [([], numbers[0]), (filings[0], []), (filings[1], numbers[1])]
+    for wave, (sub, num) in enumerate(waves):
         land(tmp_path, "raw_sub", wave, sub)
         land(tmp_path, "raw_num", wave, num)
         run_with_one_crash(monkeypatch, start)
@@ -103,7 +105,12 @@ def test_a_restart_loads_only_new_matching_files(spark, warehouse, messy_dir, tm
     assert_rows(
         stored.selectExpr("right(source_file, 13)", "tag", "data_date", "value"),
         [
-            (f"{wave}-num.parquet", r["tag"] or None, brute_force.day(r["ddate"]), brute_force.number(r["value"]))
+            (
+                f"{wave}-num.parquet",
+                r["tag"] or None,
+                brute_force.day(r["ddate"]),
+                brute_force.number(r["value"]),
+            )
             for wave, rows in enumerate(waves)
             for r in rows
         ],
@@ -129,3 +136,12 @@ def test_text_files_land_by_quarter_folder_until_a_header_drifts(spark, warehous
     with pytest.raises(StreamingQueryException):
         run("num")
     assert warehouse.read(ingest.FILE_TABLES["num"]).count() == 20
+
+
+def test_a_failing_stream_stops_the_one_that_runs_beside_it(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox" / "2020q1"
+    inbox.mkdir(parents=True)
+    (inbox / "num.txt").write_bytes(samples.tsv(samples.NUM, NUM_COLUMNS[::-1]))
+    with pytest.raises(StreamingQueryException):
+        ingest.ingest_text_folder(str(inbox.parent), warehouse, every="1 second")
+    assert not spark.streams.active

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarterbook.jobs.refresh import describe_quarters, refresh_quarter
 from quarterbook.session import CHECKPOINT_DIR, concurrently, scratch_folder, shared_folder
 from quarterbook.sources import files
-from quarterbook.sources.catalog import tables_by_pattern, union_by_pattern
+from quarterbook.sources.catalog import store_quarter_shards, tables_by_pattern, union_by_pattern
 from quarterbook.sources.inputs import read_table
 from quarterbook.sources.keyed_table import KeyedTable
 from quarterbook.sources.table import Table, text_columns
@@ -49,7 +49,8 @@ def test_append_creates_the_table_and_fills_defaults(spark, warehouse):
 def test_refresh_replaces_one_quarter_and_leaves_the_other_files(spark, loaded):
     other_files = loaded.read(NUMBERS, ["2021q3"]).inputFiles()
     for _ in range(2):
-        refresh_quarter(frame(spark, "adsh string, value string", [("c", "2")]), NUMBERS, loaded, 2021, 4)
+        corrected = frame(spark, "adsh string, value string", [("c", "2")])
+        refresh_quarter(corrected, NUMBERS, loaded, 2021, 4)
         assert_rows(loaded.read(NUMBERS), [*STORED[:2], ("c", "2", "2021q4")])
     assert loaded.read(NUMBERS, ["2021q3"]).inputFiles() == other_files
 
@@ -87,13 +88,28 @@ def test_materialize(spark, warehouse):
         warehouse.materialize(spark.range(1), "model", "snapshot")
 
 
+@pytest.mark.parametrize("name", ["", ".", "..", "a/../..", "/a"])
+def test_a_table_cannot_stand_for_the_warehouse_or_lie_outside_it(spark, loaded, name):
+    with pytest.raises(ValueError, match="folder of its own"):
+        loaded.materialize(spark.range(1), name, "table")
+    assert_rows(loaded.read(NUMBERS), STORED)
+
+
+def test_quarter_shards_are_stored_under_their_names(spark, warehouse):
+    database = f"db{uuid.uuid4().hex}"
+    store_quarter_shards(frame(spark, NUMBERS.schema, STORED), "n", warehouse, database)
+    expected = [(f"n_{quarter}", adsh, value) for adsh, value, quarter in STORED]
+    assert_rows(union_by_pattern(spark, database, "%"), expected)
+
+
 def test_registered_tables_are_found_by_pattern(spark, loaded):
     database = f"db{uuid.uuid4().hex}"
     loaded.register(NUMBERS, database)
     assert_rows(spark.table(f"{database}.numbers"), STORED)
     for quarter, name in [("2021q3", "n_q3"), ("2021q4", "n_q4"), ("2021q4", "n_q4_backup")]:
         loaded.register(NUMBERS.part(quarter), database, name)
-    assert tables_by_pattern(spark, database.upper(), "N_Q_") == [(database, "n_q3"), (database, "n_q4")]
+    found = tables_by_pattern(spark, database.upper(), "N_Q_")
+    assert found == [(database, "n_q3"), (database, "n_q4")]
     shards = union_by_pattern(spark, database, "N_Q%", exclude="%BACKUP", include=["adsh"])
     assert_rows(shards, [("n_q3", "a"), ("n_q3", "a"), ("n_q4", "b")])
     with pytest.raises(ValueError, match="No table"):
@@ -102,7 +118,8 @@ def test_registered_tables_are_found_by_pattern(spark, loaded):
 
 def test_keyed_table_upserts_through_replays_stops_and_compaction(spark, warehouse):
     schema = "k string, v int"
-    table = KeyedTable(warehouse, Table("keyed", {"k": "string", "v": "int"}), ["k"], compact_every=2)
+    declared = Table("keyed", {"k": "string", "v": "int"})
+    table = KeyedTable(warehouse, declared, ["k"], compact_every=2)
     assert (table.last_commit(), table.read().collect()) == (-1, [])
     expected = {}
     for commit, changes in enumerate([{"a": 1, "b": 1}, {"a": None}, {}, {"c": 3}, {"b": 4}]):
