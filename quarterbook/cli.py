@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.jobs import document_load, fact_load, marts, publish, raw_checks, raw_load
 from quarterbook.operators.summaries import row_counts
 from quarterbook.plans import explore
+from quarterbook.quarters import chosen_quarter
 from quarterbook.queries import all_queries
 from quarterbook.session import build_session
 from quarterbook.sources.archives import read_archive_files
@@ -119,9 +120,10 @@ def build_marts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def merge_quarters(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Merge newly loaded raw quarters into the keyed balance sheet."""
+    """Merge newly loaded raw quarters into the keyed balance sheet; a named one again."""
     num, sub = raw_load.read_raw(args.warehouse, "num", "sub")
-    return marts.merge_new_quarters(num, sub, args.warehouse)
+    again = chosen_quarter(args.year, args.quarter)
+    return marts.merge_new_quarters(num, sub, args.warehouse, again=again)
 
 
 def status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -167,7 +169,7 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     check: ("warehouse", "--year", "--quarter"),
     build_facts: ("warehouse", "--year", "--quarter", "--tickers"),
     build_marts: ("warehouse",),
-    merge_quarters: ("warehouse",),
+    merge_quarters: ("warehouse", "--year", "--quarter"),
     status: ("warehouse",),
     register: ("warehouse", "database"),
     search: ("warehouse", "period", "--company", "--view", "--tickers", "--count"),

@@ -36,7 +36,7 @@ FACT_FILES = Table(
     format="csv",
     options={**CSV_OPTIONS, "mode": "FAILFAST"},
 ).with_columns(archive_id="bigint", quarter="string", table_name="string")
-REJECTED_LINES = Table("rejected_fact_lines", FACT_CSV_LINES.columns)
+REJECTED_LINES = Table("rejected_fact_lines", {**FACT_CSV_LINES.columns, "source_path": "string"})
 
 # The members that a delivery must have, and the columns that facts are made from.
 _SOURCE_COLUMNS = {

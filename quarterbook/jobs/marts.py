@@ -94,6 +94,7 @@ def merge_new_quarters(
     sub: DataFrame,
     warehouse: Warehouse,
     through: str | None = None,
+    again: str | None = None,
     tags: Mapping[str, str] = marts.BALANCE_SHEET_TAGS,
 ) -> DataFrame:
     """Merge the quarters delivered since the last run into the keyed balance sheet; return it.
@@ -101,13 +102,15 @@ def merge_new_quarters(
     On a schedule that is one quarter. A backlog, which ``through`` can cut short, is merged in one
     step, since the outcome does not depend on the order. A key keeps the whole row of its latest
     filing. Quarters are recorded after their merge, and merging one twice changes nothing, so a
-    stopped run is simply repeated.
+    stopped run is simply repeated. ``again`` reopens a merged quarter that got a late delivery.
     """
     columns = {**BALANCE_SHEET.key, "filed_date": "date", "adsh": "string"}
     table = Table("current_balance_sheet", columns | dict.fromkeys(tags, marts.MONEY))
     current = KeyedTable(warehouse, table, list(BALANCE_SHEET.key))
 
-    new = _waiting_quarters(sub, warehouse, through)
+    finished = [done for done in quarters_of(warehouse.read(MERGED_QUARTERS)) if done != again]
+    waiting = quarters_of(sub.where(~F.col("quarter").isin(finished)))
+    new = [quarter for quarter in waiting if through is None or quarter <= through]
     log.info("Quarters to merge into %s: %s", table.name, ", ".join(new) or "none")
     if new:
         is_new = F.col("quarter").isin(new)
@@ -117,12 +120,6 @@ def merge_new_quarters(
     return current.read()
 
 
-def _waiting_quarters(sub: DataFrame, warehouse: Warehouse, through: str | None) -> list[str]:
-    finished = quarters_of(warehouse.read(MERGED_QUARTERS))
-    waiting = quarters_of(sub.where(~F.col("quarter").isin(finished)))
-    return [quarter for quarter in waiting if through is None or quarter <= through]
-
-
 def _superseding(filed: DataFrame, stored: DataFrame) -> DataFrame:
     """The filed balance sheets that bring a new key or are later than the stored row."""
     both = stored.withColumn("is_new", F.lit(False)).unionByName(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,7 +13,7 @@ from quarterbook.functions import clamp
 from quarterbook.operators.rows import deduplicate
 from quarterbook.plans.figures import at_period_end, best_of_tag, dollar_figures
 from quarterbook.plans.filings import company_filings
-from quarterbook.session import pin, shuffle_partitions
+from quarterbook.session import pin, rows_per_task
 
 _FEATURES = ("log_assets", "leverage")
 
@@ -34,13 +36,14 @@ def size_and_leverage(num: DataFrame, sub: DataFrame) -> DataFrame:
 
 def cluster_companies(num: DataFrame, sub: DataFrame, groups: int = 6, seed: int = 1) -> DataFrame:
     """Each company's k-means ``cluster``, with both features scaled to variance 1."""
-    # A fixed layout makes the seeded start, and so the result, independent of the input's order.
-    laid_out = size_and_leverage(num, sub).repartition(shuffle_partitions(num.sparkSession), "cik")
-    companies = pin(laid_out.sortWithinPartitions("cik"))
-    spreads = companies.agg(*map(F.stddev_pop, _FEATURES)).first()
+    companies = pin(size_and_leverage(num, sub))
+    count, *spreads = companies.agg(F.count("*"), *map(F.stddev_pop, _FEATURES)).first()
     if not any(spreads):
         return companies.withColumn("cluster", F.lit(0))
     scaled = [F.col(name) / (spread or 1.0) for name, spread in zip(_FEATURES, spreads)]
     points = companies.withColumn("features", array_to_vector(F.array(*scaled)))
+    # A fixed layout makes the seeded start, and so the result, independent of the input's order.
+    tasks = math.ceil(count / rows_per_task(num.sparkSession))
+    laid_out = points.repartition(tasks, "cik").sortWithinPartitions("cik")
     learner = KMeans(k=groups, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster")
-    return learner.fit(points).transform(points).drop("features")
+    return learner.fit(laid_out).transform(points).drop("features")

@@ -1,5 +1,6 @@
 """The logic on filings, as functions from DataFrames to DataFrames. Nothing here writes a table.
 
 Arguments named ``sub``, ``num`` and ``pre`` are the raw, all-text tables of filings, reported
-numbers and their placements on statements.
+numbers and their placements on statements. A function may already run small Spark jobs when it is
+called, to measure a join side or to find the groups that need splitting.
 """

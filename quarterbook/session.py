@@ -15,19 +15,28 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.quarterbook.rowsPerTask"
 BROADCAST_BYTES = "spark.quarterbook.broadcastBytes"
 
+# Settings that can only be made when a session starts.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Let Spark drop checkpoints of DataFrames that are no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Settings that suit these jobs. A value that the cluster or the caller gives is left alone.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stored number takes some ten bytes, so a split of the usual size would hold 13 million.
+    "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.files.openCostInBytes": "1m",
+    # A task writes to few partitions, so it can keep them open instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     # Keep stream state on disk, since it grows with the number of filings.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Let Spark drop checkpoints of DataFrames that are no longer in use.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression slows plan building severalfold.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -40,7 +49,12 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.conf.getAll
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if key not in given:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

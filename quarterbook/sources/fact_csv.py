@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarterbook.expressions import any_of, once
 from quarterbook.functions import empty_to_null, parse_integer, parse_iso_date, parse_number
 from quarterbook.operators.ordering import SortedGroups, row_number
-from quarterbook.schemas import FACT_CSV_LINES, STATEMENT_TABLES
+from quarterbook.schemas import STATEMENT_TABLES
 from quarterbook.sources.files import quarter_of_path
 
 # The fields of a statement file, by position.
@@ -43,13 +43,14 @@ def read_fact_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = text.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.xxhash64(path).alias("file_id"),
+        path.alias("source_path"),
         quarter_of_path(path).alias("quarter"),
         F.regexp_extract(path, rf".*[/=]({tables})[./]", 1).alias("table_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
     in_file = SortedGroups.of(lines, "file_id", ["block", "line_id"])
-    return FACT_CSV_LINES.conform(in_file.with_columns(line_no=row_number()).rows())
+    return in_file.with_columns(line_no=row_number()).rows().drop("block")
 
 
 def split_csv_line(line: Column) -> Column:

@@ -7,12 +7,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from quarterbook.expressions import Expression, as_column
 from quarterbook.functions import empty_to_null
 from quarterbook.session import scratch_folder
 
 _TASK_BYTES = 128 << 20
+# A stream works off a backlog in batches of this size, so that a stop loses little work.
+_BATCH_BYTES = 256 << 30
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -38,6 +41,16 @@ def to_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader that takes every new file, however late it comes.
+
+    By default Spark skips a file that is a week older than the newest one it has seen, and a late
+    file often keeps its old timestamp when it is moved into place.
+    """
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFileAge="36500d", maxBytesPerTrigger=_BATCH_BYTES)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows that are costly to parse over all cores, if their scan would leave some idle.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.schemas import INPUT_TABLES, TICKERS
-from quarterbook.sources.files import exists
+from quarterbook.sources.files import exists, stream_reader
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,12 +26,7 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = 256 << 30
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, with its declared columns."""
-    reader = spark.readStream.schema(INPUT_TABLES[name].schema)
     # As a glob, the path may be a single file as well as a folder.
-    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(
-        f"{data_dir}/{{{name}}}.parquet"
-    )
+    return stream_reader(spark, INPUT_TABLES[name].schema).parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -18,7 +18,7 @@ from quarterbook.schemas import MEMBER_COLUMNS
 from quarterbook.session import concurrently
 from quarterbook.sources.archives import Unpacked, unpack
 from quarterbook.sources.delimited import TSV_OPTIONS
-from quarterbook.sources.files import quarter_of_path
+from quarterbook.sources.files import quarter_of_path, stream_reader
 from quarterbook.sources.table import Table, text_columns
 from quarterbook.sources.warehouse import Warehouse
 from quarterbook.streaming.running import await_all, start
@@ -79,7 +79,7 @@ def watch_tsv_files(spark: SparkSession, folder: str, member: str) -> DataFrame:
     A file whose header is not the declared one stops the stream rather than fill wrong columns.
     """
     schema = Table(member, text_columns(*MEMBER_COLUMNS[member])).schema
-    reader = spark.readStream.schema(schema).options(**TSV_OPTIONS, enforceSchema=False)
+    reader = stream_reader(spark, schema).options(**TSV_OPTIONS, enforceSchema=False)
     rows = reader.csv(folder, recursiveFileLookup=True, pathGlobFilter=f"*{member}.txt")
     path = F.col("_metadata.file_path")
     return rows.withColumns({"source_file": path, "quarter": quarter_of_path(path)})
@@ -88,7 +88,7 @@ def watch_tsv_files(spark: SparkSession, folder: str, member: str) -> DataFrame:
 def watch_parquet_files(spark: SparkSession, folder: str, member: str, pattern: str) -> DataFrame:
     """A stream of a member's raw Parquet files below ``folder`` whose name fits ``pattern``."""
     schema = Table(member, text_columns(*MEMBER_COLUMNS[member], "quarter")).schema
-    reader = spark.readStream.schema(schema)
+    reader = stream_reader(spark, schema)
     rows = reader.parquet(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
     return rows.withColumn("source_file", F.col("_metadata.file_path"))
 
@@ -132,10 +132,11 @@ def ingest_archives(
 
 
 def _land(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    source_file = F.coalesce("source_path", "file_name")
     with Unpacked(batch).staged() as unpacked:
 
         def append(member: str) -> None:
-            rows = unpacked.records(member).withColumnRenamed("file_name", "source_file")
+            rows = unpacked.records(member).withColumn("source_file", source_file)
             part = ARCHIVE_TABLES[member].part(batch_id)
             warehouse.replace(part, typed_rows(rows, member), clustered=True)
 

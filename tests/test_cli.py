@@ -8,6 +8,9 @@ import uuid
 import pytest
 
 from quarterbook.cli import main
+from quarterbook.jobs.document_load import LOADED_FILES
+from quarterbook.jobs.fact_load import REJECTED_LINES
+from quarterbook.jobs.raw_load import delivery_log
 from quarterbook.queries import all_queries
 from quarterbook.schemas import NUM_COLUMNS, SUB_COLUMNS
 from tests import samples
@@ -97,6 +100,20 @@ def test_landing_commands(run, inbox, warehouse):
     assert landed == ["NUM|2021q4|1|10", "SUB|2021q4|1|3"]
 
 
+def test_refused_input_can_be_traced_to_its_file(run, inbox, warehouse):
+    for name in ("2022q1.zip", "cut.json"):
+        (inbox / "2021q4" / name).write_text("{")
+    refused = {
+        "load-raw": (delivery_log("raw_load"), "error IS NOT NULL", "2022q1.zip"),
+        "load-csv": (REJECTED_LINES, "true", "cash_flow.csv"),
+        "load-json": (LOADED_FILES, "NOT readable", "cut.json"),
+    }
+    for command, (table, is_refused, name) in refused.items():
+        run(command, inbox, warehouse.root)
+        (path,) = {row.source_path for row in warehouse.read(table).where(is_refused).collect()}
+        assert path.endswith(f"/inbox/2021q4/{name}")
+
+
 def test_queries_are_listed_and_run_by_name(run, messy_dir, capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

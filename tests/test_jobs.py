@@ -150,7 +150,8 @@ def test_every_csv_line_is_loaded_or_set_aside(spark, warehouse):
     for name, table in fact_load.FACT_TABLES.items():
         loaded = warehouse.read(table).collect()
         assert all(by_id.pop(row.line_id)["table_name"] == name for row in loaded)
-    assert_rows(warehouse.read(fact_load.REJECTED_LINES), by_id.values())
+    set_aside = [line | {"source_path": None} for line in by_id.values()]
+    assert_rows(warehouse.read(fact_load.REJECTED_LINES), set_aside)
 
 
 def test_cleaning(spark):
@@ -232,6 +233,8 @@ def test_json_files_load_once_through_reruns_and_stops(spark, warehouse, monkeyp
     assert table.where("created_at IS NULL").isEmpty()
     set_aside = warehouse.read(document_load.LOADED_FILES).where("NOT readable")
     assert_rows(set_aside.select("file_id"), [(file_id,) for file_id in range(9, 17)])
+    contents = [(file["content"],) for file in samples.MESSY_JSON_FILES[9:]]
+    assert_rows(set_aside.select("unreadable_content"), contents)
 
 
 def test_a_trial_load_takes_whole_companies(spark, warehouse):
@@ -280,8 +283,8 @@ def _filed_assets(spark, *filings: tuple[str, str, str, str]):
 
 
 def test_merging_quarters_inserts_updates_and_resumes(spark, warehouse, monkeypatch):
-    def assets_after(*filings, through=None) -> dict:
-        merged = merge_new_quarters(*_filed_assets(spark, *filings), warehouse, through)
+    def assets_after(*filings, **options) -> dict:
+        merged = merge_new_quarters(*_filed_assets(spark, *filings), warehouse, **options)
         return dict(merged.select("cik", "total_assets").collect())
 
     original, amendment = ("2021q1", "1", "20210301", "10"), ("2021q2", "1", "20210501", "20")
@@ -294,6 +297,8 @@ def test_merging_quarters_inserts_updates_and_resumes(spark, warehouse, monkeypa
     in_a_finished_quarter = ("2021q1", "3", "20210301", "50")
     assert assets_after(older, other, in_a_finished_quarter) == {"1": 20, "2": 40}
     assert_rows(warehouse.read(MERGED_QUARTERS), [("2021q1",), ("2021q2",), ("2021q3",)])
+    reopened = assets_after(original, in_a_finished_quarter, again="2021q1")
+    assert reopened == {"1": 20, "2": 40, "3": 50}
 
 
 def test_checking_one_quarter_finds_filings_in_the_others(spark, warehouse):

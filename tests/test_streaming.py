@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import date
 from pathlib import Path
@@ -14,7 +15,7 @@ from quarterbook.schemas import NUM_COLUMNS, SUB_COLUMNS
 from quarterbook.sources.archives import read_archive_files
 from quarterbook.sources.inputs import stream_table
 from quarterbook.sources.warehouse import Warehouse
-from quarterbook.streaming import ingest
+from quarterbook.streaming import ingest, running
 from quarterbook.streaming.latest_filings import latest_filings, track_latest_filings
 from quarterbook.streaming.load_state import load_states, track_load_states
 from tests import brute_force, samples
@@ -89,7 +90,8 @@ def test_each_delivery_lands_once(spark, warehouse, tmp_path, monkeypatch):
     sub, num = (ingest.read_landed(warehouse, table) for table in ingest.ARCHIVE_TABLES.values())
     assert (sub.count(), num.count(), num.where("value IS NULL").count()) == (9, 20, 4)
     gamma = sub.where("adsh = 'a3'").select("period", "source_file", "quarter")
-    assert_rows(gamma, [(date(2021, 1, 1), "2021q4.zip", "2021q4")] * 3)
+    sources = [f"file:{tmp_path}/inbox/{archive_id}/2021q4.zip" for archive_id in (1, 2, 3)]
+    assert_rows(gamma, [(date(2021, 1, 1), source, "2021q4") for source in sources])
     assert ingest.read_landed(warehouse, ingest.INGEST_LOG).where("error IS NOT NULL").count() == 3
 
 
@@ -138,6 +140,28 @@ def test_text_files_land_by_quarter_folder_until_a_header_drifts(spark, warehous
     assert warehouse.read(ingest.FILE_TABLES["num"]).count() == 20
 
 
+@pytest.mark.parametrize("kind", ["zip", "txt", "parquet", "table"])
+def test_a_late_file_loads_however_old_its_timestamp(spark, warehouse, tmp_path, kind):
+    inbox = tmp_path / "raw_sub.parquet"
+    watch = {
+        "zip": lambda: read_archive_files(spark, str(inbox), streaming=True),
+        "txt": lambda: ingest.watch_tsv_files(spark, str(inbox), "sub"),
+        "parquet": lambda: ingest.watch_parquet_files(spark, str(inbox), "sub", "*"),
+        "table": lambda: stream_table(spark, str(tmp_path), "raw_sub"),
+    }[kind]
+    inbox.mkdir()
+    for name, modified in (("recent", 1.7e9), ("years-old", 1.5e9)):
+        path = inbox / f"{name}-sub.{kind}"
+        if kind in ("zip", "txt"):
+            path.write_bytes(samples.tsv(samples.SUB[:1], SUB_COLUMNS))
+        else:
+            samples.write_table(path, "raw_sub", samples.SUB[:1])
+        os.utime(path, (modified, modified))
+        sink = watch().writeStream.option("path", str(tmp_path / "seen"))
+        running.start(sink, warehouse, "seen", every=None).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "seen")).count() == 2
+
+
 def test_a_failing_stream_stops_the_one_that_runs_beside_it(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox" / "2020q1"
     inbox.mkdir(parents=True)

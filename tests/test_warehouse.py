@@ -11,13 +11,20 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quarterbook.jobs.refresh import describe_quarters, refresh_quarter
-from quarterbook.session import CHECKPOINT_DIR, concurrently, scratch_folder, shared_folder
+from quarterbook.session import (
+    CHECKPOINT_DIR,
+    RECOMMENDED_SETTINGS,
+    build_session,
+    concurrently,
+    scratch_folder,
+    shared_folder,
+)
 from quarterbook.sources import files
 from quarterbook.sources.catalog import store_quarter_shards, tables_by_pattern, union_by_pattern
 from quarterbook.sources.inputs import read_table
 from quarterbook.sources.keyed_table import KeyedTable
 from quarterbook.sources.table import Table, text_columns
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 NUMBERS = Table("numbers", text_columns("adsh", "value", "quarter"), ("quarter",))
 STORED = [("a", "1", "2021q3"), ("a", "1", "2021q3"), ("b", "x", "2021q4")]
@@ -154,3 +161,10 @@ def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_recommended_settings_give_way_to_the_clusters_own(spark):
+    key = "spark.sql.files.maxPartitionBytes"
+    assert spark.conf.get(key) == RECOMMENDED_SETTINGS[key]
+    with settings(spark, {key: "1g"}):
+        assert build_session().conf.get(key) == "1g"
