@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarterbook.expressions import translate
 from quarterbook.jobs.raw_load import delivery_log
 from quarterbook.operators.reshape import union_tables
+from quarterbook.operators.skew import SALT
 from quarterbook.plans.facts import stage_statement, statement_facts
 from quarterbook.quarters import chosen_quarter, in_quarter, quarters_of
 from quarterbook.schemas import FACT_CSV_LINES, STATEMENT_TABLES
@@ -47,7 +48,14 @@ _SOURCE_COLUMNS = {
 }
 
 
-def _with_table_name(facts: DataFrame) -> DataFrame:
+def _laid_out(facts: DataFrame, one_quarter: bool) -> DataFrame:
+    """Facts with their ``table_name``, distributed for writing.
+
+    One quarter is written straight from the join. Several are first brought together by quarter,
+    or every task would write a small file for each of them.
+    """
+    if not one_quarter:
+        facts = facts.hint("rebalance", "stmt", "quarter", SALT)
     return facts.withColumn("table_name", translate("stmt", STATEMENT_TABLES))
 
 
@@ -66,15 +74,11 @@ def build_from_raw(
     year: int | None = None,
     quarter: int | None = None,
 ) -> DataFrame:
-    """Replace the facts of all delivered quarters, or of one, and return them.
-
-    One quarter is written straight from the join. Several are first brought together by quarter,
-    or every task would write a small file for each of them.
-    """
+    """Replace the facts of all delivered quarters, or of one, and return them."""
     label = chosen_quarter(year, quarter)
     num, pre, sub = (in_quarter(raw, label) for raw in (num, pre, sub))
-    facts = _with_table_name(statement_facts(num, pre, sub, tickers))
-    warehouse.replace_quarters(FACTS, facts, partial(quarters_of, num), clustered=label is not None)
+    facts = _laid_out(statement_facts(num, pre, sub, tickers), one_quarter=label is not None)
+    warehouse.replace_quarters(FACTS, facts, partial(quarters_of, num), clustered=True)
     return in_quarter(read_facts(warehouse), label)
 
 
@@ -96,10 +100,11 @@ def build_from_archives(
     members = ("num", "pre", "sub")
     with unpack(archives, members, label, requires=_SOURCE_COLUMNS).staged() as unpacked:
         raw = [unpacked.records(member) for member in members]
-        facts = _with_table_name(statement_facts(*raw, tickers, ("quarter", "archive_id")))
+        joined = statement_facts(*raw, tickers, ("quarter", "archive_id"))
+        facts = _laid_out(joined, one_quarter=label is not None)
         concurrently(
             warehouse.spark,
-            partial(warehouse.replace_quarters, FACT_FILES, facts, covered),
+            partial(warehouse.replace_quarters, FACT_FILES, facts, covered, clustered=True),
             partial(warehouse.replace_partitions, delivery_log("fact_load"), unpacked.report()),
         )
     exported = warehouse.read(FACT_FILES).where(F.col("quarter").isin(covered()))

@@ -16,12 +16,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quarterbook.expressions import Expression, as_column, as_list, quoted, sort_orders
-from quarterbook.session import pin, rows_per_task, shuffle_partitions
+from quarterbook.operators.skew import oversized_groups
+from quarterbook.session import pin
 
 _SLICE, _SLOT = "_slice", "_slot"
 _WHOLE_GROUP = -1
-# How many rows of a group at the size limit are looked at when group sizes are estimated.
-_PROBE_ROWS = 200
 
 
 def _sort_into_slices(df: DataFrame, order: Sequence[Expression]) -> DataFrame:
@@ -83,10 +82,10 @@ class SortedGroups:
         if not keys:
             return cls(_sort_into_slices(df, order), keys, order, has_slices=True)
         whole = df.withColumns({_SLICE: F.lit(_WHOLE_GROUP), _SLOT: F.lit(0).cast("long")})
-        oversized = _oversized_groups(df, keys)
+        oversized = oversized_groups(df, keys)
         if not oversized:
             return cls(whole, keys, order, has_slices=False)
-        is_oversized = F.xxhash64(*keys).isin(oversized)
+        is_oversized = F.xxhash64(*keys).isin(*oversized)
         slices = _sort_into_slices(df.where(is_oversized), [*keys, *order])
         return cls(whole.where(~is_oversized).unionByName(slices), keys, order, has_slices=True)
 
@@ -123,19 +122,6 @@ class SortedGroups:
         return self.sliced.drop(_SLICE, _SLOT)
 
 
-def _oversized_groups(df: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the groups worth slicing. A wrong estimate changes the plan, never the result.
-
-    With P shuffle partitions, a group outside the P largest is smaller than an average partition.
-    """
-    spark = df.sparkSession
-    limit = rows_per_task(spark)
-    fraction = min(1.0, _PROBE_ROWS / limit)
-    sizes = df.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-    largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    return [group for group, _ in largest.take(shuffle_partitions(spark))]
-
-
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

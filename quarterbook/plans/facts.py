@@ -7,6 +7,7 @@ every placement of its tag and every ticker of its company, and totals include t
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,10 @@ from quarterbook.functions import empty_to_null, parse_number
 from quarterbook.operators.columns import empty_strings_to_null
 from quarterbook.operators.joins import Lookup
 from quarterbook.operators.rows import keep_numbers
+from quarterbook.operators.skew import SALT, salted
 from quarterbook.plans.filings import typed_filings, with_tickers
 from quarterbook.schemas import STATEMENT_TABLES
+from quarterbook.session import concurrently
 
 # What identifies a filing, and a statement line, across the raw tables.
 FILING_KEY = ["quarter", "adsh"]
@@ -50,12 +53,12 @@ def join_facts(
     num: DataFrame,
     lines: DataFrame,
     filings: Lookup,
-    delivery: Sequence[str] = ("quarter",),
+    line_key: Sequence[str] = LINE_KEY,
     keep_unfiled: bool = True,
 ) -> DataFrame:
     """Join readable numbers to their :func:`placements` and to their :func:`described_filings`."""
-    filing_key, line_key = [*delivery, "adsh"], [*delivery, "adsh", "tag"]
-    how = "left" if keep_unfiled else "inner"
+    line_key, how = list(line_key), "left" if keep_unfiled else "inner"
+    filing_key = [name for name in line_key if name in filings.rows.columns]
     numbers = keep_numbers(num.select(*line_key, "value", empty_to_null("uom").alias("unit")))
     lines = lines.select(*line_key, "stmt")
     # There are about as many lines as numbers, so neither of the two is ever broadcast.
@@ -73,8 +76,20 @@ def statement_facts(
     tickers: DataFrame | None = None,
     delivery: Sequence[str] = ("quarter",),
 ) -> DataFrame:
-    """The facts of all three statements. A number without a filing or a ticker keeps its row."""
-    return join_facts(num, placements(pre), described_filings(sub, tickers, delivery), delivery)
+    """The facts of all three statements. A number without a filing or a ticker keeps its row.
+
+    The facts of a very frequent line are spread over tasks. Their ``salt`` lets a later shuffle
+    keep them apart.
+    """
+    line_key = [*delivery, "adsh", "tag"]
+    numbers = num.select(*line_key, "value", "uom")
+    lines = placements(pre).select(*line_key, "stmt")
+    (numbers, lines), filings = concurrently(
+        num.sparkSession,
+        partial(salted, numbers, lines, line_key),
+        partial(described_filings, sub, tickers, delivery),
+    )
+    return join_facts(numbers, lines, filings, [*line_key, SALT])
 
 
 def statement_totals(

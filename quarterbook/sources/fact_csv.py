@@ -26,7 +26,7 @@ FACT_COLUMNS = {
     "value": "double",
     "unit": "string",
 }
-_READERS = {"date": parse_iso_date, "int": parse_integer, "double": parse_number}
+_READERS = {"filing_date": parse_iso_date, "fiscal_year": parse_integer, "value": parse_number}
 
 # One field: quoted with inner quotes doubled, or plain up to the next comma.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
@@ -53,12 +53,11 @@ def read_fact_lines(spark: SparkSession, folder: str) -> DataFrame:
     return in_file.with_columns(line_no=row_number()).rows().drop("block")
 
 
-def split_csv_line(line: Column) -> Column:
-    """The fields of one comma-separated line, unquoted; null if the quoting is broken."""
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    unquoted = F.transform(raw_fields, _unquote)
+def _split(line: Column) -> Column:
+    """The fields of one comma-separated line, still quoted; null if the quoting is broken."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     plain = F.when(~line.contains('"'), F.split(line, ","))
-    return plain.when(line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), unquoted)
+    return plain.when(line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), fields)
 
 
 def _unquote(field: Column) -> Column:
@@ -72,15 +71,17 @@ def parse_fact_lines(lines: DataFrame) -> DataFrame:
     An empty field is null. A line is rejected, with all fact columns null, if its quoting or its
     number of fields is wrong, or a date, year or value cannot be read.
     """
-    split = lines.where("line_no != 1").withColumn("_fields", once(split_csv_line(F.col("line"))))
-    texts = {name: empty_to_null(F.get("_fields", at)) for at, name in enumerate(FACT_COLUMNS)}
-    typed = [name for name, kind in FACT_COLUMNS.items() if kind in _READERS]
-    values = {**texts, **{name: _READERS[FACT_COLUMNS[name]](texts[name]) for name in typed}}
-    record = F.struct(*(value.alias(name) for name, value in values.items()))
-    parsed = split.withColumn("_fact", once(record))
+    split = lines.where("line_no != 1").withColumn("_fields", once(_split(F.col("line"))))
+    texts = {
+        name: empty_to_null(_unquote(F.get("_fields", position)))
+        for position, name in enumerate(FACT_COLUMNS)
+    }
+    values = F.struct(*(read(name).alias(name) for name, read in _READERS.items()))
+    parsed = split.withColumns(texts).withColumn("_typed", once(values))
 
     misshapen = ~F.array_size("_fields").eqNullSafe(len(FACT_COLUMNS))
-    unreadable = any_of(texts[name].isNotNull() & F.col(f"_fact.{name}").isNull() for name in typed)
+    unreadable = any_of(F.isnotnull(name) & F.isnull(f"_typed.{name}") for name in _READERS)
+    sources = {name: f"_typed.{name}" if name in _READERS else name for name in FACT_COLUMNS}
+    accepted = [f"IF(rejected, NULL, {source}) AS {name}" for name, source in sources.items()]
     judged = parsed.withColumn("rejected", misshapen | unreadable)
-    accepted = [f"IF(rejected, NULL, _fact.{name}) AS {name}" for name in FACT_COLUMNS]
     return judged.selectExpr(*lines.columns, "rejected", *accepted)

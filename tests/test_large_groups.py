@@ -16,6 +16,7 @@ from quarterbook.operators.components import connected_components
 from quarterbook.operators.limits import first_fraction, largest_fraction, top
 from quarterbook.operators.ordering import SortedGroups, with_position, with_rank
 from quarterbook.operators.quantiles import exact_quantile
+from quarterbook.operators.skew import SALT, salted
 from tests.support import assert_rows, frame
 
 
@@ -61,6 +62,20 @@ def test_a_group_of_copies_is_split_too(spark, tiny_tasks):
     assert_rows(numbered.select("nth"), [(n,) for n in range(1, 801)])
 
 
+def test_a_salted_join_equals_the_plain_one_and_spreads_copies(spark, tiny_tasks):
+    def copies(name: str, **counts: int):
+        rows = [(key, 1) for key, count in counts.items() for _ in range(count)]
+        return frame(spark, f"k string, {name} int", [*rows, *[(None, 1)] * 9]).coalesce(1)
+
+    left = copies("a", left=80, right=2, both=40, cold=1, unmatched=30)
+    right = copies("b", left=3, right=80, both=16, cold=2)
+    salted_left, salted_right = salted(left, right, ["k"])
+    joined = salted_left.join(salted_right, ["k", SALT])
+    assert_rows(joined.drop(SALT), left.join(right, "k"))
+    largest = joined.groupBy("k", SALT).count().groupBy("k").max("count")
+    assert_rows(largest, [("left", 30), ("right", 20), ("both", 80), ("cold", 2)])
+
+
 def test_small_groups_are_not_sliced(skewed):
     assert not SortedGroups.of(skewed, "g", "v").has_slices
 
