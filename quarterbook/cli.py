@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.jobs import document_load, fact_load, marts, publish, raw_checks, raw_load
 from quarterbook.operators.summaries import row_counts
 from quarterbook.plans import explore
-from quarterbook.quarters import chosen_quarter
+from quarterbook.quarters import chosen_quarter, period_bounds
 from quarterbook.queries import all_queries
 from quarterbook.session import build_session
 from quarterbook.sources.archives import read_archive_files
@@ -190,6 +190,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _validate(args: argparse.Namespace) -> None:
+    """Raise for a mistake in the arguments before a cluster is asked for anything."""
+    if "year" in args:
+        chosen_quarter(args.year, args.quarter)
+    if "period" in args:
+        period_bounds(args.period)
+    if "name" in args and args.name not in all_queries():
+        raise ValueError(f"there is no query named {args.name!r}")
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, show or export its result, and return the exit status."""
     parser = _parser()
@@ -198,8 +208,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, function in all_queries().items():
             print(f"{name:32}{function.__doc__.splitlines()[0]}")
         return 0
-    if args.command == "query" and args.name not in all_queries():
-        parser.error(f"there is no query named {args.name!r}")
+    try:
+        _validate(args)
+    except ValueError as error:
+        parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("quarterbook").setLevel(logging.INFO)

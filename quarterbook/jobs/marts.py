@@ -89,6 +89,15 @@ def store_mart(
     return stored
 
 
+def current_balance_sheet(
+    warehouse: Warehouse, tags: Mapping[str, str] = marts.BALANCE_SHEET_TAGS
+) -> KeyedTable:
+    """The stored table that :func:`merge_new_quarters` keeps, keyed by company and date."""
+    columns = {**BALANCE_SHEET.key, "filed_date": "date", "adsh": "string"}
+    table = Table("current_balance_sheet", columns | dict.fromkeys(tags, marts.MONEY))
+    return KeyedTable(warehouse, table, list(BALANCE_SHEET.key))
+
+
 def merge_new_quarters(
     num: DataFrame,
     sub: DataFrame,
@@ -104,14 +113,11 @@ def merge_new_quarters(
     filing. Quarters are recorded after their merge, and merging one twice changes nothing, so a
     stopped run is simply repeated. ``again`` reopens a merged quarter that got a late delivery.
     """
-    columns = {**BALANCE_SHEET.key, "filed_date": "date", "adsh": "string"}
-    table = Table("current_balance_sheet", columns | dict.fromkeys(tags, marts.MONEY))
-    current = KeyedTable(warehouse, table, list(BALANCE_SHEET.key))
-
+    current = current_balance_sheet(warehouse, tags)
     finished = [done for done in quarters_of(warehouse.read(MERGED_QUARTERS)) if done != again]
     waiting = quarters_of(sub.where(~F.col("quarter").isin(finished)))
     new = [quarter for quarter in waiting if through is None or quarter <= through]
-    log.info("Quarters to merge into %s: %s", table.name, ", ".join(new) or "none")
+    log.info("Quarters to merge into the balance sheet: %s", ", ".join(new) or "none")
     if new:
         is_new = F.col("quarter").isin(new)
         filed = pin(marts.filed_balance_sheets(num.where(is_new), sub.where(is_new), tags))

@@ -35,8 +35,14 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with the scheme and the working folder that Spark would assume for it."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def to_uri(spark: SparkSession, path: str) -> str:
-    """``path`` as an absolute URI, with the scheme that Spark would assume for it."""
+    """The :func:`absolute` path with its special characters escaped, for use outside Spark."""
     filesystem, location = _resolve(spark, path)
     return filesystem.makeQualified(location).toUri().toASCIIString()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -96,7 +97,9 @@ class Warehouse:
                 nothing.write.save(folder, table.format, mode="overwrite", **table.options)
 
     def _one_file_per_partition(self, table: Table, quarters: Iterable[str]) -> dict[str, str]:
-        wanted = {"quarter": "{" + ",".join(quarters) + "}"}
+        # The labels come from the data, and anything else could act as a wildcard.
+        labels = [label for label in quarters if re.fullmatch("[0-9]{4}q[1-4]", label)]
+        wanted = {"quarter": "{" + ",".join(labels) + "}"}
         folders = "/".join(f"{name}={wanted.get(name, '*')}" for name in table.partition_by)
         found = files.glob(self.spark, f"{self.path(table)}/{folders}/part-*")
         return {path.rpartition("/")[0]: path for path in found}
@@ -130,7 +133,8 @@ class Warehouse:
         catalog, name = self.spark.catalog, f"{quoted(database)}.{quoted(name or table.name)}"
         if not catalog.databaseExists(quoted(database)):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-        options = {"path": self.path(table), **table.options}
+        # The catalog would take a relative path to lie inside the database's own folder.
+        options = {"path": files.absolute(self.spark, self.path(table)), **table.options}
         settings = ", ".join(f"{quoted(key)} = :value{i}" for i, key in enumerate(options))
         partitions = ", ".join(map(quoted, table.partition_by))
         self.spark.sql(

@@ -121,3 +121,13 @@ def test_queries_are_listed_and_run_by_name(run, messy_dir, capsys):
     assert len(run("query", "top_companies", messy_dir)) == 10
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", messy_dir])
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    ["load-raw in out --year 2030 --quarter 1", "check out --year 2021", "search out 2021-Q4"],
+)
+def test_a_mistaken_argument_is_a_usage_error(arguments, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(arguments.split())
+    assert "must be" in capsys.readouterr().err

@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from quarterbook.learning.industries import predict_industries
 from quarterbook.learning.peer_groups import cluster_companies

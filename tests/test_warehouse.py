@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from datetime import UTC, datetime
 from pathlib import Path
@@ -24,6 +25,7 @@ from quarterbook.sources.catalog import store_quarter_shards, tables_by_pattern,
 from quarterbook.sources.inputs import read_table
 from quarterbook.sources.keyed_table import KeyedTable
 from quarterbook.sources.table import Table, text_columns
+from quarterbook.sources.warehouse import Warehouse
 from tests.support import assert_rows, frame, settings
 
 NUMBERS = Table("numbers", text_columns("adsh", "value", "quarter"), ("quarter",))
@@ -68,6 +70,12 @@ def test_an_empty_delivery_empties_its_quarter(spark, loaded):
     assert_rows(loaded.read(NUMBERS), STORED[:2])
 
 
+def test_an_odd_quarter_label_empties_no_other_quarter(spark, loaded):
+    odd = [("c", "2", "*"), ("c", "2", "x,2021q3")]
+    loaded.replace_quarters(NUMBERS, frame(spark, NUMBERS.schema, odd), lambda: ["*", "x,2021q3"])
+    assert_rows(loaded.read(NUMBERS), [*STORED, *odd])
+
+
 def test_a_stopped_refresh_keeps_the_old_rows_and_can_be_repeated(spark, loaded):
     corrected = frame(spark, NUMBERS.schema, [("c", "2", "2021q4")])
     with pytest.raises(PySparkException, match="stopped"):
@@ -123,6 +131,14 @@ def test_registered_tables_are_found_by_pattern(spark, loaded):
         union_by_pattern(spark, database, "n.*")
 
 
+def test_a_warehouse_under_a_relative_path_can_be_registered(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "with space"))
+    warehouse.replace(NUMBERS, frame(spark, NUMBERS.schema, STORED))
+    database = f"db{uuid.uuid4().hex}"
+    warehouse.register(NUMBERS, database)
+    assert_rows(spark.table(f"{database}.numbers"), STORED)
+
+
 def test_keyed_table_upserts_through_replays_stops_and_compaction(spark, warehouse):
     schema = "k string, v int"
     declared = Table("keyed", {"k": "string", "v": "int"})
