@@ -1,4 +1,4 @@
-"""The command line, from files on disk to a searched and exported result."""
+"""The command line, from made-up and partly broken files to a searched and exported result."""
 
 from __future__ import annotations
 

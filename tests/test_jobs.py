@@ -1,4 +1,4 @@
-"""The batch jobs on one small quarter: what they store, and what a rerun does."""
+"""The batch jobs on one small, made-up quarter: what they store, and what a rerun does."""
 
 from __future__ import annotations
 
@@ -231,6 +231,7 @@ def test_json_files_load_once_through_reruns_and_stops(spark, warehouse, monkeyp
         assert counts(table, "file_id") == [(0, 2), (1, 1), (2, 2), (3, 1), (4, 2), (7, 1)]
     assert_rows(table.where("file_id = 0").select("file_id", "created_at"), first_rows)
     assert table.where("created_at IS NULL").isEmpty()
+    assert warehouse.finished_parts(document_load.LOADED_FILES) == [1, 2]
     set_aside = warehouse.read(document_load.LOADED_FILES).where("NOT readable")
     assert_rows(set_aside.select("file_id"), [(file_id,) for file_id in range(9, 17)])
     contents = [(file["content"],) for file in samples.MESSY_JSON_FILES[9:]]

@@ -1,4 +1,4 @@
-"""Tab-separated, CSV and JSON files on disk."""
+"""Tab-separated, CSV and JSON files on disk. Their awkward texts are made up for the tests."""
 
 from __future__ import annotations
 
