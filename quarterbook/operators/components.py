@@ -1,19 +1,21 @@
 """Connected components by randomised contraction.
 
-In each pass every node merges into the neighbour with the least hash. That removes a constant
-share of the nodes whatever the shape of the graph, so long chains need only logarithmically many
-passes (Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+In each pass every node merges into its least neighbour, in an order that is drawn anew every few
+passes. That removes a constant share of the nodes whatever the shape of the graph, so long chains
+need only logarithmically many passes (Boegeholz, Brand and Todor, "In-database connected component
+analysis", ICDE 2020). Graphs of every size are contracted until no edge is left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.session import pin, rows_per_task
+from quarterbook.operators.joins import Lookup
+from quarterbook.session import pin_counted
+
+# A star collapses within two passes of the same order, but only slowly if the order keeps changing.
+_PASSES_PER_ORDER = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,17 +23,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Two nodes have the same root exactly if they are connected. Which member is the root is open.
     """
-    edges, passes = pin(_simple_edges(links)), []
-    while edges.count() > rows_per_task(links.sparkSession):
-        parents = pin(_choose_parents(edges, seed=len(passes))).hint("merge")
-        passes.append(parents)
-        edges = pin(_contract(edges, parents))
-    roots = _resolve_remainder(edges)
+    edges, remaining = pin_counted(_simple_edges(links))
+    passes = []
+    while remaining:
+        passes.append(Lookup.of(_choose_parents(edges, len(passes) // _PASSES_PER_ORDER)))
+        edges, remaining = pin_counted(_contract(edges, passes[-1].rows))
+    if not passes:
+        return edges.toDF("node", "root")
+    roots = passes.pop()
     for parents in reversed(passes):
-        above = roots.withColumnRenamed("node", "parent")
-        root = F.coalesce("root", "parent").alias("root")
-        roots = parents.join(above, "parent", "left").select("node", root)
-    return pin(roots)
+        followed = parents.pinned.join(roots.rows.toDF("parent", "root"), "parent", "left")
+        roots = Lookup.of(followed.select("node", F.coalesce("root", "parent").alias("root")))
+    return roots.pinned.toDF("node", "root")
 
 
 def _simple_edges(links: DataFrame) -> DataFrame:
@@ -48,24 +51,3 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
     moved = edges.join(parents.toDF("a", "new_a"), "a").join(parents.toDF("b", "new_b"), "b")
     return _simple_edges(moved.selectExpr("new_a AS a", "new_b AS b"))
-
-
-def _resolve_remainder(edges: DataFrame) -> DataFrame:
-    """Finish with union-find once the edges have been counted and are few enough for one task."""
-
-    def resolve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent = {}
-
-        def find(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                parent[find(a)] = find(b)
-        if parent:
-            yield pd.DataFrame({"node": list(parent), "root": [find(node) for node in parent]})
-
-    return edges.coalesce(1).mapInPandas(resolve, edges.toDF("node", "root").schema)

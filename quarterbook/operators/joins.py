@@ -29,7 +29,7 @@ class Lookup:
     Otherwise it is a sort-merge join whose hot keys adaptive execution can split.
     """
 
-    rows: DataFrame
+    pinned: DataFrame
     is_broadcast: bool
 
     @classmethod
@@ -40,8 +40,12 @@ class Lookup:
         row_bytes = f"octet_length(concat_ws('', {texts})) + {overhead}"
         measured = Observation()
         rows = pin(df.observe(measured, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
-        fits = measured.get["bytes"] <= broadcast_bytes(df.sparkSession)
-        return cls(rows.hint("broadcast" if fits else "merge"), fits)
+        return cls(rows, measured.get["bytes"] <= broadcast_bytes(df.sparkSession))
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows, marked with the join strategy that suits their size."""
+        return self.pinned.hint("broadcast" if self.is_broadcast else "merge")
 
     def narrow(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Drop the rows of ``df`` that a later join will drop, if that takes no shuffle."""

@@ -9,7 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.quarterbook.rowsPerTask"
@@ -102,6 +103,12 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def pin_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`pin`, and the number of rows that it wrote."""
+    counted = Observation()
+    return pin(df.observe(counted, F.count("*").alias("rows"))), counted.get["rows"]
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
