@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -102,3 +103,20 @@ def executed_plan(df: DataFrame) -> str:
     """The physical plan that adaptive execution ended up running for ``df``."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that gets the physical plan of every frame that a block pins, writes or collects."""
+    frames, plans = type(spark.range(0)), []
+
+    def recording(action: Callable) -> Callable:
+        def record(df: DataFrame, *arguments, **options):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return action(df, *arguments, **options)
+
+        return record
+
+    actions = {name: recording(getattr(frames, name)) for name in ("checkpoint", "collect", "count")}
+    with mock.patch.multiple(frames, write=property(recording(frames.write.fget)), **actions):
+        yield plans
