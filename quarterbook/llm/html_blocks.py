@@ -47,11 +47,11 @@ _ENDED_BY = {
 
 @dataclass(eq=False)
 class Element:
-    """An element. Those with the same tags and classes from the root down share their ``path``."""
+    """An element, its ``kind`` (its class, or else its id), and all ``names`` that it bears."""
 
     tag: str
     parent: Element | None = None
-    path: int = 0
+    kind: str = ""
     names: str = ""
     is_hidden: bool = False
 
@@ -87,8 +87,7 @@ class _Page:
 
     def __init__(self) -> None:
         self.current = Element("html")
-        self.elements, self.blocks = [self.current], []
-        self.paths, self.open_tags = {}, Counter()
+        self.elements, self.blocks, self.open_tags = [self.current], [], Counter()
         self.runs, self.link_chars, self.link_holder, self.after_break = [], 0, None, False
 
     def add_text(self, raw: str) -> None:
@@ -118,7 +117,7 @@ class _Page:
             self.end_block()
             while self.current.tag == "p" or self.current.tag in _ENDED_BY.get(tag, ()):
                 self._leave()
-        if tag in _BLOCKS or hides:
+        if tag in _BLOCKS or hides or self.current.is_hidden:
             self._enter(tag, given, bool(hides))
         elif tag == "a" and "href" in given:
             self.link_holder = self.current
@@ -133,11 +132,9 @@ class _Page:
                 pass
 
     def _enter(self, tag: str, given: dict[str, str], hides: bool) -> None:
-        parent = self.current
-        step = parent.path, tag, given.get("class") or given.get("id")
-        path = self.paths.setdefault(step, len(self.paths) + 1)
+        parent, kind = self.current, given.get("class") or given.get("id", "")
         names = " ".join(given[name] for name in ("class", "id", "role") if name in given)
-        self.current = Element(tag, parent, path, names, hides or parent.is_hidden)
+        self.current = Element(tag, parent, kind, names, hides or parent.is_hidden)
         self.elements.append(self.current)
         self.open_tags[tag] += 1
 

@@ -42,6 +42,7 @@ _FURNITURE_WORDS = frozenset(
 # Names such as "has-sidebar" describe an element's surroundings or topic, not the element.
 _DESCRIPTION = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ROOTS = ("html", "body")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _INSETS = frozenset("blockquote pre td th".split())
 # Elements that structure a text without setting it apart from the text around them.
@@ -74,11 +75,11 @@ def with_main_text(
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The article of one page."""
     elements, blocks = read_blocks(html)
-    furniture, by_path = _furniture(elements, blocks), defaultdict(list)
+    furniture, link_lists = _furniture(elements, blocks), _link_lists(blocks)
+    path_of, paths = _tag_paths(elements, blocks), defaultdict(list)
     for block in blocks:
-        if not furniture[block.element]:
-            by_path[block.element.path].append(block)
-    paths = {path: own for path, own in by_path.items() if not _is_link_list(own)}
+        if not furniture[block.element] and _siblings(block) not in link_lists:
+            paths[path_of[block.element]].append(block)
     if not paths:
         return ""
     scores = _smoothed_scores(paths, elements)
@@ -88,6 +89,27 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     return "\n\n".join(block.text for block in blocks if block in chosen)
 
 
+def _tag_paths(elements: Sequence[Element], blocks: Sequence[Block]) -> dict[Element | None, int]:
+    """A number, rising in page order, for each element's tags and classes from the root down.
+
+    Outside an article, nameless boxes with several blocks are the page's columns. Nothing but their
+    position tells them apart, so that counts as their class.
+    """
+    held = Counter(block.element for block in blocks)
+    for element in reversed(elements):
+        held[element.parent] += held[element]
+    headed = {element.parent for element in elements if element.tag == "h1"}
+    in_text, path_of, numbers = set(), {None: -1}, {}
+    for position, element in enumerate(elements):
+        tag, parent = element.tag, element.parent
+        if parent in in_text or tag == "article" or (element in headed and tag not in _ROOTS):
+            in_text.add(element)
+        is_column = tag in ("div", "td") and held[element] > 1 and parent not in in_text
+        step = path_of[parent], tag, element.kind or (position if is_column else "")
+        path_of[element] = numbers.setdefault(step, len(numbers))
+    return path_of
+
+
 def _fused_score(blocks: Sequence[Block]) -> float:
     """The geometric mean of a path's text ratio and punctuation ratio."""
     # An article's paragraphs share one parent, while every comment or teaser has its own.
@@ -135,9 +157,18 @@ def _container(blocks: Sequence[Block], article: Enclosing) -> Element:
     return first
 
 
-def _is_link_list(blocks: Sequence[Block]) -> bool:
-    is_linked = sum(2 * block.link_chars - len(block.text) for block in blocks) > 0
-    return is_linked and blocks[0].element.tag not in _HEADINGS
+def _siblings(block: Block) -> tuple[Element | None, str, str]:
+    """What the blocks of one list, or of one run of paragraphs, have in common."""
+    return block.element.parent, block.element.tag, block.element.kind
+
+
+def _link_lists(blocks: Sequence[Block]) -> set[tuple]:
+    """The :func:`_siblings`, other than headings, whose text is mostly links."""
+    excess = Counter()
+    for block in blocks:
+        if block.element.tag not in _HEADINGS:
+            excess[_siblings(block)] += 2 * block.link_chars - len(block.text)
+    return {siblings for siblings, chars in excess.items() if chars > 0}
 
 
 def _marks(element: Element) -> set[str]:
