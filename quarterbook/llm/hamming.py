@@ -89,7 +89,8 @@ def _join(
         *fingerprints.columns,
     )
     together = tables.repartition("bucket").sortWithinPartitions("bucket", F.desc("is_entry"))
-    return together.mapInArrow(verify, "a long, b long")
+    # Splits in different orders can lead a fingerprint into the same bucket twice.
+    return together.mapInArrow(verify, "a long, b long").where("a != b")
 
 
 def _fill_tables(
