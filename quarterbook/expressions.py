@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from typing import Any, TypeVar
 
@@ -57,6 +57,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, even if ``use`` reads it inside a loop."""
+    return F.transform(F.array(value), use)[0]
+
+
 def translate(key: Expression, mapping: Mapping[Any, Any]) -> Column:
     """The entry of a small, fixed ``mapping`` for ``key``; null if there is none."""
     literals = [F.lit(part) for entry in mapping.items() for part in entry]

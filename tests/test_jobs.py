@@ -25,7 +25,7 @@ from quarterbook.sources.inputs import read_tables
 from quarterbook.sources.warehouse import Warehouse
 from tests import samples
 from tests.samples import delivered, delivery
-from tests.support import assert_rows, frame, input_frame, rows_of
+from tests.support import assert_rows, executed_plan, frame, input_frame, rows_of
 
 
 def raw_tables(spark, *quarters: str):
@@ -185,7 +185,11 @@ def test_a_large_company_is_split_into_documents_that_flatten_alike(spark):
     num = input_frame(spark, "raw_num", delivered(many))
     parts = documents.company_documents(sub, num, part_size=50)
     assert parts.agg(F.max(F.size("filings"))).first()[0] < 100
+    assert_rows(parts.select("part", "part_count"), [(part, 12) for part in range(1, 13)])
     whole = documents.company_documents(sub, num, part_size=None)
+    assert_rows(whole.select("part", "part_count"), [(1, 1)])
+    shuffles = [line for line in executed_plan(whole).splitlines() if "collect_set" in line]
+    assert shuffles and not any("footnote" in line for line in shuffles)
     assert_rows(documents.flatten(parts).drop("data"), documents.flatten(whole).drop("data"))
 
 
@@ -197,6 +201,8 @@ def test_flattening_documents_gives_back_the_clean_pairs(spark, messy_dir, part_
     pairs = documents.filing_numbers(sub, num)
     assert_rows(documents.flatten(nested).select(*shared, "unit"), pairs.select(*shared, "uom"))
     names = nested.select("quarter", "cik", "company_name").distinct()
+    numbered = nested.groupBy("quarter", "cik", "part_count").agg(F.count("part").alias("parts"))
+    assert numbered.where("parts != part_count").isEmpty()
     assert names.count() == pairs.select("quarter", "cik").distinct().count()
 
 
@@ -238,10 +244,12 @@ def test_json_files_load_once_through_reruns_and_stops(spark, warehouse, monkeyp
     assert_rows(set_aside.select("unreadable_content"), contents)
 
 
-def test_a_trial_load_takes_whole_companies(spark, warehouse):
+def test_a_trial_takes_whole_companies_and_keeps_nothing_from_a_full_load(spark, warehouse):
     json_files = input_frame(spark, "company_json_files", samples.MESSY_JSON_FILES)
-    table = document_load.load_json_files(json_files, warehouse, divisor=4)
-    assert counts(table, "cik") == [("010", 1), ("1", 2), ("10", 2)]
+    trial = document_load.load_json_files(json_files, warehouse, divisor=4)
+    assert counts(trial, "cik") == [("010", 1), ("1", 2), ("10", 2)]
+    table = document_load.load_json_files(json_files, warehouse)
+    assert counts(table, "file_id") == [(0, 2), (1, 1), (2, 2), (3, 1), (4, 2), (7, 1)]
 
 
 def test_the_document_job_runs_all_steps_and_survives_a_stop(spark, warehouse, monkeypatch):

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from quarterbook.sources import delimited
 from quarterbook.sources.company_json import read_documents, read_json_files
 from quarterbook.sources.fact_csv import parse_fact_lines, read_fact_lines
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, frame, input_frame, settings
 
 # Every short mix of the characters that delimited formats treat specially.
 _SPECIAL = ["", " ", "\t", '"', "\\", "\n", "\r", ",", "#", "é"]
@@ -103,3 +103,12 @@ def test_json_files_on_disk_may_be_long(spark, tmp_path):
     found = read_documents(read_json_files(spark, str(tmp_path)))
     units = "size(filings)", "size(array_compact(filings.statement_data.unit))"
     assert_rows(found.selectExpr("quarter", "cik", *units), [("2020q2", "7", 60_002, 60_000)])
+
+
+def test_the_last_of_a_repeated_key_counts_among_very_many(spark):
+    keys = ["7", *map(str, range(100_000)), "7"]
+    entries = (f'"{key}": {{"company_name": "{place}"}}' for place, key in enumerate(keys))
+    json_file = {"file_id": 1, "quarter": "2021q4", "content": "{" + ",".join(entries) + "}"}
+    found = read_documents(input_frame(spark, "company_json_files", [json_file]))
+    summary = found.selectExpr("count(*)", "max(IF(cik = '7', company_name, NULL))")
+    assert_rows(summary, [(100_000, "100001")])
