@@ -9,8 +9,8 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A model learns from this many of the most frequent tokens, which bounds its size.
-MAX_TOKENS = 1 << 18
+# Tokens are hashed to this many features, which bounds a model's size and leaves no token out.
+FEATURES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -27,24 +27,35 @@ def split_of(label: Column, identifier: Column) -> Column:
     return F.when(label.isNull(), "unlabelled").when(held_out, "test").otherwise("train")
 
 
+def feature_of(token: Column, features: int = FEATURES) -> Column:
+    """The feature that a token counts towards."""
+    return F.pmod(F.xxhash64(token), F.lit(features)).cast("string")
+
+
 def classify(
-    training: DataFrame, cases: DataFrame, min_examples: int = 1, **bayes_settings
+    training: DataFrame,
+    cases: DataFrame,
+    min_examples: int = 1,
+    features: int = FEATURES,
+    **bayes_settings,
 ) -> DataFrame:
     """Add to ``cases`` the label ``predicted`` from their ``tokens``.
 
-    ``training`` has ``tokens``, one of a few ``label`` values and a ``weight``. Tokens count if at
-    least ``min_examples`` training rows have them. The prediction is always a label seen in
-    training, and null only if there is none.
+    ``training`` has ``tokens``, one of a few ``label`` values and a ``weight``. Every token is
+    hashed to one of ``features`` features, which counts if at least ``min_examples`` training rows
+    have it. The prediction is always a label seen in training, and null only if there is none.
     """
     totals = training.groupBy("label").sum("weight").collect()
     labels = [label for label, _ in sorted(totals, key=lambda total: (-total[1], total[0]))]
     most_common = cases.withColumn("predicted", F.lit(next(iter(labels), None)).cast("string"))
     if len(labels) < 2:
         return most_common
+    hashed = F.transform("tokens", lambda token: feature_of(token, features))
+    training, hashed_cases = (rows.withColumn("_hashed", hashed) for rows in (training, cases))
     vectors = CountVectorizer(
-        inputCol="tokens",
+        inputCol="_hashed",
         outputCol="features",
-        vocabSize=MAX_TOKENS,
+        vocabSize=features,
         minDF=min_examples,
         binary=True,
     ).fit(training)
@@ -53,7 +64,7 @@ def classify(
     known = F.lit(labels)
     numbered = training.withColumn("label", F.array_position(known, F.col("label")) - 1)
     bayes = NaiveBayes(weightCol="weight", rawPredictionCol="", probabilityCol="", **bayes_settings)
-    scored = bayes.fit(vectors.transform(numbered)).transform(vectors.transform(cases))
+    scored = bayes.fit(vectors.transform(numbered)).transform(vectors.transform(hashed_cases))
     return scored.select(*cases.columns, known[F.col("prediction").cast("int")].alias("predicted"))
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.learning.classifier import (
-    MAX_TOKENS,
     Predictions,
     classify,
+    feature_of,
     held_out_accuracy,
     split_of,
 )
@@ -17,16 +17,18 @@ from quarterbook.plans.filings import company_filings, typed_filings
 from quarterbook.session import pin
 
 
-def predict_industries(sub: DataFrame, num: DataFrame) -> Predictions:
-    """Give every company its known ``division``, its ``split`` and a ``predicted_division``."""
+def predict_industries(sub: DataFrame, num: DataFrame, min_examples: int = 3) -> Predictions:
+    """Give every company its known ``division``, its ``split`` and a ``predicted_division``.
+
+    Tags are hashed to the classifier's 262,144 features. One that fewer than ``min_examples``
+    training companies use is taken for noise.
+    """
     filings = typed_filings(sub, "cik", "division").where("cik IS NOT NULL")
     labelled = filings.groupBy("cik").agg(F.min("division").alias("label"))
     # Hashing before gathering bounds a company's set, however many tags it invents.
-    token = F.pmod(F.xxhash64("tag"), F.lit(MAX_TOKENS))
-    uses = num.where("tag IS NOT NULL").select("adsh", token.alias("token"))
+    uses = num.where("tag IS NOT NULL").select("adsh", feature_of(F.col("tag")).alias("token"))
     used = uses.join(lookup(company_filings(sub)), "adsh").select("cik", "token").distinct()
-    tokens = F.collect_list("token").cast("array<string>").alias("tokens")
-    tag_sets = used.groupBy("cik").agg(tokens)
+    tag_sets = used.groupBy("cik").agg(F.collect_list("token").alias("tokens"))
     companies = pin(
         labelled.join(tag_sets, "cik", "left").withColumns(
             {
@@ -36,8 +38,8 @@ def predict_industries(sub: DataFrame, num: DataFrame) -> Predictions:
             }
         )
     )
-    # Tags that only a company or two use are noise. The complement form suits uneven classes.
+    # The complement form suits uneven classes.
     training = companies.where("split = 'train'")
-    scored = classify(training, companies, min_examples=3, modelType="complement")
+    scored = classify(training, companies, min_examples, modelType="complement")
     rows = scored.selectExpr("cik", "label AS division", "split", "predicted AS predicted_division")
     return Predictions(rows, held_out_accuracy(scored))
