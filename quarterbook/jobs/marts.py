@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarterbook.expressions import any_of
 from quarterbook.operators.rows import deduplicate
 from quarterbook.plans import marts
-from quarterbook.quarters import quarters_of
+from quarterbook.quarters import in_quarter, quarters_of
 from quarterbook.session import pin
 from quarterbook.sources.keyed_table import KeyedTable
 from quarterbook.sources.table import Table
@@ -108,21 +108,22 @@ def merge_new_quarters(
 ) -> DataFrame:
     """Merge the quarters delivered since the last run into the keyed balance sheet; return it.
 
-    On a schedule that is one quarter. A backlog, which ``through`` can cut short, is merged in one
-    step, since the outcome does not depend on the order. A key keeps the whole row of its latest
-    filing. Quarters are recorded after their merge, and merging one twice changes nothing, so a
-    stopped run is simply repeated. ``again`` reopens a merged quarter that got a late delivery.
+    On a schedule that is one quarter. A backlog, which ``through`` can cut short, is merged oldest
+    first. A key keeps the whole row of its latest filing. Each quarter is one commit and is
+    recorded after it. Merging one twice changes nothing, so a stopped run resumes with the quarter
+    that it was at. ``again`` reopens a merged quarter that got a late delivery.
     """
     current = current_balance_sheet(warehouse, tags)
     finished = [done for done in quarters_of(warehouse.read(MERGED_QUARTERS)) if done != again]
     waiting = quarters_of(sub.where(~F.col("quarter").isin(finished)))
     new = [quarter for quarter in waiting if through is None or quarter <= through]
     log.info("Quarters to merge into the balance sheet: %s", ", ".join(new) or "none")
-    if new:
-        is_new = F.col("quarter").isin(new)
-        filed = pin(marts.filed_balance_sheets(num.where(is_new), sub.where(is_new), tags))
+    for quarter in new:
+        delivered = in_quarter(num, quarter), in_quarter(sub, quarter)
+        filed = pin(marts.filed_balance_sheets(*delivered, tags))
         current.upsert(_superseding(filed, current.read(keys=filed)))
-        warehouse.append(MERGED_QUARTERS, warehouse.spark.tvf.explode(F.lit(new)).toDF("quarter"))
+        merged = warehouse.spark.sql("SELECT :label AS quarter", args={"label": quarter})
+        warehouse.append(MERGED_QUARTERS, merged)
     return current.read()
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.jobs import fact_load, marts
-from quarterbook.quarters import quarters_of
 from quarterbook.sources.fact_csv import FACT_COLUMNS
 from quarterbook.sources.inputs import read_table, read_tables
 from quarterbook.sources.warehouse import Warehouse
@@ -96,14 +95,11 @@ def cash_flow_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_balance_sheet_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed balance sheet, after one run over the backlog and one over the newest quarter.
+    """The keyed balance sheet, after merging in every delivered quarter, one at a time.
 
-    A run reads only its new quarters and the stored table. A later filing replaces the whole row
+    A merge reads only its own quarter and the stored table. A later filing replaces the whole row
     of its company and date; an older one that is delivered late replaces nothing.
     """
     num, sub = read_tables(spark, data_dir, "raw_num", "raw_sub")
-    warehouse = Warehouse.scratch(spark, "marts")
-    backlog = quarters_of(sub)[:-1]
-    if backlog:
-        marts.merge_new_quarters(num, sub, warehouse, through=backlog[-1])
-    return marts.merge_new_quarters(num, sub, warehouse).drop("filed_date")
+    merged = marts.merge_new_quarters(num, sub, Warehouse.scratch(spark, "marts"))
+    return merged.drop("filed_date")

@@ -310,6 +310,15 @@ def test_merging_quarters_inserts_updates_and_resumes(spark, warehouse, monkeypa
     assert reopened == {"1": 20, "2": 40, "3": 50}
 
 
+def test_a_stop_within_a_backlog_keeps_the_quarters_before_it(spark, warehouse, monkeypatch):
+    backlog = _filed_assets(spark, *((f"2021q{n}", str(n), "20210301", "1") for n in (1, 2)))
+    stop_before(monkeypatch, "replace", "current_balance_sheet/changes/commit_no=1")
+    with pytest.raises(InterruptedError):
+        merge_new_quarters(*backlog, warehouse)
+    assert_rows(warehouse.read(MERGED_QUARTERS), [("2021q1",)])
+    assert_rows(merge_new_quarters(*backlog, warehouse).select("cik"), [("1",), ("2",)])
+
+
 def test_checking_one_quarter_finds_filings_in_the_others(spark, warehouse):
     num, pre, _ = raw_tables(spark, "2021q3", "2021q4")
     sub = input_frame(spark, "raw_sub", delivered(samples.SUB * 2, "2021q3"))
