@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions import safe_divide
 from quarterbook.operators.joins import lookup
-from quarterbook.operators.ordering import SortedGroups, previous
+from quarterbook.operators.ordering import SortedGroups, previous, running_total
 from quarterbook.operators.rows import deduplicate
 from quarterbook.plans.figures import COMPANY_WIDE, at_period_end, dated_numbers, dollar_figures
 from quarterbook.plans.filings import company_filings
@@ -138,7 +138,9 @@ def amendment_changes(num: DataFrame, sub: DataFrame) -> DataFrame:
     """How many company-wide figures each amendment adds, removes, changes and keeps.
 
     An amendment (a form ending in ``/A``) is compared with the filing that it ``amends``: the one
-    just before it among the company's filings of that form and period.
+    just before it among the company's filings of that form and period. The data does not say which
+    filing is meant, so ``candidate_count`` gives the originals that came before it. With more than
+    one, as where a trust files for each of its funds, the pair ``is_ambiguous``: a mere guess.
     """
     figure = ["tag", "data_date", "qtrs", "uom"]
     pairs = pin(_amended_filings(sub))
@@ -170,5 +172,9 @@ def _amended_filings(sub: DataFrame) -> DataFrame:
     in_order = SortedGroups.of(
         pin(versions), ["cik", "report", "period_date"], ["filed_date", "amending", "adsh"]
     )
-    linked = in_order.with_columns(amends=previous("adsh")).rows()
-    return linked.where("amending AND amends IS NOT NULL").select("adsh", "cik", "amends")
+    linked = in_order.with_columns(
+        amends=previous("adsh"), candidate_count=running_total("int(NOT amending)")
+    )
+    return linked.rows().where("amending AND amends IS NOT NULL").selectExpr(
+        "adsh", "cik", "amends", "candidate_count", "candidate_count > 1 AS is_ambiguous"
+    )

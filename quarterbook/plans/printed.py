@@ -35,27 +35,32 @@ def missing_lines(pre: DataFrame) -> DataFrame:
 def printed_statements(num: DataFrame, pre: DataFrame, sub: DataFrame) -> DataFrame:
     """Every distinct line of the three main statements, with its two columns of figures.
 
-    ``value`` is the company-wide figure for the filing's own period, and ``prior_value`` the one
-    for the latest earlier date; the longest span counts, and then the greatest value. Headings
-    have neither. A line whose tag is reported in several units comes once for each.
+    ``value`` is the company-wide figure for the filing's own period over the longest span, of
+    ``qtrs`` quarters. ``prior_value`` is the one over the same span for the latest earlier date.
+    Of several, the greatest counts. A line without a figure of its own shows its latest earlier
+    one, and headings have neither. A line whose tag has several units comes once for each.
     """
     lines = numbered_lines(placements(pre), "stmt", "plabel", "tag").distinct()
     periods = lookup(distinct_filings(sub, "period_date"))
     dated = dated_numbers(num.where(COMPANY_WIDE)).join(periods, "adsh")
-    figure = F.struct("data_date", parse_integer("qtrs").alias("span"), "value")
+    figure = F.struct("data_date", "value")
     is_current = F.col("data_date") == F.col("period_date")
-    figures = (
+    spans = (
         dated.where("data_date <= period_date")
-        .groupBy("adsh", "tag", "uom")
+        .groupBy("adsh", "tag", "uom", parse_integer("qtrs").alias("qtrs"))
         .agg(
+            F.max("data_date").alias("latest"),
             F.max(F.when(is_current, figure)).alias("own"),
             F.max(F.when(~is_current, figure)).alias("earlier"),
         )
     )
+    shown = F.max(F.struct("latest", "qtrs", "own", "earlier")).alias("shown")
+    figures = spans.groupBy("adsh", "tag", "uom").agg(shown)
     return lines.join(figures.hint("merge"), ["adsh", "tag"], "left").selectExpr(
         *lines.columns,
         "uom",
-        "own.value",
-        "earlier.data_date AS prior_date",
-        "earlier.value AS prior_value",
+        "shown.qtrs",
+        "shown.own.value",
+        "shown.earlier.data_date AS prior_date",
+        "shown.earlier.value AS prior_value",
     )

@@ -98,11 +98,13 @@ GROUP BY 1, 2, 3 HAVING count(*) = 4
 
 AMENDMENT_CHANGES = f"""
 WITH pairs AS (
-    SELECT adsh, cik, lag(adsh) OVER (
-               PARTITION BY cik, regexp_replace(form, '/A$', ''), period_date
-               ORDER BY filed_date, ends_with(form, '/A'), adsh) AS amends
+    SELECT adsh, cik, lag(adsh) OVER versions AS amends,
+           count(*) FILTER (NOT ends_with(form, '/A')) OVER versions AS candidate_count
     FROM {FILINGS}
     WHERE cik IS NOT NULL AND period_date IS NOT NULL AND filed_date IS NOT NULL
+    WINDOW versions AS (
+        PARTITION BY cik, regexp_replace(form, '/A$', ''), period_date
+        ORDER BY filed_date, ends_with(form, '/A'), adsh)
     QUALIFY ends_with(form, '/A') AND amends IS NOT NULL),
 figures AS (
     SELECT adsh, (tag, data_date, qtrs, uom)::VARCHAR AS figure, max(value) AS value
@@ -113,10 +115,11 @@ compared AS (
     FROM (SELECT adsh, figure, value AS now FROM pairs JOIN figures USING (adsh))
     FULL JOIN (SELECT p.adsh, figure, value AS was FROM pairs p JOIN figures f ON f.adsh = p.amends)
     USING (adsh, figure))
-SELECT adsh, cik, amends, count(now) FILTER (was IS NULL) AS added,
+SELECT adsh, cik, amends, candidate_count, candidate_count > 1 AS is_ambiguous,
+       count(now) FILTER (was IS NULL) AS added,
        count(was) FILTER (now IS NULL) AS removed, count(*) FILTER (was <> now) AS changed,
        count(*) FILTER (was = now) AS unchanged
-FROM pairs LEFT JOIN compared USING (adsh) GROUP BY 1, 2, 3
+FROM pairs LEFT JOIN compared USING (adsh) GROUP BY 1, 2, 3, 4
 """
 
 POINT_IN_TIME_ASSETS = f"""

@@ -48,14 +48,18 @@ PRINTED_STATEMENTS = f"""
 WITH lines AS (
     SELECT DISTINCT adsh, report, {integer("line")} AS line, upper(stmt) AS stmt, plabel, tag
     FROM raw_pre WHERE upper(stmt) IN ('BS', 'IS', 'CF') AND adsh <> '' AND tag <> ''),
-chosen AS (
-    SELECT adsh, tag, uom, data_date, value, data_date = period_date AS own
+figures AS (
+    SELECT adsh, tag, uom, {integer("qtrs")} AS qtrs, data_date, value,
+           data_date = period_date AS own
     FROM {NUMBERS} n JOIN {FILINGS} f USING (adsh)
-    WHERE segments IS NULL AND coreg IS NULL AND data_date <= period_date
-    QUALIFY row_number() OVER (
-        PARTITION BY adsh, tag, uom, own
-        ORDER BY data_date DESC, {integer("qtrs")} DESC NULLS LAST, value DESC) = 1)
-SELECT adsh, report, line, stmt, plabel, tag, uom, max(value) FILTER (own) AS value,
+    WHERE segments IS NULL AND coreg IS NULL AND data_date <= period_date),
+of_one_span AS (
+    FROM figures QUALIFY qtrs IS NOT DISTINCT FROM first_value(qtrs) OVER (
+        PARTITION BY adsh, tag, uom ORDER BY data_date DESC, qtrs DESC NULLS LAST)),
+chosen AS (
+    FROM of_one_span QUALIFY row_number() OVER (
+        PARTITION BY adsh, tag, uom, own ORDER BY data_date DESC, value DESC) = 1)
+SELECT adsh, report, line, stmt, plabel, tag, uom, qtrs, max(value) FILTER (own) AS value,
        max(data_date) FILTER (NOT own) AS prior_date, max(value) FILTER (NOT own) AS prior_value
-FROM lines LEFT JOIN chosen USING (adsh, tag) GROUP BY 1, 2, 3, 4, 5, 6, 7
+FROM lines LEFT JOIN chosen USING (adsh, tag) GROUP BY 1, 2, 3, 4, 5, 6, 7, 8
 """
