@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarterbook.expressions import quoted
@@ -19,6 +20,8 @@ from quarterbook.session import broadcast_bytes, pin
 
 # What a field costs in a hash table beyond its text.
 _FIELD_OVERHEAD_BYTES = 16
+# A Bloom filter has at most 2 ** 21 words of 64 bits, and a key sets three bits of one word.
+_FILTER_ADDRESS_BITS, _FILTER_KEY_BITS = 21, 3
 
 
 @dataclass(frozen=True)
@@ -48,8 +51,10 @@ class Lookup:
         return self.pinned.hint("broadcast" if self.is_broadcast else "merge")
 
     def narrow(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Drop the rows of ``df`` that a later join will drop, if that takes no shuffle."""
-        return df.join(self.rows, list(keys), "left_semi") if self.is_broadcast else df
+        """Without a shuffle, drop all or nearly all rows of ``df`` that a later join will drop."""
+        if self.is_broadcast:
+            return df.join(self.rows, list(keys), "left_semi")
+        return likely_matched(df, self.pinned, F.xxhash64(*map(quoted, keys)))
 
 
 def lookup(df: DataFrame) -> DataFrame:
@@ -67,6 +72,21 @@ def unmatched(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
     return df.join(_distinct_keys(other, keys), list(keys), "left_anti")
 
 
+def likely_matched(df: DataFrame, other: DataFrame, key_hash: Column) -> DataFrame:
+    """The rows of ``df`` whose 64-bit ``key_hash`` occurs in ``other``, and by chance a few more.
+
+    Only a Bloom filter is broadcast, which has a fixed greatest size. With ten million keys in
+    ``other``, it lets about one in seventy unmatched rows pass.
+    """
+    address = F.shiftrightunsigned(key_hash, 64 - _FILTER_ADDRESS_BITS)
+    places = (F.shiftright(key_hash, 6 * n).bitwiseAND(63) for n in range(_FILTER_KEY_BITS))
+    flags = (F.call_function("shiftleft", F.expr("1L"), place.cast("int")) for place in places)
+    pattern, word = reduce(lambda left, right: left.bitwiseOR(right), flags), F.col("_word")
+    words = other.groupBy(address.alias("_address")).agg(F.bit_or(pattern).alias("_word"))
+    may_match = (address == F.col("_address")) & (word.bitwiseOR(pattern) == word)
+    return df.join(F.broadcast(words), may_match, "left_semi")
+
+
 def _distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(df.select(*map(quoted, keys)).distinct())
 

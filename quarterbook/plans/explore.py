@@ -11,11 +11,14 @@ from quarterbook.expressions import Expression, as_column
 from quarterbook.functions import parse_date, parse_number
 from quarterbook.operators.joins import Lookup, lookup
 from quarterbook.operators.limits import first_per_group, top
+from quarterbook.operators.skew import SALT, salted
 from quarterbook.plans.documents import flatten
 from quarterbook.plans.facts import (
     FILING_KEY,
+    LINE_KEY,
     described_filings,
     join_facts,
+    narrowed_to,
     placements,
     statement_totals,
 )
@@ -95,8 +98,9 @@ def statement_lines(
     """The facts of one statement, given by its title, for one period."""
     lines = placements(pre, [statement_code(statement)])
     filings = described_filings(_matching_filings(sub, period, company), tickers)
-    num, lines = filings.narrow(num, FILING_KEY), filings.narrow(lines, FILING_KEY)
-    return join_facts(num, lines, filings, keep_unfiled=False).select(
+    sides = num.select(*LINE_KEY, "value", "uom"), lines.select(*LINE_KEY, "stmt")
+    numbers, lines = salted(*narrowed_to(filings, *sides), LINE_KEY)
+    return join_facts(numbers, lines, filings, [*LINE_KEY, SALT], keep_unfiled=False).select(
         "company_name",
         "cik",
         "filing_date",
@@ -127,8 +131,8 @@ def company_totals(
     """
     filings = Lookup.of(_weighted_filings(sub, tickers, period))
     if period is not None:
-        num, pre = filings.narrow(num, FILING_KEY), filings.narrow(pre, FILING_KEY)
-    totals = statement_totals(num, pre, statements).join(filings.rows, FILING_KEY)
+        num, pre = narrowed_to(filings, num, pre)
+    totals = statement_totals(num, pre, filings.rows, statements)
     return totals.groupBy("stmt", "period", "company_name").agg(
         F.expr("sum(fact_count * weight) AS fact_count"), F.expr("sum(value * weight) AS value")
     )
@@ -158,7 +162,7 @@ def top_companies_per_period(totals: DataFrame, k: int = 10) -> DataFrame:
 def companies_per_period(num: DataFrame, pre: DataFrame, sub: DataFrame) -> DataFrame:
     """How many companies and filings have a number on each statement in each period."""
     filings = company_filings(sub, "quarter", "period_date").where("period_date IS NOT NULL")
-    reports = statement_totals(num, pre).join(lookup(filings), FILING_KEY)
+    reports = statement_totals(num, pre, lookup(filings))
     return reports.groupBy("stmt", period_of("period_date").alias("period")).agg(
         F.count_distinct("cik").alias("company_count"), F.count("*").alias("filing_count")
     )

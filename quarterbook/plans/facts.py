@@ -19,6 +19,7 @@ from quarterbook.operators.joins import Lookup
 from quarterbook.operators.rows import keep_numbers
 from quarterbook.operators.skew import SALT, salted
 from quarterbook.plans.filings import typed_filings, with_tickers
+from quarterbook.quarters import quarters_of
 from quarterbook.schemas import STATEMENT_TABLES
 from quarterbook.session import concurrently
 
@@ -49,6 +50,15 @@ def described_filings(
     return Lookup.of(empty_strings_to_null(listed))
 
 
+def narrowed_to(filings: Lookup, *tables: DataFrame) -> list[DataFrame]:
+    """The tables without, as far as that takes no shuffle, the rows of any other filing.
+
+    Only the quarters that delivered one of the filings are scanned, however late that was.
+    """
+    is_delivered = F.col("quarter").isin(quarters_of(filings.pinned))
+    return [filings.narrow(table.where(is_delivered), FILING_KEY) for table in tables]
+
+
 def join_facts(
     num: DataFrame,
     lines: DataFrame,
@@ -93,29 +103,36 @@ def statement_facts(
 
 
 def statement_totals(
-    num: DataFrame, pre: DataFrame, statements: Collection[str] = STATEMENT_TABLES
+    num: DataFrame,
+    pre: DataFrame,
+    filings: DataFrame,
+    statements: Collection[str] = STATEMENT_TABLES,
 ) -> DataFrame:
-    """How many placed numbers (``fact_count``) each filing has on each statement, and their sum.
+    """Each of ``filings`` with each ``stmt``, its placed numbers (``fact_count``) and their sum.
 
     Both tables are counted by line in one aggregation and the counts are multiplied, so repeated
     numbers never meet repeated placements in a join.
     """
     numbers = num.select(*LINE_KEY, parse_number("value").alias("value"))
     lines = placements(pre, statements).select(*LINE_KEY, "stmt")
-    times_placed = [
-        F.struct(F.lit(code).alias("stmt"), F.count_if(F.col("stmt") == code).alias("times"))
-        for code in statements
-    ]
     stacked = numbers.unionByName(lines, allowMissingColumns=True)
     by_line = stacked.groupBy(LINE_KEY).agg(
         F.count("value").alias("numbers"),
         F.sum("value").alias("total"),
-        F.array(*times_placed).alias("placed"),
-    )
-    placed = by_line.where("numbers > 0").select("*", F.inline("placed")).where("times > 0")
-    return placed.groupBy(*FILING_KEY, "stmt").agg(
-        F.expr("sum(numbers * times) AS fact_count"), F.expr("sum(total * times) AS value")
+        *(F.nullifzero(F.count_if(F.col("stmt") == code)).alias(code) for code in statements),
     )
+    totals = [
+        F.struct(
+            F.lit(code).alias("stmt"),
+            F.sum(F.col("numbers") * F.col(code)).alias("fact_count"),
+            F.sum(F.col("total") * F.col(code)).alias("value"),
+        )
+        for code in statements
+    ]
+    # The statements stay in one row until after the join, which can then reuse the shuffle.
+    by_filing = by_line.where("numbers > 0").groupBy(FILING_KEY).agg(F.array(*totals).alias("all"))
+    joined = by_filing.join(filings, FILING_KEY)
+    return joined.select("*", F.inline("all")).drop("all").where("fact_count > 0")
 
 
 def staged_columns(fact_columns: Iterable[str]) -> list[str]:

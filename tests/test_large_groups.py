@@ -17,7 +17,7 @@ from quarterbook.operators.limits import first_fraction, largest_fraction, top
 from quarterbook.operators.ordering import SortedGroups, with_position, with_rank
 from quarterbook.operators.quantiles import exact_quantile
 from quarterbook.operators.skew import SALT, salted
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 
 @pytest.fixture
@@ -132,15 +132,15 @@ def test_exact_quantile(spark, tiny_tasks, share):
     assert_rows(exact_quantile(df, ["g"], "v", share), expected)
 
 
-@pytest.mark.parametrize("contracting", [False, True], ids=["few edges", "many edges"])
-def test_connected_components(spark, request, contracting):
-    if contracting:
-        request.getfixturevalue("tiny_tasks")
+@pytest.mark.parametrize("threshold", ["10m", -1], ids=["broadcast", "shuffled"])
+def test_connected_components(spark, threshold):
     chain = [f"c{n}" for n in random.Random(1).sample(range(120), 120)]
     star = [f"s{n}" for n in range(40)]
     links = [*zip(chain, chain[1:]), *((star[7], leaf) for leaf in star)]
     links += [("x", "y"), ("y", "x"), ("alone", "alone"), ("x", None)]
     members = defaultdict(list)
-    for node, root in connected_components(frame(spark, "a string, b string", links)).collect():
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        roots = connected_components(frame(spark, "a string, b string", links)).collect()
+    for node, root in roots:
         members[root].append(node)
     assert sorted(map(sorted, members.values())) == [sorted(chain), sorted(star), ["x", "y"]]
