@@ -32,8 +32,13 @@ _ARGUMENTS = {
     "--year": {"type": int, "help": "with --quarter, the one delivery quarter to cover"},
     "--quarter": {"type": int, "help": "1 to 4"},
     "--tickers": {"help": "the ticker list; a load looks for ticker.txt in its source folder"},
-    "--divisor": {"type": int, "help": "load only the first 1/DIVISOR of the companies"},
+    "--divisor": {"type": int, "help": "try the first 1/DIVISOR of the companies in a trial table"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
+    "--prefix": {"default": "", "help": "a glob for what may precede sub.txt and num.txt"},
+    "--line-breaks": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "whether quoted fields may span lines, which keeps a file from being split",
+    },
     "--company": {"help": "text that the company name must contain"},
     "--view": {"choices": ["Raw", "Documents", *explore.STATEMENT_TITLES], "default": "Raw"},
     "--count": {"action": "store_true", "help": "give only the number of rows and companies"},
@@ -55,7 +60,13 @@ def load_raw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def load_folder(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load one unpacked quarter, such as SOURCE/2021q4/num.txt, into the four raw tables."""
-    return raw_load.load_quarter_folder(args.source, args.warehouse, args.year, args.quarter)
+    delivered, line_breaks = (args.year, args.quarter), args.line_breaks is not False
+    return raw_load.load_quarter_folder(args.source, args.warehouse, *delivered, line_breaks)
+
+
+def load_expanded(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the folders that 'expand' has written into the four raw tables, file by file."""
+    return raw_load.load_expanded(args.source, args.warehouse, args.year, args.quarter)
 
 
 def load_facts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -95,7 +106,9 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def watch_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append typed filings and numbers as sub.txt and num.txt files arrive in quarter folders."""
-    return ingest.ingest_text_folder(args.source, args.warehouse, args.every)
+    stream = ingest.ingest_text_folder(args.source, args.warehouse, args.every, args.prefix)
+    stream.awaitTermination()
+    return ingest.publish_load_status(args.warehouse, ingest.FROM_TEXT_FILES)
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -159,13 +172,14 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 _COMMANDS: dict[Callable, Sequence[str]] = {
     expand: ("source", "warehouse"),
     load_raw: _LOAD,
-    load_folder: ("source", "warehouse", "year", "quarter"),
+    load_folder: ("source", "warehouse", "year", "quarter", "--line-breaks"),
+    load_expanded: _LOAD,
     load_facts: (*_LOAD, "--tickers"),
     load_documents: _LOAD,
     load_csv: ("source", "warehouse"),
     load_json: ("source", "warehouse", "--divisor"),
     watch: ("source", "warehouse", "--every"),
-    watch_files: ("source", "warehouse", "--every"),
+    watch_files: ("source", "warehouse", "--every", "--prefix"),
     check: ("warehouse", "--year", "--quarter"),
     build_facts: ("warehouse", "--year", "--quarter", "--tickers"),
     build_marts: ("warehouse",),

@@ -40,7 +40,7 @@ FACT_FILES = Table(
 REJECTED_LINES = Table("rejected_fact_lines", {**FACT_CSV_LINES.columns, "source_path": "string"})
 
 # The members that a delivery must have, and the columns that facts are made from.
-_SOURCE_COLUMNS = {
+SOURCE_COLUMNS = {
     "sub": ("adsh", "cik", "period", "fy", "fp"),
     "tag": (),
     "num": ("adsh", "tag", "value", "uom"),
@@ -98,7 +98,7 @@ def build_from_archives(
     label = chosen_quarter(year, quarter)
     covered = cache(lambda: quarters_of(deliveries(archives, label)))
     members = ("num", "pre", "sub")
-    with unpack(archives, members, label, requires=_SOURCE_COLUMNS).staged() as unpacked:
+    with unpack(archives, members, label, requires=SOURCE_COLUMNS).staged() as unpacked:
         raw = [unpacked.records(member) for member in members]
         joined = statement_facts(*raw, tickers, ("quarter", "archive_id"))
         facts = _laid_out(joined, one_quarter=label is not None)

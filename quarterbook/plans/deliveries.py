@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,23 @@ def redeliveries(archives: DataFrame) -> DataFrame:
     )
 
 
+def refusals(report: DataFrame, needs: Mapping[str, Mapping[str, Sequence[str]]]) -> DataFrame:
+    """The members in an inspection ``report`` that a ``load`` cannot use, and the ``error``.
+
+    ``needs`` lists for each load the members that it reads and the columns that they must have.
+    """
+    demands = [
+        F.struct(F.lit(load), F.lit(member), F.lit(list(columns)).cast("array<string>"))
+        for load, members in needs.items()
+        for member, columns in members.items()
+    ]
+    asked = report.select("*", F.inline(F.array(*demands)).alias("load", "wanted", "required"))
+    missing = F.nullif(F.array_join(F.array_except("required", "header"), ", "), F.lit(""))
+    error = F.coalesce("error", F.concat(F.lit("lacks required columns: "), missing))
+    refused = asked.where("member = wanted").withColumn("error", error).where("error IS NOT NULL")
+    return refused.select("archive_id", "file_name", "load", "member", "error")
+
+
 def header_drift(report: DataFrame) -> DataFrame:
     """Each header in an inspection ``report`` that is not the declared one, by quarter and member.
 

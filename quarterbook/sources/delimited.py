@@ -60,16 +60,19 @@ def write_quarter_folders(rows: DataFrame, root: str, member: str) -> None:
     Warehouse(rows.sparkSession, root).replace_partitions(table, rows, clustered=True)
 
 
-def scan_quarter(spark: SparkSession, root: str, member: str, year: int, quarter: int) -> DataFrame:
+def scan_quarter(
+    spark: SparkSession, root: str, member: str, year: int, quarter: int, line_breaks: bool = True
+) -> DataFrame:
     """One quarter of a member, by its own header. No other quarter is listed or opened.
 
     The files are either an unpacked data set, ``root/2021q4/num.txt``, or the output of
-    :func:`write_quarter_folders`.
+    :func:`write_quarter_folders`. For ``line_breaks``, see :func:`read_tsv`.
     """
     label = delivery_quarter(year, quarter)
     for path in (f"{root}/{label}/{member}.txt", f"{root}/{member}/quarter={label}"):
         if files.exists(spark, path):
-            return read_tsv(spark, path).withColumn("quarter", F.lit(label))
+            rows = read_tsv(spark, path, line_breaks=line_breaks)
+            return rows.withColumn("quarter", F.lit(label))
     raise FileNotFoundError(f"There are no {member} files for {label} under {root}")
 
 

@@ -13,6 +13,8 @@ from quarterbook.expressions import Expression, as_column
 from quarterbook.functions import empty_to_null
 from quarterbook.session import scratch_folder
 
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 _TASK_BYTES = 128 << 20
 # A stream works off a backlog in batches of this size, so that a stop loses little work.
 _BATCH_BYTES = 256 << 30
@@ -35,6 +37,21 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
+def first_match(spark: SparkSession, pattern: str) -> str | None:
+    """One path that matches a Hadoop glob pattern, if any does."""
+    filesystem, location = _resolve(spark, pattern)
+    found = filesystem.globStatus(location)
+    return found[0].getPath().toString() if found else None
+
+
+def listed_paths(rows: DataFrame) -> DataFrame:
+    """The ``path`` of every file behind ``rows``, including the empty ones that a scan skips."""
+    spark, java = rows.sparkSession, rows.sparkSession._jvm
+    paths = java.java.util.Arrays.asList(rows._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` in full, with the scheme and the working folder that Spark would assume for it."""
     filesystem, location = _resolve(spark, path)

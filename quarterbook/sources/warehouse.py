@@ -101,8 +101,11 @@ class Warehouse:
         labels = [label for label in quarters if re.fullmatch("[0-9]{4}q[1-4]", label)]
         wanted = {"quarter": "{" + ",".join(labels) + "}"}
         folders = "/".join(f"{name}={wanted.get(name, '*')}" for name in table.partition_by)
-        found = files.glob(self.spark, f"{self.path(table)}/{folders}/part-*")
-        return {path.rpartition("/")[0]: path for path in found}
+        return {
+            folder: path
+            for folder in files.glob(self.spark, f"{self.path(table)}/{folders}")
+            if (path := files.first_match(self.spark, f"{folder}/part-*"))
+        }
 
     def _write(self, table: Table, rows: DataFrame, clustered: bool, **how: str) -> None:
         rows = table.conform(rows)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +15,12 @@ from quarterbook.operators.columns import empty_strings_to_null
 from quarterbook.operators.reshape import union_tables
 from quarterbook.schemas import MEMBER_COLUMNS
 from quarterbook.session import concurrently
-from quarterbook.sources.archives import Unpacked, unpack
-from quarterbook.sources.delimited import TSV_OPTIONS
-from quarterbook.sources.files import quarter_of_path, stream_reader
+from quarterbook.sources.archives import Unpacked, unpack, unpack_files
+from quarterbook.sources.files import stream_reader
+from quarterbook.sources.member_files import watch_member_files
 from quarterbook.sources.table import Table, text_columns
 from quarterbook.sources.warehouse import Warehouse
-from quarterbook.streaming.running import await_all, start
+from quarterbook.streaming.running import start
 
 _TYPED_COLUMNS = {
     "sub": {
@@ -36,23 +35,45 @@ _TYPED_COLUMNS = {
         "unit_of_measure": "string",
     },
 }
-# The tables that are fed by loose files.
+# The tables that are fed by raw Parquet files.
 FILE_TABLES = {
     member: Table(f"typed_{member}", columns, ("quarter",)).with_columns(
         source_file="string", quarter="string"
     )
     for member, columns in _TYPED_COLUMNS.items()
 }
-# The tables that are fed by ZIP deliveries. Each batch owns its part, so a replay replaces it.
-ARCHIVE_TABLES = {
-    member: replace(
-        table, name=member.upper(), folder=f"landed/{member}", partition_by=("batch_id", "quarter")
-    ).with_columns(archive_id="bigint", batch_id="bigint")
-    for member, table in FILE_TABLES.items()
-}
-INGEST_LOG = replace(delivery_log("ingest"), partition_by=("batch_id",)).with_columns(
-    batch_id="bigint"
-)
+
+
+@dataclass(frozen=True)
+class Landing:
+    """A stream's ``name``, its ``tables`` SUB and NUM by member, and its ``log`` of all members.
+
+    Each batch owns its part of the three, so a replay replaces it.
+    """
+
+    name: str
+    tables: dict[str, Table]
+    log: Table
+
+    @classmethod
+    def at(cls, name: str, folder: str, job: str) -> Landing:
+        """The tables in ``folder``, with the log of ``job``."""
+        origin = {"archive_id": "bigint", "batch_id": "bigint"}
+        tables = {
+            member: Table(
+                member.upper(),
+                {**table.columns, **origin},
+                ("batch_id", "quarter"),
+                folder=f"{folder}/{member}",
+            )
+            for member, table in FILE_TABLES.items()
+        }
+        log = replace(delivery_log(job), partition_by=("batch_id",))
+        return cls(name, tables, log.with_columns(batch_id="bigint"))
+
+
+FROM_ARCHIVES = Landing.at("archives", "landed", "ingest")
+FROM_TEXT_FILES = Landing.at("text_files", "landed_files", "file_ingest")
 
 
 def typed_rows(raw: DataFrame, member: str) -> DataFrame:
@@ -73,18 +94,6 @@ def typed_rows(raw: DataFrame, member: str) -> DataFrame:
     return empty_strings_to_null(raw).withColumns(typed)
 
 
-def watch_tsv_files(spark: SparkSession, folder: str, member: str) -> DataFrame:
-    """A stream of the ``*<member>.txt`` files in the quarter folders below ``folder``.
-
-    A file whose header is not the declared one stops the stream rather than fill wrong columns.
-    """
-    schema = Table(member, text_columns(*MEMBER_COLUMNS[member])).schema
-    reader = stream_reader(spark, schema).options(**TSV_OPTIONS, enforceSchema=False)
-    rows = reader.csv(folder, recursiveFileLookup=True, pathGlobFilter=f"*{member}.txt")
-    path = F.col("_metadata.file_path")
-    return rows.withColumns({"source_file": path, "quarter": quarter_of_path(path)})
-
-
 def watch_parquet_files(spark: SparkSession, folder: str, member: str, pattern: str) -> DataFrame:
     """A stream of a member's raw Parquet files below ``folder`` whose name fits ``pattern``."""
     schema = Table(member, text_columns(*MEMBER_COLUMNS[member], "quarter")).schema
@@ -103,23 +112,6 @@ def ingest_files(
     return start(sink, warehouse, table.name, every)
 
 
-def ingest_text_folder(folder: str, warehouse: Warehouse, every: str | None = None) -> DataFrame:
-    """Run the streams of both members on one folder, and return :func:`file_status` at the end."""
-    await_all(
-        ingest_files(watch_tsv_files(warehouse.spark, folder, member), member, warehouse, every)
-        for member in FILE_TABLES
-    )
-    return file_status({table.name: warehouse.read(table) for table in FILE_TABLES.values()})
-
-
-def file_status(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """How many files and rows have landed in each of the tables that loose files feed."""
-    stacked = union_tables(tables, include=["source_file"], source_column="table_name")
-    return stacked.groupBy("table_name").agg(
-        F.count_distinct("source_file").alias("file_count"), F.count("*").alias("row_count")
-    )
-
-
 def ingest_archives(
     arriving: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -127,36 +119,68 @@ def ingest_archives(
 
     Every member, loaded or refused, gets a row in ``ingest_log``.
     """
-    writer = unpack(arriving, ARCHIVE_TABLES).rows.writeStream
-    return start(writer.foreachBatch(partial(_land, warehouse)), warehouse, "archives", every)
+    return _ingest(unpack(arriving, FROM_ARCHIVES.tables), FROM_ARCHIVES, warehouse, every)
+
+
+def ingest_text_folder(
+    folder: str, warehouse: Warehouse, every: str | None = None, prefix: str = ""
+) -> StreamingQuery:
+    """Append each readable ``sub.txt`` and ``num.txt`` that arrives in the quarter folders.
+
+    A file is read by its own header and loads whole or not at all; ``file_ingest_log`` says which,
+    and why. Files of other names are ignored, unless the glob ``prefix`` matches their start.
+    """
+    arriving = watch_member_files(warehouse.spark, folder, FROM_TEXT_FILES.tables, prefix)
+    unpacked = unpack_files(arriving, FROM_TEXT_FILES.tables)
+    return _ingest(unpacked, FROM_TEXT_FILES, warehouse, every)
+
+
+def _ingest(
+    arriving: Unpacked, landing: Landing, warehouse: Warehouse, every: str | None
+) -> StreamingQuery:
+    writer = arriving.rows.writeStream.foreachBatch(partial(_land, landing, warehouse))
+    return start(writer, warehouse, landing.name, every)
 
 
-def _land(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+def _land(landing: Landing, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     source_file = F.coalesce("source_path", "file_name")
     with Unpacked(batch).staged() as unpacked:
 
         def append(member: str) -> None:
             rows = unpacked.records(member).withColumn("source_file", source_file)
-            part = ARCHIVE_TABLES[member].part(batch_id)
+            part = landing.tables[member].part(batch_id)
             warehouse.replace(part, typed_rows(rows, member), clustered=True)
 
-        concurrently(batch.sparkSession, *(partial(append, member) for member in ARCHIVE_TABLES))
+        concurrently(batch.sparkSession, *(partial(append, member) for member in landing.tables))
         # The log comes last: a batch counts as landed once its log is complete.
-        warehouse.replace(INGEST_LOG.part(batch_id), unpacked.report())
+        warehouse.replace(landing.log.part(batch_id), unpacked.report())
+
+
+def read_landed(warehouse: Warehouse, landing: Landing = FROM_ARCHIVES) -> DataFrame:
+    """The finished batches of SUB and NUM, stacked, with each row's ``table_name``."""
+    tables = {table.name: warehouse.read(table) for table in landing.tables.values()}
+    return _finished(union_tables(tables, source_column="table_name"), warehouse, landing)
 
 
-def read_landed(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The finished batches of one of ``ARCHIVE_TABLES`` or of the ingest log."""
-    last_finished = max(warehouse.finished_parts(INGEST_LOG), default=-1)
-    return warehouse.read(table).where(F.col("batch_id") <= last_finished)
+def read_log(warehouse: Warehouse, landing: Landing = FROM_ARCHIVES) -> DataFrame:
+    """Each member of the finished batches, with its ``row_count`` or its ``error``."""
+    return _finished(warehouse.read(landing.log), warehouse, landing)
 
 
-def publish_load_status(warehouse: Warehouse) -> DataFrame:
-    """Publish the view ``load_status``: what has landed in SUB and NUM for each quarter."""
-    loaded = read_landed(warehouse, INGEST_LOG).where("error IS NULL")
-    status = loaded.groupBy(F.upper("member").alias("table_name"), "quarter").agg(
-        F.count("*").alias("file_count"),
-        F.sum("row_count").alias("row_count"),
-        F.max("landed_at").alias("last_landed_at"),
+def _finished(rows: DataFrame, warehouse: Warehouse, landing: Landing) -> DataFrame:
+    return rows.where(F.col("batch_id") <= max(warehouse.finished_parts(landing.log), default=-1))
+
+
+def publish_load_status(warehouse: Warehouse, landing: Landing = FROM_ARCHIVES) -> DataFrame:
+    """Publish the view ``load_status``: what has landed in SUB and NUM for each quarter.
+
+    The files come from the log. The rows are counted in the tables, so a lost write shows.
+    """
+    key = ["table_name", "quarter"]
+    loaded = read_log(warehouse, landing).where("error IS NULL")
+    files = loaded.groupBy(F.upper("member").alias("table_name"), "quarter").agg(
+        F.count("*").alias("file_count"), F.max("landed_at").alias("last_landed_at")
     )
-    return warehouse.materialize(status, "load_status", "view")
+    status = files.join(read_landed(warehouse, landing).groupBy(key).count(), key, "left")
+    columns = [*key, "file_count", "coalesce(count, 0) AS row_count", "last_landed_at"]
+    return warehouse.materialize(status.selectExpr(*columns), "load_status", "view")

@@ -1,9 +1,7 @@
-"""Starting streams against a warehouse, and waiting for them."""
+"""Starting streams against a warehouse."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quarterbook.sources.warehouse import Warehouse
@@ -16,15 +14,3 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = f"{warehouse.root}/checkpoints/{name}"
     return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
-
-
-def await_all(streams: Iterable[StreamingQuery]) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
-    running = []
-    try:
-        running.extend(streams)
-        while running:
-            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
-    finally:
-        for stream in running:
-            stream.stop()

@@ -50,9 +50,10 @@ def read_member(delivery: dict, name: str) -> tuple[tuple[str, ...], list[list[s
     try:
         content = zipfile.ZipFile(io.BytesIO(delivery["content"])).read(f"{name}.txt")
         text = io.StringIO(content.decode("utf-8-sig"), newline="")
-        header, *records = csv.reader(text, delimiter="\t")
-    except (zipfile.BadZipFile, KeyError, ValueError):
+        header, *lines = csv.reader(text, delimiter="\t", strict=True)
+    except (zipfile.BadZipFile, KeyError, ValueError, csv.Error):
         return None
+    records = [fields for fields in lines if fields]
     if any(len(record) != len(header) for record in records) or not quarter_of(delivery):
         return None
     return tuple(column.strip(" ").lower() for column in header), records

@@ -267,6 +267,8 @@ MESSY_DELIVERIES = [
         '3\tAssets\ta1\t""\t5" wide\r\n'
         "4\tAssets\ta1\tNA\tnull".encode(),
     ),
+    delivery(19, num=MEMBERS["num.txt"].replace(b"USD", b'"open', 1)),
+    delivery(20, pre=MEMBERS["pre.txt"].replace(b"IS\n", b"IS\n\n") + b"\r\n"),
 ]
 
 MESSY_FACT_LINES = [

@@ -79,7 +79,9 @@ def test_unpacked_files_are_loaded_and_watched(run, inbox, warehouse):
     (inbox / "2021q4" / "num.txt").write_bytes(samples.tsv(samples.NUM, NUM_COLUMNS))
     report = ["NUM|true|10", "PRE|false|0", "SUB|true|3", "TAG|false|0"]
     assert run("load-folder", inbox, warehouse.root, 2021, 4) == report
-    assert run("watch-files", inbox, warehouse.root) == ["typed_num|1|10", "typed_sub|1|3"]
+    assert run("load-folder", inbox, warehouse.root, 2021, 4, "--no-line-breaks") == report
+    landed = [line.rpartition("|")[0] for line in run("watch-files", inbox, warehouse.root)]
+    assert landed == ["NUM|2021q4|1|10", "SUB|2021q4|1|3"]
 
 
 def test_fact_commands(run, inbox, warehouse):
@@ -96,6 +98,8 @@ def test_document_commands(run, inbox, warehouse):
 
 def test_landing_commands(run, inbox, warehouse):
     assert len(run("expand", inbox, warehouse.root)) == 4
+    report = ["NUM|true|10", "PRE|true|8", "SUB|true|3", "TAG|true|1"]
+    assert run("load-folder", f"{warehouse.root}/expanded", warehouse.root, 2021, 4) == report
     landed = [line.rpartition("|")[0] for line in run("watch", inbox, warehouse.root)]
     assert landed == ["NUM|2021q4|1|10", "SUB|2021q4|1|3"]
 

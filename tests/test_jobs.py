@@ -77,6 +77,21 @@ def test_loading_one_raw_quarter_replaces_it_alone(spark, warehouse):
     assert counts(warehouse.read(raw_load.RAW_TABLES["pre"]), "archive_id") == [(1, 8)]
 
 
+def test_expanded_deliveries_load_like_their_archives(spark, warehouse, tmp_path):
+    emptied = delivery(30, sub=b"", tag=None, num=None, pre=None)
+    opening = [row for row in samples.MESSY_DELIVERIES if not 4 <= row["archive_id"] <= 11]
+    rows = input_frame(spark, "archives", [*opening, emptied])
+    from_files = Warehouse(spark, str(tmp_path / "from files"))
+    raw_load.expand_archives(rows, from_files)
+    folder = raw_load.expanded_folder(from_files)
+    assert counts(raw_load.load_expanded(folder, from_files, 2022, 1), "archive_id") == [(3, 4)]
+    assert_rows(raw_load.load_expanded(folder, from_files), raw_load.load_archives(rows, warehouse))
+    for table in raw_load.RAW_TABLES.values():
+        assert_rows(from_files.read(table), warehouse.read(table))
+    stored = raw_load.stored_counts(from_files).where("archive_id = 1").drop("archive_id")
+    assert_rows(stored, [("SUB", 3, 0, 0), ("TAG", 1, 0, 1), ("NUM", 10, 8, 5), ("PRE", 8, 0, 3)])
+
+
 def test_an_unpacked_quarter_loads_past_a_bad_table(spark, warehouse, tmp_path):
     (tmp_path / "2021q4").mkdir()
     members = {

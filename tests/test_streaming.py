@@ -14,6 +14,7 @@ from quarterbook.queries import streams_sql
 from quarterbook.schemas import NUM_COLUMNS, SUB_COLUMNS
 from quarterbook.sources.archives import read_archive_files
 from quarterbook.sources.inputs import stream_table
+from quarterbook.sources.member_files import watch_member_files
 from quarterbook.sources.warehouse import Warehouse
 from quarterbook.streaming import ingest, running
 from quarterbook.streaming.latest_filings import latest_filings, track_latest_filings
@@ -87,12 +88,18 @@ def test_each_delivery_lands_once(spark, warehouse, tmp_path, monkeypatch):
         run_with_one_crash(monkeypatch, start)
     status = ingest.publish_load_status(warehouse).drop("last_landed_at")
     assert_rows(status, [("SUB", "2021q4", 3, 9), ("NUM", "2021q4", 2, 20)])
-    sub, num = (ingest.read_landed(warehouse, table) for table in ingest.ARCHIVE_TABLES.values())
+    landed = ingest.read_landed(warehouse)
+    sub, num = (landed.where(landed.table_name == name) for name in ("SUB", "NUM"))
     assert (sub.count(), num.count(), num.where("value IS NULL").count()) == (9, 20, 4)
     gamma = sub.where("adsh = 'a3'").select("period", "source_file", "quarter")
     sources = [f"file:{tmp_path}/inbox/{archive_id}/2021q4.zip" for archive_id in (1, 2, 3)]
     assert_rows(gamma, [(date(2021, 1, 1), source, "2021q4") for source in sources])
-    assert ingest.read_landed(warehouse, ingest.INGEST_LOG).where("error IS NOT NULL").count() == 3
+    assert ingest.read_log(warehouse).where("error IS NOT NULL").count() == 3
+
+    lost = ingest.FROM_ARCHIVES.tables["num"].part(1)
+    warehouse.replace(lost, lost.empty(spark))
+    status = ingest.publish_load_status(warehouse).drop("last_landed_at")
+    assert_rows(status, [("SUB", "2021q4", 3, 9), ("NUM", "2021q4", 2, 10)])
 
 
 def test_a_restart_loads_only_new_matching_files(spark, warehouse, messy_dir, tmp_path):
@@ -119,25 +126,37 @@ def test_a_restart_loads_only_new_matching_files(spark, warehouse, messy_dir, tm
     )
 
 
-def test_text_files_land_by_quarter_folder_until_a_header_drifts(spark, warehouse, tmp_path):
-    inbox = tmp_path / "inbox" / "2020q1"
-    inbox.mkdir(parents=True)
-
-    def run(member: str):
-        arriving = ingest.watch_tsv_files(spark, str(inbox.parent), member)
-        ingest.ingest_files(arriving, member, warehouse).awaitTermination()
-        return warehouse.read(ingest.FILE_TABLES[member])
-
-    (inbox / "sub.txt").write_bytes(samples.tsv(samples.SUB, SUB_COLUMNS))
-    for name in ("num.txt", "late-num.txt"):
-        (inbox / name).write_bytes(samples.tsv(samples.NUM, NUM_COLUMNS))
-    tables = {member: run(member) for member in ("sub", "num")}
-    assert_rows(ingest.file_status(tables), [("sub", 1, 3), ("num", 2, 20)])
-    assert_rows(tables["sub"].select("quarter").distinct(), [("2020q1",)])
-    (inbox / "drifted-num.txt").write_bytes(samples.tsv(samples.NUM, NUM_COLUMNS[::-1]))
-    with pytest.raises(StreamingQueryException):
-        run("num")
-    assert warehouse.read(ingest.FILE_TABLES["num"]).count() == 20
+def test_text_files_land_by_their_own_headers_past_refused_ones(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def start():
+        return ingest.ingest_text_folder(str(tmp_path / "inbox"), warehouse, prefix="{,late-}")
+
+    numbers = samples.tsv(samples.NUM, NUM_COLUMNS)
+    waves = [
+        {"2020q1/sub.txt": samples.MEMBERS["sub.txt"], "2020q1/num.txt": numbers},
+        {
+            "2020q1/7/num.txt": samples.tsv(samples.NUM, ["value", "uom", "tag", "adsh"]),
+            "2020q1/8/num.txt": numbers + b"short\n",
+            "2020q1/late-num.txt": numbers,
+            "2020q1/other-num.txt": numbers,
+            "misplaced/sub.txt": samples.MEMBERS["sub.txt"],
+        },
+    ]
+    for wave in waves:
+        for name, content in wave.items():
+            path = tmp_path / "inbox" / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(content)
+        run_with_one_crash(monkeypatch, start)
+    status = ingest.publish_load_status(warehouse, ingest.FROM_TEXT_FILES).drop("last_landed_at")
+    assert_rows(status, [("SUB", "2020q1", 1, 3), ("NUM", "2020q1", 3, 30)])
+    reordered = ingest.read_landed(warehouse, ingest.FROM_TEXT_FILES).where("archive_id = 7")
+    expected = [(row["adsh"], None, brute_force.number(row["value"])) for row in samples.NUM]
+    assert_rows(reordered.select("adsh", "data_date", "value"), expected)
+    refused = ingest.read_log(warehouse, ingest.FROM_TEXT_FILES).where("error IS NOT NULL")
+    names = refused.selectExpr("substring_index(source_path, '/inbox/', -1)")
+    assert_rows(names, [("2020q1/8/num.txt",), ("misplaced/sub.txt",)])
 
 
 @pytest.mark.parametrize("kind", ["zip", "txt", "parquet", "table"])
@@ -145,7 +164,7 @@ def test_a_late_file_loads_however_old_its_timestamp(spark, warehouse, tmp_path,
     inbox = tmp_path / "raw_sub.parquet"
     watch = {
         "zip": lambda: read_archive_files(spark, str(inbox), streaming=True),
-        "txt": lambda: ingest.watch_tsv_files(spark, str(inbox), "sub"),
+        "txt": lambda: watch_member_files(spark, str(inbox), ["sub"], prefix="*"),
         "parquet": lambda: ingest.watch_parquet_files(spark, str(inbox), "sub", "*"),
         "table": lambda: stream_table(spark, str(tmp_path), "raw_sub"),
     }[kind]
@@ -160,12 +179,3 @@ def test_a_late_file_loads_however_old_its_timestamp(spark, warehouse, tmp_path,
         sink = watch().writeStream.option("path", str(tmp_path / "seen"))
         running.start(sink, warehouse, "seen", every=None).awaitTermination()
     assert spark.read.parquet(str(tmp_path / "seen")).count() == 2
-
-
-def test_a_failing_stream_stops_the_one_that_runs_beside_it(spark, warehouse, tmp_path):
-    inbox = tmp_path / "inbox" / "2020q1"
-    inbox.mkdir(parents=True)
-    (inbox / "num.txt").write_bytes(samples.tsv(samples.NUM, NUM_COLUMNS[::-1]))
-    with pytest.raises(StreamingQueryException):
-        ingest.ingest_text_folder(str(inbox.parent), warehouse, every="1 second")
-    assert not spark.streams.active
