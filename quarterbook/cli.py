@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.jobs import document_load, fact_load, marts, publish, raw_checks, raw_load
 from quarterbook.operators.summaries import row_counts
 from quarterbook.plans import explore
-from quarterbook.quarters import chosen_quarter, period_bounds
+from quarterbook.quarters import chosen_quarter, in_quarter, period_bounds
 from quarterbook.queries import all_queries
 from quarterbook.session import build_session
 from quarterbook.sources.archives import read_archive_files
@@ -86,8 +86,23 @@ def load_documents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def load_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace the fact tables by statement CSV files, setting bad lines aside."""
-    outcome = fact_load.load_csv_lines(read_fact_lines(spark, args.source), args.warehouse)
-    return outcome.groupBy("table_name", "rejected").count()
+    lines = read_fact_lines(spark, args.source, bool(args.line_breaks))
+    return fact_load.load_csv_lines(lines, args.warehouse).groupBy("table_name", "rejected").count()
+
+
+def export_facts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the facts of the raw tables as eight-column CSV files, by quarter and statement."""
+    raw = raw_load.read_raw(args.warehouse, "num", "pre", "sub")
+    tickers, label = read_tickers(spark, args.tickers), chosen_quarter(args.year, args.quarter)
+    fact_load.export_facts(*raw, tickers, args.warehouse, args.year, args.quarter)
+    exported = in_quarter(args.warehouse.read(fact_load.FACT_EXPORTS), label)
+    return exported.groupBy("table_name", "quarter").count()
+
+
+def load_exports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replace the facts of the exported quarters by what their files hold."""
+    facts = fact_load.load_exports(args.warehouse, args.year, args.quarter)
+    return facts.groupBy("table_name", "quarter").count()
 
 
 def load_json(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -176,7 +191,9 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     load_expanded: _LOAD,
     load_facts: (*_LOAD, "--tickers"),
     load_documents: _LOAD,
-    load_csv: ("source", "warehouse"),
+    load_csv: ("source", "warehouse", "--line-breaks"),
+    export_facts: ("warehouse", "--year", "--quarter", "--tickers"),
+    load_exports: ("warehouse", "--year", "--quarter"),
     load_json: ("source", "warehouse", "--divisor"),
     watch: ("source", "warehouse", "--every"),
     watch_files: ("source", "warehouse", "--every", "--prefix"),

@@ -5,9 +5,10 @@ The three are parts of one dataset, so a single pass over the facts writes them
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.expressions import translate
@@ -20,14 +21,19 @@ from quarterbook.schemas import FACT_CSV_LINES, STATEMENT_TABLES
 from quarterbook.session import concurrently
 from quarterbook.sources.archives import deliveries, unpack
 from quarterbook.sources.delimited import CSV_OPTIONS
-from quarterbook.sources.fact_csv import FACT_COLUMNS, parse_fact_lines
-from quarterbook.sources.files import spread
+from quarterbook.sources.fact_csv import (
+    FACT_COLUMNS,
+    ORIGIN_COLUMNS,
+    parse_fact_lines,
+    read_fact_lines,
+)
+from quarterbook.sources.files import exists, spread, staged
 from quarterbook.sources.table import Table
 from quarterbook.sources.warehouse import Warehouse
 
 # A fact is traced to its delivery by archive_id, or to its line of a CSV file by line_id.
 FACTS = Table("facts", FACT_COLUMNS, ("table_name", "quarter")).with_columns(
-    archive_id="bigint", line_id="bigint", table_name="string", quarter="string"
+    **ORIGIN_COLUMNS, line_id="bigint", table_name="string", quarter="string"
 )
 FACT_TABLES = {name: FACTS.part(name) for name in STATEMENT_TABLES.values()}
 FACT_FILES = Table(
@@ -36,8 +42,16 @@ FACT_FILES = Table(
     ("quarter", "table_name"),
     format="csv",
     options={**CSV_OPTIONS, "mode": "FAILFAST"},
-).with_columns(archive_id="bigint", quarter="string", table_name="string")
+).with_columns(**ORIGIN_COLUMNS, quarter="string", table_name="string")
+# The eight fields alone, for readers that load by position, in files of some 15 MB.
+FACT_EXPORTS = replace(
+    FACT_FILES,
+    name="fact_exports",
+    columns={**FACT_COLUMNS, "quarter": "string", "table_name": "string"},
+    options={**CSV_OPTIONS, "maxRecordsPerFile": "200000"},
+)
 REJECTED_LINES = Table("rejected_fact_lines", {**FACT_CSV_LINES.columns, "source_path": "string"})
+REJECTED_EXPORTS = replace(REJECTED_LINES, name="rejected_export_lines", partition_by=("quarter",))
 
 # The members that a delivery must have, and the columns that facts are made from.
 SOURCE_COLUMNS = {
@@ -118,19 +132,64 @@ def load_csv_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     Every line but a header ends up either in the table that it names or, with its file, number
     and text, in ``rejected_fact_lines``. Returns both kinds, told apart by ``rejected``.
     """
-    parsed = parse_fact_lines(spread(lines, "table_name", "quarter", "line_id"))
-    loadable = ~F.col("rejected") & F.col("table_name").isin(*FACT_TABLES).eqNullSafe(True)
-    concurrently(
-        warehouse.spark,
-        partial(warehouse.replace, FACTS, parsed.where(loadable), clustered=True),
-        partial(warehouse.replace, REJECTED_LINES, parsed.where(~loadable)),
-    )
+    with staged(_parsed(spread(lines, "table_name", "quarter", "line_id"))) as parsed:
+        concurrently(
+            warehouse.spark,
+            partial(warehouse.replace, FACTS, parsed.where(_is_loadable()), clustered=True),
+            partial(warehouse.replace, REJECTED_LINES, parsed.where(~_is_loadable())),
+        )
     loaded = warehouse.read(FACTS).withColumn("rejected", F.lit(False))
     rejected = warehouse.read(REJECTED_LINES).withColumn("rejected", F.lit(True))
     outcome = loaded.unionByName(rejected, allowMissingColumns=True)
     return outcome.select("line_id", "table_name", "rejected", *FACT_COLUMNS)
 
 
+def export_facts(
+    num: DataFrame,
+    pre: DataFrame,
+    sub: DataFrame,
+    tickers: DataFrame | None,
+    warehouse: Warehouse,
+    year: int | None = None,
+    quarter: int | None = None,
+) -> None:
+    """Replace the eight-column CSV files of all delivered quarters, or of one."""
+    label = chosen_quarter(year, quarter)
+    num, pre, sub = (in_quarter(raw, label) for raw in (num, pre, sub))
+    facts = _laid_out(statement_facts(num, pre, sub, tickers), one_quarter=label is not None)
+    warehouse.replace_quarters(FACT_EXPORTS, facts, partial(quarters_of, num), clustered=True)
+
+
+def load_exports(
+    warehouse: Warehouse, year: int | None = None, quarter: int | None = None
+) -> DataFrame:
+    """Replace the facts of all exported quarters, or of one, by their files, and return them.
+
+    Records are read by position. Bad ones go to ``rejected_export_lines`` and hold up no other.
+    """
+    spark, label = warehouse.spark, chosen_quarter(year, quarter)
+    folder = warehouse.path(FACT_EXPORTS.part(label) if label else FACT_EXPORTS)
+    quarters = [label] if label else warehouse.parts(FACT_EXPORTS)
+    if exists(spark, folder):
+        with staged(_parsed(read_fact_lines(spark, folder, line_breaks=True))) as parsed:
+            store = partial(warehouse.replace_quarters, covered=lambda: quarters, clustered=True)
+            concurrently(
+                spark,
+                partial(store, FACTS, parsed.where(_is_loadable())),
+                partial(store, REJECTED_EXPORTS, parsed.where(~_is_loadable())),
+            )
+    return in_quarter(read_facts(warehouse), label)
+
+
+def _is_loadable() -> Column:
+    return ~F.col("rejected") & F.col("table_name").isin(*FACT_TABLES).eqNullSafe(True)
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    """The parsed lines, of which only those that do not load keep their text."""
+    return parse_fact_lines(lines).withColumn("line", F.when(~_is_loadable(), F.col("line")))
+
+
 def publish_staging_views(warehouse: Warehouse) -> DataFrame:
     """Publish ``stg_<table>`` over each stored fact table, and return the three views stacked."""
     views = {

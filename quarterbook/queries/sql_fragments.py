@@ -83,3 +83,7 @@ FACTS = f"""(
     LEFT JOIN tickers t ON {company("t.cik")} = {company("s.cik")}
     WHERE upper(p.stmt) IN ('BS', 'IS', 'CF')
       AND n.quarter <> '' AND n.adsh <> '' AND n.tag <> '')"""
+
+# The name of the fact table for the statement ``stmt``.
+FACT_TABLE = """(CASE stmt
+    WHEN 'BS' THEN 'balance_sheet' WHEN 'IS' THEN 'income_statement' ELSE 'cash_flow' END)"""

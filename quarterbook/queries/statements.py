@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.jobs import fact_load, marts
-from quarterbook.sources.fact_csv import FACT_COLUMNS
+from quarterbook.sources.fact_csv import FACT_COLUMNS, ORIGIN_COLUMNS
 from quarterbook.sources.inputs import read_table, read_tables
 from quarterbook.sources.warehouse import Warehouse
 
@@ -43,6 +43,20 @@ def archives_to_fact_tables(
     return facts.select("archive_id", "stmt", *FACT_COLUMNS)
 
 
+def export_and_reload_facts(
+    spark: SparkSession, data_dir: str, year: int | None = None, quarter: int | None = None
+) -> DataFrame:
+    """Hand all facts over as eight-column CSV files, and load the typed tables from those alone.
+
+    Returns the loaded rows, one for each fact. Numbers come back exactly, and text as it was.
+    """
+    inputs = read_tables(spark, data_dir, *_RAW, "tickers")
+    warehouse = Warehouse.scratch(spark, "facts")
+    fact_load.export_facts(*inputs, warehouse, year, quarter)
+    loaded = fact_load.load_exports(warehouse, year, quarter)
+    return loaded.select("quarter", "table_name", *FACT_COLUMNS)
+
+
 def load_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load statement CSV lines into the typed fact tables, keeping the bad lines apart.
 
@@ -62,7 +76,7 @@ def stage_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "facts")
     fact_load.load_csv_lines(read_table(spark, data_dir, "fact_csv_lines"), warehouse)
     staged = fact_load.publish_staging_views(warehouse)
-    return staged.select("line_id", *staged.drop("line_id", "archive_id", "quarter").columns)
+    return staged.select("line_id", *staged.drop("line_id", "quarter", *ORIGIN_COLUMNS).columns)
 
 
 def _built(mart: marts.Mart, spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from quarterbook.queries.sql_fragments import CURRENT_FIGURES, FACTS, integer, money
+from quarterbook.queries.sql_fragments import CURRENT_FIGURES, FACT_TABLE, FACTS, integer, money
 
 
 def _amounts(**tags: str) -> str:
@@ -69,3 +69,9 @@ SELECT * EXCLUDE (filed_date) FROM candidates
 QUALIFY row_number() OVER (
     PARTITION BY cik, filing_date ORDER BY filed_date DESC NULLS LAST, adsh DESC) = 1
 """
+
+EXPORT_AND_RELOAD_FACTS = f"""
+SELECT quarter, {FACT_TABLE} AS table_name,
+       ticker, cik, filing_date, fiscal_year, fiscal_period, tag, value, unit
+FROM {FACTS}
+"""

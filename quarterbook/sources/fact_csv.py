@@ -1,4 +1,4 @@
-"""Statement CSV files from other systems, parsed line by line so that bad lines can be kept apart.
+"""Statement CSV files, parsed line by line so that bad lines can be kept apart.
 
 Spark's CSV reader pads short lines, accepts an unclosed quote and checks only the columns that a
 query happens to use, so it cannot say reliably which lines are bad.
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.expressions import any_of, once
 from quarterbook.functions import empty_to_null, parse_integer, parse_iso_date, parse_number
-from quarterbook.operators.ordering import SortedGroups, row_number
+from quarterbook.operators.ordering import SortedGroups, row_number, running_max
 from quarterbook.schemas import STATEMENT_TABLES
 from quarterbook.sources.files import quarter_of_path
 
@@ -26,31 +26,49 @@ FACT_COLUMNS = {
     "value": "double",
     "unit": "string",
 }
-_READERS = {"filing_date": parse_iso_date, "fiscal_year": parse_integer, "value": parse_number}
+# What the files of the fact job add to those fields. Their header tells them from any other file.
+ORIGIN_COLUMNS = {"company_name": "string", "archive_id": "bigint"}
+_HEADER_WITH_ORIGIN = ",".join([*FACT_COLUMNS, *ORIGIN_COLUMNS])
+_READERS = {
+    "filing_date": parse_iso_date,
+    "fiscal_year": parse_integer,
+    "value": parse_number,
+    "archive_id": lambda name: F.col(name).try_cast("bigint"),
+}
 
 # One field: quoted with inner quotes doubled, or plain up to the next comma.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+# One record with its line end: fields that may span lines if quoted, or else one broken line.
+_SPANNING_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
+_RECORD = rf"\G(?!\z)({_SPANNING_FIELD}(?:,{_SPANNING_FIELD})*+|[^\r\n]*+)(?:\r\n?|\n|\z)"
 
 
-def read_fact_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_fact_lines(spark: SparkSession, folder: str, line_breaks: bool = False) -> DataFrame:
     """The numbered lines of the CSV files below ``folder``.
 
-    A file's path names its quarter and table, as in ``2021q4/fact_tables/cash_flow.csv``.
+    A file's path names its quarter and table, as in ``2021q4/fact_tables/cash_flow.csv``. If quoted
+    fields may hold ``line_breaks``, a "line" is a whole record, and each file is one task's work.
     """
-    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    path = F.col("_metadata.file_path")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+    text, path = reader.text(folder, wholetext=line_breaks), F.col("_metadata.file_path")
     tables = "|".join(STATEMENT_TABLES.values())
     lines = text.select(
-        F.monotonically_increasing_id().alias("line_id"),
         F.xxhash64(path).alias("file_id"),
         path.alias("source_path"),
         quarter_of_path(path).alias("quarter"),
         F.regexp_extract(path, rf".*[/=]({tables})[./]", 1).alias("table_name"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").startswith(_HEADER_WITH_ORIGIN).alias("has_origin"),
         F.col("value").alias("line"),
     )
-    in_file = SortedGroups.of(lines, "file_id", ["block", "line_id"])
-    return in_file.with_columns(line_no=row_number()).rows().drop("block")
+    line_id = F.monotonically_increasing_id()
+    if line_breaks:
+        records = F.posexplode(F.regexp_extract_all("line", F.lit(_RECORD), 1))
+        split = lines.select(*lines.drop("block", "line").columns, records.alias("line_no", "line"))
+        return split.withColumns({"line_id": line_id, "line_no": F.col("line_no") + 1})
+    in_file = SortedGroups.of(lines.withColumn("line_id", line_id), "file_id", ["block", "line_id"])
+    numbered = in_file.with_columns(line_no=row_number(), has_origin=running_max("has_origin"))
+    return numbered.rows().drop("block")
 
 
 def _split(line: Column) -> Column:
@@ -69,19 +87,23 @@ def parse_fact_lines(lines: DataFrame) -> DataFrame:
     """Add the typed fact columns and ``rejected`` to every line but each file's header.
 
     An empty field is null. A line is rejected, with all fact columns null, if its quoting or its
-    number of fields is wrong, or a date, year or value cannot be read.
+    number of fields is wrong, or a date, year or value cannot be read. Only a line that is marked
+    ``has_origin`` has the two further fields of ``ORIGIN_COLUMNS``.
     """
+    names = [*FACT_COLUMNS, *ORIGIN_COLUMNS]
     split = lines.where("line_no != 1").withColumn("_fields", once(_split(F.col("line"))))
     texts = {
         name: empty_to_null(_unquote(F.get("_fields", position)))
-        for position, name in enumerate(FACT_COLUMNS)
+        for position, name in enumerate(names)
     }
     values = F.struct(*(read(name).alias(name) for name, read in _READERS.items()))
     parsed = split.withColumns(texts).withColumn("_typed", once(values))
 
-    misshapen = ~F.array_size("_fields").eqNullSafe(len(FACT_COLUMNS))
+    has_origin = F.col("has_origin") if "has_origin" in lines.columns else F.lit(False)
+    width = F.when(has_origin, len(names)).otherwise(len(FACT_COLUMNS))
+    misshapen = ~F.array_size("_fields").eqNullSafe(width)
     unreadable = any_of(F.isnotnull(name) & F.isnull(f"_typed.{name}") for name in _READERS)
-    sources = {name: f"_typed.{name}" if name in _READERS else name for name in FACT_COLUMNS}
+    sources = {name: f"_typed.{name}" if name in _READERS else name for name in names}
     accepted = [f"IF(rejected, NULL, {source}) AS {name}" for name, source in sources.items()]
     judged = parsed.withColumn("rejected", misshapen | unreadable)
     return judged.selectExpr(*lines.columns, "rejected", *accepted)

@@ -55,6 +55,11 @@ class Warehouse:
         rows = reader.options(basePath=base, **table.options).load(paths)
         return rows.selectExpr(*map(quoted, table.columns))
 
+    def parts(self, table: Table) -> list[str]:
+        """The stored values of the first partition column of ``table``, as in the folder names."""
+        folders = files.glob(self.spark, self.path(table.part("*")))
+        return [folder.rpartition("=")[2] for folder in folders]
+
     def finished_parts(self, table: Table) -> list[int]:
         """The numbered parts of ``table`` that :meth:`replace` wrote to the end, ascending."""
         markers = files.glob(self.spark, f"{self.path(table.part('*'))}/_SUCCESS")

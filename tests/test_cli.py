@@ -87,6 +87,10 @@ def test_unpacked_files_are_loaded_and_watched(run, inbox, warehouse):
 def test_fact_commands(run, inbox, warehouse):
     sizes = ["balance_sheet|2021q4|8", "cash_flow|2021q4|2", "income_statement|2021q4|3"]
     assert run("load-facts", inbox, warehouse.root) == sizes
+    loaded = [size.replace("2021q4", "false") for size in sizes]
+    assert run("load-csv", f"{warehouse.root}/fact_files", warehouse.root) == loaded
+    lines = run("search", warehouse.root, "2021Q4", "--view", "Cash Flow", "--company", "A, Inc")
+    assert lines == ["Alpha, Inc.|10|2021-12-31|NetIncomeLoss|-5.0|2021Q4"] * 2
     assert run("load-csv", inbox, warehouse.root) == ["cash_flow|false|1", "cash_flow|true|1"]
 
 

@@ -44,11 +44,18 @@ def test_read_archive_numbers(spark, folder):
 
 
 def test_unreadable_archive_members(spark, folder):
+    numbers = "adsh tag value uom"
+    needs = {
+        "raw": dict.fromkeys(MEMBER_COLUMNS, ""),
+        "facts": {"sub": "adsh cik period fy fp", "tag": "", "num": numbers, "pre": "adsh tag stmt"},
+        "documents": {"sub": "adsh cik fy filed name", "num": numbers},
+    }
     expected = [
-        (delivery["archive_id"], delivery["file_name"], name)
+        (delivery["archive_id"], delivery["file_name"], load, name)
         for delivery in read_rows(folder, "archives")
-        for name in ("sub", "tag", "num", "pre")
-        if brute_force.member(delivery, name) is None
+        for load, members in needs.items()
+        for name, required in members.items()
+        if brute_force.member(delivery, name, required) is None
     ]
     assert_rows(loading.unreadable_archive_members(spark, folder).drop("error"), expected)
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 import csv
 import itertools
 import json
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
+from quarterbook.jobs import fact_load
 from quarterbook.sources import delimited
 from quarterbook.sources.company_json import read_documents, read_json_files
 from quarterbook.sources.fact_csv import parse_fact_lines, read_fact_lines
@@ -76,6 +78,25 @@ def test_export_csv_is_readable_elsewhere_and_overwrites_nothing(spark, tmp_path
         delimited.export_csv(result, str(folder))
 
 
+def test_exported_facts_load_again_past_bad_records(spark, warehouse):
+    texts, line = list(filter(None, AWKWARD_TEXTS)), {"adsh": "a", "quarter": "2021q4"}
+    values = [n / 7 * 10.0 ** (n % 40 - 20) for n in range(len(texts))]
+    numbers = [line | {"tag": text, "uom": text, "value": repr(v)} for text, v in zip(texts, values)]
+    num, sub = input_frame(spark, "raw_num", numbers), input_frame(spark, "raw_sub", [])
+    pre = input_frame(spark, "raw_pre", [line | {"tag": text, "stmt": "CF"} for text in texts])
+    fact_load.export_facts(num, pre, sub, None, warehouse)
+    folder = Path(warehouse.path(fact_load.FACT_EXPORTS.part("2021q4").part("cash_flow")))
+    bad = [",,,,,nine,1,USD,17", ',,,,,open,1,"USD']
+    (folder / "added.csv").write_text("\n".join(["header", *bad, ",,,,,last,1,USD"]))
+    loaded = fact_load.load_exports(warehouse).select("tag", "unit", "value")
+    assert_rows(loaded, [*zip(texts, texts, values), ("last", "USD", 1.0)])
+    assert_rows(warehouse.read(fact_load.REJECTED_EXPORTS).select("line"), zip(bad))
+
+    fact_load.export_facts(num.where("tag = 'NA'"), pre, sub, None, warehouse, 2021, 4)
+    assert_rows(fact_load.load_exports(warehouse, 2021, 4).select("tag"), [("NA",)])
+    assert warehouse.read(fact_load.REJECTED_EXPORTS).isEmpty()
+
+
 def test_fact_files_are_numbered_by_line_across_splits(spark, tmp_path, tiny_tasks):
     folder = tmp_path / "2021q4" / "fact_tables"
     folder.mkdir(parents=True)
