@@ -9,10 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.jobs import document_load, fact_load, marts, publish, raw_checks, raw_load
+from quarterbook.jobs.search import SOURCES, search_warehouse
 from quarterbook.operators.summaries import row_counts
 from quarterbook.plans import explore
 from quarterbook.quarters import chosen_quarter, in_quarter, period_bounds
 from quarterbook.queries import all_queries
+from quarterbook.schemas import STATEMENT_TABLES
 from quarterbook.session import build_session
 from quarterbook.sources.archives import read_archive_files
 from quarterbook.sources.company_json import read_json_files
@@ -41,6 +43,8 @@ _ARGUMENTS = {
     },
     "--company": {"help": "text that the company name must contain"},
     "--view": {"choices": ["Raw", "Documents", *explore.STATEMENT_TITLES], "default": "Raw"},
+    "--period": {"help": "only this calendar quarter, such as 2021Q4"},
+    "--table": {"choices": SOURCES, "help": "only this table"},
     "--count": {"action": "store_true", "help": "give only the number of rows and companies"},
     "--csv": {"help": "write the whole result to this new folder instead of showing its start"},
 }
@@ -168,17 +172,27 @@ def register(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Look up one period's numbers by company name."""
-    wanted = (args.period, args.company)
+    warehouse, wanted = args.warehouse, (args.period, args.company)
     if args.view == "Documents":
-        found = explore.document_numbers(args.warehouse.read(document_load.DOCUMENT_FILES), *wanted)
+        found = explore.document_numbers(document_load.read_document_table(warehouse), *wanted)
     elif args.view == "Raw":
-        found = explore.raw_numbers(*raw_load.read_raw(args.warehouse, "sub", "num"), *wanted)
+        found = explore.raw_numbers(*raw_load.read_raw(warehouse, "sub", "num"), *wanted)
+    elif warehouse.exists(fact_load.FACTS):
+        table = fact_load.FACT_TABLES[STATEMENT_TABLES[explore.statement_code(args.view)]]
+        found = explore.stored_numbers(warehouse.read(table), *wanted)
+        found = found.select(*found.drop("period", "unit").columns, "period")
     else:
-        raw = raw_load.read_raw(args.warehouse, "num", "pre", "sub")
+        raw = raw_load.read_raw(warehouse, "num", "pre", "sub")
         found = explore.statement_lines(*raw, read_tickers(spark, args.tickers), args.view, *wanted)
     return explore.count_companies(found) if args.count else found
 
 
+def search_stored(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Look up a company's numbers in the stored document and fact tables, over every period."""
+    found = search_warehouse(args.warehouse, args.company, args.period, args.table)
+    return explore.count_companies(found) if args.count else found
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""
     return all_queries()[args.name](spark, args.source)
@@ -204,6 +218,7 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     status: ("warehouse",),
     register: ("warehouse", "database"),
     search: ("warehouse", "period", "--company", "--view", "--tickers", "--count"),
+    search_stored: ("warehouse", "--company", "--period", "--table", "--count"),
     query: ("name", "source"),
 }
 
@@ -225,7 +240,7 @@ def _validate(args: argparse.Namespace) -> None:
     """Raise for a mistake in the arguments before a cluster is asked for anything."""
     if "year" in args:
         chosen_quarter(args.year, args.quarter)
-    if "period" in args:
+    if getattr(args, "period", None) is not None:
         period_bounds(args.period)
     if "name" in args and args.name not in all_queries():
         raise ValueError(f"there is no query named {args.name!r}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quarterbook.expressions import quoted
-from quarterbook.jobs.document_load import DOCUMENT_TABLE
+from quarterbook.jobs.document_load import DOCUMENT_TABLE, finished_loads
 from quarterbook.jobs.document_models import FILING_TAGS, STAGING_COLUMNS, STAGING_VIEW
 from quarterbook.jobs.fact_load import FACT_TABLES, REJECTED_LINES
 from quarterbook.jobs.marts import MARTS
@@ -31,12 +31,14 @@ _VIEWS = {
 def register_tables(warehouse: Warehouse, database: str) -> DataFrame:
     """Register the tables that the jobs have written, and their staging views; list the database.
 
-    No data is copied. Run this again after a load, so that the catalog sees the new quarters.
+    No data is copied. Run this again after a load, so that the catalog sees the new quarters. A
+    load of the document table that is still running, or was stopped, is left out.
     """
     spark, schema = warehouse.spark, quoted(database)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
     for table in filter(warehouse.exists, _TABLES):
-        warehouse.register(table, database)
+        parts = finished_loads(warehouse) if table is DOCUMENT_TABLE else None
+        warehouse.register(table, database, parts=parts)
         if table.name in _VIEWS:
             view, columns = _VIEWS[table.name]
             select = f"SELECT {', '.join(columns)} FROM {schema}.{table.name}"

@@ -12,7 +12,6 @@ from quarterbook.functions import parse_date, parse_number
 from quarterbook.operators.joins import Lookup, lookup
 from quarterbook.operators.limits import first_per_group, top
 from quarterbook.operators.skew import SALT, salted
-from quarterbook.plans.documents import flatten
 from quarterbook.plans.facts import (
     FILING_KEY,
     LINE_KEY,
@@ -74,9 +73,9 @@ def raw_numbers(
     )
 
 
-def document_numbers(documents: DataFrame, period: str, company: str | None = None) -> DataFrame:
-    """The document elements that were filed in one period."""
-    elements = flatten(search_company(documents, "company_name", company))
+def document_numbers(table: DataFrame, period: str, company: str | None = None) -> DataFrame:
+    """The rows of the document table that were filed in one period."""
+    elements = search_company(table, "company_name", company)
     return filter_period(elements, "filing_date", period).select(
         "company_name",
         "cik",
@@ -86,6 +85,20 @@ def document_numbers(documents: DataFrame, period: str, company: str | None = No
     )
 
 
+def stored_numbers(table: DataFrame, period: str | None, company: str | None = None) -> DataFrame:
+    """The dated rows of the document table or of a fact table, in one period or in all."""
+    rows = search_company(table, "company_name", company).where("filing_date IS NOT NULL")
+    return (rows if period is None else filter_period(rows, "filing_date", period)).select(
+        period_of("filing_date").alias("period"),
+        "company_name",
+        "cik",
+        "filing_date",
+        F.col("tag").alias("metric_name"),
+        "value",
+        "unit",
+    )
+
+
 def statement_lines(
     num: DataFrame,
     pre: DataFrame,

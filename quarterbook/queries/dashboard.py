@@ -7,13 +7,18 @@ as CSV to the folder ``export_to``, by default a new one in the shared folder.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.jobs.document_load import load_json_files
+from quarterbook.jobs.fact_load import build_from_raw
+from quarterbook.jobs.search import search_warehouse
 from quarterbook.plans import explore, printed
-from quarterbook.session import pin, scratch_folder
-from quarterbook.sources.company_json import read_documents
+from quarterbook.session import concurrently, pin, scratch_folder
 from quarterbook.sources.delimited import export_csv
 from quarterbook.sources.inputs import read_table, read_tables
+from quarterbook.sources.warehouse import Warehouse
 
 _FACT_INPUTS = ("raw_num", "raw_pre", "raw_sub", "tickers")
 
@@ -49,10 +54,34 @@ def explore_documents(
 ) -> DataFrame:
     """The document elements filed in one period by the companies whose name holds a text.
 
-    The period is that of the day of filing. ``financial_data`` is exported as JSON text.
+    The JSON files are loaded into the document table, which is then searched. The period is that
+    of the day of filing. ``financial_data`` is exported as JSON text.
+    """
+    json_files = read_table(spark, data_dir, "company_json_files")
+    table = load_json_files(json_files, Warehouse.scratch(spark, "documents"))
+    return _exported(explore.document_numbers(table, period, company), export_to)
+
+
+def search_stored_tables(
+    spark: SparkSession,
+    data_dir: str,
+    period: str | None = None,
+    company: str | None = "holding",
+    source: str | None = None,
+    export_to: str | None = None,
+) -> DataFrame:
+    """Load the document and fact tables, then search them by company name, over every period.
+
+    ``source`` and ``period`` narrow the search. A document's period is that of its day of filing,
+    and a fact's that of its balance sheet date.
     """
-    documents = read_documents(read_table(spark, data_dir, "company_json_files"))
-    return _exported(explore.document_numbers(documents, period, company), export_to)
+    warehouse = Warehouse.scratch(spark, "search")
+    concurrently(
+        spark,
+        partial(load_json_files, read_table(spark, data_dir, "company_json_files"), warehouse),
+        partial(build_from_raw, *read_tables(spark, data_dir, *_FACT_INPUTS), warehouse),
+    )
+    return _exported(search_warehouse(warehouse, company, period, source), export_to)
 
 
 def explore_statement(

@@ -6,6 +6,7 @@ import logging
 import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -136,8 +137,18 @@ class Warehouse:
             model.createOrReplaceTempView(name)
         return model
 
-    def register(self, table: Table, database: str, name: str | None = None) -> None:
-        """Enter a stored table into the session's catalog, or bring its entry up to date."""
+    def register(
+        self,
+        table: Table,
+        database: str,
+        name: str | None = None,
+        parts: Iterable[int] | None = None,
+    ) -> None:
+        """Enter a stored table into the session's catalog, or bring its entry up to date.
+
+        For a table that is kept by a number and then by quarter, ``parts`` lists the numbers that
+        the catalog may see.
+        """
         catalog, name = self.spark.catalog, f"{quoted(database)}.{quoted(name or table.name)}"
         if not catalog.databaseExists(quoted(database)):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
@@ -150,6 +161,16 @@ class Warehouse:
             f" OPTIONS ({settings}) {partitions and f'PARTITIONED BY ({partitions})'}",
             args={f"value{i}": value for i, value in enumerate(options.values())},
         )
-        if table.partition_by:
+        if parts is None and table.partition_by:
             self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        for part in parts or ():
+            self._add_partitions(name, table, part)
         catalog.refreshTable(name)
+
+    def _add_partitions(self, name: str, table: Table, part: int) -> None:
+        outer, inner = map(quoted, table.partition_by)
+        stored = map(unquote, self.parts(table.part(part)))
+        values = [value.replace("\\", "\\\\").replace("'", "\\'") for value in stored]
+        if values:
+            added = " ".join(f"PARTITION ({outer} = {part}, {inner} = '{one}')" for one in values)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import json
 import uuid
 
 import pytest
@@ -100,6 +101,18 @@ def test_document_commands(run, inbox, warehouse):
     assert len(run("search", warehouse.root, "2022Q1", "--view", "Documents")) == 2
 
 
+def test_a_json_load_alone_can_be_searched(run, inbox, warehouse):
+    element = {"filing_date": "20211105", "statement_data": {"tag": "Cash", "value": 3}}
+    content = {"9": {"company_name": "Beta Corp", "filings": [element]}}
+    (inbox / "2021q4" / "companies.json").write_text(json.dumps(content))
+    run("load-json", inbox, warehouse.root)
+    assert run("search", warehouse.root, "2021Q4", "--view", "Documents", "--count") == ["1|1"]
+    found = run("search-stored", warehouse.root, "--company", "beta")
+    assert found == ["documents|2021Q4|Beta Corp|9|2021-11-05|Cash|3.0|"]
+    assert run("search-stored", warehouse.root, "--period", "2021Q3") == []
+    assert run("search-stored", warehouse.root, "--table", "cash_flow") == []
+
+
 def test_landing_commands(run, inbox, warehouse):
     assert len(run("expand", inbox, warehouse.root)) == 4
     report = ["NUM|true|10", "PRE|true|8", "SUB|true|3", "TAG|true|1"]

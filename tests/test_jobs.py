@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import uuid
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.jobs import document_load, fact_load, raw_load
 from quarterbook.jobs.marts import MERGED_QUARTERS, BrokenKeyError, merge_new_quarters, store_mart
+from quarterbook.jobs.publish import register_tables
 from quarterbook.jobs.raw_checks import check_raw_tables
 from quarterbook.operators.columns import MissingColumnsError
 from quarterbook.plans import documents, explore, marts
@@ -21,11 +23,20 @@ from quarterbook.plans.facts import statement_facts
 from quarterbook.plans.filings import with_tickers
 from quarterbook.quality.suite import report_table
 from quarterbook.queries import dashboard
+from quarterbook.queries import sql_fragments as sql
+from quarterbook.queries.documents import load_document_table
 from quarterbook.sources.inputs import read_tables
 from quarterbook.sources.warehouse import Warehouse
 from tests import samples
 from tests.samples import delivered, delivery
-from tests.support import assert_rows, executed_plan, frame, input_frame, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    executed_plan,
+    frame,
+    input_frame,
+    rows_of,
+)
 
 
 def raw_tables(spark, *quarters: str):
@@ -247,11 +258,16 @@ def test_json_files_load_once_through_reruns_and_stops(spark, warehouse, monkeyp
     with pytest.raises(InterruptedError):
         document_load.load_json_files(everything, warehouse)
     assert counts(document_load.read_document_table(warehouse), "file_id") == [(0, 2)]
+    database = f"db{uuid.uuid4().hex}"
+    register_tables(warehouse, database)
+    assert counts(spark.table(f"{database}.document_table"), "file_id") == [(0, 2)]
     for _ in range(2):
         table = document_load.load_json_files(everything, warehouse)
         assert counts(table, "file_id") == [(0, 2), (1, 1), (2, 2), (3, 1), (4, 2), (7, 1)]
     assert_rows(table.where("file_id = 0").select("file_id", "created_at"), first_rows)
     assert table.where("created_at IS NULL").isEmpty()
+    register_tables(warehouse, database)
+    assert spark.table(f"{database}.stg_filing_numbers").count() == 9
     assert warehouse.finished_parts(document_load.LOADED_FILES) == [1, 2]
     set_aside = warehouse.read(document_load.LOADED_FILES).where("NOT readable")
     assert_rows(set_aside.select("file_id"), [(file_id,) for file_id in range(9, 17)])
@@ -364,3 +380,16 @@ def test_an_exploration_checks_its_arguments_and_exports_its_result(spark, messy
     exported = spark.read.csv(str(folder), result.schema, header=True, enforceSchema=False)
     assert not result.isEmpty()
     assert_rows(exported, result)
+
+
+def test_stored_tables_are_searched_over_all_periods(spark, data_dir):
+    found = dashboard.search_stored_tables(spark, data_dir, company="HOLDING")
+    facts = f"""
+        SELECT {sql.FACT_TABLE} AS source, {sql.period("filing_date")} AS period,
+               company_name, cik, filing_date, tag AS metric_name, value, unit
+        FROM {sql.FACTS} WHERE filing_date IS NOT NULL AND company_name ILIKE '%holding%'"""
+    assert_matches_sql(found.where("source != 'documents'"), facts, data_dir)
+    shown = ["company_name", "cik", "filing_date", "value", "unit"]
+    elements = load_document_table(spark, data_dir).where("filing_date IS NOT NULL")
+    expected = elements.where("company_name ILIKE '%holding%'").select(*shown, "tag")
+    assert_rows(found.where("source = 'documents'").select(*shown, "metric_name"), expected)
