@@ -18,7 +18,7 @@ from quarterbook.schemas import STATEMENT_TABLES
 from quarterbook.session import build_session
 from quarterbook.sources.archives import read_archive_files
 from quarterbook.sources.company_json import read_json_files
-from quarterbook.sources.delimited import export_csv, read_tickers
+from quarterbook.sources.delimited import export_csv, load_tickers, read_tickers
 from quarterbook.sources.fact_csv import read_fact_lines
 from quarterbook.sources.warehouse import Warehouse
 from quarterbook.streaming import ingest
@@ -76,7 +76,7 @@ def load_expanded(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def load_facts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn ZIP deliveries into statement CSV files and fact tables."""
     archives, warehouse = read_archive_files(spark, args.source), args.warehouse
-    tickers = read_tickers(spark, args.tickers or f"{args.source}/ticker.txt")
+    tickers = load_tickers(spark, args.source, args.tickers)
     facts = fact_load.build_from_archives(archives, tickers, warehouse, args.year, args.quarter)
     return facts.groupBy("table_name", "quarter").count()
 

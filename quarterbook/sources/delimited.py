@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from quarterbook.expressions import named
+from quarterbook.functions import company_id, empty_to_null
 from quarterbook.operators.columns import empty_strings_to_null
 from quarterbook.quarters import delivery_quarter
 from quarterbook.schemas import TICKERS
@@ -16,6 +18,8 @@ from quarterbook.sources import files
 from quarterbook.sources.table import Table
 from quarterbook.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # Inner quotes are doubled, a backslash is plain text, and fields keep their spaces and line breaks.
 CSV_OPTIONS = {
     "header": "true",
@@ -28,6 +32,9 @@ CSV_OPTIONS = {
     "maxRecordsPerFile": "1000000",
 }
 TSV_OPTIONS = {**CSV_OPTIONS, "sep": "\t"}
+TICKER_FILE = "ticker.txt"
+# Without a header, Spark could take a line break inside the first field for the line separator.
+_TICKER_OPTIONS = {**TSV_OPTIONS, "header": "false", "lineSep": "\n"}
 
 
 def read_tsv(
@@ -48,10 +55,30 @@ def read_tsv(
 
 
 def read_tickers(spark: SparkSession, path: str | None) -> DataFrame:
-    """The headerless ticker list. It is optional, so a missing file reads as an empty list."""
-    if path is None or not files.exists(spark, path):
+    """The headerless ticker list as written. It is optional, so a missing file is an empty list."""
+    if path is None:
+        return TICKERS.empty(spark)
+    if not files.exists(spark, path):
+        log.warning("There is no ticker list at %s, so no fact will have a ticker", path)
         return TICKERS.empty(spark)
-    return spark.read.csv(path, TICKERS.schema, sep="\t", escape='"')
+    rows = spark.read.options(**_TICKER_OPTIONS).csv(path, TICKERS.schema)
+    return rows.withColumn("cik", F.regexp_replace("cik", r"\r\z", ""))
+
+
+def load_tickers(spark: SparkSession, archive_folder: str, path: str | None = None) -> DataFrame:
+    """Each ``ticker`` with its company id, from ``path`` or from the file beside the archives.
+
+    Lines with nothing but spaces in both fields are left out.
+    """
+    rows = read_tickers(spark, path or f"{archive_folder}/{TICKER_FILE}")
+    listed = rows.select(empty_to_null("ticker").alias("ticker"), company_id("cik").alias("cik"))
+    return listed.where("trim(ticker) != '' OR cik IS NOT NULL")
+
+
+def write_tickers(tickers: DataFrame, archive_folder: str) -> None:
+    """Lay a ticker list out beside the archives, in as many part files as it needs."""
+    writer = TICKERS.conform(tickers).write.options(**_TICKER_OPTIONS)
+    writer.csv(f"{archive_folder}/{TICKER_FILE}")
 
 
 def write_quarter_folders(rows: DataFrame, root: str, member: str) -> None:

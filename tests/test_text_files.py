@@ -65,6 +65,18 @@ def test_read_tickers(spark, tmp_path):
     assert_rows(delimited.read_tickers(spark, str(path)), [("NA", "009"), ("null", " 10 ")])
 
 
+def test_the_ticker_file_keeps_every_symbol_and_may_be_missing(spark, tmp_path, caplog):
+    assert delimited.load_tickers(spark, str(tmp_path)).collect() == []
+    assert "no ticker list" in caplog.text
+    rows = [*((text, " 007 ") for text in AWKWARD_TEXTS), ("a", " "), (" ", ""), (None, None)]
+    delimited.write_tickers(input_frame(spark, "tickers", rows), str(tmp_path))
+    expected = [*((text or None, "7") for text in AWKWARD_TEXTS), ("a", None)]
+    assert_rows(delimited.load_tickers(spark, str(tmp_path)), expected)
+    (tmp_path / "other.txt").write_bytes(b"NA\t009\r\nb\t10\r\n")
+    other = delimited.load_tickers(spark, str(tmp_path), str(tmp_path / "other.txt"))
+    assert_rows(other, [("NA", "9"), ("b", "10")])
+
+
 def test_export_csv_is_readable_elsewhere_and_overwrites_nothing(spark, tmp_path):
     rows = [(text, {"v": None}) for text in AWKWARD_TEXTS]
     result, folder = frame(spark, "name string, data struct<v: double>", rows), tmp_path / "export"
