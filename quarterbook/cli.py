@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.jobs import document_load, fact_load, marts, publish, raw_checks, raw_load
+from quarterbook.jobs.normalize import KEY_REPORT, build_normalized_tables
 from quarterbook.jobs.search import SOURCES, search_warehouse
 from quarterbook.operators.summaries import row_counts
 from quarterbook.plans import explore
@@ -151,6 +152,15 @@ def build_marts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return row_counts(stored)
 
 
+def normalize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rebuild the normalised companies, filings, tags and numbers from the raw tables."""
+    sub, num, tags = raw_load.read_raw(args.warehouse, "sub", "num", "tag")
+    tags, is_standard = tags.dropna(subset=["tag", "version"]), tags["custom"].eqNullSafe("0")
+    halves = tags.where(is_standard), tags.where(~is_standard)
+    build_normalized_tables(sub, num, *halves, args.warehouse)
+    return args.warehouse.read(KEY_REPORT)
+
+
 def merge_quarters(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge newly loaded raw quarters into the keyed balance sheet; a named one again."""
     num, sub = raw_load.read_raw(args.warehouse, "num", "sub")
@@ -214,6 +224,7 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     check: ("warehouse", "--year", "--quarter"),
     build_facts: ("warehouse", "--year", "--quarter", "--tickers"),
     build_marts: ("warehouse",),
+    normalize: ("warehouse",),
     merge_quarters: ("warehouse", "--year", "--quarter"),
     status: ("warehouse",),
     register: ("warehouse", "database"),

@@ -66,3 +66,34 @@ def balance_differences(num: DataFrame) -> DataFrame:
     totals = [F.round(best_of_tag(tag, "value")).alias(name) for name, tag in tags.items()]
     sheets = keep_numbers(rows).groupBy(sheet).agg(*totals)
     return sheets.withColumn("difference", F.expr("assets - (liabilities + equity)"))
+
+
+def segment_totals(num: DataFrame, tolerance: int = 1) -> DataFrame:
+    """Each breakdown of a figure, with the ``difference`` between the figure and its parts' sum.
+
+    Parts such as ``Division=A;`` and ``Division=B;`` form one breakdown along the ``axes``
+    ``Division;``. Every part and total is its greatest reported value, as a whole number. The
+    ``status`` is ``pass`` within ``tolerance``, ``fail`` beyond it, or ``no_total``.
+    """
+    figure = F.struct("adsh", "tag", "ddate", "qtrs", "uom").alias("figure")
+    amount = F.round(F.max("value")).alias("amount")
+    rows = num.where("adsh IS NOT NULL AND tag IS NOT NULL AND coreg IS NULL")
+    totals = keep_numbers(rows.where("segments IS NULL")).groupBy(figure).agg(amount)
+    parts = keep_numbers(rows.where("segments != ''")).groupBy(figure, "segments").agg(amount)
+    # Decimals add up exactly in any order. Amounts too large for them are added as doubles.
+    exact = F.when(F.abs("amount") < 1e24, F.col("amount").try_cast("decimal(28, 0)"))
+    total = F.when(F.count(exact) == F.count("*"), F.sum(exact).cast("double"))
+    sums = parts.groupBy("figure", F.regexp_replace("segments", "=[^;]*", "").alias("axes")).agg(
+        F.count("*").alias("part_count"), total.otherwise(F.sum("amount")).alias("parts_total")
+    )
+    return sums.join(totals.hint("merge"), "figure", "left").selectExpr(
+        "figure.*",
+        "axes",
+        "part_count",
+        "parts_total",
+        "amount AS company_total",
+        "amount - parts_total AS difference",
+        f"""CASE WHEN amount IS NULL THEN 'no_total'
+                 WHEN abs(amount - parts_total) <= {tolerance} THEN 'pass'
+                 ELSE 'fail' END AS status""",
+    )

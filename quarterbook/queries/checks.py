@@ -14,7 +14,7 @@ from quarterbook import quality
 from quarterbook.functions import parse_date, parse_number
 from quarterbook.jobs.raw_checks import RAW_CONSTRAINTS, check_raw_tables
 from quarterbook.operators.rows import keep_numbers
-from quarterbook.plans.figures import balance_differences
+from quarterbook.plans.figures import balance_differences, segment_totals
 from quarterbook.plans.filings import company_filings, typed_filings
 from quarterbook.plans.printed import numbered_lines
 from quarterbook.quarters import period_of
@@ -117,6 +117,14 @@ def check_balance_equation(
     return quality.expression_is_true(sheets, rule)
 
 
+def reconcile_segment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each breakdown of a figure, such as by division, adds up to the company's figure.
+
+    Returns every breakdown, with the status ``pass``, ``fail`` or ``no_total``.
+    """
+    return segment_totals(read_table(spark, data_dir, "raw_num"))
+
+
 def check_not_empty_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement lines whose printed label is empty or only spaces."""
     pre = read_table(spark, data_dir, "raw_pre")

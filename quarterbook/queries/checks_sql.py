@@ -177,3 +177,18 @@ SELECT *, CASE WHEN failures = 0 THEN 'pass'
                ELSE 'error' END AS status
 FROM counts
 """
+
+RECONCILE_SEGMENT_TOTALS = f"""
+WITH amounts AS (
+    SELECT adsh, tag, ddate, qtrs, uom, segments, round(max(value)) AS amount,
+           max(round(max(value))) FILTER (segments IS NULL) OVER (
+               PARTITION BY adsh, tag, ddate, qtrs, uom) AS total
+    FROM {NUMBERS} WHERE adsh IS NOT NULL AND tag IS NOT NULL AND coreg IS NULL
+    GROUP BY 1, 2, 3, 4, 5, 6)
+SELECT adsh, tag, ddate, qtrs, uom, regexp_replace(segments, '=[^;]*', '', 'g') AS axes,
+       count(*) AS part_count, sum(amount::HUGEINT)::DOUBLE AS parts_total,
+       max(total) AS company_total, company_total - parts_total AS difference,
+       CASE WHEN company_total IS NULL THEN 'no_total'
+            WHEN difference BETWEEN -1 AND 1 THEN 'pass' ELSE 'fail' END AS status
+FROM amounts WHERE segments <> '' GROUP BY 1, 2, 3, 4, 5, 6
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from quarterbook.queries.sql_fragments import blanked, day, number
+from quarterbook.queries.sql_fragments import FILINGS, NUMBERS, blanked, day, integer, number
 from quarterbook.schemas import CUSTOM_TAGS, RAW_NUM, RAW_PRE, RAW_SUB
 
 _TYPED_NUMBERS = f"""(
@@ -89,3 +89,19 @@ SELECT quarter, count(*) AS raw_rows,
        sum(lines)::BIGINT AS placements
 FROM classed GROUP BY quarter
 """
+
+BUILD_NORMALIZED_TABLES = f"""
+WITH filings AS (
+    SELECT adsh, cik, first_value(name) OVER (
+               PARTITION BY cik ORDER BY filed_date DESC NULLS LAST, adsh DESC) AS company_name
+    FROM {FILINGS} WHERE cik IS NOT NULL),
+tags AS (
+    SELECT tag, version, tlabel FROM standard_tags
+    UNION
+    SELECT tag, version, tlabel FROM custom_tags ANTI JOIN standard_tags USING (tag, version)),
+typed AS (SELECT * REPLACE ({integer("qtrs")} AS qtrs) FROM {NUMBERS})
+SELECT adsh, tag, version, data_date, qtrs, uom, segments, coreg,
+       max(value) AS value, count(*) AS source_rows, cik, company_name, tlabel
+FROM typed JOIN filings USING (adsh) JOIN tags USING (tag, version)
+WHERE data_date IS NOT NULL AND qtrs IS NOT NULL GROUP BY ALL
+"""
