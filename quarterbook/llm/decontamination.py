@@ -22,10 +22,8 @@ from pyspark.sql import functions as F
 
 from quarterbook.expressions import named, translate
 from quarterbook.llm.rows import ROW_KEY, row_key, unused_name, with_findings
-from quarterbook.operators.joins import Lookup
+from quarterbook.operators.joins import Lookup, likely_matched
 
-# The Bloom filter has at most 2 ** 21 words of 64 bits, whatever the size of the benchmark.
-_FILTER_ADDRESS_BITS = 21
 # Long documents are hashed in stretches of this many tokens, so that no row carries all of one.
 _STRETCH = 512
 
@@ -159,11 +157,7 @@ def _likely_hits(tokens: DataFrame, tests: DataFrame, seeds: SpacedSeeds) -> Dat
         .withColumn("place", F.explode(places))
         .withColumn("seed", F.explode(F.array(*hashes)))
     )
-    address = F.shiftrightunsigned("seed", 64 - _FILTER_ADDRESS_BITS)
-    pattern = F.expr(" | ".join(f"shiftleft(1L, int((seed >> {6 * n}) & 63))" for n in range(3)))
-    bloom = tests.groupBy(address.alias("address")).agg(F.bit_or(pattern).alias("bits"))
-    may_match = (address == F.col("address")) & (F.col("bits").bitwiseOR(pattern) == F.col("bits"))
-    return hashed.join(F.broadcast(bloom), may_match, "left_semi").select(
+    return likely_matched(hashed, tests, F.col("seed")).select(
         ROW_KEY,
         "length",
         "seed",

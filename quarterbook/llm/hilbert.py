@@ -13,7 +13,7 @@ from itertools import product
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarterbook.llm.rows import bind
+from quarterbook.expressions import bind
 
 MAX_DIMENSIONS = 5
 # While the index is built, its lowest bits hold the curve's orientation.

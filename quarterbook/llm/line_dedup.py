@@ -17,10 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.expressions import named, once
+from quarterbook.expressions import bind, named, once
 from quarterbook.llm.hamming import links_between_labels, spanning_links
 from quarterbook.llm.lines import are_similar, line_signature
-from quarterbook.llm.rows import ROW_KEY, bind, row_key, with_findings
+from quarterbook.llm.rows import ROW_KEY, row_key, with_findings
 from quarterbook.operators.components import connected_components
 from quarterbook.operators.joins import lookup
 from quarterbook.session import pin

@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.expressions import named, quoted
+from quarterbook.expressions import bind, named, quoted
 from quarterbook.llm.kernels import scramble
-from quarterbook.llm.rows import ROW_KEY, bind, one_row_per_key, row_key
+from quarterbook.llm.rows import ROW_KEY, one_row_per_key, row_key
 from quarterbook.operators.ordering import SortedGroups, running_total
 from quarterbook.session import pin, shuffle_partitions
 

@@ -35,11 +35,6 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, even if ``use`` reads it inside a loop."""
-    return F.transform(F.array(value), use)[0]
-
-
 def with_fields(df: DataFrame, record: Column) -> DataFrame:
     """Add each field of the costly struct ``record`` as a column."""
     name = unused_name(df, "record")

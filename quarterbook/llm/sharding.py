@@ -17,9 +17,8 @@ from typing import Any, Literal
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from quarterbook.expressions import all_of, named, once
+from quarterbook.expressions import all_of, bind, named, once
 from quarterbook.llm.hilbert import hilbert_index
-from quarterbook.llm.rows import bind
 from quarterbook.operators.ordering import SortedGroups, row_number, running_total
 from quarterbook.session import concurrently, pin, rows_per_task, shuffle_partitions
 
