@@ -23,7 +23,8 @@ _ARROW_TYPES = {
 }
 
 
-def _records(header: str, *lines: str, **constants: str) -> list[dict]:
+def records(header: str, *lines: str, **constants: str) -> list[dict]:
+    """Rows from lines whose fields are parted by bars. An empty field is null."""
     return [
         {name: field or None for name, field in zip(header.split("|"), line.split("|"))} | constants
         for line in lines
@@ -31,13 +32,13 @@ def _records(header: str, *lines: str, **constants: str) -> list[dict]:
 
 
 # One small quarter in which every row has a purpose.
-SUB = _records(
+SUB = records(
     "adsh|cik|name|form|period|fy|fp|filed",
     "a1|10|Alpha, Inc.|10-K|20211231|2021|FY|20220215",
     "a2|9|Beta Corp|10-Q|20210930|2021|Q3|20211105",
     "a3|30|Gamma LLC|10-K|2021||FY|20220301",
 )
-NUM = _records(
+NUM = records(
     "adsh|tag|ddate|value",
     "a1|Assets|20211231|100",
     "a1|Assets|20211231|100.0",
@@ -52,7 +53,7 @@ NUM = _records(
     version="v1",
     uom="USD",
 )
-PRE = _records(
+PRE = records(
     "adsh|tag|stmt",
     "a1|Assets|BS",
     "a1|NetIncomeLoss|IS",
@@ -63,19 +64,19 @@ PRE = _records(
     "a3|Assets|EQ",
     "zz|Assets|BS",
 )
-TAG = _records("tag|version", "Assets|v1")
-TICKERS = _records("ticker|cik", "alp|10", "alp-b| 10 ", "NA|0000000009")
+TAG = records("tag|version", "Assets|v1")
+TICKERS = records("ticker|cik", "alp|10", "alp-b| 10 ", "NA|0000000009")
 
 
-def delivered(records: Iterable[dict], quarter: str = "2021q4") -> list[dict]:
-    """``records`` as rows of a raw table."""
-    return [{**record, "quarter": quarter} for record in records]
+def delivered(rows: Iterable[dict], quarter: str = "2021q4") -> list[dict]:
+    """``rows`` as those of a raw table."""
+    return [{**row, "quarter": quarter} for row in rows]
 
 
-def tsv(records: list[dict], columns: Iterable[str] = ()) -> bytes:
+def tsv(rows: list[dict], columns: Iterable[str] = ()) -> bytes:
     """Records without special characters as a tab-separated file."""
-    columns = list(columns or records[0])
-    lines = [columns, *([record.get(name) or "" for name in columns] for record in records)]
+    columns = list(columns or rows[0])
+    lines = [columns, *([row.get(name) or "" for name in columns] for row in rows)]
     return "".join("\t".join(fields) + "\n" for fields in lines).encode()
 
 

@@ -31,6 +31,19 @@ def test_archives_to_raw_tables(spark, folder):
     assert_rows(loading.archives_to_raw_tables(spark, folder), expected)
 
 
+def test_load_expanded_archives(spark, data_dir):
+    expected = []
+    for delivery in read_rows(data_dir, "archives"):
+        members = {name: brute_force.member(delivery, name) for name in MEMBER_COLUMNS}
+        for name, records in members.items() if any(members.values()) else ():
+            numbers = [brute_force.number(record.get("value")) for record in records or []]
+            tags = {record.get("tag") for record in records or []} - {None}
+            counts = len(numbers), len(numbers) - numbers.count(None), len(tags)
+            outcome = brute_force.quarter_of(delivery), records is not None, *counts
+            expected.append((delivery["archive_id"], name.upper(), *outcome))
+    assert_rows(loading.load_expanded_archives(spark, data_dir), expected)
+
+
 def test_read_archive_numbers(spark, folder):
     deliveries = read_rows(folder, "archives")
     expected = [
