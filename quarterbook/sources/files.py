@@ -47,7 +47,7 @@ def first_match(spark: SparkSession, pattern: str) -> str | None:
 def listed_paths(rows: DataFrame) -> DataFrame:
     """The ``path`` of every file behind ``rows``, including the empty ones that a scan skips."""
     spark, java = rows.sparkSession, rows.sparkSession._jvm
-    paths = java.java.util.Arrays.asList(rows._jdf.inputFiles())
+    paths = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(paths, java.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(listed.toDF(), spark).toDF("path")
 
