@@ -168,12 +168,11 @@ def _likely_hits(tokens: DataFrame, tests: DataFrame, seeds: SpacedSeeds) -> Dat
 
 def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The hits whose whole window is within the tolerance."""
-    first = seeds.window - F.col("offset")
-    agreements = (
-        F.coalesce(F.get("context", first + place) == F.get("window", place), F.lit(False))
-        for place in range(seeds.window)
-    )
-    substitutions = F.size("window") - sum(agrees.cast("int") for agrees in agreements)
+    aligned = F.slice("context", seeds.window + 1 - F.col("offset"), F.size("window"))
+    # A lambda keeps this rare step out of the generated loop over all seeds, which would otherwise
+    # grow too long for the JVM to compile.
+    agreements = F.zip_with(aligned, "window", lambda own, wanted: own.eqNullSafe(wanted))
+    substitutions = F.size(F.array_remove(agreements, True))
     lengths = range(seeds.min_tokens, seeds.window + 1)
     allowed = translate(F.size("window"), {length: seeds.tolerance(length) for length in lengths})
     start = F.col("position") - F.col("offset")
