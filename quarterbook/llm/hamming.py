@@ -88,7 +88,9 @@ def _join(
         F.expr("fingerprint & mask = value").alias("is_entry"),
         *fingerprints.columns,
     )
-    together = tables.repartition("bucket").sortWithinPartitions("bucket", F.desc("is_entry"))
+    # A full order makes a task that is run again choose the same links.
+    order = "bucket", F.desc("is_entry"), "fingerprint"
+    together = tables.repartition("bucket").sortWithinPartitions(*order)
     # Splits in different orders can lead a fingerprint into the same bucket twice.
     return together.mapInArrow(verify, "a long, b long").where("a != b")
 
