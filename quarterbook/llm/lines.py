@@ -7,6 +7,7 @@ single spaces. Punctuation and symbols count as space.
 from __future__ import annotations
 
 from functools import cache
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -73,8 +74,13 @@ def within_edits(one: str, other: str, allowed: int) -> bool:
     """Whether at most ``allowed`` insertions, deletions and substitutions make the texts equal."""
     if abs(len(one) - len(other)) > allowed:
         return False
-    if len(one) > _LONG_CHARS and _edits_in_parts(one, other) <= allowed:
-        return True
+    if len(one) > _LONG_CHARS:
+        if _edits_in_parts(one, other) <= allowed:
+            return True
+        # Cutting as much off both texts never adds edits, so their openings can settle a mismatch.
+        cut = min(len(one), len(other)) * 2 // 3
+        if _edit_distance(one[: len(one) - cut], other[: len(other) - cut]) > allowed:
+            return False
     return _edit_distance(one, other) <= allowed
 
 
@@ -106,15 +112,19 @@ def _signatures(lines: pa.Array, table: np.ndarray) -> pa.StructArray:
 
 
 def _edits_in_parts(one: str, other: str) -> int:
-    """An upper bound of the edit distance that takes linear time for near copies."""
-    edits = done = other_done = 0
+    """An upper bound of the edit distance that takes linear time and is tight for near copies."""
+    cuts = [(0, 0)]
     for cut in range(_LONG_CHARS, len(one), _LONG_CHARS):
-        expected = other_done + cut - done
+        expected = cuts[-1][1] + cut - cuts[-1][0]
         nearby = expected - _LONG_CHARS // 8, expected + _LONG_CHARS
         if (other_cut := other.find(one[cut : cut + _ANCHOR_CHARS], *nearby)) >= 0:
-            edits += _edit_distance(one[done:cut], other[other_done:other_cut])
-            done, other_done = cut, other_cut
-    return edits + _edit_distance(one[done:], other[other_done:])
+            cuts.append((cut, other_cut))
+    edits = 0
+    for (start, other_start), (end, other_end) in pairwise([*cuts, (len(one), len(other))]):
+        parts = one[start:end], other[other_start:other_end]
+        longer = max(map(len, parts))
+        edits += _edit_distance(*parts) if longer <= 8 * _LONG_CHARS else longer
+    return edits
 
 
 def _edit_distance(one: str, other: str) -> int:

@@ -46,6 +46,7 @@ def test_long_lines_are_compared_whole():
     edited = "#" + corpus.LONG_TEXT[:200_000] + "##" + corpus.LONG_TEXT[200_000:-1]
     assert within_edits(corpus.LONG_TEXT, edited, 4)
     assert not within_edits(corpus.LONG_TEXT[:9000], edited[:9001] + "#", 1)
+    assert not within_edits(corpus.LONG_TEXT[:60_000], corpus.LONG_TEXT[-60_000:], 12_000)
 
 
 def test_signatures_follow_the_normal_form(spark):
