@@ -69,7 +69,8 @@ def test_coordinate_descent_reaches_the_least_hinge_loss():
 def junk(seed: int) -> str:
     """Text that is corrupted on purpose: shouted, cluttered or stuttered."""
     words = corpus.words(seed, 60)
-    return ["!! ".join(words).upper(), " ### ".join(words), " ".join(sorted(words[:3] * 20))][seed % 3]
+    kinds = "!! ".join(words).upper(), " ### ".join(words), " ".join(sorted(words[:3] * 20))
+    return kinds[seed % 3]
 
 
 def test_quality_of_unseen_and_odd_rows(spark):
@@ -101,7 +102,7 @@ def test_the_quality_query_on_held_out_documents(spark, data_dir):
     assert len(scored) == len(samples.read_rows(data_dir, "documents"))
     assert all(row.held_out == held_out(row.doc_id) for row in scored)
     for label in (0, 1):
-        tested = [row.predicted for row in scored if row.held_out and labels.get(row.doc_id) == label]
+        tested = [r.predicted for r in scored if r.held_out and labels.get(r.doc_id) == label]
         assert tested.count(label) >= 0.9 * len(tested) > 0
 
 
@@ -120,8 +121,8 @@ def test_languages_of_unseen_and_odd_rows(spark):
     known = [(prose("new", size, lang), names[lang]) for lang in names for size in (3, 80, 900)]
     foreign = ["αβγ δεζ ηθι " * 30, "qxj wyf pzzq jjxw " * 20]
     texts = [*(text for text, _ in known), *foreign]
-    docs = corpus.with_clashing_columns(corpus.documents(spark, [*enumerate(texts), *corpus.ODD_ROWS]))
-    scored = corpus.collect_past_clashes(with_language(docs, model))
+    docs = corpus.documents(spark, [*enumerate(texts), *corpus.ODD_ROWS])
+    scored = corpus.collect_past_clashes(with_language(corpus.with_clashing_columns(docs), model))
     assert len(scored) == len(texts) + len(corpus.ODD_ROWS)
     found = {row["text"]: (row["lang_pred"], row["rejected"], row["score"]) for row in scored}
     for text, name in [*known, (corpus.LONG_TEXT, "one")]:

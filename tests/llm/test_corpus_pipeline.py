@@ -20,7 +20,8 @@ def write_inputs(docs, folder) -> str:
 
 
 def test_each_stage_catches_its_cases_and_keeps_clean_documents(spark, tmp_path):
-    clean = [(n, prose(n, 900, lang), lang, f"s{n % 3}") for n, lang in enumerate(["aa", "bb"] * 20)]
+    languages = ["aa", "bb"] * 20
+    clean = [(n, prose(n, 900, lang), lang, f"s{n % 3}") for n, lang in enumerate(languages)]
     planted = [
         (100, "αβγ δεζ ηθι " * 40, None, "s0"),
         (101, clean[0][1], "aa", "s0"),

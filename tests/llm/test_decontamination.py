@@ -35,9 +35,9 @@ def covered_places(text: str | None, items: list[str]) -> set[int]:
         places[token].append(place)
     for item in (item for item in map(tokens, items) if len(item) >= 8):
         for window in (item[start : start + 13] for start in range(max(len(item) - 12, 1))):
-            needed = len(window) - (2 if len(window) == 13 else DEFAULT_SEEDS.tolerance(len(window)))
+            allowed = 2 if len(window) == 13 else DEFAULT_SEEDS.tolerance(len(window))
             starts = Counter(at - offset for offset, one in enumerate(window) for at in places[one])
-            for start in (start for start, matches in starts.items() if matches >= needed):
+            for start in (start for start, same in starts.items() if same + allowed >= len(window)):
                 covered.update(range(max(start, 0), min(start + len(window), len(own))))
     return covered
 
@@ -45,7 +45,7 @@ def covered_places(text: str | None, items: list[str]) -> set[int]:
 def test_any_two_substitutions_are_found_and_no_three(spark):
     item = corpus.words("item", 13)
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
-    texts = [" ".join("x" if n in changed else w for n, w in enumerate(item)) for changed in changes]
+    texts = [" ".join("x" if n in some else w for n, w in enumerate(item)) for some in changes]
     docs = corpus.documents(spark, [(n, f"Before: {text}!") for n, text in enumerate(texts)])
     found = with_overlaps(docs, frame(spark, BENCHMARK, [(7, ", ".join(item).upper())]))
     expected = [(n, [(1, 14, 7, 2)] * (len(changed) == 2)) for n, changed in enumerate(changes)]
@@ -81,7 +81,8 @@ def test_odd_rows(spark):
 
 def test_empty_tables(spark):
     rows = [(1, prose(1, 20))]
-    assert drop_contaminated(corpus.documents(spark, rows), frame(spark, BENCHMARK, [])).count() == 1
+    kept = drop_contaminated(corpus.documents(spark, rows), frame(spark, BENCHMARK, []))
+    assert kept.count() == 1
     assert with_overlaps(corpus.documents(spark, []), frame(spark, BENCHMARK, rows)).collect() == []
 
 
@@ -92,7 +93,8 @@ def test_masks_that_would_miss_overlaps_are_refused():
 
 def test_the_query_flags_the_documents_that_quote_an_item_without_python(spark, data_dir):
     items = [" ".join(tokens(row["text"])) for row in samples.read_rows(data_dir, "benchmark")]
-    texts = {d["doc_id"]: " ".join(tokens(d["text"])) for d in samples.read_rows(data_dir, "documents")}
+    docs = samples.read_rows(data_dir, "documents")
+    texts = {doc["doc_id"]: " ".join(tokens(doc["text"])) for doc in docs}
     with recorded_plans(spark) as plans:
         result = queries.benchmark_contamination(spark, data_dir).collect()
     assert not re.search("Python|Arrow|Pandas", "".join(plans))

@@ -30,8 +30,8 @@ def test_quantisation_errors_are_bounded():
     assert (np.linalg.norm(vectors - codes * scales[:, None], axis=1) <= errors * scales).all()
 
 
-@pytest.mark.parametrize("kind, block_values", [("float", 1 << 19), ("float", 400), ("double", 400)])
-def test_recall_is_whole_among_near_copies_ties_and_uneven_norms(spark, request, kind, block_values):
+@pytest.mark.parametrize("kind, values", [("float", 1 << 19), ("float", 400), ("double", 400)])
+def test_recall_is_whole_among_near_copies_ties_and_uneven_norms(spark, request, kind, values):
     if kind == "double":
         request.getfixturevalue("tiny_tasks")
     random = np.random.default_rng(2)
@@ -40,7 +40,7 @@ def test_recall_is_whole_among_near_copies_ties_and_uneven_norms(spark, request,
     vectors[1::6] = 7 * vectors[2] + random.normal(0, 1e-4, (100, 12))
     vectors = vectors.astype({"float": np.float32, "double": np.float64}[kind])
     table = frame(spark, f"vec_id bigint, embedding array<{kind}>", enumerate(vectors.tolist()))
-    found = nearest_neighbours(table.where("vec_id % 7 = 0"), table, 20, block_values=block_values)
+    found = nearest_neighbours(table.where("vec_id % 7 = 0"), table, 20, block_values=values)
     assert_rows(found, all_pairs(vectors, range(0, 600, 7), 20))
 
 
@@ -48,7 +48,8 @@ def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (-2, [-2.0, 0.0]), (3, [0.0, 1.0]), (4, [1.0] * 3)]
     rows += [(None, [9.0, 9.0]), *enumerate(unusable, 10)]
-    table = corpus.with_clashing_columns(frame(spark, "vec_id bigint, embedding array<float>", rows))
+    table = frame(spark, "vec_id bigint, embedding array<float>", rows)
+    table = corpus.with_clashing_columns(table)
     assert_rows(
         nearest_neighbours(table, table, 5),
         [

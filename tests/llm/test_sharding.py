@@ -92,6 +92,6 @@ def test_the_query_runs_without_python(spark, data_dir):
     assert not re.search("Python|Arrow|Pandas", "".join(plans))
     counts = assert_runs_of_the_curve(result)
     assert list(counts) == list(range(24)) and max(counts.values()) - min(counts.values()) <= 1
-    texts = {doc["doc_id"]: doc["text"].encode() for doc in samples.read_rows(data_dir, "documents")}
+    texts = {d["doc_id"]: d["text"].encode() for d in samples.read_rows(data_dir, "documents")}
     expected = [(doc_id, len(text) + 8, zlib.crc32(text), "rows") for doc_id, text in texts.items()]
     assert_rows([row[:4] for row in result], expected)
