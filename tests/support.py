@@ -117,6 +117,7 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
 
         return record
 
-    actions = {name: recording(getattr(frames, name)) for name in ("checkpoint", "collect", "count")}
+    names = "checkpoint", "collect", "count"
+    actions = {name: recording(getattr(frames, name)) for name in names}
     with mock.patch.multiple(frames, write=property(recording(frames.write.fget)), **actions):
         yield plans

@@ -57,10 +57,10 @@ def test_read_archive_numbers(spark, folder):
 
 
 def test_unreadable_archive_members(spark, folder):
-    numbers = "adsh tag value uom"
+    numbers, lines = "adsh tag value uom", "adsh tag stmt"
     needs = {
         "raw": dict.fromkeys(MEMBER_COLUMNS, ""),
-        "facts": {"sub": "adsh cik period fy fp", "tag": "", "num": numbers, "pre": "adsh tag stmt"},
+        "facts": {"sub": "adsh cik period fy fp", "tag": "", "num": numbers, "pre": lines},
         "documents": {"sub": "adsh cik fy filed name", "num": numbers},
     }
     expected = [
