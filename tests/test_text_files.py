@@ -93,7 +93,7 @@ def test_export_csv_is_readable_elsewhere_and_overwrites_nothing(spark, tmp_path
 def test_exported_facts_load_again_past_bad_records(spark, warehouse):
     texts, line = list(filter(None, AWKWARD_TEXTS)), {"adsh": "a", "quarter": "2021q4"}
     values = [n / 7 * 10.0 ** (n % 40 - 20) for n in range(len(texts))]
-    numbers = [line | {"tag": text, "uom": text, "value": repr(v)} for text, v in zip(texts, values)]
+    numbers = [line | {"tag": t, "uom": t, "value": repr(v)} for t, v in zip(texts, values)]
     num, sub = input_frame(spark, "raw_num", numbers), input_frame(spark, "raw_sub", [])
     pre = input_frame(spark, "raw_pre", [line | {"tag": text, "stmt": "CF"} for text in texts])
     fact_load.export_facts(num, pre, sub, None, warehouse)
