@@ -39,6 +39,7 @@ _FURNITURE_WORDS = frozenset(
     " masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
     " related replies reply search share sidebar social sponsor sponsored subscribe".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # Names such as "has-sidebar" describe an element's surroundings or topic, not the element.
 _DESCRIPTION = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -68,6 +69,8 @@ def with_main_text(
     read as far as it goes, and a long page whole. Each row is read on its own, so null ids,
     repeated rows and empty tables pass through.
     """
+    if not 0 <= threshold <= 1:
+        raise ValueError(f"threshold must be from 0 to 1, not {threshold}")
     extract = per_text(partial(main_text, threshold=threshold), "string")
     return pages.withColumn("text", extract(named(html_col)))
 
@@ -104,7 +107,7 @@ def _tag_paths(elements: Sequence[Element], blocks: Sequence[Block]) -> dict[Ele
         tag, parent = element.tag, element.parent
         if parent in in_text or tag == "article" or (element in headed and tag not in _ROOTS):
             in_text.add(element)
-        is_column = tag in ("div", "td") and held[element] > 1 and parent not in in_text
+        is_column = tag in ("article", "div", "td") and held[element] > 1 and parent not in in_text
         step = path_of[parent], tag, element.kind or (position if is_column else "")
         path_of[element] = numbers.setdefault(step, len(numbers))
     return path_of
@@ -128,7 +131,8 @@ def _smoothed_scores(
         article[element] = element if element.tag == "article" else article[element.parent]
     containers = {path: _container(blocks, article) for path, blocks in paths.items()}
     leaves = {path: blocks[0].element.tag for path, blocks in paths.items()}
-    title = min((path for path in paths if leaves[path] == "h1"), default=math.inf)
+    titles = (path for level in ("h1", "h2") for path in paths if leaves[path] == level)
+    title = next(titles, math.inf)
     opening = next((path for path in paths if path > title and leaves[path] == "p"), None)
     headed = {containers.get(title), containers.get(opening)}
     pooled = Counter()
@@ -171,12 +175,15 @@ def _link_lists(blocks: Sequence[Block]) -> set[tuple]:
     return {siblings for siblings, chars in excess.items() if chars > 0}
 
 
+def _words(element: Element) -> set[str]:
+    return {word.lower() for word in _WORD.findall(_DESCRIPTION.sub("", element.names))}
+
+
 def _marks(element: Element) -> set[str]:
     """The tag and the words that mark an element as furniture."""
     marks = {element.tag} if element.tag in _FURNITURE_TAGS or element.tag == "form" else set()
     if element.names and element.tag not in ("body", "main"):
-        words = _WORD.findall(_DESCRIPTION.sub("", element.names))
-        marks |= _FURNITURE_WORDS.intersection(map(str.lower, words))
+        marks |= _words(element) & _FURNITURE_WORDS
     return marks
 
 
@@ -205,12 +212,13 @@ def _furniture(elements: Sequence[Element], blocks: Sequence[Block]) -> Enclosin
 
 def _headline(blocks: Sequence[Block], chosen: set[Block], furniture: Enclosing) -> list[Block]:
     """The last <h1> before the content, if it stands free or in the header of an article."""
-    found = []
-    for block in blocks:
-        box = furniture[block.element]
-        in_article = box and box.parent.tag in ("article", "main", "section")
-        if block.element.tag == "h1" and (not box or (in_article and _marks(box) == {"header"})):
-            found = [block]
-        if block in chosen:
-            break
-    return found
+    first = next(place for place, block in enumerate(blocks) if block in chosen)
+
+    def heads_article(box: Element) -> bool:
+        is_beside = box.parent is blocks[first].element.parent and box.parent.tag not in _ROOTS
+        is_within = box.parent.tag in ("article", "main", "section")
+        is_named = not _words(box).isdisjoint(_ARTICLE_WORDS)
+        return _marks(box) == {"header"} and (is_beside or is_within or is_named)
+
+    titles = (block for block in blocks[: first + 1] if block.element.tag == "h1")
+    return [one for one in titles if not (box := furniture[one.element]) or heads_article(box)][-1:]

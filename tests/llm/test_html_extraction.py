@@ -44,6 +44,9 @@ LAYOUTS = {
     "<div>{posts}</div><div>{blurb}</div>",
     "table": "<table><tr><td class=l>{links}<td class=m>{title}{body}<td class=r>{blurb}</table>",
     "all in a form": "<form id=page><nav>{links}</nav><div>{title}{body}</div></form>",
+    "header beside": "<header><h1>Site</h1></header><div><header>{title}</header>{body}</div>",
+    "named header": "<div class=post-header>{title}{blurb}</div><div class=text>{body}</div>",
+    "two articles": "<article>{title}{body}</article><article><h4>reader</h4>{blurb}</article>",
     "sections": "<nav>{links}</nav><article>{title}<section id=s>{body}</section></article>",
 }
 
