@@ -44,6 +44,8 @@ _ARTICLE_WORDS = frozenset("article entry post story".split())
 _DESCRIPTION = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ROOTS = ("html", "body")
+# A page without the first kind of heading has its headline in the second.
+_TITLES = ("h1", "h2")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _INSETS = frozenset("blockquote pre td th".split())
 # Elements that structure a text without setting it apart from the text around them.
@@ -101,7 +103,8 @@ def _tag_paths(elements: Sequence[Element], blocks: Sequence[Block]) -> dict[Ele
     held = Counter(block.element for block in blocks)
     for element in reversed(elements):
         held[element.parent] += held[element]
-    headed = {element.parent for element in elements if element.tag == "h1"}
+    by_level = ({one.parent for one in elements if one.tag == level} for level in _TITLES)
+    headed = next(filter(None, by_level), ())
     in_text, path_of, numbers = set(), {None: -1}, {}
     for position, element in enumerate(elements):
         tag, parent = element.tag, element.parent
@@ -131,7 +134,7 @@ def _smoothed_scores(
         article[element] = element if element.tag == "article" else article[element.parent]
     containers = {path: _container(blocks, article) for path, blocks in paths.items()}
     leaves = {path: blocks[0].element.tag for path, blocks in paths.items()}
-    titles = (path for level in ("h1", "h2") for path in paths if leaves[path] == level)
+    titles = (path for level in _TITLES for path in paths if leaves[path] == level)
     title = next(titles, math.inf)
     opening = next((path for path in paths if path > title and leaves[path] == "p"), None)
     headed = {containers.get(title), containers.get(opening)}

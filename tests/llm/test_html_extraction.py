@@ -56,6 +56,12 @@ def test_the_article_is_found_in_every_layout(layout):
     assert main_text(LAYOUTS[layout].format(**PARTS)).split("\n\n") == ARTICLE
 
 
+def test_an_article_in_two_boxes_under_a_second_level_headline():
+    halves = ["".join(f"<p>{text}" for text in half) for half in (ARTICLE[1:5], ARTICLE[5:])]
+    page = "<div><h2>{}</h2><div>{}</div><div>{}</div></div>".format(ARTICLE[0], *halves)
+    assert main_text(f"{page}<div>{PARTS['posts']}</div>").split("\n\n") == ARTICLE
+
+
 def test_paragraphs_that_are_wrapped_one_by_one_stay_together():
     wrapped = "".join(f"<div><p>{text}</p></div>" for text in ARTICLE[1:])
     page = f"<div>{PARTS['links']}</div><div>{PARTS['title']}{wrapped}</div>"
