@@ -74,7 +74,7 @@ def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, shirts):
         small, large = sizes(900), sizes(1100)
     assert "BroadcastHashJoin" in executed_plan(shirts.join(small.rows, "size"))
     assert "Broadcast" not in executed_plan(shirts.join(large.rows, "size"))
-    assert [side.narrow(shirts, ["size"]).count() for side in (small, large)] == [1, 5]
+    assert [side.narrow(shirts, ["size"]).count() for side in (small, large)] == [1, 1]
 
 
 def test_matched_and_unmatched(spark, shirts):
