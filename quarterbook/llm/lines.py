@@ -30,14 +30,14 @@ from quarterbook.llm.kernels import (
     winning_bits,
 )
 
-# A word's hash keeps this many bits, so that it fits one number together with its line.
-_WORD_BITS = 40
+# A word that its line has had before counts together with this many words before it.
+_CONTEXT_WORDS = 3
 # Texts longer than this are first compared in parts, cut at stretches that both have.
 _LONG_CHARS, _ANCHOR_CHARS = 4096, 32
 
 
 def line_signature(line: Column) -> Column:
-    """``fingerprint``, the SimHash of a line's distinct words, and a ``digest`` of all its words.
+    """``fingerprint``, the SimHash of a line's words and word pairs, and a ``digest`` of it all.
 
     Lines have the same signature if they have the same normal form. It is null without words.
     """
@@ -101,16 +101,33 @@ def _signatures(lines: pa.Array, table: np.ndarray) -> pa.StructArray:
         words = run_hashes(units, starts)
         line_of = np.searchsorted(np.flatnonzero(raw == ord("\n")), starts)
         firsts = run_starts(line_of)
-        placed = np.sort(line_of.astype(np.uint64) << _WORD_BITS | words >> (64 - _WORD_BITS))
-        distinct = placed[run_starts(placed)]
-        features = scramble(distinct << (64 - _WORD_BITS))
         worded = line_of[firsts]
-        fingerprints[worded] = winning_bits(bit_votes(features, run_starts(distinct >> _WORD_BITS)))
+        fingerprints[worded] = winning_bits(bit_votes(*_features(words, line_of)))
         digests[worded], lacks_words[worded] = run_hashes(words, firsts).view(np.int64), False
     names = ["fingerprint", "digest"]
     return pa.StructArray.from_arrays([fingerprints, digests], names, mask=pa.array(lacks_words))
 
 
+def _features(words: np.ndarray, line_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes that vote on the fingerprints, and where those of each line begin.
+
+    Pairs keep lines of the same words in other orders apart. Context does so for lines of very few
+    distinct words, such as rows of numbers, and keeps frequent words from outvoting the others.
+    """
+    before = np.zeros((_CONTEXT_WORDS, len(words)), np.uint64)
+    for back, earlier in enumerate(before, 1):
+        earlier[back:] = words[:-back] * (line_of[:-back] == line_of[back:]) * (2 * back + 1)
+    # Sorted with its place in the low bits, a word's first occurrence in a line leads its repeats.
+    place_bits, places = len(words).bit_length(), np.arange(len(words), dtype=np.uint64)
+    placed = np.sort((words + line_of.astype(np.uint64)) << place_bits | places)
+    new = placed[run_starts(placed >> place_bits)] % (1 << place_bits)
+    singles = words + before.sum(axis=0)
+    singles[new] = words[new]
+    firsts = run_starts(line_of)
+    features = np.delete(np.stack([words - before[0], singles], axis=1).ravel(), 2 * firsts)
+    return scramble(features), 2 * firsts - np.arange(len(firsts))
+
+
 def _edits_in_parts(one: str, other: str) -> int:
     """An upper bound of the edit distance that takes linear time and is tight for near copies."""
     cuts = [(0, 0)]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import combinations
+from string import ascii_lowercase
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -53,18 +55,23 @@ def test_signatures_follow_the_normal_form(spark):
     lines = ["Page 12, of: X", "page 00 of x!", "x of page 00", "page 0 of x", "--", "", None]
     one, same, reordered, other, *wordless = map(signatures(spark, lines).get, lines)
     assert one == same and wordless == [None] * 3
-    assert one.fingerprint == reordered.fingerprint != other.fingerprint
-    assert len({one.digest, reordered.digest, other.digest}) == 3
+    assert len({*one, *reordered, *other}) == 6
+
+
+def test_lines_that_only_share_their_words_are_no_candidates(spark):
+    rng, words = random.Random(1), corpus.words("shared", 30)
+    shuffled = [" ".join(rng.sample(words, 30)) for _ in range(100)]
+    numbers = [" ".join("7" * rng.randint(1, 4) for _ in range(20)) for _ in range(100)]
+    prints = [line.fingerprint for line in signatures(spark, shuffled + numbers).values()]
+    assert min(corpus.distance(*pair) for pair in combinations(prints, 2)) > 5
 
 
 def variants() -> list[tuple[int, str]]:
-    """Documents of edited lines, and of reordered ones whose equal fingerprints must not decide."""
+    """Documents of edited lines. A long added word moves a fingerprint little, the text much."""
     rng, lines = random.Random(3), ["Share this page", "SHARE this page!", "---", ""]
-    for family in range(4):
-        base = [word[:4] for word in corpus.words(family, 30)]
-        for order in (base, rng.sample(base, len(base)), rng.sample(base, len(base))):
-            lines += [" ".join(order), " ".join([order[1], order[0], *order[2:]])]
-            lines += [" ".join([*order, extra]) for extra in corpus.words(rng.random(), 2)]
+    for _ in range(4):
+        base = " ".join("".join(rng.choices(ascii_lowercase, k=2)) for _ in range(60))
+        lines += [f"{base} {letter * count}" for letter in "xyz" for count in (1, 60, 62, 64)]
     return [(doc_id, "\n".join(rng.choices(lines, k=5))) for doc_id in range(30)]
 
 
