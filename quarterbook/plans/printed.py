@@ -35,10 +35,11 @@ def missing_lines(pre: DataFrame) -> DataFrame:
 def printed_statements(num: DataFrame, pre: DataFrame, sub: DataFrame) -> DataFrame:
     """Every distinct line of the three main statements, with its two columns of figures.
 
-    ``value`` is the company-wide figure for the filing's own period over the longest span, of
-    ``qtrs`` quarters. ``prior_value`` is the one over the same span for the latest earlier date.
-    Of several, the greatest counts. A line without a figure of its own shows its latest earlier
-    one, and headings have neither. A line whose tag has several units comes once for each.
+    ``value`` is the company-wide figure for the filing's own period, and ``prior_value`` the one
+    for the latest earlier date. Both span the same ``qtrs`` quarters: the longest span that has
+    both figures, or else the longest. Of several values, the greatest counts. A line without a
+    figure of its own shows its latest earlier one, and headings have neither. A line whose tag has
+    several units comes once for each.
     """
     lines = numbered_lines(placements(pre), "stmt", "plabel", "tag").distinct()
     periods = lookup(distinct_filings(sub, "period_date"))
@@ -54,8 +55,8 @@ def printed_statements(num: DataFrame, pre: DataFrame, sub: DataFrame) -> DataFr
             F.max(F.when(~is_current, figure)).alias("earlier"),
         )
     )
-    shown = F.max(F.struct("latest", "qtrs", "own", "earlier")).alias("shown")
-    figures = spans.groupBy("adsh", "tag", "uom").agg(shown)
+    preference = F.struct("latest", F.isnotnull("earlier"), "qtrs", "own", "earlier")
+    figures = spans.groupBy("adsh", "tag", "uom").agg(F.max(preference).alias("shown"))
     return lines.join(figures.hint("merge"), ["adsh", "tag"], "left").selectExpr(
         *lines.columns,
         "uom",

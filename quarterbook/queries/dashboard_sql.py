@@ -50,12 +50,14 @@ WITH lines AS (
     FROM raw_pre WHERE upper(stmt) IN ('BS', 'IS', 'CF') AND adsh <> '' AND tag <> ''),
 figures AS (
     SELECT adsh, tag, uom, {integer("qtrs")} AS qtrs, data_date, value,
-           data_date = period_date AS own
+           data_date = period_date AS own,
+           bool_or(data_date < period_date) OVER (
+               PARTITION BY adsh, tag, uom, {integer("n.qtrs")}) AS has_prior
     FROM {NUMBERS} n JOIN {FILINGS} f USING (adsh)
     WHERE segments IS NULL AND coreg IS NULL AND data_date <= period_date),
 of_one_span AS (
     FROM figures QUALIFY qtrs IS NOT DISTINCT FROM first_value(qtrs) OVER (
-        PARTITION BY adsh, tag, uom ORDER BY data_date DESC, qtrs DESC NULLS LAST)),
+        PARTITION BY adsh, tag, uom ORDER BY data_date DESC, has_prior DESC, qtrs DESC NULLS LAST)),
 chosen AS (
     FROM of_one_span QUALIFY row_number() OVER (
         PARTITION BY adsh, tag, uom, own ORDER BY data_date DESC, value DESC) = 1)
