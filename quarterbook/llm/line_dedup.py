@@ -118,8 +118,8 @@ def _group_variants(
 
 def _spanning_pairs(variants: DataFrame, links: DataFrame) -> DataFrame:
     """Each line with its pivot, and the pivots of linked fingerprints with each other."""
-    pivots = lookup(variants.where("line = pivot").select("line.fingerprint", "line", "text"))
-    followers = variants.where("line != pivot").select("line.fingerprint", "line", "text")
+    lines = variants.select("line.fingerprint", "line", "text")
+    pivots, followers = lines.where("line = pivot").hint("merge"), lines.where("line != pivot")
     linked = links.toDF("fingerprint", "partner").join(pivots, "fingerprint").drop("fingerprint")
     visitors = followers.union(linked).toDF("partner", "a", "a_text")
     return visitors.join(pivots.toDF("partner", "b", "b_text"), "partner")
@@ -135,7 +135,7 @@ def _open_pairs(variants: DataFrame, max_distance: int) -> DataFrame:
     prints = pin(prints.toDF("fingerprint", "group", "is_split").withColumn("label", label))
     near = links_between_labels(prints, max_distance, segments=max_distance + 1)
     pairs = near.union(prints.where("is_split").select("fingerprint", "fingerprint"))
-    classes, members = lookup(classes), lookup(members)
+    classes, members = lookup(classes), members.hint("merge")
     return (
         pairs.toDF("a_print", "b_print")
         .join(classes.toDF("a_print", "a"), "a_print")
