@@ -10,6 +10,8 @@ fetched only for lines that have a candidate, and candidates are verified in two
 1. Just enough of them to connect all candidates, about one for each line. That settles a group of
    true near copies of any size.
 2. Those whose ends the first step left in different groups. This makes the result exact.
+
+Only the three joins against the whole corpus may broadcast, and only a side of measured size.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from quarterbook.llm.hamming import links_between_labels, spanning_links
 from quarterbook.llm.lines import are_similar, line_signature
 from quarterbook.llm.rows import ROW_KEY, row_key, with_findings
 from quarterbook.operators.components import connected_components
-from quarterbook.operators.joins import lookup
+from quarterbook.operators.joins import Lookup, lookup
 from quarterbook.session import pin
 from quarterbook.sources.files import staged
 
@@ -55,15 +57,10 @@ def drop_repeated_lines(
     signed = lines.select("place", once(line_signature(F.col("text"))).alias("line"))
     with staged(signed.where("line IS NOT NULL")) as occurrences:
         shared, links = _shared_occurrences(occurrences, max_distance)
-    samples = shared.where("pivot IS NOT NULL").groupBy("line", "pivot").agg(F.min("place"))
-    fetched = lines.join(lookup(samples.toDF("line", "pivot", "place")), "place")
-    variants = pin(fetched.drop("place").dropDuplicates(["line"]))
-    groups = _group_variants(variants, links, max_distance, min_similarity)
-
-    grouped = shared.join(lookup(groups), "line", "left").groupBy(F.coalesce("group", "line"))
-    firsts = grouped.agg(F.min("place").alias("place")).select("place").hint("merge")
-    removed = shared.select("place").distinct().join(firsts, "place", "left_anti")
-    numbers = removed.select("place.*").groupBy(ROW_KEY).agg(F.sort_array(F.collect_list("number")))
+    variants = _fetch_variants(lines, shared.where("pivot IS NOT NULL"))
+    of_variants = _first_of_groups(variants, links, max_distance, min_similarity)
+    of_copies = _first_places(shared.where("pivot IS NULL"), "line")
+    numbers = _removed_numbers(shared, of_variants.union(of_copies))
 
     def cleaned(gone: Column) -> dict[str, Column]:
         text = named(text_col)
@@ -89,37 +86,47 @@ def _shared_occurrences(occurrences: DataFrame, max_distance: int) -> tuple[Data
     with staged(summary) as prints:
         links = pin(spanning_links(prints, max_distance, segments=max_distance + 1).distinct())
         ends = links.selectExpr("explode(array(a, b)) AS fingerprint", "true AS is_linked")
-        marked = prints.join(lookup(ends.distinct()), "fingerprint", "left")
+        marked = prints.join(ends.distinct().hint("merge"), "fingerprint", "left")
         pivots = marked.where("is_repeated OR is_linked").selectExpr(
-            "fingerprint",
-            "if(has_variants OR is_linked, struct(fingerprint, digest), NULL) AS pivot",
+            "fingerprint", "if(has_variants OR is_linked, digest, NULL) AS pivot"
         )
         return pin(occurrences.join(lookup(pivots), "fingerprint").drop("fingerprint")), links
 
 
-def _group_variants(
+def _first_places(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.min("place").alias("place"))
+
+
+def _fetch_variants(lines: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each distinct ``line`` among the candidates, with its first ``place`` and its ``text``."""
+    wanted = Lookup.of(_first_places(candidates, "line", "pivot"))
+    if not wanted.is_broadcast:
+        lines = wanted.narrow(lines, ["place"])
+    return pin(lines.join(wanted.rows, "place").dropDuplicates(["line"]))
+
+
+def _first_of_groups(
     variants: DataFrame, links: DataFrame, max_distance: int, min_similarity: float
 ) -> DataFrame:
-    """The ``group`` of each ``line`` that has a candidate."""
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        similar = are_similar(F.col("a_text"), F.col("b_text"), min_similarity)
-        return pairs.select("a", "b", once(similar).alias("similar")).where("similar")
+    """The first ``place`` of each connected group of variants."""
 
     def merged(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-        roots = lookup(connected_components(verified(pairs)).toDF("group", "root"))
+        similar = are_similar(F.col("a_text"), F.col("b_text"), min_similarity)
+        verified = pairs.select("a", "b", once(similar).alias("similar")).where("similar")
+        roots = connected_components(verified).toDF("group", "root").hint("merge")
         rooted = rows.join(roots, "group", "left")
         return rooted.withColumn("group", F.coalesce("root", "group")).drop("root")
 
-    alone = variants.select("line", "text", F.col("line").alias("group"))
+    alone = variants.selectExpr("line.fingerprint", "line AS group", "place", "text")
     joined = pin(merged(alone, _spanning_pairs(variants, links)))
-    return merged(joined, _open_pairs(joined, max_distance)).select("line", "group")
+    groups = merged(_first_places(joined, "group"), _open_pairs(joined, max_distance))
+    return _first_places(groups, "group")
 
 
 def _spanning_pairs(variants: DataFrame, links: DataFrame) -> DataFrame:
     """Each line with its pivot, and the pivots of linked fingerprints with each other."""
-    lines = variants.select("line.fingerprint", "line", "text")
-    pivots, followers = lines.where("line = pivot").hint("merge"), lines.where("line != pivot")
+    lines, is_pivot = variants.select("line.fingerprint", "line", "text"), "line.digest = pivot"
+    pivots, followers = lines.where(is_pivot).hint("merge"), lines.where(f"NOT {is_pivot}")
     linked = links.toDF("fingerprint", "partner").join(pivots, "fingerprint").drop("fingerprint")
     visitors = followers.union(linked).toDF("partner", "a", "a_text")
     return visitors.join(pivots.toDF("partner", "b", "b_text"), "partner")
@@ -127,15 +134,14 @@ def _spanning_pairs(variants: DataFrame, links: DataFrame) -> DataFrame:
 
 def _open_pairs(variants: DataFrame, max_distance: int) -> DataFrame:
     """The groups and texts of all lines with close fingerprints that are not yet in one group."""
-    members = variants.select("line.fingerprint", "group", "text")
-    classes = members.drop("text").distinct()
-    prints = classes.groupBy("fingerprint").agg(F.min("group"), F.count("*") > 1)
+    members = variants.select("fingerprint", "group", "text")
+    prints = members.groupBy("fingerprint").agg(F.min("group"), F.min("group") < F.max("group"))
     # Fingerprints whose lines are all in the same group get the same label and are never paired.
     label = F.expr("if(is_split, xxhash64(fingerprint), xxhash64(group))")
     prints = pin(prints.toDF("fingerprint", "group", "is_split").withColumn("label", label))
     near = links_between_labels(prints, max_distance, segments=max_distance + 1)
     pairs = near.union(prints.where("is_split").select("fingerprint", "fingerprint"))
-    classes, members = lookup(classes), members.hint("merge")
+    classes, members = members.drop("text").distinct().hint("merge"), members.hint("merge")
     return (
         pairs.toDF("a_print", "b_print")
         .join(classes.toDF("a_print", "a"), "a_print")
@@ -146,6 +152,15 @@ def _open_pairs(variants: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def _removed_numbers(shared: DataFrame, kept: DataFrame) -> DataFrame:
+    """For each document that loses lines, the numbers of its shared lines that are not kept."""
+    marked = shared.selectExpr("place.*", "NULL AS kept").union(
+        kept.selectExpr("place.*", "place.number AS kept")
+    )
+    gone = F.sort_array(F.array_except(F.collect_set("number"), F.collect_set("kept")))
+    return marked.groupBy(ROW_KEY).agg(gone.alias("gone")).where("size(gone) > 0")
+
+
 def _without_lines(text: Column, numbers: Column) -> Column:
     def rejoined(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
