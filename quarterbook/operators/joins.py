@@ -54,7 +54,31 @@ class Lookup:
         """Without a shuffle, drop all or nearly all rows of ``df`` that a later join will drop."""
         if self.is_broadcast:
             return df.join(self.rows, list(keys), "left_semi")
-        return likely_matched(df, self.pinned, F.xxhash64(*map(quoted, keys)))
+        return likely_matched(df, self.pinned, self._key_hash(df, keys))
+
+    def inner_join(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Join to ``df`` without shuffling the rows of it that a Bloom filter rules out."""
+        likely = df if self.is_broadcast else self.narrow(df, keys)
+        return likely.join(self.rows, list(keys))
+
+    def sparse_left_join(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """All rows of ``df`` with their partners, for when few have one.
+
+        Without a broadcast, ``df`` is read twice, so it must give the same rows each time. The rows
+        that a Bloom filter rules out then bypass the shuffle.
+        """
+        if self.is_broadcast:
+            return df.join(self.rows, list(keys), "left")
+        words, may_match = _bloom_filter(self.pinned, self._key_hash(df, keys))
+        words = F.broadcast(pin(words))
+        joined = df.join(words, may_match, "left_semi").join(self.rows, list(keys), "left")
+        return joined.unionByName(df.join(words, may_match, "left_anti"), allowMissingColumns=True)
+
+    def _key_hash(self, df: DataFrame, keys: Sequence[str]) -> Column:
+        # Equal numbers of different types join, but hash alike only as the same type.
+        names = list(map(quoted, keys))
+        common = df.select(names).union(self.pinned.select(names)).schema
+        return F.xxhash64(*(F.col(name).cast(field.dataType) for name, field in zip(names, common)))
 
 
 def lookup(df: DataFrame) -> DataFrame:
@@ -78,13 +102,19 @@ def likely_matched(df: DataFrame, other: DataFrame, key_hash: Column) -> DataFra
     Only a Bloom filter is broadcast, which has a fixed greatest size. With ten million keys in
     ``other``, it lets about one in seventy unmatched rows pass.
     """
+    words, may_match = _bloom_filter(other, key_hash)
+    return df.join(F.broadcast(words), may_match, "left_semi")
+
+
+def _bloom_filter(rows: DataFrame, key_hash: Column) -> tuple[DataFrame, Column]:
+    """The words of a filter of ``rows``, and the join condition that tests a row against them."""
     address = F.shiftrightunsigned(key_hash, 64 - _FILTER_ADDRESS_BITS)
     places = (F.shiftright(key_hash, 6 * n).bitwiseAND(63) for n in range(_FILTER_KEY_BITS))
     flags = (F.call_function("shiftleft", F.expr("1L"), place.cast("int")) for place in places)
     pattern, word = reduce(lambda left, right: left.bitwiseOR(right), flags), F.col("_word")
-    words = other.groupBy(address.alias("_address")).agg(F.bit_or(pattern).alias("_word"))
+    words = rows.groupBy(address.alias("_address")).agg(F.bit_or(pattern).alias("_word"))
     may_match = (address == F.col("_address")) & (word.bitwiseOR(pattern) == word)
-    return df.join(F.broadcast(words), may_match, "left_semi")
+    return words, may_match
 
 
 def _distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

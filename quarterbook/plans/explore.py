@@ -68,7 +68,7 @@ def raw_numbers(
     filings = _matching_filings(sub, period, company).select(
         "adsh", "cik", "name", "form", parse_date("period").alias("period")
     )
-    return num.join(lookup(filings), "adsh").select(
+    return Lookup.of(filings).inner_join(num, ["adsh"]).select(
         "cik", "name", "form", "period", "tag", parse_number("value").alias("value"), "uom"
     )
 

@@ -105,6 +105,22 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """How many rows the shuffles in the last plan of ``df`` write when it is collected."""
+
+    def under(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return under(node.plan())
+        children = node.children()
+        below = sum(under(children.apply(index)) for index in range(children.size()))
+        if node.nodeName() != "Exchange":
+            return below
+        return below + node.metrics().apply("shuffleRecordsWritten").value()
+
+    df.collect()
+    return under(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
     """A list that gets the physical plan of every frame that a block pins, writes or collects."""
