@@ -15,9 +15,10 @@ The layout is one range-partitioned sort, so a source may be of any size.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, floa
 MAX_SOURCES = 100_000
 
 _FEISTEL_STEPS = 4
+# Blocks are first dealt to volumes of this many shards, which are then drawn independently.
+_VOLUME_SHARDS = 1024
 
 
 @dataclass(frozen=True)
@@ -173,7 +176,9 @@ def source_targets(
     return targets
 
 
-def draw_counts(blocks: np.ndarray, blocks_per_shard: int, seed: int) -> Iterator[np.ndarray]:
+def draw_counts(
+    blocks: np.ndarray, blocks_per_shard: int, seed: int | Sequence[int]
+) -> Iterator[np.ndarray]:
     """Shard by shard, how many of the sources' ``blocks`` it gets. Overdrawn slots are redrawn."""
     random, left = np.random.default_rng(seed), blocks.copy()
     while wanted := min(blocks_per_shard, left.sum()):
@@ -186,6 +191,26 @@ def draw_counts(blocks: np.ndarray, blocks_per_shard: int, seed: int) -> Iterato
         yield before - left
 
 
+def draw_shards(
+    blocks: np.ndarray, blocks_per_shard: int, seed: int, shards: Collection[int]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each of ``shards`` with its counts by source, and the counts of all shards before it.
+
+    The draws are seeded, so a task repeats those that it depends on instead of receiving them: one
+    for each earlier volume and one for each earlier shard of its own volume.
+    """
+    wanted, before = {shard // _VOLUME_SHARDS for shard in shards}, np.zeros_like(blocks)
+    volumes = draw_counts(blocks, blocks_per_shard * _VOLUME_SHARDS, [seed, 0, 0, 1])
+    for volume, held in zip(range(max(wanted, default=-1) + 1), volumes):
+        if volume in wanted:
+            used, draws = before, draw_counts(held, blocks_per_shard, [seed, 0, volume])
+            for shard, counts in enumerate(draws, volume * _VOLUME_SHARDS):
+                if shard in shards:
+                    yield shard, counts, used
+                used = used + counts
+        before = before + held
+
+
 def permute(indices: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Map each index through the permutation of ``range(size)`` that its key selects.
 
@@ -251,13 +276,8 @@ def _slots(
         )
 
     def fill_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Every task repeats the seeded draws of the earlier shards, a few microseconds for each.
         own = {shard for batch in batches for shard in batch["id"].to_pylist()}
-        used, draws = np.zeros_like(blocks), draw_counts(blocks, blocks_per_shard, seed)
-        for shard, counts in zip(range(max(own, default=-1) + 1), draws):
-            if shard in own:
-                yield fill(shard, counts, used)
-            used += counts
+        return starmap(fill, draw_shards(blocks, blocks_per_shard, seed, own))
 
     shards = math.ceil(blocks.sum() / blocks_per_shard)
     numbers = spark.range(shards, numPartitions=max(min(shards, shuffle_partitions(spark)), 1))

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from quarterbook.llm import queries
-from quarterbook.llm.mixing import draw_counts, mix_sources, permute, source_targets
+from quarterbook.llm.mixing import draw_counts, draw_shards, mix_sources, permute, source_targets
 from tests import samples
 from tests.llm import corpus
 from tests.support import assert_rows, settings
@@ -125,3 +125,14 @@ def test_the_query(spark, data_dir):
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert taken == pytest.approx(targets, abs=0.5)
+
+
+def test_shards_drawn_apart_fit_together():
+    blocks, shards = np.array([30_000, 0, 10_001, 7]), range(2501)
+    whole = list(draw_shards(blocks, 16, 5, shards))
+    numbers, counts, used = map(np.array, zip(*whole))
+    assert numbers.tolist() == list(shards) and counts.sum(axis=1).tolist() == [16] * 2500 + [8]
+    assert (counts.sum(axis=0) == blocks).all() and (counts.cumsum(axis=0) - counts == used).all()
+    assert all(abs(part.mean() - 12) < 0.5 for part in np.array_split(counts[:, 0], 5))
+    for own in ([], [0], [1023, 1024], [2500]):
+        np.testing.assert_equal(list(draw_shards(blocks, 16, 5, own)), [whole[n] for n in own])
