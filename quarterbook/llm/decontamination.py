@@ -9,7 +9,8 @@ substitutions fall, one of them fits into the window without touching any. Joini
 both sides thus finds every overlap, and the window around each hit is then verified.
 
 A document has a hash for every token and mask. They first meet a Bloom filter of the benchmark's
-hashes, which has a fixed greatest size, so that only the likely hits reach the join.
+hashes, which has a fixed greatest size, so that only the likely hits reach the join. Where the
+overlaps are too many to broadcast, a second such filter keeps clean documents out of the shuffle.
 """
 
 from __future__ import annotations
@@ -93,7 +94,9 @@ def with_overlaps(
     tokens = docs.select(key, _tokens(named(text_col)).alias("tokens"))
     hits = _likely_hits(tokens, tests.pinned, seeds).join(tests.rows, "seed")
     overlaps = _merged(_verified(hits, seeds))
-    return with_findings(docs, key, overlaps, lambda own: {output_col: F.coalesce(own, F.array())})
+    return with_findings(
+        docs, key, overlaps, lambda own: {output_col: F.coalesce(own, F.array())}, are_rare=True
+    )
 
 
 def drop_contaminated(

@@ -100,9 +100,7 @@ def _first_places(rows: DataFrame, *keys: str | Column) -> DataFrame:
 def _fetch_variants(lines: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each distinct ``line`` among the candidates, with its first ``place`` and its ``text``."""
     wanted = Lookup.of(_first_places(candidates, "line", "pivot"))
-    if not wanted.is_broadcast:
-        lines = wanted.narrow(lines, ["place"])
-    return pin(lines.join(wanted.rows, "place").dropDuplicates(["line"]))
+    return pin(wanted.inner_join(lines, ["place"]).dropDuplicates(["line"]))
 
 
 def _first_of_groups(

@@ -23,7 +23,7 @@ from quarterbook.llm.sharding import stored_size, with_shards, write_shards
 from quarterbook.llm.simhash_dedup import near_duplicate_groups
 from quarterbook.llm.token_counts import with_token_counts
 from quarterbook.llm.training import is_held_out
-from quarterbook.operators.joins import lookup
+from quarterbook.operators.joins import Lookup
 from quarterbook.session import scratch_folder
 from quarterbook.sources.files import spread
 from quarterbook.sources.inputs import read_as_stored
@@ -64,8 +64,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned from the labels of the documents that are not held out."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
     labels = read_as_stored(spark, data_dir, "labels").where(~is_held_out("doc_id"))
-    known = lookup(labels.select("doc_id", "quality").distinct())
-    scored = with_quality(docs, fit_quality_model(docs.join(known, "doc_id")))
+    known = Lookup.of(labels.select("doc_id", "quality").distinct())
+    scored = with_quality(docs, fit_quality_model(known.inner_join(docs, ["doc_id"])))
     return scored.select("doc_id", is_held_out("doc_id").alias("held_out"), "score", "predicted")
 
 

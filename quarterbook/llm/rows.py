@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.expressions import named, once
-from quarterbook.operators.joins import lookup
+from quarterbook.operators.joins import Lookup
 
 ROW_KEY = "row_key"
 
@@ -44,15 +44,24 @@ def with_fields(df: DataFrame, record: Column) -> DataFrame:
 
 
 def with_findings(
-    df: DataFrame, key: Column, findings: DataFrame, derive: Callable[[Column], dict[str, Column]]
+    df: DataFrame,
+    key: Column,
+    findings: DataFrame,
+    derive: Callable[[Column], dict[str, Column]],
+    *,
+    are_rare: bool = False,
 ) -> DataFrame:
     """Add the columns that ``derive`` makes of each row's finding, which is null if it has none.
 
-    ``findings`` has two columns: a unique row key and the finding.
+    ``findings`` has two columns: a unique row key and the finding. If findings ``are_rare``, most
+    rows without one are never shuffled, at the price of a second scan when there are many findings.
     """
     key_name, finding = unused_name(df, ROW_KEY), unused_name(df, "finding")
-    found = lookup(findings.toDF(key_name, finding))
-    joined = df.withColumn(key_name, key).join(found, key_name, "left")
+    keyed, found = df.withColumn(key_name, key), Lookup.of(findings.toDF(key_name, finding))
+    if are_rare:
+        joined = found.sparse_left_join(keyed, [key_name])
+    else:
+        joined = keyed.join(found.rows, key_name, "left")
     return joined.withColumns(derive(F.col(finding))).drop(key_name, finding)
 
 

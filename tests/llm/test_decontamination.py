@@ -19,7 +19,7 @@ from quarterbook.llm.decontamination import (
 from tests import samples
 from tests.llm import corpus
 from tests.llm.corpus import prose
-from tests.support import assert_rows, frame, recorded_plans, settings
+from tests.support import assert_rows, frame, recorded_plans, settings, shuffled_rows
 
 BENCHMARK = "item_id bigint, text string"
 
@@ -70,11 +70,21 @@ def test_overlaps_equal_those_of_all_alignments(spark):
         assert places == sorted(covered_places(row.text, items))
 
 
-def test_odd_rows(spark):
+def test_clean_documents_are_not_shuffled_even_if_the_overlaps_cannot_be_broadcast(spark):
+    rows = [(n, prose(n, 20)) for n in range(2000)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        kept = drop_contaminated(corpus.documents(spark, rows), frame(spark, BENCHMARK, rows[:10]))
+        assert shuffled_rows(kept) < 40
+        assert_rows(kept.select("doc_id", "text"), rows[10:])
+
+
+@pytest.mark.parametrize("threshold", [-1, "10m"])
+def test_odd_rows(spark, threshold):
     ending, twice = corpus.LONG_TEXT[-200:], prose("twice", 30)
     items = [(1, None), (2, ""), (None, ending), (3, twice), (3, twice)]
     docs = corpus.with_clashing_columns(corpus.documents(spark, corpus.ODD_ROWS))
-    kept = corpus.collect_past_clashes(drop_contaminated(docs, frame(spark, BENCHMARK, items)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        kept = corpus.collect_past_clashes(drop_contaminated(docs, frame(spark, BENCHMARK, items)))
     clean = [row for row in corpus.ODD_ROWS if row[1] not in (corpus.LONG_TEXT, twice)]
     assert_rows([(row["doc_id"], row["text"]) for row in kept], clean)
 
