@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions import safe_divide
-from quarterbook.operators.joins import lookup
+from quarterbook.operators.joins import Lookup, lookup
 from quarterbook.operators.ordering import SortedGroups, previous, running_total
 from quarterbook.operators.rows import deduplicate
 from quarterbook.plans.figures import COMPANY_WIDE, at_period_end, dated_numbers, dollar_figures
@@ -148,7 +148,7 @@ def amendment_changes(num: DataFrame, sub: DataFrame) -> DataFrame:
         "adsh AS amendment",
         "inline(array((adsh, true AS is_new), (amends AS adsh, false AS is_new)))",
     )
-    numbers = dated_numbers(num.where(COMPANY_WIDE).join(lookup(sides), "adsh"))
+    numbers = dated_numbers(Lookup.of(sides).inner_join(num.where(COMPANY_WIDE), ["adsh"]))
     compared = numbers.groupBy("amendment", *figure).agg(
         F.expr("max(IF(is_new, NULL, value)) AS old"), F.expr("max(IF(is_new, value, NULL)) AS new")
     )
