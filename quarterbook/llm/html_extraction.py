@@ -39,6 +39,8 @@ _FURNITURE_WORDS = frozenset(
     " masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
     " related replies reply search share sidebar social sponsor sponsored subscribe".split()
 )
+# The marks that authors also give to the box around a whole page, as in "content-sidebar-wrap".
+_LAYOUT_MARKS = frozenset("form menu nav sidebar".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # Names such as "has-sidebar" describe an element's surroundings or topic, not the element.
 _DESCRIPTION = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
@@ -194,20 +196,25 @@ def _furniture(elements: Sequence[Element], blocks: Sequence[Block]) -> Enclosin
     """The furniture around each element.
 
     A form or a box with a misleading name is a mere wrapper if it holds a good part of the page's
-    text together with the headline or the main element.
+    text together with the headline or the main element. So is a box named for the page's layout
+    that holds an article and nearly all of the text.
     """
     chars = Counter()
     for block in blocks:
         chars[block.element] += len(block.text) - block.link_chars
     with_landmark = {element for element in elements if element.tag in ("h1", "main")}
+    with_article = {element for element in elements if element.tag == "article"}
     for element in reversed(elements):
         chars[element.parent] += chars[element]
-        if element in with_landmark:
-            with_landmark.add(element.parent)
+        for holders in (with_landmark, with_article):
+            if element in holders:
+                holders.add(element.parent)
     furniture: Enclosing = {None: None}
     for element in elements:
         marks = _marks(element)
         is_wrapper = element in with_landmark and 4 * chars[element] >= chars[None]
+        if element in with_article and marks <= _LAYOUT_MARKS:
+            is_wrapper |= 10 * chars[element] >= 9 * chars[None]
         is_own = element.tag in _FURNITURE_TAGS or "header" in marks or (marks and not is_wrapper)
         furniture[element] = element if is_own else furniture[element.parent]
     return furniture

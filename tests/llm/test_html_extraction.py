@@ -62,6 +62,19 @@ def test_an_article_in_two_boxes_under_a_second_level_headline():
     assert main_text(f"{page}<div>{PARTS['posts']}</div>").split("\n\n") == ARTICLE
 
 
+@pytest.mark.parametrize("wrapper", ["form id=page", "div class=content-sidebar-wrap"])
+def test_a_misnamed_wrapper_around_an_article_without_a_first_level_headline(wrapper):
+    article = "<article><h2>{}</h2>{body}</article>".format(ARTICLE[0], **PARTS)
+    around = "<div class=sidebar><article>{blurb}</article></div><div id=comments>{posts}</div>"
+    page = f"<header><h1>Site</h1></header><{wrapper}>{article}{around.format(**PARTS)}"
+    assert main_text(page).split("\n\n") == ARTICLE
+
+
+@pytest.mark.parametrize("box", ["div id=comments", "div class=related", "aside"])
+def test_articles_within_furniture_alone_are_no_content(box):
+    assert main_text(f"<{box}><article>{PARTS['blurb']}</article>") == ""
+
+
 def test_paragraphs_that_are_wrapped_one_by_one_stay_together():
     wrapped = "".join(f"<div><p>{text}</p></div>" for text in ARTICLE[1:])
     page = f"<div>{PARTS['links']}</div><div>{PARTS['title']}{wrapped}</div>"
