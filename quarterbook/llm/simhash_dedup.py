@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 from quarterbook.expressions import named
 from quarterbook.llm.hamming import spanning_links
 from quarterbook.llm.kernels import bit_votes, passages, per_text, winning_bits
-from quarterbook.llm.rows import ROW_KEY, one_row_per_key, row_key
+from quarterbook.llm.rows import ROW_KEY, one_row_per_key, row_key, unused_name, with_findings
 from quarterbook.operators.components import connected_components
 from quarterbook.operators.joins import lookup
 from quarterbook.session import pin
@@ -66,11 +66,20 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Exactly one row of each group, with all its columns: one that has the smallest id."""
+    """Exactly one row of each group, with all its columns: one that has the smallest id.
+
+    Rows are dropped by their keys, so a document without a duplicate is rarely shuffled.
+    """
     rows = _with_leaders(docs, shingle_words, max_distance, id_col, text_col)
-    leaders = rows.select(F.col("leader").alias(ROW_KEY)).distinct().hint("merge")
-    keyed = one_row_per_key(docs, row_key(id_col, text_col))
-    return keyed.join(leaders, ROW_KEY, "left_semi").select("row.*")
+    counted = rows.groupBy(ROW_KEY, (F.col(ROW_KEY) == F.col("leader")).alias("leads")).count()
+    surplus = pin(counted.where("NOT leads OR count > 1").drop("count"))
+    key, name = row_key(id_col, text_col), unused_name(docs, "leads")
+    marked = with_findings(docs, key, surplus, lambda leads: {name: leads}, are_rare=True)
+    kept = marked.where(F.col(name).isNull()).drop(name)
+    if surplus.where("leads").isEmpty():
+        return kept
+    # A key cannot tell the repeats of a leader apart, so these are gathered in a further scan.
+    return kept.union(one_row_per_key(marked.where(name).drop(name), key).select("row.*"))
 
 
 def _with_leaders(

@@ -15,7 +15,7 @@ from quarterbook.llm.simhash_dedup import drop_near_duplicates, near_duplicate_g
 from tests import samples
 from tests.llm import corpus
 from tests.llm.corpus import distance
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, frame, settings, shuffled_rows
 
 
 def fingerprint(text: str | None) -> int:
@@ -101,8 +101,22 @@ def test_groups_of_odd_rows(spark):
     assert all((row["doc_id"], row["text"]) in rows for row in kept)
 
 
+@pytest.mark.parametrize("threshold", ["10m", -1])
+@pytest.mark.parametrize("repeats", [1, 3])
+def test_documents_without_a_duplicate_are_not_shuffled(spark, threshold, repeats):
+    single = [(n, corpus.prose(n, 40)) for n in range(300)]
+    leaders = [(300, "the first text"), (None, "a text that lacks an id")]
+    copies = [(301, "THE first text"), (None, "the first text"), (302, single[0][1])]
+    docs = frame(spark, "doc_id bigint, text string", single + (leaders + copies) * repeats)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        kept = drop_near_duplicates(docs)
+        assert shuffled_rows(kept) < 60
+        assert_rows(kept, single + leaders)
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(corpus.documents(spark, [])).collect() == []
+    assert drop_near_duplicates(corpus.documents(spark, [])).collect() == []
 
 
 def test_the_query(spark, data_dir):
