@@ -75,7 +75,7 @@ def _join(
         raise ValueError("max_distance must not be negative, and segments must be from 1 to 64")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_buckets(batches):
+        for rows in whole_buckets(batches):
             prints = rows["fingerprint"].to_numpy()
             buckets, is_entry = rows["bucket"].to_numpy(), rows["is_entry"].to_numpy()
             matches = _matches(buckets, prints.view(np.uint64), is_entry, max_distance)
@@ -152,7 +152,7 @@ def _as_long(bits: int) -> str:
     return f"{(bits + (1 << 63)) % (1 << 64) - (1 << 63)}L"
 
 
-def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup sorted batches so that no bucket is divided between two."""
     unfinished = []
     for batch in batches:

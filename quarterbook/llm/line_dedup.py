@@ -1,17 +1,16 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Two lines are *linked* if their SimHash fingerprints are close and their edit similarity is high,
-both taken on the normal form of :mod:`quarterbook.llm.lines`. Of each connected group of lines,
-the first occurrence stays.
+Two lines are *linked* if their edit similarity is high, taken on the normal form of
+:mod:`quarterbook.llm.lines`. Of each connected group of lines, the first occurrence stays.
 
-Copies of a line are counted together first, and fingerprints meet on pigeonhole blocks. Texts are
-fetched only for lines that have a candidate, and candidates are verified in two steps:
+Copies of a line are counted together first. The distinct lines are searched for candidates by
+:mod:`quarterbook.llm.line_candidates`, and candidates are verified in two steps:
 
-1. Just enough of them to connect all candidates, about one for each line. That settles a group of
-   true near copies of any size.
-2. Those whose ends the first step left in different groups. This makes the result exact.
+1. A few for each line that has any, together with those whose word fingerprints meet on pigeonhole
+   blocks. That settles a group of true near copies of any size.
+2. All whose ends the first step left in different groups, however far apart their fingerprints are.
 
-Only the three joins against the whole corpus may broadcast, and only a side of measured size.
+The search is by hashing, so it can miss a link, chiefly where edits leave no long stretch intact.
 """
 
 from __future__ import annotations
@@ -20,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.expressions import bind, named, once
-from quarterbook.llm.hamming import links_between_labels, spanning_links
+from quarterbook.llm.hamming import spanning_links
+from quarterbook.llm.line_candidates import leading_pairs, pairs_between_groups
 from quarterbook.llm.lines import are_similar, line_signature
 from quarterbook.llm.rows import ROW_KEY, row_key, with_findings
 from quarterbook.operators.components import connected_components
-from quarterbook.operators.joins import Lookup, lookup
+from quarterbook.operators.joins import Lookup
 from quarterbook.session import pin
 from quarterbook.sources.files import staged
 
@@ -39,9 +39,9 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """Take the repeated lines out of each text, and list their numbers from 0 as ``removed_lines``.
 
-    Lines end at line feeds. They link at ``max_distance`` or fewer differing bits and an edit
-    similarity of ``min_similarity`` or more. The first occurrence is the earliest line in the
-    document with the smallest id; null ids come last.
+    Lines end at line feeds. They link at an edit similarity of ``min_similarity`` or more; those
+    with fingerprints within ``max_distance`` bits are among the first to be tried. The first
+    occurrence is the earliest line in the document with the smallest id; null ids come last.
 
     Every row is returned. Lines without words always stay, a null text stays null, and a text that
     loses all its lines becomes empty. Long lines count whole. Rows with the same id and text are
@@ -54,13 +54,19 @@ def drop_repeated_lines(
         .select(ROW_KEY, F.posexplode(F.split("text", "\n")).alias("number", "text"))
         .select(F.struct(ROW_KEY, "number").alias("place"), "text")
     )
-    signed = lines.select("place", once(line_signature(F.col("text"))).alias("line"))
-    with staged(signed.where("line IS NOT NULL")) as occurrences:
-        shared, links = _shared_occurrences(occurrences, max_distance)
-    variants = _fetch_variants(lines, shared.where("pivot IS NOT NULL"))
-    of_variants = _first_of_groups(variants, links, max_distance, min_similarity)
-    of_copies = _first_places(shared.where("pivot IS NULL"), "line")
-    numbers = _removed_numbers(shared, of_variants.union(of_copies))
+    signed = lines.select("*", once(line_signature(F.col("text"))).alias("line"))
+    with staged(signed.where("line IS NOT NULL").select("place", "text", "line.*")) as occurrences:
+        with staged(_distinct_lines(occurrences)) as distinct:
+            likely = leading_pairs(distinct, min_similarity)
+            pairs = pin(likely.union(_close_pairs(distinct, max_distance)).distinct())
+            ends = Lookup.of(pairs.selectExpr("explode(array(a, b)) AS digest").distinct())
+            variants = pin(ends.inner_join(distinct.select("digest", "place", "text"), ["digest"]))
+            repeated = distinct.where("is_repeated").select("digest", "place")
+            copies = pin(repeated.join(ends.rows, "digest", "left_anti"))
+        digests = Lookup.of(ends.pinned.union(copies.select("digest")))
+        shared = pin(digests.inner_join(occurrences, ["digest"]).select("place"))
+    kept = _first_of_groups(variants, pairs, min_similarity).union(copies)
+    numbers = _removed_numbers(shared, kept)
 
     def cleaned(gone: Column) -> dict[str, Column]:
         text = named(text_col)
@@ -72,82 +78,51 @@ def drop_repeated_lines(
     return with_findings(docs, key, numbers, cleaned)
 
 
-def _shared_occurrences(occurrences: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """The occurrences that have a copy or a candidate, and spanning links between fingerprints.
-
-    One line of each fingerprint is its ``pivot``. It is null where no other line is a candidate.
-    """
-    occurrences = occurrences.withColumn("fingerprint", F.col("line.fingerprint"))
-    summary = occurrences.groupBy("fingerprint").agg(
-        F.min("line.digest").alias("digest"),
-        (F.min("line.digest") < F.max("line.digest")).alias("has_variants"),
+def _distinct_lines(occurrences: DataFrame) -> DataFrame:
+    """Each line's signature once, with its first ``place``, its ``text`` and ``is_repeated``."""
+    return occurrences.groupBy("digest", "fingerprint").agg(
+        F.min("place").alias("place"),
+        F.min("text").alias("text"),
         (F.count("*") > 1).alias("is_repeated"),
     )
-    with staged(summary) as prints:
-        links = pin(spanning_links(prints, max_distance, segments=max_distance + 1).distinct())
-        ends = links.selectExpr("explode(array(a, b)) AS fingerprint", "true AS is_linked")
-        marked = prints.join(ends.distinct().hint("merge"), "fingerprint", "left")
-        pivots = marked.where("is_repeated OR is_linked").selectExpr(
-            "fingerprint", "if(has_variants OR is_linked, digest, NULL) AS pivot"
-        )
-        return pin(occurrences.join(lookup(pivots), "fingerprint").drop("fingerprint")), links
 
 
-def _first_places(rows: DataFrame, *keys: str | Column) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.min("place").alias("place"))
+def _close_pairs(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Each line with its fingerprint's pivot, and enough pairs of pivots to connect close ones."""
+    pivots = pin(distinct.groupBy("fingerprint").agg(F.min("digest").alias("pivot"))).hint("merge")
+    links = spanning_links(pivots, max_distance, segments=max_distance + 1)
+    linked = links.join(pivots.toDF("a", "digest"), "a").selectExpr("b AS fingerprint", "digest")
+    pairs = distinct.select("fingerprint", "digest").union(linked).join(pivots, "fingerprint")
+    return pairs.where("digest != pivot").selectExpr(
+        "least(digest, pivot) AS a", "greatest(digest, pivot) AS b"
+    )
 
 
-def _fetch_variants(lines: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each distinct ``line`` among the candidates, with its first ``place`` and its ``text``."""
-    wanted = Lookup.of(_first_places(candidates, "line", "pivot"))
-    return pin(wanted.inner_join(lines, ["place"]).dropDuplicates(["line"]))
+def _first_places(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.min("place").alias("place"))
 
 
-def _first_of_groups(
-    variants: DataFrame, links: DataFrame, max_distance: int, min_similarity: float
-) -> DataFrame:
-    """The first ``place`` of each connected group of variants."""
+def _first_of_groups(variants: DataFrame, first: DataFrame, min_similarity: float) -> DataFrame:
+    """The first ``place`` of each connected group of variants, trying the pairs ``first`` first."""
+    texts = variants.select("digest", "text").hint("merge")
 
-    def merged(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    def verified(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
         similar = are_similar(F.col("a_text"), F.col("b_text"), min_similarity)
-        verified = pairs.select("a", "b", once(similar).alias("similar")).where("similar")
-        roots = connected_components(verified).toDF("group", "root").hint("merge")
+        return both.select("a", "b", once(similar).alias("similar")).where("similar")
+
+    def merged(rows: DataFrame, links: DataFrame) -> DataFrame:
+        roots = connected_components(links).toDF("group", "root").hint("merge")
         rooted = rows.join(roots, "group", "left")
         return rooted.withColumn("group", F.coalesce("root", "group")).drop("root")
 
-    alone = variants.selectExpr("line.fingerprint", "line AS group", "place", "text")
-    joined = pin(merged(alone, _spanning_pairs(variants, links)))
-    groups = merged(_first_places(joined, "group"), _open_pairs(joined, max_distance))
-    return _first_places(groups, "group")
-
-
-def _spanning_pairs(variants: DataFrame, links: DataFrame) -> DataFrame:
-    """Each line with its pivot, and the pivots of linked fingerprints with each other."""
-    lines, is_pivot = variants.select("line.fingerprint", "line", "text"), "line.digest = pivot"
-    pivots, followers = lines.where(is_pivot).hint("merge"), lines.where(f"NOT {is_pivot}")
-    linked = links.toDF("fingerprint", "partner").join(pivots, "fingerprint").drop("fingerprint")
-    visitors = followers.union(linked).toDF("partner", "a", "a_text")
-    return visitors.join(pivots.toDF("partner", "b", "b_text"), "partner")
-
-
-def _open_pairs(variants: DataFrame, max_distance: int) -> DataFrame:
-    """The groups and texts of all lines with close fingerprints that are not yet in one group."""
-    members = variants.select("fingerprint", "group", "text")
-    prints = members.groupBy("fingerprint").agg(F.min("group"), F.min("group") < F.max("group"))
-    # Fingerprints whose lines are all in the same group get the same label and are never paired.
-    label = F.expr("if(is_split, xxhash64(fingerprint), xxhash64(group))")
-    prints = pin(prints.toDF("fingerprint", "group", "is_split").withColumn("label", label))
-    near = links_between_labels(prints, max_distance, segments=max_distance + 1)
-    pairs = near.union(prints.where("is_split").select("fingerprint", "fingerprint"))
-    classes, members = members.drop("text").distinct().hint("merge"), members.hint("merge")
-    return (
-        pairs.toDF("a_print", "b_print")
-        .join(classes.toDF("a_print", "a"), "a_print")
-        .join(classes.toDF("b_print", "b"), "b_print")
-        .where("a < b OR (a > b AND a_print != b_print)")
-        .join(members.toDF("a_print", "a", "a_text"), ["a_print", "a"])
-        .join(members.toDF("b_print", "b", "b_text"), ["b_print", "b"])
-    )
+    joined = pin(merged(variants.withColumn("group", F.col("digest")), verified(first)))
+    rest = pairs_between_groups(joined, min_similarity)
+    untried = rest.join(first.hint("merge"), ["a", "b"], "left_anti")
+    groups = joined.select("digest", "group").hint("merge")
+    links = verified(untried).join(groups.toDF("a", "one"), "a").join(groups.toDF("b", "two"), "b")
+    firsts = merged(_first_places(joined, "group"), links.selectExpr("one AS a", "two AS b"))
+    return _first_places(firsts, "group")
 
 
 def _removed_numbers(shared: DataFrame, kept: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ single spaces. Punctuation and symbols count as space.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 from itertools import pairwise
 from os.path import commonprefix
@@ -51,14 +52,21 @@ def line_signature(line: Column) -> Column:
     return F.arrow_udf(sign, "fingerprint long, digest long")(line)
 
 
-def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
-    """Whether ``1 - edit distance / longer length`` of the normal forms reaches the minimum."""
+def normalizer() -> Callable[[str], str]:
+    """A function that gives a line's normal form."""
     table = _normal_units()
 
     def normal(line: str) -> str:
         spaced = np.maximum(table.take(code_units(line)), ord(" "))
         return " ".join(spaced.tobytes().decode("utf-16-le").split())
 
+    return normal
+
+
+def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
+    """Whether ``1 - edit distance / longer length`` of the normal forms reaches the minimum."""
+    normal = normalizer()
+
     def similar(one: str, other: str) -> bool:
         allowed = int((1 - min_similarity) * max(len(one), len(other)) + 1e-9)
         return within_edits(one, other, allowed)
@@ -81,7 +89,11 @@ def within_edits(one: str, other: str, allowed: int) -> bool:
         cut = min(len(one), len(other)) * 2 // 3
         if _edit_distance(one[: len(one) - cut], other[: len(other) - cut]) > allowed:
             return False
-    return _edit_distance(one, other) <= allowed
+    one, other = _differing_parts(one, other)
+    common = _common_length(one, other)
+    if max(len(one), len(other)) - common > allowed:
+        return False
+    return len(one) + len(other) - 2 * common <= allowed or _edit_distance(one, other) <= allowed
 
 
 @cache
@@ -144,15 +156,34 @@ def _edits_in_parts(one: str, other: str) -> int:
     return edits
 
 
-def _edit_distance(one: str, other: str) -> int:
-    """Levenshtein distance by Myers' bit vectors, which mark where a column rises and falls."""
+def _differing_parts(one: str, other: str) -> tuple[str, str]:
     for _ in ("start", "end"):
         shared = len(commonprefix([one, other]))
         one, other = one[shared:][::-1], other[shared:][::-1]
+    return one, other
+
+
+def _places(text: str) -> dict[str, int]:
     places: dict[str, int] = {}
-    for place, char in enumerate(one):
+    for place, char in enumerate(text):
         places[char] = places.get(char, 0) | 1 << place
-    column = (1 << len(one)) - 1
+    return places
+
+
+def _common_length(one: str, other: str) -> int:
+    """The length of the longest common subsequence, which bounds the edits from both sides."""
+    places, column = _places(one), (1 << len(one)) - 1
+    flat = column
+    for char in other:
+        matches = flat & places.get(char, 0)
+        flat = (flat + matches) | (flat - matches)
+    return len(one) - (flat & column).bit_count()
+
+
+def _edit_distance(one: str, other: str) -> int:
+    """Levenshtein distance by Myers' bit vectors, which mark where a column rises and falls."""
+    one, other = _differing_parts(one, other)
+    places, column = _places(one), (1 << len(one)) - 1
     rises, falls = column, 0
     for char in other:
         equal = places.get(char, 0) | falls

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 from string import ascii_lowercase
 
@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quarterbook.llm import queries
+from quarterbook.llm.line_candidates import pairs_between_groups
 from quarterbook.llm.line_dedup import drop_repeated_lines
 from quarterbook.llm.lines import line_signature, within_edits
 from tests import samples
@@ -81,8 +82,6 @@ def test_one_occurrence_of_each_connected_group_stays(spark):
     outcomes = Counter()
 
     def linked(one: str, other: str) -> bool:
-        if corpus.distance(signed[one].fingerprint, signed[other].fingerprint) > 5:
-            return False
         similar = 5 * edit_distance(one, other) <= max(len(one), len(other))
         outcomes[similar] += 1
         return similar
@@ -100,6 +99,30 @@ def test_one_occurrence_of_each_connected_group_stays(spark):
         assert_rows(cleaned.select("doc_id", "text", "removed_lines"), expected)
 
 
+def test_similar_lines_are_removed_however_far_apart_their_fingerprints_are(spark):
+    # The changed words and the typos are made up for the test.
+    rng, pairs = random.Random(5), [("hello", "hallo"), ("share this page", "share that page")]
+    for count, changes in [(8, 1), (20, 1), (20, 2), (45, 1), (45, 5), (100, 1)] * 12:
+        words = corpus.words(rng.random(), count)
+        changed = rng.sample(range(count), changes)
+        edited = ("other" if place in changed else word for place, word in enumerate(words))
+        pairs.append((" ".join(words), " ".join(edited)))
+    for line in (corpus.prose(("typos", n), 20) for n in range(12)):
+        pairs.append((line, "".join("x" if rng.random() < 0.04 else char for char in line)))
+    similar = [5 * edit_distance(*pair) <= max(map(len, pair)) for pair in pairs]
+    assert sum(similar) > 75
+    cleaned = drop_repeated_lines(corpus.documents(spark, enumerate(map("\n".join, pairs))))
+    expected = [(n, [1] * is_similar) for n, is_similar in enumerate(similar)]
+    assert_rows(cleaned.select("doc_id", "removed_lines"), expected)
+
+
+def test_slicing_crowded_anchors_loses_no_candidate(spark):
+    rows = [(n, n % 5, f"{corpus.prose('crowd', 20)} {'x' * (n % 7)}") for n in range(30)]
+    lines = frame(spark, "digest bigint, group bigint, text string", rows)
+    expected = [(a, b) for a, b in combinations(range(30), 2) if a % 5 != b % 5]
+    assert_rows(pairs_between_groups(lines, 0.8, bucket_rows=4), expected)
+
+
 def test_odd_rows(spark):
     rows = [*corpus.ODD_ROWS, (1, f"new {corpus.LONG_TEXT}\nown"), (2, "again\n\n" * 3000)]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
@@ -116,7 +139,21 @@ def test_an_empty_table(spark):
     assert drop_repeated_lines(corpus.documents(spark, [])).collect() == []
 
 
-def test_the_query_leaves_no_copy_and_nearly_all_distinct_lines(spark, data_dir):
+def similar_pairs(lines) -> list[tuple[str, str]]:
+    """The similar ones among all short lines, and among those that share one's rarest words."""
+    holders = defaultdict(list)
+    for line in lines:
+        for word in set(line.split()):
+            holders[word].append(line)
+    pairs = set(combinations((line for line in lines if len(line) <= 40), 2))
+    for line in lines:
+        counted = sorted((len(holders[word]), word) for word in set(line.split()))
+        for word in [word for count, word in counted if count > 1][:2]:
+            pairs.update((min(line, other), max(line, other)) for other in holders[word])
+    return [pair for pair in pairs if within_edits(*pair, max(map(len, pair)) // 5)]
+
+
+def test_the_query_leaves_exactly_one_line_of_each_similar_group(spark, data_dir):
     def count_lines(texts) -> Counter:
         return Counter(filter(None, (normal(line) for text in texts for line in text.split("\n"))))
 
@@ -124,5 +161,6 @@ def test_the_query_leaves_no_copy_and_nearly_all_distinct_lines(spark, data_dir)
     result = queries.deduplicated_lines(spark, data_dir).collect()
     after = count_lines(row.text for row in result)
     assert set(after.values()) == {1} and after.keys() < before.keys()
-    assert len(after) > 0.97 * len(before)
+    groups = corpus.components_of(before, similar_pairs(before))
+    assert {sum(after[line] for line in group) for group in groups.values()} == {1}
     assert sum(row.n_removed for row in result) == before.total() - after.total()
