@@ -1,12 +1,14 @@
 """Finding benchmark passages in training documents by spaced seeds, in Spark SQL alone.
 
-Tokens are the lower-cased runs of letters and digits. A document *overlaps* a benchmark item where
-it has a window of the item's tokens in the same order and spacing, but for a few substitutions.
+Tokens are the lower-cased runs of letters and digits, and single characters in scripts that are
+written without spaces. A document *overlaps* a benchmark item where it has a window of the item's
+tokens in the same order and spacing, but for a few substitutions.
 
 A *mask* such as ``1101111`` hashes the tokens under its ones and ignores those under its zeros (Ma,
 Tromp and Li, "PatternHunter", Bioinformatics 2002). The masks are chosen so that, wherever the
 substitutions fall, one of them fits into the window without touching any. Joining the hashes of
-both sides thus finds every overlap, and the window around each hit is then verified.
+both sides thus finds every overlap, and the window around each hit is then verified. An item
+that is too short for substitutions is hashed whole, by a mask of ones only.
 
 A document has a hash for every token and mask. They first meet a Bloom filter of the benchmark's
 hashes, which has a fixed greatest size, so that only the likely hits reach the join. Where the
@@ -28,6 +30,14 @@ from quarterbook.operators.joins import Lookup, likely_matched
 # Long documents are hashed in stretches of this many tokens, so that no row carries all of one.
 _STRETCH = 512
 
+_UNSPACED_SCRIPTS = (
+    "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham Tai_Viet"
+    " Balinese Javanese"
+).split()
+# All of them lie above U+0DFF, which spares most letters the slow lookup of their script.
+_UNSPACED = r"[[^\x00-\u0DFF]&&[" + "".join(rf"\p{{Is{name}}}" for name in _UNSPACED_SCRIPTS) + "]]"
+_TOKEN = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[\p{{L}}\p{{M}}\p{{N}}]\p{{M}}*"
+
 
 def _ones(mask: str) -> list[int]:
     return [place for place, digit in enumerate(mask) if digit == "1"]
@@ -38,7 +48,7 @@ class SpacedSeeds:
     """What counts as an overlap, and the masks that find it.
 
     An item of fewer than ``window`` tokens must match as a whole, with fewer substitutions. One of
-    fewer than ``min_tokens`` is too short to be evidence and matches nothing.
+    fewer than ``min_tokens`` must match exactly.
     """
 
     window: int = 13
@@ -54,6 +64,8 @@ class SpacedSeeds:
 
     def tolerance(self, length: int) -> int:
         """The substitutions allowed in a window of ``length`` tokens."""
+        if length < self.min_tokens:
+            return 0
         in_proportion = self.substitutions * length // self.window
         return max(count for count in range(in_proportion + 1) if self._finds_all(length, count))
 
@@ -85,7 +97,7 @@ def with_overlaps(
     from 0 and without the end, the smallest ``item_id`` that it matches, and the fewest
     ``substitutions`` in any of its windows.
 
-    Every row is returned, with an empty list if it is clean. Null and empty texts match nothing,
+    Every row is returned, with an empty list if it is clean. Texts without tokens match nothing,
     on either side, and a long text is searched whole. Null ids, repeated rows and empty tables are
     allowed; an empty benchmark leaves all documents clean.
     """
@@ -115,7 +127,7 @@ def drop_contaminated(
 
 def _tokens(text: Column) -> Column:
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    words = F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    words = F.regexp_extract_all(lowered, F.lit(_TOKEN), 0)
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
@@ -129,18 +141,24 @@ def _test_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     starts = F.sequence(F.lit(1), F.greatest(F.size("tokens") - seeds.window + 1, F.lit(1)))
     slices = F.transform(starts, lambda start: F.slice("tokens", start, seeds.window))
     windows = (
-        items.where(F.size("tokens") >= seeds.min_tokens)
+        items.where(F.size("tokens") > 0)
         .select("item_id", F.explode(slices).alias("window"))
         .groupBy("window")
         .agg(F.min("item_id").alias("item_id"))
     )
+    size = F.size("window")
+    whole = [("1" * length, 0, size == length) for length in range(1, seeds.min_tokens)]
+    spaced = [
+        (mask, offset, size >= max(offset + len(mask), seeds.min_tokens))
+        for mask, offset in seeds.placements(seeds.window)
+    ]
     placed = [
         F.struct(
             _seed("window", F.lit(offset), mask).alias("seed"),
             F.lit(offset).alias("offset"),
-            (F.size("window") >= offset + len(mask)).alias("fits"),
+            fits.alias("fits"),
         )
-        for mask, offset in seeds.placements(seeds.window)
+        for mask, offset, fits in whole + spaced
     ]
     return windows.select("*", F.inline(F.array(*placed))).where("fits").drop("fits")
 
@@ -153,7 +171,9 @@ def _likely_hits(tokens: DataFrame, tests: DataFrame, seeds: SpacedSeeds) -> Dat
     starts = F.sequence(F.lit(0), F.size("tokens") - margin, F.lit(_STRETCH))
     stretches = F.transform(starts, lambda at: F.slice("tokens", at + 1, _STRETCH + 2 * margin))
     places = F.sequence(F.lit(0), F.least(F.size("stretch") - margin, F.lit(_STRETCH - 1)))
-    hashes = [_seed("stretch", F.col("place") + margin, mask) for mask in seeds.masks]
+    short = tests.select(F.size("window").alias("size")).where(F.col("size") < seeds.min_tokens)
+    masks = {*seeds.masks, *("1" * size for (size,) in short.distinct().collect())}
+    hashes = [_seed("stretch", F.col("place") + margin, mask) for mask in sorted(masks)]
     hashed = (
         padded.withColumn("length", F.size("tokens") - margin)
         .select(ROW_KEY, "length", F.posexplode(stretches).alias("number", "stretch"))
@@ -176,7 +196,7 @@ def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     # grow too long for the JVM to compile.
     agreements = F.zip_with(aligned, "window", lambda own, wanted: own.eqNullSafe(wanted))
     substitutions = F.size(F.array_remove(agreements, True))
-    lengths = range(seeds.min_tokens, seeds.window + 1)
+    lengths = range(1, seeds.window + 1)
     allowed = translate(F.size("window"), {length: seeds.tolerance(length) for length in lengths})
     start = F.col("position") - F.col("offset")
     return hits.where(substitutions <= allowed).select(

@@ -33,7 +33,7 @@ def covered_places(text: str | None, items: list[str]) -> set[int]:
     own, places, covered = tokens(text), defaultdict(list), set()
     for place, token in enumerate(own):
         places[token].append(place)
-    for item in (item for item in map(tokens, items) if len(item) >= 8):
+    for item in filter(None, map(tokens, items)):
         for window in (item[start : start + 13] for start in range(max(len(item) - 12, 1))):
             allowed = 2 if len(window) == 13 else DEFAULT_SEEDS.tolerance(len(window))
             starts = Counter(at - offset for offset, one in enumerate(window) for at in places[one])
@@ -70,6 +70,32 @@ def test_overlaps_equal_those_of_all_alignments(spark):
         assert places == sorted(covered_places(row.text, items))
 
 
+def test_short_items_match_exactly_and_whole(spark):
+    items = {size: [f"w{size}n{n}" for n in range(size)] for size in range(1, 8)}
+    texts, expected = [], []
+    for size, item in items.items():
+        for start in (0, 510):
+            texts.append(" ".join(["x"] * start + item).upper())
+            expected.append([(start, start + size, size, 0)])
+        texts += [" ".join([*item[:n], "x", *item[n + 1 :]]) for n in range(size)]
+        texts.append(" ".join(item[:-1]))
+        expected += [[]] * (size + 1)
+    benchmark = frame(spark, BENCHMARK, [(size, " ".join(item)) for size, item in items.items()])
+    found = with_overlaps(corpus.documents(spark, enumerate(texts)), benchmark)
+    assert_rows(found.select("doc_id", "overlaps"), list(enumerate(expected)))
+
+
+def test_unspaced_scripts_are_matched_by_character(spark):
+    # The questions and their altered copies are made up for the test.
+    question = "一列火车每小时行驶六十公里需要多久"
+    items = [(1, question), (2, "แมวกินอะไร"), (3, "これはなにですか")]
+    texts = [f"请问{question}呢", question.replace("六", "八"), "ถามแมวกินอะไรนะ"]
+    texts += ["abcこれはなにですかね", "火车今天没有来"]
+    found = with_overlaps(corpus.documents(spark, enumerate(texts)), frame(spark, BENCHMARK, items))
+    expected = [[(2, 19, 1, 0)], [(0, 17, 1, 1)], [(3, 12, 2, 0)], [(1, 9, 3, 0)], []]
+    assert_rows(found.select("doc_id", "overlaps"), list(enumerate(expected)))
+
+
 def test_clean_documents_are_not_shuffled_even_if_the_overlaps_cannot_be_broadcast(spark):
     rows = [(n, prose(n, 20)) for n in range(2000)]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
