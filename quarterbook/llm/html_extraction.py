@@ -7,7 +7,8 @@ CIKM 2013). For each page:
 1. Text length and punctuation are added up for each path, as ratios to the elements they are
    scattered over, and fused into one score. Paths through page furniture score nothing.
 2. Scores are smoothed over the tree, so that the headings, lists and short paragraphs of an article
-   share the score of the long paragraphs beside them.
+   share the score of the long paragraphs beside them. Within the <article> that holds the best
+   path, every box with paragraphs shares the best score.
 3. The blocks of the paths that reach a threshold are the content.
 
 Pages are independent of each other, so this is one pass without a shuffle.
@@ -149,13 +150,18 @@ def _smoothed_scores(
     around = {None: 0.0}
     for element in elements:
         around[element] = pooled.get(element.parent, around[element.parent])
-    return {
+    scores = {
         path: max(
             pooled[container] + _INWARD_SHARE * around[container],
             around[container] if leaves[path] in _INSETS else 0,
         )
         for path, container in containers.items()
     }
+    best = max(scores.values())
+    winners = {article[containers[path]] for path in paths if scores[path] == best} - {None}
+    boxes = {containers[path] for path in paths if leaves[path] == "p"}
+    body = {box for box in boxes if article[box] in winners}
+    return {path: best if containers[path] in body else score for path, score in scores.items()}
 
 
 def _container(blocks: Sequence[Block], article: Enclosing) -> Element:

@@ -62,6 +62,16 @@ def test_an_article_in_two_boxes_under_a_second_level_headline():
     assert main_text(f"{page}<div>{PARTS['posts']}</div>").split("\n\n") == ARTICLE
 
 
+@pytest.mark.parametrize("opening", ["{title}<div class=lead>", "<div class=lead>{title}"])
+@pytest.mark.parametrize("size", [1, 4])
+def test_an_article_split_over_differently_named_boxes(opening, size):
+    texts = [sentences(1, 4), sentences(2, 4), "A heading", sentences(4, size), sentences(5, size)]
+    boxes = "<p>{}<p>{}</div><div class=rest><h2>{}</h2><p>{}<p>{}</div>".format(*texts)
+    after = "<div class=ad>{blurb}</div></article><article><div class=x>{blurb}</div></article>"
+    page = f"<article>{opening}{boxes}{after}".format(**PARTS)
+    assert main_text(page).split("\n\n") == [ARTICLE[0], *texts]
+
+
 @pytest.mark.parametrize("wrapper", ["form id=page", "div class=content-sidebar-wrap"])
 def test_a_misnamed_wrapper_around_an_article_without_a_first_level_headline(wrapper):
     article = "<article><h2>{}</h2>{body}</article>".format(ARTICLE[0], **PARTS)
