@@ -13,7 +13,7 @@ from quarterbook.expressions import any_of, once
 from quarterbook.functions import empty_to_null, parse_integer, parse_iso_date, parse_number
 from quarterbook.operators.ordering import SortedGroups, row_number, running_max
 from quarterbook.schemas import STATEMENT_TABLES
-from quarterbook.sources.files import quarter_of_path
+from quarterbook.sources.files import limit_listing_tasks, quarter_of_path
 
 # The fields of a statement file, by position.
 FACT_COLUMNS = {
@@ -49,6 +49,7 @@ def read_fact_lines(spark: SparkSession, folder: str, line_breaks: bool = False)
     A file's path names its quarter and table, as in ``2021q4/fact_tables/cash_flow.csv``. If quoted
     fields may hold ``line_breaks``, a "line" is a whole record, and each file is one task's work.
     """
+    limit_listing_tasks(spark)
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
     text, path = reader.text(folder, wholetext=line_breaks), F.col("_metadata.file_path")
     tables = "|".join(STATEMENT_TABLES.values())

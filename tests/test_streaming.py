@@ -21,7 +21,9 @@ from quarterbook.streaming.latest_filings import latest_filings, track_latest_fi
 from quarterbook.streaming.load_state import load_states, track_load_states
 from tests import brute_force, samples
 from tests.samples import delivery
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, settings
+
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def run_with_one_crash(monkeypatch, start) -> None:
@@ -179,3 +181,27 @@ def test_a_late_file_loads_however_old_its_timestamp(spark, warehouse, tmp_path,
         sink = watch().writeStream.option("path", str(tmp_path / "seen"))
         running.start(sink, warehouse, "seen", every=None).awaitTermination()
     assert spark.read.parquet(str(tmp_path / "seen")).count() == 2
+
+
+def test_more_delivery_folders_take_no_more_tasks_to_list(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def listing_tasks(deliveries: int) -> int:
+        inbox = tmp_path / str(deliveries)
+        for number in range(deliveries):
+            (inbox / "2020q1" / str(number)).mkdir(parents=True)
+        context.setLocalProperty("spark.jobGroup.id", str(inbox))
+        watch_member_files(spark.newSession(), str(inbox), ["sub"])
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(inbox)))
+        return sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds)
+
+    deliveries = 2 * context.defaultParallelism + 40
+    assert 0 < listing_tasks(deliveries) == listing_tasks(3 * deliveries)
+
+
+def test_a_given_number_of_listing_tasks_is_left_alone(spark, tmp_path):
+    with settings(spark, {LISTING_TASKS: 10_000}):
+        watch_member_files(spark, str(tmp_path), ["sub"])
+        assert spark.conf.get(LISTING_TASKS) == "10000"
