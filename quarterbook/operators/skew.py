@@ -1,4 +1,4 @@
-"""Finding hot keys by their number of rows, and salting a join on them.
+"""Finding hot keys and sizing shuffles by their number of rows, and salting a join on hot keys.
 
 Adaptive execution splits a partition by its compressed size. Copies of one row compress to almost
 nothing, so it leaves millions of them, and all that they join to, to a single task.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,9 @@ SALT = "salt"
 
 # How many rows of a group at the size limit are looked at when group sizes are estimated.
 _PROBE_ROWS = 200
+# Up to so many partitions, a task streams its rows to the shuffle files; with more it buffers them.
+# Partitions therefore grow to some times their usual size before their number passes this one.
+_STREAMED_PARTITIONS, _PARTITION_GROWTH = 200, 8
 
 
 def oversized_groups(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -36,6 +40,23 @@ def oversized_groups(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: round(rows / fraction) for key, rows in largest.take(shuffle_partitions(spark))}
 
 
+@dataclass(frozen=True)
+class Volume:
+    """How many ``partitions`` of bounded size a table fills, and whether a row's key ``is_hot``."""
+
+    partitions: int
+    is_hot: Column
+
+    @classmethod
+    def of(cls, df: DataFrame, keys: Sequence[str]) -> Volume:
+        """Count the rows of ``df``, which should be cheap to scan, and probe its ``keys``."""
+        spark, keys = df.sparkSession, [quoted(key) for key in keys]
+        rows, hot = concurrently(spark, df.count, partial(oversized_groups, df, keys))
+        wanted = max(rows / rows_per_task(spark), spark.sparkContext.defaultParallelism)
+        partitions = max(min(wanted, _STREAMED_PARTITIONS), wanted / _PARTITION_GROWTH)
+        return cls(math.ceil(partitions), F.xxhash64(*keys).isin(*hot) if hot else F.lit(False))
+
+
 def salted(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Both sides of an inner join with a further key, ``salt``, that spreads the hot keys.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.expressions import once
 from quarterbook.functions import parse_date, parse_integer, safe_add, safe_divide, safe_subtract
-from quarterbook.operators.joins import lookup
+from quarterbook.operators.joins import hashed_lookup
 from quarterbook.operators.rows import keep_numbers
 from quarterbook.plans.filings import distinct_filings
 
@@ -33,7 +33,7 @@ def at_period_end(
 ) -> DataFrame:
     """Join figures to their filing, leaving out those that it repeats from earlier dates."""
     dated = figures.withColumnRenamed("data_date", "period_date")
-    return dated.join(lookup(filings), [*filing_key, "period_date"])
+    return dated.join(hashed_lookup(filings), [*filing_key, "period_date"])
 
 
 def best_of_tag(tag: str, *order: str) -> Column:

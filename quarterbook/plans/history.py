@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions import safe_divide
-from quarterbook.operators.joins import Lookup, lookup
+from quarterbook.operators.joins import Lookup, hashed_lookup
 from quarterbook.operators.ordering import SortedGroups, previous, running_total
 from quarterbook.operators.rows import deduplicate
+from quarterbook.operators.skew import Volume
 from quarterbook.plans.figures import COMPANY_WIDE, at_period_end, dated_numbers, dollar_figures
 from quarterbook.plans.filings import company_filings
 from quarterbook.session import pin
@@ -22,9 +23,9 @@ LATEST_FIRST = ("filed_date desc", "adsh desc", "value desc")
 def latest_values(num: DataFrame, sub: DataFrame) -> DataFrame:
     """The most recently filed value of every figure that a company has reported."""
     figure = ["cik", "tag", "data_date", "qtrs", "uom", "segments", "coreg"]
-    reported = dated_numbers(num).join(lookup(company_filings(sub, "filed_date")), "adsh")
+    reported = dated_numbers(num).join(hashed_lookup(company_filings(sub, "filed_date")), "adsh")
     candidates = reported.select(*figure, "adsh", "filed_date", "value")
-    return deduplicate(candidates, figure, LATEST_FIRST)
+    return deduplicate(candidates, figure, LATEST_FIRST, Volume.of(num, ["adsh"]))
 
 
 def restatements(num: DataFrame, sub: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def restatements(num: DataFrame, sub: DataFrame) -> DataFrame:
     per_filing = numbers.groupBy("adsh", *figure).agg(F.max("value").alias("value"))
     filings = company_filings(sub, "filed_date").where("filed_date IS NOT NULL")
     report = F.struct("filed_date", "adsh", "value")
-    figures = per_filing.join(lookup(filings), "adsh").groupBy("cik", *figure)
+    figures = per_filing.join(hashed_lookup(filings), "adsh").groupBy("cik", *figure)
     ends = figures.agg(
         F.min(report).alias("earliest"),
         F.max(report).alias("latest"),
@@ -54,8 +55,9 @@ def restatements(num: DataFrame, sub: DataFrame) -> DataFrame:
 def annual_growth(num: DataFrame, sub: DataFrame) -> DataFrame:
     """Each full-year dollar figure with its growth over exactly the year before."""
     figures = dollar_figures(num.where("qtrs = '4'")).withColumn("data_year", F.year("data_date"))
-    reported = figures.join(lookup(company_filings(sub, "filed_date")), "adsh")
-    yearly = deduplicate(reported, ["cik", "tag", "data_year"], ["data_date desc", *LATEST_FIRST])
+    reported = figures.join(hashed_lookup(company_filings(sub, "filed_date")), "adsh")
+    order = ["data_date desc", *LATEST_FIRST]
+    yearly = deduplicate(reported, ["cik", "tag", "data_year"], order, Volume.of(num, ["adsh"]))
     # A window holds one row per year, however much the company files.
     year_before = Window.partitionBy("cik", "tag").orderBy("data_year").rangeBetween(-1, -1)
     prior_value = F.max("value").over(year_before).alias("prior_value")
@@ -96,7 +98,7 @@ def quarterly_flows(num: DataFrame, sub: DataFrame) -> DataFrame:
     flows = dollar_figures(num.where("qtrs IN ('1', '2', '3', '4')")).withColumns(
         {"span": F.col("qtrs").cast("int"), "quarter_end": F.last_day("data_date")}
     )
-    reported = flows.join(lookup(company_filings(sub, "filed_date")), "adsh")
+    reported = flows.join(hashed_lookup(company_filings(sub, "filed_date")), "adsh")
     newest = F.struct("filed_date", "adsh", "value")
     spans = [F.max(F.when(F.col("span") == span, newest))["value"] for span in (1, 2, 3, 4)]
     wide = reported.groupBy("cik", "tag", "quarter_end").agg(F.array(*spans).alias("to_date"))

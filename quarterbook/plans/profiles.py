@@ -12,6 +12,7 @@ from quarterbook.operators.joins import lookup
 from quarterbook.operators.ordering import with_rank
 from quarterbook.operators.quantiles import exact_quantile
 from quarterbook.operators.rows import deduplicate, keep_numbers
+from quarterbook.operators.skew import Volume
 from quarterbook.plans.figures import at_period_end, dollar_figures
 from quarterbook.plans.filings import company_filings
 from quarterbook.plans.history import LATEST_FIRST
@@ -71,7 +72,7 @@ def peer_ranks(num: DataFrame, sub: DataFrame) -> DataFrame:
         dollar_figures(num.where("qtrs = '0'")),
         filings.where("division IS NOT NULL").withColumn("period", period_of("period_date")),
     )
-    latest = deduplicate(balances, ["cik", "tag", "period"], LATEST_FIRST)
+    latest = deduplicate(balances, ["cik", "tag", "period"], LATEST_FIRST, Volume.of(num, ["adsh"]))
     entries = pin(latest.select("cik", "tag", "period", "division", "value"))
     ranked = with_rank(entries, ["tag", "period", "division"], "value", "peer_rank", "peer_count")
     return ranked.select(*entries.columns, "peer_rank", "peer_count")
