@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions import company_id, parse_date, parse_integer, parse_number
-from quarterbook.operators.joins import lookup
+from quarterbook.operators.joins import Lookup, flag_unmatched, hashed_lookup
 from quarterbook.operators.reshape import union_tables
 from quarterbook.operators.rows import deduplicate
+from quarterbook.operators.skew import Volume
 from quarterbook.plans.filings import company_filings
 from quarterbook.quality import Constraints, ForeignKey, constraint_report
 from quarterbook.schemas import RAW_NUM, RAW_SUB, TAG_COLUMNS
@@ -88,8 +89,7 @@ def build_normalized_tables(
     filings = warehouse.read(FILINGS)
     latest = deduplicate(filings, "cik", ["filed_date desc", "adsh desc"])
     with staged(_examined(num, filings, warehouse.read(TAGS))) as examined:
-        accepted = examined.where("refused IS NULL").groupBy(*NUMBER_KEY)
-        numbers = accepted.agg(F.max("value").alias("value"), F.count("*").alias("source_rows"))
+        numbers = _merged(examined.where("refused IS NULL"), Volume.of(examined, ["adsh"]))
         refused = examined.where("refused IS NOT NULL").select("refused.*")
         concurrently(
             warehouse.spark,
@@ -102,14 +102,13 @@ def build_normalized_tables(
 
 def _examined(num: DataFrame, filings: DataFrame, tags: DataFrame) -> DataFrame:
     """Each number typed and, if it is ``refused``, its raw row with the first reason."""
-    filed = lookup(filings.selectExpr("adsh", "true AS is_filed"))
-    defined = lookup(tags.selectExpr(*TAG_KEY, "true AS is_defined"))
+    flagged = flag_unmatched(num, lacks_filing=(filings, ["adsh"]), lacks_tag=(tags, TAG_KEY))
     typed = {"data_date": parse_date("ddate"), "qtrs": parse_integer("qtrs")}
     typed |= {"value": parse_number("value"), "raw": F.struct(*RAW_NUM.columns)}
-    rows = num.join(filed, "adsh", "left").join(defined, list(TAG_KEY), "left").withColumns(typed)
+    rows = flagged.withColumns(typed)
     reason = (
-        F.when(F.isnull("is_filed"), "unknown filing")
-        .when(F.isnull("is_defined"), "unknown tag")
+        F.when(F.col("lacks_filing"), "unknown filing")
+        .when(F.col("lacks_tag"), "unknown tag")
         .when(F.isnull("value"), "value is no number")
         .when(F.isnull("data_date"), "ddate is no date")
         .when(F.isnull("qtrs"), "qtrs is no integer")
@@ -118,6 +117,18 @@ def _examined(num: DataFrame, filings: DataFrame, tags: DataFrame) -> DataFrame:
     return rows.select(*NUMBER_KEY, "value", refused.alias("refused"))
 
 
+def _merged(accepted: DataFrame, volume: Volume) -> DataFrame:
+    """One row for each key.
+
+    A filing's numbers move and are stored together, where they compress best. Only those of a hot
+    filing are combined first and spread by their whole key.
+    """
+    together = accepted.where(~volume.is_hot).repartition(volume.partitions, "adsh")
+    totals = F.max("value").alias("value"), F.count("*").alias("source_rows")
+    hot = accepted.where(volume.is_hot).groupBy(*NUMBER_KEY).agg(*totals)
+    return together.groupBy(*NUMBER_KEY).agg(*totals).union(hot)
+
+
 def verify_keys(warehouse: Warehouse) -> None:
     """Store the report on all keys and links of the stored tables, and raise if any is broken."""
     tables = {table.name: warehouse.read(table) for table in (COMPANIES, FILINGS, TAGS, NUMBERS)}
@@ -133,6 +144,7 @@ def described_numbers(warehouse: Warehouse) -> DataFrame:
     """Every stored number with its company's ``cik`` and name, and the label of its tag."""
     owners = warehouse.read(FILINGS).select("adsh", "cik").join(warehouse.read(COMPANIES), "cik")
     labels = warehouse.read(TAGS).select(*TAG_KEY, "tlabel")
-    owned = warehouse.read(NUMBERS).join(lookup(owners), "adsh")
-    labelled = owned.join(lookup(labels), list(TAG_KEY))
+    numbers = warehouse.read(NUMBERS)
+    owned = numbers.join(hashed_lookup(owners), "adsh")
+    labelled = Lookup.of(labels).split_join(owned, TAG_KEY, usage=numbers)
     return labelled.select(*NUMBERS.columns, "cik", "company_name", "tlabel")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.expressions import named, quoted
+from quarterbook.operators.joins import Lookup
 from quarterbook.operators.reshape import union_all
 from quarterbook.quality.comparisons import relationships
 from quarterbook.quality.groups import unique_combination
@@ -54,7 +55,8 @@ def _failure_counts(
 ) -> Iterator[DataFrame]:
     """Single-row frames with one count for each constraint, under the constraint's name."""
     if constraints.primary_key:
-        repeated = unique_combination(table, constraints.primary_key)
+        suspects = _possible_repeats(table, constraints.primary_key)
+        repeated = unique_combination(suspects, constraints.primary_key)
         yield repeated.agg(F.count("*").alias("primary_key"))
     for key in constraints.foreign_keys:
         children = table.groupBy(quoted(key.column)).agg(F.count("*").alias("_rows"))
@@ -66,3 +68,12 @@ def _failure_counts(
     if constraints.columns:
         odd = {name.lower() for name in table.columns} ^ {c.lower() for c in constraints.columns}
         yield table.sparkSession.sql(f"SELECT {len(odd)}L AS column_set")
+
+
+def _possible_repeats(table: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """At least the rows whose key repeats. A composite key is shuffled only as its hash."""
+    if len(key) == 1:
+        return table
+    hashed = table.withColumn("_key_hash", F.xxhash64(*map(quoted, key)))
+    repeated = unique_combination(hashed, ["_key_hash"]).select("_key_hash")
+    return Lookup.of(repeated).narrow(hashed, ["_key_hash"])
